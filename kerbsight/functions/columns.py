@@ -26,7 +26,8 @@ def named(**texts: str) -> dict[str, Column]:
 def once(value: Column) -> Column:
     """Evaluate a costly expression once per row, however often later steps use or filter on it.
 
-    Spark copies an ordinary projection into each filter that it pushes down; a generator stops that.
+    Spark copies an ordinary projection into each filter that it pushes down, and into the body of a lambda that
+    uses it, where it runs once per element. A generator stops both.
     """
     return F.explode(F.array(value))
 

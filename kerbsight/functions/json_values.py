@@ -23,7 +23,8 @@ def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     checksum = f"string(xxhash64({text}))"
     wrapped = rows.withColumn(name, once(F.expr(f"try_parse_json(concat('[', {text}, ',', {checksum}, ']'))")))
     return wrapped.withColumn(
-        name, F.expr(f"if(to_json(try_variant_get({name}, '$[1]')) = {checksum}, try_variant_get({name}, '$[0]'), NULL)")
+        name,
+        F.expr(f"if(to_json(try_variant_get({name}, '$[1]')) = {checksum}, try_variant_get({name}, '$[0]'), NULL)"),
     )
 
 

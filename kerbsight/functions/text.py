@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 from kerbsight.functions.columns import as_column
 
 # A cast accepts ``1.5f``, ``nan``, hexadecimal and padding. Among these characters it accepts decimals only.
-_NOT_DECIMAL = "[^-+.0-9eE]"
+_DECIMAL_CHARACTERS = r"\A[-+.0123456789eE]*+\z"
 
 
-def lines(text: Column | str) -> Column:
-    """The lines of a text. LF, CRLF and CR all end a line."""
-    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    return F.split(unified, "\n")
+def unix_line_ends(text: str) -> str:
+    """SQL for a text with CRLF and CR turned into LF. Most files have neither, and skip the regular expression."""
+    return rf"if(contains({text}, '\r'), regexp_replace({text}, r'\r\n?', '\n'), {text})"
+
 
+def plain_spaces(text: str) -> str:
+    """SQL for a text with all ASCII white space other than line ends turned into spaces."""
+    has_others = " OR ".join(f"contains({text}, chr({ord(space)}))" for space in "\t\v\f")
+    return rf"if({has_others}, regexp_replace({text}, r'[\t\x0B\f]', ' '), {text})"
 
-def plain_spaces(text: Column | str) -> Column:
-    """Turn all ASCII white space other than line ends into spaces."""
-    return F.regexp_replace(text, r"[\t\x0B\f]", " ")
+
+def lines(text: str) -> Column:
+    """The lines of a text. LF, CRLF and CR all end a line."""
+    return F.expr(rf"split({unix_line_ends(text)}, '\n')")
 
 
-def tokens(line: Column) -> Column:
+def tokens(line: Column | str) -> Column:
     """The tokens of a line that went through :func:`plain_spaces`."""
-    return F.array_remove(F.split(line, " "), "")
+    return F.array_remove(F.split(as_column(line), " "), "")
 
 
 def trim(text: Column | str) -> Column:
@@ -45,12 +50,12 @@ def finite(value: Column) -> Column:
 def to_number(text: Column | str) -> Column:
     """The value of a finite decimal with optional sign, point and exponent; null for any other text."""
     text = as_column(text)
-    return F.when(~text.rlike(_NOT_DECIMAL), finite(text.try_cast("double")))
+    return F.when(text.rlike(_DECIMAL_CHARACTERS), finite(text.try_cast("double")))
 
 
 def to_numbers(texts: Column) -> Column:
     """Cast a list of tokens at once. Check the result with :func:`all_numbers`."""
-    return F.when(~F.array_join(texts, "").rlike(_NOT_DECIMAL), texts.try_cast("array<double>"))
+    return F.when(F.concat_ws("", texts).rlike(_DECIMAL_CHARACTERS), texts.try_cast("array<double>"))
 
 
 def all_numbers(values: Column) -> Column:

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbsight.concurrency import run_together
 from kerbsight.operators.extraction.audits import input_rejects
-from kerbsight.operators.extraction.clean import clean_rows, complete_frames
-from kerbsight.operators.extraction.images import measure_images
+from kerbsight.operators.extraction.clean import ParsedFiles, clean_rows, complete_frames, parse_files
 from kerbsight.sinks.tables import write_table
 from kerbsight.sources.folders import Location, read_images, read_text_files
 from kerbsight.sources.tables import table_location
-from kerbsight.storage import join_path
+from kerbsight.storage import checkpoint, join_path
 
 # The tables that extraction writes into its output folder.
 CLEAN_TABLE = "clean"
@@ -59,25 +58,32 @@ class Extraction:
 def extract(raw: RawInputs, output: str, strict: bool = False, single_file: bool = False) -> Extraction:
     """Write the clean table, the quarantine of faulty files and the picture sizes, each in place of an earlier one.
 
-    Pictures are read once; the other two tables, and later merges of label revisions, use their stored sizes. With
+    Every raw file is read once, and later merges of label revisions use the stored sizes instead of the pictures. With
     ``strict``, any fault stops the job before the clean table is touched. ``single_file`` writes that as one file.
     """
     spark = raw.images.sparkSession
-    measured = write_table(measure_images(raw.images), join_path(output, IMAGE_TABLE))
+    images, labels, cameras = parse_files(*raw)
+    files = ParsedFiles(
+        *run_together(
+            spark,
+            lambda: write_table(images, join_path(output, IMAGE_TABLE)),
+            lambda: checkpoint(labels),
+            lambda: checkpoint(cameras),
+        )
+    )
 
     def write_quarantine() -> DataFrame:
-        return write_table(input_rejects(measured, raw.labels, raw.calibration), join_path(output, QUARANTINE_TABLE))
+        return write_table(input_rejects(files), join_path(output, QUARANTINE_TABLE))
 
     def write_clean() -> DataFrame:
-        rows = clean_rows(complete_frames(measured, raw.labels, raw.calibration))
-        return write_table(rows, join_path(output, CLEAN_TABLE), single_file=single_file)
+        return write_table(clean_rows(complete_frames(files)), join_path(output, CLEAN_TABLE), single_file=single_file)
 
     if strict:
         quarantine = write_quarantine()
         _stop_at_first_fault(quarantine)
-        clean, images_found = run_together(spark, write_clean, measured.count)
+        clean, images_found = run_together(spark, write_clean, files.images.count)
     else:
-        clean, quarantine, images_found = run_together(spark, write_clean, write_quarantine, measured.count)
+        clean, quarantine, images_found = run_together(spark, write_clean, write_quarantine, files.images.count)
     result = Extraction(clean, quarantine, images_found, clean.count())
     log.info("Found %d images and wrote %d clean rows to %s", result.images_found, result.rows_written, output)
     return result

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_BOXES = "spark.kerbsight.maxGroupBoxes"
 MAX_WINDOW_ROWS = "spark.kerbsight.maxWindowRows"
+MAX_BROADCAST_ROWS = "spark.kerbsight.maxBroadcastRows"
 
 
 def max_group_boxes(spark: SparkSession) -> int:
@@ -16,4 +17,9 @@ def max_group_boxes(spark: SparkSession) -> int:
 
 def max_window_rows(spark: SparkSession) -> int:
     """The most rows of one group that are ranked by a single window partition."""
-    return int(spark.conf.get(MAX_WINDOW_ROWS, "1000000"))
+    return int(spark.conf.get(MAX_WINDOW_ROWS, "500000"))
+
+
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a narrow lookup table that are sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))

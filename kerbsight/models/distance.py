@@ -34,18 +34,38 @@ def measurable(objects: DataFrame) -> DataFrame:
 def fit_class_heights(objects: DataFrame) -> DataFrame:
     """The least-squares height of each class for the pinhole formula, and its error beside the fixed height's."""
     sides = measurable(objects).where("split IN ('train', 'val')")
-    rows = checkpoint(sides.selectExpr("class", "split", "fx / bbox_height AS per_metre", "true_distance_m AS distance"))
+    rows = checkpoint(
+        sides.selectExpr("class", "split", "fx / bbox_height AS per_metre", "true_distance_m AS distance")
+    )
     fits = (
         rows.where("split = 'train'")
         .groupBy("class")
-        .agg(*exprs("count(*) AS n_train", "try_divide(sum(per_metre * distance), sum(per_metre * per_metre)) AS fitted_height_m"))
+        .agg(
+            *exprs(
+                "count(*) AS n_train",
+                "try_divide(sum(per_metre * distance), sum(per_metre * per_metre)) AS fitted_height_m",
+            )
+        )
     )
     heights = attach_class_heights(fits).withColumnRenamed("class_height_m", "fixed_height_m")
-    errors = (f"sqrt(avg(pow({kind}_height_m * per_metre - distance, 2))) AS {kind}_rmse_m" for kind in ("fitted", "fixed"))
+    errors = (
+        f"sqrt(avg(pow({kind}_height_m * per_metre - distance, 2))) AS {kind}_rmse_m" for kind in ("fitted", "fixed")
+    )
     # The broadcast side has one row per class.
-    tested = rows.where("split = 'val'").join(F.broadcast(heights), "class").groupBy("class").agg(*exprs("count(*) AS n_val", *errors))
+    tested = (
+        rows.where("split = 'val'")
+        .join(F.broadcast(heights), "class")
+        .groupBy("class")
+        .agg(*exprs("count(*) AS n_val", *errors))
+    )
     return heights.join(tested, "class", "left").selectExpr(
-        "class", "n_train", "coalesce(n_val, 0) AS n_val", "fitted_height_m", "fixed_height_m", "fitted_rmse_m", "fixed_rmse_m"
+        "class",
+        "n_train",
+        "coalesce(n_val, 0) AS n_val",
+        "fitted_height_m",
+        "fixed_height_m",
+        "fitted_rmse_m",
+        "fixed_rmse_m",
     )
 
 

@@ -33,7 +33,9 @@ class LinearModel:
         if rows.isEmpty():
             return cls()
         vector = array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in features.values())})"))
-        examples = rows.select(vector.alias("features"), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight"))
+        examples = rows.select(
+            vector.alias("features"), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
+        )
         fitted = LinearRegression(solver="normal", regParam=ridge, weightCol="weight").fit(examples)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
 
@@ -68,7 +70,9 @@ def cross_predict(
 ) -> DataFrame:
     """Add an out-of-fold ``prediction``: each row is scored by a model that saw no row of its ``group``."""
     rows = checkpoint(rows.withColumn("fold", F.expr(f"pmod(xxhash64({group}), {folds})")))
-    fits = (partial(LinearModel.fit, rows.where(f"fold != {fold}"), features, label, weight, ridge) for fold in range(folds))
+    fits = (
+        partial(LinearModel.fit, rows.where(f"fold != {fold}"), features, label, weight, ridge) for fold in range(folds)
+    )
     models = run_together(rows.sparkSession, *fits)
     cases = " ".join(f"WHEN {fold} THEN {model.prediction(features)}" for fold, model in enumerate(models))
     return rows.withColumn("prediction", F.expr(f"CASE fold {cases} END")).drop("fold")

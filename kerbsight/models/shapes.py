@@ -21,14 +21,21 @@ _FIXED_POINT = 2**60
 
 
 def _means() -> list:
-    return exprs(*(f"double(sum(CAST(bigint({side} * {_FIXED_POINT}D) AS DECIMAL(20)))) / count(*) / {_FIXED_POINT}D AS {side}" for side in "wh"))
+    return exprs(
+        *(
+            f"double(sum(CAST(bigint({side} * {_FIXED_POINT}D) AS DECIMAL(20)))) / count(*) / {_FIXED_POINT}D AS {side}"
+            for side in "wh"
+        )
+    )
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:] - centres[:, 1]) ** 2
 
 
-def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _weighted_kmeans(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """One k-means++ start (Arthur and Vassilvitskii, 2007) and its Lloyd passes: the error and the centres."""
     centres, odds = points[:0], weights
     for _ in range(min(k, len(points))):
@@ -38,7 +45,9 @@ def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, random: np
         distances = _squared_distances(points, centres)
         shares = (distances.argmin(axis=1)[:, None] == np.arange(len(centres))) * weights[:, None]
         sizes = shares.sum(axis=0)[:, None]
-        centres, before = np.where(sizes > 0, np.einsum("pc,pd->cd", shares, points) / np.maximum(sizes, 1), centres), centres
+        centres, before = np.where(
+            sizes > 0, np.einsum("pc,pd->cd", shares, points) / np.maximum(sizes, 1), centres
+        ), centres
         if np.abs(centres - before).max() < _SETTLED / 4:
             return float(weights @ distances.min(axis=1)), centres
 
@@ -52,16 +61,20 @@ def _assign(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
 
 
 def _settle(points: DataFrame, centres: list[tuple[float, float]], k: int) -> list[tuple[float, float]]:
-    """Lloyd passes until every centre is at the mean of its points. A missing centre starts at the worst-served point."""
+    """Lloyd passes until each centre is the mean of its points. A missing centre starts at the farthest point."""
     while True:
         centres = sorted(centres, key=lambda centre: (centre[0] * centre[1], centre[0]))
         assigned = _assign(points, centres)
-        clusters = assigned.groupBy("cluster_no").agg(*_means(), F.expr("min(w) < max(w) OR min(h) < max(h) AS is_mixed"))
+        clusters = assigned.groupBy("cluster_no").agg(
+            *_means(), F.expr("min(w) < max(w) OR min(h) < max(h) AS is_mixed")
+        )
         found = sorted(clusters.collect())
         means = [(cluster.w, cluster.h) for cluster in found]
         mixed = [cluster.cluster_no for cluster in found if cluster.is_mixed]
         if len(means) < k and mixed:
-            _, *outlier = assigned.where(F.col("cluster_no").isin(mixed)).selectExpr("max(struct(error, w, h))").first()[0]
+            _, *outlier = assigned.where(F.col("cluster_no").isin(mixed)).selectExpr(
+                "max(struct(error, w, h))"
+            ).first()[0]
             means.append(tuple(outlier))
         elif len(means) == len(centres) and np.abs(np.subtract(means, centres)).max() < _SETTLED:
             return centres
@@ -81,6 +94,8 @@ def box_shape_clusters(coordinates: DataFrame, k: int = 9, seed: int = 42) -> Da
     widths, heights = (F.lit(list(sides)) for sides in zip(*centres, strict=True))
     return (
         _assign(points, centres)
-        .groupBy("cluster_no", F.get(widths, "cluster_no").alias("centre_w"), F.get(heights, "cluster_no").alias("centre_h"))
+        .groupBy(
+            "cluster_no", F.get(widths, "cluster_no").alias("centre_w"), F.get(heights, "cluster_no").alias("centre_h")
+        )
         .agg(*exprs("count(*) AS n_boxes", "sum(error) AS squared_error"))
     )

@@ -12,8 +12,7 @@ from kerbsight.operators.dataset.export import with_export_status
 from kerbsight.operators.dataset.splits import VAL_FRACTION
 from kerbsight.operators.extraction.calibration import camera_intrinsics
 from kerbsight.operators.extraction.images import measure_images
-from kerbsight.operators.extraction.labels import objects_of, with_kept_lines
-from kerbsight.operators.extraction.names import text_files
+from kerbsight.operators.extraction.labels import parse_labels
 
 
 def stage_counts(
@@ -24,9 +23,9 @@ def stage_counts(
     val_fraction: float = VAL_FRACTION,
 ) -> DataFrame:
     """``stage`` and ``n`` for eleven stages, in one pass over the pictures and without writing anything."""
-    exported = F.filter(objects_of(["class"]), lambda item: item["class"].isin(list(class_ids)))
-    labels = with_kept_lines(text_files(label_files).repartition("image_id")).select(
-        "image_id", "malformed", F.size("kept").alias("n_objects"), F.size(exported).alias("n_labels")
+    exported = F.filter("objects", lambda item: item["class"].isin(list(class_ids)))
+    labels = parse_labels(label_files, ["class"], for_join=True).select(
+        "image_id", "malformed", F.size("objects").alias("n_objects"), F.size(exported).alias("n_labels")
     )
     cameras = camera_intrinsics(calib_files).selectExpr("image_id", "status AS camera")
     pictures = (

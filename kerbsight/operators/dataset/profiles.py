@@ -68,7 +68,11 @@ def camera_profiles(clean: DataFrame) -> DataFrame:
         f"coalesce({OBJECT_IDX}, 0) = 0 AS opens_frame",
         "if(fx > 0 AND bbox_height > 0 AND true_depth_m > 0, fallback_distance_m / true_depth_m, NULL) AS depth_ratio",
     )
-    figures = ("count_if(opens_frame) AS n_frames", "count_if(is_empty) AS n_empty_frames", "count_if(NOT is_empty) AS n_objects")
+    figures = (
+        "count_if(opens_frame) AS n_frames",
+        "count_if(is_empty) AS n_empty_frames",
+        "count_if(NOT is_empty) AS n_objects",
+    )
     return summarise(rows, camera, figures, {"median_depth_ratio": "depth_ratio"}).selectExpr(
         "* EXCEPT (median_depth_ratio)",
         "if(fx > 0, degrees(2 * atan(image_width / (2 * fx))), NULL) AS horizontal_fov_deg",

@@ -7,13 +7,14 @@ times a revision beats the original, and a higher ``revision_id`` beats a lower
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.operators.extraction.clean import FRAME_OBJECT_FIELDS, attach_frame_context, clean_rows
-from kerbsight.operators.extraction.labels import objects_of, with_kept_lines
+from kerbsight.operators.extraction.calibration import parse_calibration
+from kerbsight.operators.extraction.clean import FRAME_OBJECT_FIELDS, ParsedFiles, clean_rows, complete_frames
+from kerbsight.operators.extraction.labels import parse_labels
 from kerbsight.operators.extraction.names import text_files
 from kerbsight.schemas import CLEAN, CLEAN_COLUMNS
 from kerbsight.storage import checkpoint
 
-FILE_STATE = "CASE WHEN kept IS NULL THEN 'deleted' WHEN malformed THEN 'malformed' ELSE 'ok' END"
+FILE_STATE = "CASE WHEN objects IS NULL THEN 'deleted' WHEN malformed THEN 'malformed' ELSE 'ok' END"
 
 # Per revised frame: its clean rows, and one row with a ``state`` that records which version they come from.
 REVISED_FRAMES = f"{CLEAN}, revision_id BIGINT, edited_at TIMESTAMP, state STRING"
@@ -51,16 +52,10 @@ def unapplied_revisions(winners: DataFrame, revised_frames: DataFrame) -> DataFr
 def revise_frames(winners: DataFrame, measured_images: DataFrame, calib_files: DataFrame) -> DataFrame:
     """The :data:`REVISED_FRAMES` rows of some winning revisions. Only their own files are parsed."""
     versions = checkpoint(
-        with_kept_lines(text_files(winners))
-        .withColumns({"state": F.expr(FILE_STATE), "objects": objects_of(FRAME_OBJECT_FIELDS)})
-        .drop("kept", "malformed")
-    )
-    sound = versions.where("state = 'ok'")
-    frames = attach_frame_context(
-        sound.select("image_id", "revision_id", "objects"),
-        measured_images,
-        calib_files.join(sound, "file_name", "left_semi"),
+        parse_labels(winners, FRAME_OBJECT_FIELDS).withColumn("state", F.expr(FILE_STATE)).drop("faults")
     )
+    cameras = parse_calibration(calib_files.join(versions, "file_name", "left_semi"))
+    frames = complete_frames(ParsedFiles(measured_images, versions, cameras), also=["revision_id"])
     return clean_rows(frames, also=["revision_id"]).unionByName(
         versions.select("image_id", "revision_id", "edited_at", "state"), allowMissingColumns=True
     )

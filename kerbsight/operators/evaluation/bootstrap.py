@@ -20,7 +20,7 @@ from kerbsight.limits import max_group_boxes
 from kerbsight.operators.evaluation.curves import RUN_CLASS
 from kerbsight.operators.evaluation.matching import Matches
 from kerbsight.operators.evaluation.precision import RECALL_LEVELS, with_level_areas
-from kerbsight.operators.ordering import running_totals
+from kerbsight.operators.ordering import gather_small_groups, running_totals
 from kerbsight.storage import checkpoint
 
 _COUNTS = ("n_truth", "n", "tp")
@@ -126,15 +126,20 @@ def resampled_map(matches: Matches, n_resamples: int = 200, seed: int = 42) -> D
     """``map`` at the first threshold per ``run`` and ``resample`` with truth. Resample 0 is the exact value."""
     block_size = max_group_boxes(matches.scenes.sparkSession)
     counts = exprs("sum(n_truth) AS n_truth", "sum(n) AS n", f"sum(tp_{matches.iou_pcts[0]}) AS tp")
-    points = matches.tallies().groupBy(*RUN_CLASS, "image_id", "score").agg(*counts)
+    longest = 2 * matches.largest_run
+    points = (
+        gather_small_groups(matches.tallies(), RUN_CLASS, longest)
+        .groupBy(*RUN_CLASS, "image_id", "score")
+        .agg(*counts)
+    )
     point = f"struct(score, xxhash64({int(seed)}L, image_id) AS image_key, {', '.join(_COUNTS)})"
     packed = F.expr(f"sort_array(collect_list({point}), false) AS points")
     if matches.largest_run <= block_size:
-        blocks = points.repartition(*RUN_CLASS).groupBy(*RUN_CLASS).agg(packed)
+        blocks = points.groupBy(*RUN_CLASS).agg(packed)
         blocks = blocks.selectExpr("*", f"CAST(NULL AS {_TOTALS}) AS totals_before", "double(NULL) AS next_score")
     else:
         order = [F.desc("score"), "image_id"]
-        ranked = running_totals(points, RUN_CLASS, order, {"place": "1"}, {"size": "1"}, 2 * matches.largest_run)
+        ranked = running_totals(points, RUN_CLASS, order, {"place": "1"}, {"size": "1"}, longest)
         block = exprs(f"(place - 1) DIV {block_size} AS block", f"size > {block_size} AS is_part")
         blocks = _with_offsets(checkpoint(ranked.groupBy(*RUN_CLASS, *block).agg(packed)), n_resamples)
     curve = [*RUN_CLASS, "resample"]
@@ -155,5 +160,6 @@ def map_confidence_intervals(matches: Matches, n_resamples: int = 200, seed: int
             F.expr("percentile(map, array(0.025D, 0.975D)) FILTER (WHERE resample > 0) AS ends"),
         )
     )
-    images = matches.scenes.where("NOT is_spill").groupBy("run").agg(F.expr("count(*) AS n_images"))
-    return intervals.join(images, "run").selectExpr("run", "n_images", "map50", "ends[0] AS ci_low", "ends[1] AS ci_high")
+    return intervals.join(matches.source.run_sizes(), "run").selectExpr(
+        "run", "n_images", "map50", "ends[0] AS ci_low", "ends[1] AS ci_high"
+    )

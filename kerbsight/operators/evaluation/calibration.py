@@ -12,7 +12,7 @@ from kerbsight.functions.lists import field_values, nest, row_numbers
 from kerbsight.limits import max_group_boxes
 from kerbsight.operators.evaluation.curves import RUN_CLASS
 from kerbsight.operators.evaluation.matching import Matches
-from kerbsight.operators.ordering import running_totals
+from kerbsight.operators.ordering import gather_small_groups, running_totals
 from kerbsight.storage import checkpoint
 
 _STEP_FIELDS = ("min_score", "max_score", "n_predictions", "n_true")
@@ -50,11 +50,13 @@ def score_calibration(matches: Matches) -> DataFrame:
     parallel, until few enough steps are left to finish in one task, or until hardly any can still be merged.
     """
     limit = max_group_boxes(matches.scenes.sparkSession)
+    boxes = matches.boxes().selectExpr(
+        "run", "box.class_id", "box.score AS min_score", "taken[0][slot] >= 0 AS is_true"
+    )
     steps = (
-        matches.boxes()
-        .groupBy("run", *exprs("box.class_id AS class_id", "box.score AS min_score"))
-        .agg(*exprs("count(*) AS n_predictions", "count_if(taken[0][slot] >= 0) AS n_true"))
-        .selectExpr("*", "min_score AS max_score")
+        gather_small_groups(boxes, RUN_CLASS, matches.largest_run)
+        .groupBy(*RUN_CLASS, "min_score")
+        .agg(*exprs("count(*) AS n_predictions", "count_if(is_true) AS n_true", "min_score AS max_score"))
     )
     longest, longest_before = matches.largest_run, float("inf")
     while limit < longest < 0.9 * longest_before:

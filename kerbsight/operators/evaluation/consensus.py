@@ -14,12 +14,14 @@ from kerbsight.functions.overlaps import chain_labels
 from kerbsight.limits import max_group_boxes
 from kerbsight.operators.evaluation.predictions import BOX_OF_LOG_ROW, CONFIDENT_SCORE, GEOMETRY, is_usable
 from kerbsight.operators.graphs import connected_components, relabel
-from kerbsight.operators.ordering import running_totals
+from kerbsight.operators.ordering import running_totals, shuffle_by
+from kerbsight.operators.skew import CountedTable, hot_keys
 from kerbsight.storage import checkpoint
 
 LINK_IOU_PCT = 50
 
 _GROUP = ["image_id", "class_id"]
+_CELL = [*_GROUP, "cell_key"]
 _BOX = Box.sized("box")
 _AXES = {"x": (_BOX.left, _BOX.width), "y": (_BOX.top, _BOX.height)}
 _EDGES = ("left", "top", "right", "bottom")
@@ -33,15 +35,13 @@ _CELLS_PER_SIDE = 6
 def consensus_boxes(predictions: DataFrame, min_score: float = CONFIDENT_SCORE) -> DataFrame:
     """One row per group of linked boxes: how many runs saw it, how many could have, and its score-weighted box."""
     rows = predictions.selectExpr("image_id", "run", f"if({is_usable(min_score)}, {BOX_OF_LOG_ROW}, NULL) AS box")
-    limit = max_group_boxes(predictions.sparkSession)
-    hot_images = checkpoint(predictions.groupBy("image_id").count().where(f"count > {limit}"))
-    if hot_images.isEmpty():
+    hot_images = hot_keys(predictions, ["image_id"], max_group_boxes(predictions.sparkSession))
+    if not hot_images.size:
         return _describe(_link_within_tasks(rows))
-    ordinary = _link_within_tasks(rows.join(hot_images, "image_id", "left_anti"))
-    hot = rows.join(hot_images, "image_id", "left_semi")
-    scoring_runs = hot.groupBy("image_id").agg(F.expr("count(DISTINCT run) AS n_scoring_runs"))
+    ordinary, hot = (hot_images.join_to(rows, ["image_id"], how) for how in ("left_anti", "left_semi"))
+    scoring_runs = CountedTable.of(hot.groupBy("image_id").agg(F.expr("count(DISTINCT run) AS n_scoring_runs")))
     linked = _link_across_tasks(hot.where("box IS NOT NULL").distinct())
-    return _describe(ordinary).union(_describe(linked.join(scoring_runs, "image_id")))
+    return _describe(_link_within_tasks(ordinary).unionByName(scoring_runs.join_to(linked, ["image_id"])))
 
 
 def _describe(members: DataFrame) -> DataFrame:
@@ -77,9 +77,9 @@ def _link_across_tasks(boxes: DataFrame) -> DataFrame:
     boxes = checkpoint(boxes.selectExpr("*", "box.class_id", f"if({has_area}, {_cell_key()}, NULL) AS cell_key"))
     placed = boxes.where("cell_key IS NOT NULL")
     extent = ", ".join(f"{end}({getattr(_BOX, edge)}) AS {end}_{edge}" for edge in _EDGES for end in ("min", "max"))
-    cells = checkpoint(placed.groupBy(*_GROUP, "cell_key").agg(*exprs("min(box) AS box", f"struct({extent}) AS extent")))
+    cells = checkpoint(placed.groupBy(*_CELL).agg(*exprs("min(box) AS box", f"struct({extent}) AS extent")))
     cells = checkpoint(_link_within_chunks(cells))
-    members = placed.join(cells.selectExpr(*_GROUP, "cell_key", "box.pred_id AS cell", "part"), [*_GROUP, "cell_key"])
+    members = placed.join(cells.selectExpr(*_CELL, "box.pred_id AS cell"), _CELL)
 
     close = checkpoint(_close_cells(cells))
     stand_ins_link = Overlap(Box.sized("one.box"), Box.sized("other.box")).reaches(LINK_IOU_PCT)
@@ -87,7 +87,8 @@ def _link_across_tasks(boxes: DataFrame) -> DataFrame:
     doubtful = relabel(relabel(close, "a", joined), "b", joined).where("a != b")
     rejoined = connected_components(_confirm(doubtful, members))
 
-    linked = relabel(relabel(members, "part", joined), "part", rejoined).withColumnRenamed("part", "first_pred_id")
+    components = relabel(relabel(cells, "part", joined), "part", rejoined)
+    linked = placed.join(components.selectExpr(*_CELL, "part AS first_pred_id"), _CELL)
     lone = boxes.where("cell_key IS NULL").selectExpr("image_id", "run", "box", "box.pred_id AS first_pred_id")
     return lone.unionByName(linked.select(*lone.columns))
 
@@ -108,7 +109,9 @@ def _cell_key() -> str:
 def _link_within_chunks(cells: DataFrame) -> DataFrame:
     """Give each cell a ``part``: its component among the stand-ins of one vertical strip of bounded size."""
     chunk = F.expr(f"(place - 1) DIV {max_group_boxes(cells.sparkSession)} AS chunk")
-    ranked = running_totals(cells, _GROUP, ["box.bbox_left", "box.pred_id"], {"place": "1"}, largest_group=cells.count())
+    ranked = running_totals(
+        cells, _GROUP, ["box.bbox_left", "box.pred_id"], {"place": "1"}, largest_group=cells.count()
+    )
     chunks = ranked.groupBy(*_GROUP, chunk).agg(F.expr("collect_list(struct(box, cell_key, extent)) AS members"))
     return _label_lists(chunks.drop("chunk"), "part")
 
@@ -125,13 +128,23 @@ def _outline(extent: str) -> Box:
     return Box.between(f"{extent}.min_left", f"{extent}.min_top", f"{extent}.max_right", f"{extent}.max_bottom")
 
 
+def _could_hold_centre(holder: str, held: str) -> str:
+    """A cheap first test: some box of one cell reaches as far as some centre of the other."""
+    a, b, tests = f"{holder}.extent", f"{held}.extent", []
+    for low, high, side in (("left", "right", "width"), ("top", "bottom", "height")):
+        slack = f"{held}.box.bbox_{side} / 64"
+        tests.append(f"2 * {a}.min_{low} <= {b}.max_{low} + {b}.max_{high} + {slack}")
+        tests.append(f"{b}.min_{low} + {b}.min_{high} <= 2 * {a}.max_{high} + {slack}")
+    return " AND ".join(tests)
+
+
 def _close_cells(cells: DataFrame) -> DataFrame:
     """The cells ``one`` and ``other``, of different parts ``a`` and ``b``, whose extents would allow a link.
 
     Linked boxes differ by at most an octave in each side, and each holds the other's centre. Cells therefore meet on
     a grid whose tiles scale with the octave, and a tile holds a bounded number of cells.
     """
-    cells = cells.selectExpr(*_GROUP, "part", "cell_key", "box", "struct(box, extent) AS cell")
+    cells = shuffle_by(cells, _CELL, cells.count()).selectExpr(*_CELL, "part", "box", "struct(box, extent) AS cell")
     homes, visits = cells, cells
     for axis, (start, size) in _AXES.items():
         octave, centre, tile = f"octave_{axis}", f"({start} + {size} / 2)", f"pow(2, octave_{axis} + 1)"
@@ -145,17 +158,22 @@ def _close_cells(cells: DataFrame) -> DataFrame:
         # Looking only towards wider boxes finds every pair from one of its ends.
         octaves = f"sequence({own if axis == 'x' else lowest}, {highest})"
         tiles = f"sequence(floor(({centre} - {reach}) / {tile}), floor(({centre} + {reach}) / {tile}))"
-        visits = visits.selectExpr("*", f"explode({octaves}) AS {octave}").selectExpr("*", f"explode({tiles}) AS {axis}")
+        visits = visits.selectExpr("*", f"explode({octaves}) AS {octave}").selectExpr(
+            "*", f"explode({tiles}) AS {axis}"
+        )
 
     tile_key = [*_GROUP, "octave_x", "octave_y", *_AXES]
     visitors = visits.groupBy(*tile_key, F.expr("part AS a")).agg(F.expr("collect_list(cell) AS visitors"))
     hosts = homes.groupBy(*tile_key, F.expr("part AS b")).agg(F.expr("collect_list(cell) AS hosts"))
-    at_best = Overlap(_nearest_to("one.extent", _outline("other.extent")), _nearest_to("other.extent", _outline("one.extent")))
+    at_best = Overlap(
+        _nearest_to("one.extent", _outline("other.extent")), _nearest_to("other.extent", _outline("one.extent"))
+    )
     return (
         visitors.join(hosts, tile_key)
         .where("a != b")
         .selectExpr("a", "b", "hosts", "explode(visitors) AS one")
         .selectExpr("a", "b", "one", "explode(hosts) AS other")
+        .where(" AND ".join([_could_hold_centre("one", "other"), _could_hold_centre("other", "one")]))
         .where(at_best.reaches(LINK_IOU_PCT - 1))
     )
 
@@ -163,7 +181,9 @@ def _close_cells(cells: DataFrame) -> DataFrame:
 def _confirm(doubtful: DataFrame, members: DataFrame) -> DataFrame:
     """The doubtful pairs of cells in which some box of one is linked to some box of the other."""
     shapes = members.select("cell", F.struct(*(f"box.{name}" for name in GEOMETRY)).alias("box")).distinct()
-    pairs = doubtful.selectExpr("a", "b", "one.box.pred_id AS cell", "other.box.pred_id AS target", "other.extent").distinct()
+    pairs = doubtful.selectExpr(
+        "a", "b", "one.box.pred_id AS cell", "other.box.pred_id AS target", "other.extent"
+    ).distinct()
     hopeful = pairs.join(shapes, "cell").where(Overlap(_BOX, _nearest_to("extent", _BOX)).reaches(LINK_IOU_PCT - 1))
     partners = shapes.selectExpr("cell AS partner_cell", "box AS partner")
     link = Overlap(_BOX, Box.sized("partner")).reaches(LINK_IOU_PCT)

@@ -29,5 +29,8 @@ def coverage_totals(daily: DataFrame) -> DataFrame:
         *exprs("sum(n_predictions) AS n_predictions", "hll_sketch_estimate(hll_union_agg(images)) AS n_images")
     )
     return merged.selectExpr(
-        "coalesce(string(scored_day), 'ALL') AS scored_day", "coalesce(class_id, -1) AS class_id", "n_predictions", "n_images"
+        "coalesce(string(scored_day), 'ALL') AS scored_day",
+        "coalesce(class_id, -1) AS class_id",
+        "n_predictions",
+        "n_images",
     )

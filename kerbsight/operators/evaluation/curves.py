@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbsight.functions.columns import exprs, named
 from kerbsight.operators.evaluation.matching import Matches
-from kerbsight.operators.ordering import running_totals
+from kerbsight.operators.ordering import gather_small_groups, running_totals
 
 RUN_CLASS = ("run", "class_id")
 
@@ -21,7 +21,11 @@ def _curve_points(matches: Matches) -> DataFrame:
     """Running ``tp`` and ``fp`` per run, class with truth and score, after a first point that holds no box."""
     true_boxes = f"tp_{matches.iou_pcts[0]}"
     counts = exprs("sum(n_truth) AS objects", f"sum({true_boxes}) AS hits", f"sum(n - {true_boxes}) AS misses")
-    points = matches.tallies().groupBy(*RUN_CLASS, "score").agg(*counts)
+    points = (
+        gather_small_groups(matches.tallies(), RUN_CLASS, matches.largest_run)
+        .groupBy(*RUN_CLASS, "score")
+        .agg(*counts)
+    )
     running = {"n_truth": "objects", "tp": "hits", "fp": "misses"}
     totals = running_totals(points, RUN_CLASS, [F.desc("score")], running, largest_group=matches.largest_run)
     return totals.where("n_truth > 0").selectExpr(
@@ -72,7 +76,9 @@ def confidence_curves(matches: Matches) -> DataFrame:
     grid = (
         classes.where("n_truth > 0")
         .selectExpr("*", "explode(sequence(0, 100)) AS score_pct")
-        .withColumns({name: F.expr(f"sum(coalesce(steps[score_pct].{name}, 0))").over(at_or_above) for name in ("tp", "fp")})
+        .withColumns(
+            {name: F.expr(f"sum(coalesce(steps[score_pct].{name}, 0))").over(at_or_above) for name in ("tp", "fp")}
+        )
     )
     rates = grid.selectExpr(
         *RUN_CLASS,

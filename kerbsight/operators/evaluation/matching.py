@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from kerbsight.functions.geometry import Box, Overlap
 from kerbsight.functions.overlaps import taken_objects
-from kerbsight.operators.evaluation.predictions import BOX_FIELDS, usable_boxes
+from kerbsight.operators.evaluation.predictions import BOX_FIELDS
 from kerbsight.operators.evaluation.scenes import Scenes, pack_boxes, rank_boxes
 from kerbsight.operators.extraction.labels import CORNERS, objects_by_image
+from kerbsight.operators.skew import CountedTable
+from kerbsight.storage import checkpoint
 
 # The ten IoU thresholds, in percent, over which mAP50-95 is averaged (Lin et al., 2014).
 IOU_PCTS = tuple(range(50, 100, 5))
@@ -30,18 +32,20 @@ class Matches:
     """Matched scenes.
 
     Attributes:
-        keys: the columns that tell scenes apart.
-        scenes: ``keys``, ``boxes``, ``objects`` and ``taken``, where ``taken[t][b]`` is the ``object_idx`` that box
+        source: the scenes that were matched.
+        scenes: their keys, ``boxes``, ``objects`` and ``taken``, where ``taken[t][b]`` is the ``object_idx`` that box
             ``b`` takes at ``iou_pcts[t]``, or -1. Boxes of a crowded scene that cannot take anything have rows of
             their own, with ``is_spill`` set and no ``objects``. ``image_objects`` is filled on all rows.
         iou_pcts: the thresholds.
-        largest_run: an upper bound on the boxes, and on the images, of any one run.
     """
 
-    keys: tuple[str, ...]
+    source: Scenes
     scenes: DataFrame
     iou_pcts: tuple[int, ...]
-    largest_run: int
+
+    @property
+    def largest_run(self) -> int:
+        return self.source.largest_run
 
     def boxes(self) -> DataFrame:
         """One row per ``box``, with its ``slot`` in the scene and the ``object`` it takes at the first threshold."""
@@ -65,7 +69,7 @@ class Matches:
         curve knows the size of the truth without a join.
         """
         return self.boxes_and_objects().selectExpr(
-            *self.keys,
+            *self.source.keys,
             "coalesce(box.class_id, object.class_id) AS class_id",
             "coalesce(box.score, double('inf')) AS score",
             "int(box IS NULL) AS n_truth",
@@ -77,7 +81,11 @@ class Matches:
         """Additive counts over all classes at the first threshold: ``n_images``, ``n_truth``, ``tp`` and ``fp``."""
         counted = self.scenes.withColumn("tp", F.expr("size(array_remove(taken[0], -1))"))
         return counted.selectExpr(
-            *self.keys, "int(NOT is_spill) AS n_images", "size(objects) AS n_truth", "tp", "size(boxes) - tp AS fp"
+            *self.source.keys,
+            "int(NOT is_spill) AS n_images",
+            "size(objects) AS n_truth",
+            "tp",
+            "size(boxes) - tp AS fp",
         )
 
 
@@ -88,10 +96,12 @@ def ground_truth(label_files: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
 def match(scenes: Scenes, truth: DataFrame, iou_pcts: Sequence[int] = (50,), by_class: bool = True) -> Matches:
     """Match every scene to its image's objects, at each threshold on its own."""
-    rows = scenes.packed.withColumn("is_spill", F.lit(False))
+    rows = scenes.with_truth(truth).packed.withColumn("is_spill", F.lit(False))
     if scenes.crowded is not None:
-        rows = rows.unionByName(_thin_out_crowded(scenes, truth, iou_pcts, by_class))
-    paired = rows.join(truth, "image_id", "left").selectExpr(
+        hot_truth = checkpoint(scenes.hot_images.join_to(truth, ["image_id"], "left_semi"))
+        thinned = _thin_out_crowded(scenes, hot_truth, iou_pcts, by_class)
+        rows = rows.unionByName(scenes.join_by_image(thinned, hot_truth, "left", salt="get(boxes, 0).pred_id"))
+    paired = rows.selectExpr(
         *scenes.keys,
         "is_spill",
         "boxes",
@@ -99,7 +109,7 @@ def match(scenes: Scenes, truth: DataFrame, iou_pcts: Sequence[int] = (50,), by_
         "objects AS image_objects",
     )
     matched = paired.withColumn("taken", taken_objects("boxes", "objects", iou_pcts, by_class))
-    return Matches(scenes.keys, matched, tuple(iou_pcts), scenes.largest_run)
+    return Matches(scenes, matched, tuple(iou_pcts))
 
 
 def _thin_out_crowded(scenes: Scenes, truth: DataFrame, iou_pcts: Sequence[int], by_class: bool) -> DataFrame:
@@ -114,15 +124,17 @@ def _thin_out_crowded(scenes: Scenes, truth: DataFrame, iou_pcts: Sequence[int],
     same_class = "box.class_id = object.class_id" if by_class else "true"
     thresholds_reached = " + ".join(f"int(100 * intersection >= {pct} * united)" for pct in iou_pcts)
     reaching = (
-        scenes.crowded.join(objects, "image_id")
+        scenes.join_by_image(scenes.crowded, objects, salt="box.pred_id")
         .where(f"box IS NOT NULL AND {same_class} AND {BOX_AND_OBJECT.reaches(min(iou_pcts))}")
         .selectExpr("*", f"{BOX_AND_OBJECT.intersection} AS intersection", f"{BOX_AND_OBJECT.union} AS united")
         .selectExpr(*keys, "box", "object_idx", "n_objects", f"{thresholds_reached} AS level")
     )
-    contenders = rank_boxes(reaching, [*keys, "object_idx", "level"]).where("place <= n_objects").select(*keys, "box")
+    contenders = CountedTable.of(
+        rank_boxes(reaching, [*keys, "object_idx", "level"]).where("place <= n_objects").select(*keys, "box")
+    )
     markers = scenes.crowded.where("box IS NULL")
-    packed = contenders.unionByName(markers).groupBy(*keys).agg(pack_boxes(), F.lit(False).alias("is_spill"))
-    spilled = scenes.crowded.where("box IS NOT NULL").join(contenders, [*keys, "box"], "left_anti")
+    packed = contenders.rows.unionByName(markers).groupBy(*keys).agg(pack_boxes(), F.lit(False).alias("is_spill"))
+    spilled = contenders.join_to(scenes.crowded.where("box IS NOT NULL"), [*keys, "box"], "left_anti")
     return packed.unionByName(spilled.selectExpr(*keys, "array(box) AS boxes", "true AS is_spill"))
 
 
@@ -131,19 +143,26 @@ def match_detections(matches: Matches) -> DataFrame:
     outcomes = ", ".join(f"{pct}, nullif(taken[{step}][slot], -1)" for step, pct in enumerate(matches.iou_pcts))
     rows = matches.boxes().selectExpr("*", f"stack({len(matches.iou_pcts)}, {outcomes}) AS (iou_pct, object_idx)")
     return rows.selectExpr(
-        "box.pred_id", "iou_pct", "run", "image_id", "box.class_id", "box.score", "object_idx", "object_idx IS NOT NULL AS is_true"
+        "box.pred_id",
+        "iou_pct",
+        "run",
+        "image_id",
+        "box.class_id",
+        "box.score",
+        "object_idx",
+        "object_idx IS NOT NULL AS is_true",
     )
 
 
-def iou_pairs(predictions: DataFrame, truth: DataFrame, min_iou_pct: int = 10) -> DataFrame:
-    """Every usable box with the objects of its image that it overlaps, whatever their classes.
+def iou_pairs(scenes: Scenes, truth: DataFrame, min_iou_pct: int = 10) -> DataFrame:
+    """Every box with the objects of its image that it overlaps, whatever their classes.
 
     The overlap test is part of the join, so no other pair is ever emitted, and a box meets one label file's objects.
     """
-    boxes = usable_boxes(predictions).select("run", "image_id", F.struct(*BOX_FIELDS).alias("box"))
+    boxes = scenes.boxes().select("run", "image_id", F.struct(*BOX_FIELDS).alias("box"))
     objects = truth.selectExpr("image_id", "posexplode(objects) AS (object_idx, object)")
     return (
-        boxes.join(objects, "image_id")
+        scenes.join_by_image(boxes, objects, salt="box.pred_id")
         .where(BOX_AND_OBJECT.reaches(min_iou_pct))
         .selectExpr(
             "box.pred_id",

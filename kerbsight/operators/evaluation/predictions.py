@@ -55,11 +55,12 @@ def rejected_predictions(predictions: DataFrame) -> DataFrame:
 def prediction_validation(predictions: DataFrame, label_files: DataFrame) -> DataFrame:
     """Per run and outcome: distinct predictions, their further copies, and those on images without a label file."""
     distinct = predictions.groupBy("pred_id", "run", "image_id", F.expr(f"{OUTCOME} AS outcome")).count()
+    scenes = distinct.groupBy("run", "image_id", "outcome").agg(*exprs("count(*) AS n", "sum(count - 1) AS repeats"))
     labelled = text_files(label_files).selectExpr("image_id", "true AS labelled")
     return (
-        distinct.join(labelled, "image_id", "left")
+        scenes.join(labelled, "image_id", "left")
         .groupBy("run", "outcome")
-        .agg(*exprs("count(*) AS n_predictions", "sum(count - 1) AS n_repeats", "count_if(labelled IS NULL) AS n_unlabelled"))
+        .agg(*exprs("sum(n) AS n_predictions", "sum(repeats) AS n_repeats", "sum(if(labelled, 0, n)) AS n_unlabelled"))
     )
 
 
@@ -74,7 +75,9 @@ def prediction_file_elements(validation_folders: DataFrame, id_digits: int = 8,
     items = listed.where("items IS NULL OR size(items) > 0").select(
         "path", F.posexplode_outer("items").alias("position", "item")
     )
-    fields = items.withColumns({key: json_values.member("item", key) for key in ("image_id", "category_id", "bbox", "score")})
+    fields = items.withColumns(
+        {key: json_values.member("item", key) for key in ("image_id", "category_id", "bbox", "score")}
+    )
     typed = F.struct(
         json_values.string("image_id").alias("id_text"),
         json_values.integer_digits("image_id").alias("id_number"),

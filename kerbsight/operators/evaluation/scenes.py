@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 from kerbsight.functions.columns import exprs
 from kerbsight.limits import max_group_boxes
 from kerbsight.operators.evaluation.predictions import BOX_OF_LOG_ROW, is_usable
-from kerbsight.operators.ordering import running_totals
+from kerbsight.operators.ordering import running_totals, shuffle_by
+from kerbsight.operators.skew import CountedTable, hot_keys, salted_join
 from kerbsight.storage import checkpoint
 
-SCENE = ("run", "image_id")
+SCENE = ("image_id", "run")
 
 
 class GroupSizes(NamedTuple):
-    """The most log rows that any one scene, image and run has."""
+    """The rows of a log, and the most that any one scene, image and run has."""
 
+    total: int
     scene: int
     image: int
     run: int
@@ -38,22 +40,40 @@ class Scenes:
 
     Attributes:
         keys: the columns that tell scenes apart, or that are constant within one.
-        packed: ``keys`` and ``boxes``, sorted best first, for each ordinary scene.
+        packed: ``keys`` and ``boxes``, sorted best first, for each ordinary scene; after :meth:`with_truth`,
+            also ``objects``.
         crowded: ``keys`` and ``box`` for each box of a crowded scene, and one row per such scene with a null
             ``box``; ``None`` if no scene is crowded.
+        hot_images: the images that have more boxes, over all runs, than one task should get; or ``None``.
         largest_run: an upper bound on the boxes, and on the images, of any one run.
     """
 
     keys: tuple[str, ...]
     packed: DataFrame
     crowded: DataFrame | None
+    hot_images: CountedTable | None
     largest_run: int
 
     def with_settings(self, add_columns: Callable[[DataFrame], DataFrame]) -> Scenes:
         """Add columns that later steps can refer to. If a scene gets several rows, each is a scene of its own."""
         packed = add_columns(self.packed)
-        keys = tuple(name for name in packed.columns if name != "boxes")
-        return Scenes(keys, packed, None if self.crowded is None else add_columns(self.crowded), self.largest_run)
+        keys = tuple(name for name in packed.columns if name not in ("boxes", "objects"))
+        crowded = None if self.crowded is None else add_columns(self.crowded)
+        return replace(self, keys=keys, packed=packed, crowded=crowded)
+
+    def join_by_image(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", salt: str = "run") -> DataFrame:
+        """Join rows that derive from these scenes to a table of images, with hot images spread by ``salt``."""
+        return salted_join(rows, lookup, "image_id", how, self.hot_images, F.expr(salt))
+
+    def with_truth(self, truth: DataFrame) -> Scenes:
+        """Give the scenes their images' objects, if they lack them.
+
+        Matching does so itself. Doing it before suppression saves a shuffle, because Spark no longer knows how rows
+        are partitioned once they have been through Python.
+        """
+        if "objects" in self.packed.columns:
+            return self
+        return replace(self, packed=self.join_by_image(self.packed, truth, "left"))
 
     def with_boxes(self, packed: DataFrame, change_crowded: Callable[[DataFrame], DataFrame]) -> Scenes:
         """The same scenes with other boxes: ``packed`` for the ordinary ones, and a step to apply to the rest."""
@@ -82,8 +102,9 @@ def group_sizes(predictions: DataFrame) -> GroupSizes:
     """Measure the skew of a log, in a pass over two columns, to choose plans that it cannot overload."""
     scenes = predictions.groupBy(*SCENE).count()
     groups = scenes.groupingSets([["run"], ["image_id"]], *SCENE).agg(*exprs("sum(count) AS n", "max(count) AS most"))
-    largest = groups.selectExpr("max(most)", "max(if(run IS NULL, n, 0))", "max(if(image_id IS NULL, n, 0))").first()
-    return GroupSizes(*(size or 0 for size in largest))
+    of_image, of_run = "if(run IS NULL, n, 0)", "if(image_id IS NULL, n, 0)"
+    sizes = groups.selectExpr(f"sum({of_run})", "max(most)", f"max({of_image})", f"max({of_run})").first()
+    return GroupSizes(*(size or 0 for size in sizes))
 
 
 def pack_boxes() -> Column:
@@ -108,10 +129,11 @@ def group_scenes(predictions: DataFrame, min_score: float = 0.0, versions: Seque
     rows = predictions.selectExpr(*keys, f"if({is_usable(min_score)}, {BOX_OF_LOG_ROW}, NULL) AS box")
     crowded = None
     if sizes.scene > limit:
-        markers = checkpoint(predictions.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
-        boxes = rows.join(markers, keys, "left_semi").where("box IS NOT NULL").distinct()
-        crowded = checkpoint(boxes.unionByName(markers, allowMissingColumns=True))
-        rows = rows.join(markers, keys, "left_anti")
+        large = hot_keys(predictions, keys, limit)
+        boxes = large.join_to(rows, keys, "left_semi").where("box IS NOT NULL").distinct()
+        crowded = checkpoint(boxes.unionByName(large.rows.select(*keys), allowMissingColumns=True))
+        rows = large.join_to(rows, keys, "left_anti")
+    hot_images = hot_keys(predictions, ["image_id"], limit) if sizes.image > limit else None
     # Partitioning by image alone also serves the join with the labels, but is only safe while no image is hot.
-    spread = rows.repartition("image_id") if sizes.image <= limit else rows.repartition(*keys)
-    return Scenes(tuple(keys), spread.groupBy(*keys).agg(pack_boxes()), crowded, sizes.run)
+    spread = shuffle_by(rows, ["image_id"] if hot_images is None else keys, sizes.total)
+    return Scenes(tuple(keys), spread.groupBy(*keys).agg(pack_boxes()), crowded, hot_images, sizes.run)

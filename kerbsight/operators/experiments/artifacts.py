@@ -94,7 +94,9 @@ def parse_logs(logs: DataFrame, file_key: str = "run") -> DataFrame:
         "line_no",
         *(text.trim(F.expr(f"get(fields, positions[{index}])")).alias(name) for index, name in enumerate(LOG_HEADERS)),
     )
-    typed = fields.withColumns({name: (text.to_count if name == "epoch" else text.to_number)(name) for name in LOG_HEADERS})
+    typed = fields.withColumns(
+        {name: (text.to_count if name == "epoch" else text.to_number)(name) for name in LOG_HEADERS}
+    )
     return _last_line_wins(typed.where("epoch IS NOT NULL"), file_key, "epoch")
 
 

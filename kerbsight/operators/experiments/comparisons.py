@@ -9,6 +9,7 @@ from kerbsight.functions.columns import exprs
 from kerbsight.operators.experiments.artifacts import argument_columns, epoch_counts
 from kerbsight.operators.experiments.progress import total_training_time
 from kerbsight.operators.ordering import shared_ranks, summarise
+from kerbsight.operators.skew import splittable
 from kerbsight.storage import checkpoint
 
 PAIR = ("experiment_id", "baseline_run", "variant_run")
@@ -26,45 +27,60 @@ def run_pairs(experiment_runs: DataFrame, kind: str | None = None) -> DataFrame:
 
 
 def _for_both_arms(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Attach one row of facts per run to both sides of each pair, as ``baseline_*`` and ``variant_*`` columns."""
+    """Attach one row of facts per run to both sides of each pair, as ``baseline_*`` and ``variant_*`` columns.
+
+    Storing the facts first parses each file once, and lets adaptive execution split a baseline that many pairs share.
+    """
+    facts = checkpoint(facts)
     for arm in ("baseline", "variant"):
         pairs = pairs.join(facts.toDF(*(f"{arm}_{name}" for name in facts.columns)), f"{arm}_run", "left")
     return pairs
 
 
+def _compare(pairs: DataFrame, metrics: DataFrame, *more_facts: DataFrame) -> DataFrame:
+    facts = metrics.selectExpr("run", "map50_95 AS map", "f1_score AS f1")
+    for more in more_facts:
+        facts = facts.join(more, "run", "full")
+    deltas = ("variant_map - baseline_map AS delta_map", "variant_f1 - baseline_f1 AS delta_f1")
+    return _for_both_arms(pairs, facts).selectExpr("*", *deltas)
+
+
 def compare_runs(pairs: DataFrame, metrics: DataFrame) -> DataFrame:
     """The change in mAP50-95 and F1 from baseline to variant. ``metrics`` has one row per run."""
-    compared = _for_both_arms(pairs, metrics.selectExpr("run", "map50_95 AS map", "f1_score AS f1"))
-    deltas = compared.selectExpr("*", "variant_map - baseline_map AS delta_map", "variant_f1 - baseline_f1 AS delta_f1")
-    return deltas.select(*PAIR, *_ACCURACY)
+    return _compare(pairs, metrics).select(*PAIR, *_ACCURACY)
 
 
 def epoch_ablation(experiment_runs: DataFrame, metrics: DataFrame, epochs: DataFrame) -> DataFrame:
     """What longer training gains, in total and per added epoch. Epochs are counted in the logs."""
-    compared = compare_runs(run_pairs(experiment_runs, "epoch_ablation"), metrics)
-    counts = ["baseline_epochs", "variant_epochs"]
-    counted = _for_both_arms(compared, epoch_counts(epochs).toDF("run", "epochs")).fillna(0, counts)
-    added = "nullif(variant_epochs, 0) - nullif(baseline_epochs, 0)"
-    return counted.selectExpr(*PAIR, *counts, *_ACCURACY, f"try_divide(delta_map, {added}) AS map_per_epoch")
+    compared = _compare(
+        run_pairs(experiment_runs, "epoch_ablation"), metrics, epoch_counts(epochs).toDF("run", "epochs")
+    )
+    counts = (f"coalesce({arm}_epochs, 0) AS {arm}_epochs" for arm in ("baseline", "variant"))
+    per_epoch = "try_divide(delta_map, variant_epochs - baseline_epochs)"
+    return compared.withColumn("map_per_epoch", F.expr(per_epoch)).selectExpr(
+        *PAIR, *counts, *_ACCURACY, "map_per_epoch"
+    )
 
 
 def transfer_comparison(
     experiment_runs: DataFrame, metrics: DataFrame, epochs: DataFrame, arguments: DataFrame
 ) -> DataFrame:
     """The accuracy that a fine-tuned run keeps, and the training time that it takes, against its baseline."""
-    compared = compare_runs(run_pairs(experiment_runs, "transfer"), metrics)
-    start = argument_columns(arguments, "model", "freeze").toDF("variant_run", "start_weights", "frozen_layers")
-    return (
-        _for_both_arms(compared, total_training_time(epochs))
-        .join(start, "variant_run", "left")
-        .select(*PAIR, "start_weights", "frozen_layers", *_ACCURACY, "baseline_seconds", "variant_seconds")
+    start = argument_columns(arguments, "model", "freeze")
+    return _compare(run_pairs(experiment_runs, "transfer"), metrics, total_training_time(epochs), start).selectExpr(
+        *PAIR,
+        "variant_model AS start_weights",
+        "variant_freeze AS frozen_layers",
+        *_ACCURACY,
+        "baseline_seconds",
+        "variant_seconds",
     )
 
 
 def model_leaderboard(experiment_runs: DataFrame, metrics: DataFrame, model_specs: DataFrame) -> DataFrame:
     """The runs of each architecture experiment, placed by mAP50-95, with model size and cost. Ties share a place."""
     entrants = experiment_runs.where("kind = 'architecture'").select("experiment_id", "run", "model")
-    scored = entrants.distinct().join(metrics, "run", "left").join(model_specs, "model", "left")
+    scored = entrants.distinct().join(splittable(metrics, "run"), "run", "left").join(model_specs, "model", "left")
     ranked = shared_ranks(scored, ["experiment_id"], "map50_95", largest_group=entrants.count())
     return ranked.selectExpr(
         "experiment_id",
@@ -84,7 +100,11 @@ def model_leaderboard(experiment_runs: DataFrame, metrics: DataFrame, model_spec
 
 def experiment_leaders(experiment_runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each experiment's best and second-best run by mAP50-95, among those that reported one."""
-    contenders = experiment_runs.select("experiment_id", "run").distinct().join(metrics.where("map50_95 IS NOT NULL"), "run")
+    contenders = (
+        experiment_runs.select("experiment_id", "run")
+        .distinct()
+        .join(splittable(metrics.where("map50_95 IS NOT NULL"), "run"), "run")
+    )
     place = F.row_number().over(Window.partitionBy("experiment_id").orderBy(F.desc("map50_95"), "run"))
     podium = (
         contenders.withColumn("place", place)
@@ -105,10 +125,18 @@ def experiment_leaders(experiment_runs: DataFrame, metrics: DataFrame) -> DataFr
 def hyperparameter_diff(experiment_runs: DataFrame, arguments: DataFrame) -> DataFrame:
     """Which settings the runs of an experiment share. An absent key differs from the value ``null``."""
     first_of_run = "int(arg_key = min(arg_key) OVER (PARTITION BY run)) AS opens_run"
-    settings = experiment_runs.select("experiment_id", "run").distinct().join(arguments.selectExpr("*", first_of_run), "run")
+    settings = (
+        experiment_runs.select("experiment_id", "run")
+        .distinct()
+        .join(splittable(arguments.selectExpr("*", first_of_run), "run"), "run")
+    )
     keys = checkpoint(
         settings.groupBy("experiment_id", "arg_key").agg(
-            *exprs("count(*) AS n_present", "sum(opens_run) AS n_opened", "sort_array(collect_set(arg_value)) AS arg_values")
+            *exprs(
+                "count(*) AS n_present",
+                "sum(opens_run) AS n_opened",
+                "sort_array(collect_set(arg_value)) AS arg_values",
+            )
         )
     )
     members = keys.groupBy("experiment_id").agg(F.sum("n_opened").alias("n_runs"))
@@ -130,7 +158,9 @@ def class_deltas(experiment_runs: DataFrame, per_class: DataFrame) -> DataFrame:
     by_name = "map_from_entries(collect_list(if(class_name IS NULL, NULL, struct(class_name, figures)))) AS classes"
     pairs = _for_both_arms(run_pairs(experiment_runs), named_once.groupBy("run").agg(F.expr(by_name)))
     return (
-        pairs.selectExpr("*", "explode(array_union(map_keys(baseline_classes), map_keys(variant_classes))) AS class_name")
+        pairs.selectExpr(
+            "*", "explode(array_union(map_keys(baseline_classes), map_keys(variant_classes))) AS class_name"
+        )
         .selectExpr("*", "baseline_classes[class_name] AS was", "variant_classes[class_name] AS now")
         .selectExpr(
             *PAIR,
@@ -148,7 +178,9 @@ def efficiency_frontier(experiment_runs: DataFrame, metrics: DataFrame, model_sp
     """Each model's accuracy over all experiments, and whether no model beats it in both cost and median accuracy."""
     scored = experiment_runs.select("model", "run").distinct().join(metrics.where("map50_95 IS NOT NULL"), "run")
     figures = ("count(*) AS n_runs", "max(map50_95) AS best_map", "min(struct(-map50_95, run)).run AS best_run")
-    models = model_specs.join(summarise(scored.select("model", "run", "map50_95"), ["model"], figures, {"median_map": "map50_95"}), "model")
+    models = model_specs.join(
+        summarise(scored.select("model", "run", "map50_95"), ["model"], figures, {"median_map": "map50_95"}), "model"
+    )
     # One sweep over the model table, by rising cost: the leader so far is the most accurate and then the cheapest.
     standing = "struct(median_map, -gflops AS thrift)"
     leader = f"max({standing}) OVER (PARTITION BY gflops IS NULL ORDER BY gflops)"

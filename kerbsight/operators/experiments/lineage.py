@@ -10,6 +10,7 @@ from kerbsight.operators.experiments.artifacts import (
     training_epochs,
 )
 from kerbsight.operators.graphs import ancestry
+from kerbsight.operators.skew import splittable
 
 # Weights that a run saved end in ``<run>/weights/<file>``, with either kind of slash.
 _SAVED_WEIGHTS = r"(?<![^/\\])([^/\\]*)[/\\]weights[/\\][^/\\]+\z"
@@ -24,7 +25,7 @@ def run_lineage(run_files: DataFrame) -> DataFrame:
     named = argument_columns(run_arguments(run_files), "model").selectExpr(
         "run", f"get(regexp_extract_all(model, r'{_SAVED_WEIGHTS}'), 0) AS parent"
     )
-    parents = named.where("parent != run").join(runs.toDF("parent"), "parent", "left_semi")
+    parents = named.where("parent != run").join(splittable(runs.toDF("parent"), "parent"), "parent", "left_semi")
     nodes = runs.join(parents, "run", "left").join(epoch_counts(training_epochs(run_files)), "run", "left")
     traced = ancestry(nodes.selectExpr("run AS node", "parent", "coalesce(n_epochs, 0) AS weight"))
     return traced.toDF("run", "parent_run", "root_run", "depth", "total_epochs", "n_descendants")

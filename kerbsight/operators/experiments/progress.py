@@ -11,7 +11,9 @@ _SO_FAR = "OVER (PARTITION BY run ORDER BY epoch)"
 
 def _with_best_so_far(epochs: DataFrame) -> DataFrame:
     best = f"max(if(map50_95 IS NULL, NULL, struct(map50_95, -epoch AS earliness))) {_SO_FAR} AS best"
-    return epochs.selectExpr("*", best).selectExpr("* EXCEPT (best)", "best.map50_95 AS best_map", "-best.earliness AS best_epoch")
+    return epochs.selectExpr("*", best).selectExpr(
+        "* EXCEPT (best)", "best.map50_95 AS best_map", "-best.earliness AS best_epoch"
+    )
 
 
 def _with_epoch_seconds(epochs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The validation reports that runs saved at training time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.functions import json_values
@@ -15,7 +15,9 @@ GLOBAL_KEYS = {
     "map50": "mAP_0.5",
     "map50_95": "mAP_0.5_0.95",
 }
-PER_CLASS_KEYS = {"precision": "precision", "recall": "recall", "f1_score": "f1_score", "map50": "ap50", "map50_95": "ap"}
+PER_CLASS_KEYS = {
+    "precision": "precision", "recall": "recall", "f1_score": "f1_score", "map50": "ap50", "map50_95": "ap"
+}
 PATH_KEYS = {"model_path": "model", "saved_plots_dir": "saved_plots_dir", "predictions_json": "predictions_json"}
 
 
@@ -34,12 +36,12 @@ def broken_reports(reports: DataFrame) -> DataFrame:
     return reports.where("report IS NULL").select("run", "path")
 
 
-def stated_metric(metric: str):
+def stated_metric(metric: str) -> Column:
     """One headline number of ``report``, as stated and never recomputed."""
     return json_values.number(json_values.member("report", "metrics_global", GLOBAL_KEYS[metric]))
 
 
-def _class_names():
+def _class_names() -> Column:
     return json_values.members(json_values.member("report", "metrics_per_class", "class_names"))
 
 
@@ -77,7 +79,11 @@ def _with_alignment(reports: DataFrame) -> DataFrame:
 def per_class_metrics(reports: DataFrame) -> DataFrame:
     """One row per aligned report and class. Other reports give none, since a gap would shift values between classes."""
     lists = ", ".join(f"{metric}_list" for metric in PER_CLASS_KEYS)
-    classes = _with_alignment(reports).where("aligned").selectExpr("*", f"posexplode(arrays_zip({lists})) AS (class_id, of)")
+    classes = (
+        _with_alignment(reports)
+        .where("aligned")
+        .selectExpr("*", f"posexplode(arrays_zip({lists})) AS (class_id, of)")
+    )
     columns = ("precision", "recall", "f1_score", "ap50", "ap50_95")
     return classes.select(
         "run",

@@ -1,13 +1,12 @@
 """What extraction skips, drops or lets through, so that losses and bad labels can be traced."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbsight.functions import text
 from kerbsight.functions.columns import exprs, once
 from kerbsight.operators.extraction import labels
-from kerbsight.operators.extraction.calibration import PROJECTION_PREFIX, PROJECTION_SIZE, with_intrinsics
-from kerbsight.operators.extraction.clean import frame_objects, object_rows
+from kerbsight.operators.extraction.clean import ParsedFiles, frame_objects, object_rows
 from kerbsight.operators.extraction.names import picture_files, text_files
 
 BOX_ISSUES = {
@@ -48,46 +47,26 @@ def frame_inventory(images: DataFrame, label_files: DataFrame, calib_files: Data
     )
 
 
-def image_rejects(measured_images: DataFrame) -> DataFrame:
-    return measured_images.where("NOT readable").selectExpr(
+def input_rejects(files: ParsedFiles) -> DataFrame:
+    """Every fault in the raw folders: ``source``, ``file_name``, ``line_no``, ``reason`` and ``bad_token``."""
+    images = files.images.where("NOT readable").selectExpr(
         "'image' AS source",
         "file_name",
         "-1 AS line_no",
         "if(length = 0, 'empty_file', 'bad_header') AS reason",
         "string(NULL) AS bad_token",
     )
-
-
-def label_rejects(label_files: DataFrame) -> DataFrame:
-    bad_lines = F.filter("kept", lambda line: ~text.all_numbers(line.numbers))
-    faults = labels.with_kept_lines(text_files(label_files)).select("file_name", F.inline(bad_lines))
-    return faults.select(
-        *exprs("'label' AS source", "file_name", "line_no", "'bad_number' AS reason"),
-        text.first_non_number(labels.number_tokens(F.col("tokens"))).alias("bad_token"),
+    label_lines = files.labels.where("malformed").selectExpr("file_name", "inline_outer(faults)")
+    cameras = files.cameras.where("status = 'malformed'")
+    return images.union(label_lines.selectExpr("'label'", "file_name", "line_no", "'bad_number'", "bad_token")).union(
+        cameras.selectExpr("'calib'", "file_name", "fault.*")
     )
 
 
-def calibration_rejects(calib_files: DataFrame) -> DataFrame:
-    is_projection = F.transform(text.lines("content"), lambda line: line.startswith(PROJECTION_PREFIX))
-    right_count = F.expr(f"size(matrix_tokens) = {PROJECTION_SIZE}")
-    faults = with_intrinsics(text_files(calib_files)).where("status = 'malformed'")
-    return faults.select(
-        *exprs("'calib' AS source", "file_name"),
-        (F.array_position(is_projection, True) - 1).cast("int").alias("line_no"),
-        F.when(right_count, "bad_number").otherwise("wrong_count").alias("reason"),
-        F.when(right_count, text.first_non_number(F.col("matrix_tokens"))).alias("bad_token"),
-    )
-
-
-def input_rejects(measured_images: DataFrame, label_files: DataFrame, calib_files: DataFrame) -> DataFrame:
-    """Every fault in the raw folders: ``source``, ``file_name``, ``line_no``, ``reason`` and ``bad_token``."""
-    return image_rejects(measured_images).union(label_rejects(label_files)).union(calibration_rejects(calib_files))
-
-
 def label_line_outcomes(label_files: DataFrame) -> DataFrame:
     """Label lines counted by first token and fate, which exposes short lines and misspelt classes."""
 
-    def judge(line):
+    def judge(line: Column) -> Column:
         outcome = (
             F.when(~labels.is_full_line(line.tokens), "short")
             .when(~labels.is_target_class(line.tokens), "other_class")
@@ -96,8 +75,8 @@ def label_line_outcomes(label_files: DataFrame) -> DataFrame:
         )
         return F.struct(F.get(line.tokens, 0).alias("first_token"), outcome.alias("outcome"))
 
-    files = text_files(label_files).select(
-        "file_name", once(F.transform(labels.tokenized_lines("content"), judge)).alias("lines")
+    files = labels.with_plain_spaces(text_files(label_files)).select(
+        "file_name", once(F.transform(labels.tokenized_lines(), judge)).alias("lines")
     )
     lines = files.selectExpr("*", "array_contains(lines.outcome, 'bad_number') AS malformed").selectExpr(
         "file_name", "malformed", "inline(lines)"

@@ -13,25 +13,39 @@ PROJECTION_SIZE = 12
 INTRINSICS = {"fx": 0, "fy": 5, "cx": 2, "cy": 6}
 
 
-def with_intrinsics(files: DataFrame) -> DataFrame:
-    """Add ``status``, the four intrinsics and the ``matrix_tokens`` of each file's first projection line.
+def parse_calibration(calib_files: DataFrame) -> DataFrame:
+    """The ``*.txt`` files with ``image_id``, and ``status``, the intrinsics and ``fault`` in place of ``content``.
 
-    ``status`` is ``absent`` without such a line, ``ok`` if it holds exactly twelve numbers, else ``malformed``.
+    Only the first projection line counts. ``status`` is ``absent`` without one, ``ok`` if it holds exactly twelve
+    numbers, and otherwise ``malformed``, in which case ``fault`` has its ``line_no``, ``reason`` and ``bad_token``.
     """
-    line = F.regexp_substr("content", F.lit(rf"{PROJECTION_PREFIX}(?<![^\r\n]{PROJECTION_PREFIX})[^\r\n]*"))
-    after_name = F.regexp_replace(line, r"\A\S+", "")
-    tokenized = files.withColumn("matrix_tokens", once(text.tokens(text.plain_spaces(after_name))))
-    parsed = tokenized.withColumn("matrix", once(text.to_numbers(F.col("matrix_tokens"))))
-    is_sound = text.all_numbers(F.col("matrix")) & F.expr(f"size(matrix) = {PROJECTION_SIZE}")
-    status = F.when(F.isnull("matrix_tokens"), "absent").when(is_sound, "ok").otherwise("malformed")
-    return parsed.withColumn("status", status).selectExpr(
-        *files.columns,
-        "matrix_tokens",
+    files = text_files(calib_files)
+    from_line = rf"substring(content, nullif(instr(concat('\n', content), '\n{PROJECTION_PREFIX}'), 0))"
+    values = F.slice(text.tokens(text.plain_spaces("line")), 2, PROJECTION_SIZE + 1)
+    parsed = (
+        files.withColumn("content", F.expr(text.unix_line_ends("content")))
+        .withColumn("line", F.expr(rf"substring_index({from_line}, '\n', 1)"))
+        .withColumn("tokens", once(values))
+        .withColumn("matrix", once(text.to_numbers(F.expr("tokens"))))
+    )
+    right_count = F.expr(f"size(tokens) = {PROJECTION_SIZE}")
+    is_sound = right_count & text.all_numbers(F.expr("matrix"))
+    status = F.when(F.isnull("tokens"), "absent").when(is_sound, "ok").otherwise("malformed")
+    fault = F.struct(
+        F.expr(
+            rf"size(split(substring_index(concat('\n', content), '\n{PROJECTION_PREFIX}', 1), '\n')) - 1 AS line_no"
+        ),
+        F.when(right_count, "bad_number").otherwise("wrong_count").alias("reason"),
+        F.when(right_count, text.first_non_number(F.expr("tokens"))).alias("bad_token"),
+    )
+    return parsed.withColumns({"status": status, "fault": fault}).selectExpr(
+        *(name for name in files.columns if name != "content"),
         "status",
         *(f"if(status = 'ok', matrix[{index}], NULL) AS {name}" for name, index in INTRINSICS.items()),
+        "if(status = 'malformed', fault, NULL) AS fault",
     )
 
 
 def camera_intrinsics(calib_files: DataFrame) -> DataFrame:
     """One row per calibration file: ``image_id``, ``status`` and the intrinsics, which are null unless it is ok."""
-    return with_intrinsics(text_files(calib_files)).select("image_id", "status", *INTRINSICS)
+    return parse_calibration(calib_files).select("image_id", "status", *INTRINSICS)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from kerbsight.classes import CLASS_HEIGHTS_M, EMPTY_CLASS
 from kerbsight.functions.columns import named
 from kerbsight.operators.extraction import features
-from kerbsight.operators.extraction.calibration import camera_intrinsics
+from kerbsight.operators.extraction.calibration import INTRINSICS, parse_calibration
 from kerbsight.operators.extraction.images import measure_images
-from kerbsight.operators.extraction.labels import CORNERS, LOCATION, objects_by_image
+from kerbsight.operators.extraction.labels import CORNERS, LOCATION, parse_labels
 from kerbsight.schemas import CLEAN_COLUMNS
 
 FRAME_OBJECT_FIELDS = ("object_idx", "class", *CORNERS, *LOCATION)
@@ -20,19 +21,29 @@ FRAME_OBJECT_FIELDS = ("object_idx", "class", *CORNERS, *LOCATION)
 OBJECT_IDX = "try_cast(substring_index(record_id, '_', -1) AS INT)"
 
 
-def attach_frame_context(labelled: DataFrame, measured_images: DataFrame, calib_files: DataFrame) -> DataFrame:
-    """Give each label file its picture's name and size and its intrinsics, keeping complete, sound frames only.
+class ParsedFiles(NamedTuple):
+    """The three raw folders after parsing, still with one row per file, faulty ones included."""
 
-    Every side has one row per file, so these joins cannot be skewed. Twin pictures make a frame each.
-    """
-    cameras = camera_intrinsics(calib_files).where("status != 'malformed'").drop("status")
-    pictures = measured_images.where("readable").select("image_id", "file_name", "image_width", "image_height")
-    return labelled.join(cameras, "image_id").join(pictures, "image_id")
+    images: DataFrame
+    labels: DataFrame
+    cameras: DataFrame
+
+
+def parse_files(images: DataFrame, label_files: DataFrame, calib_files: DataFrame) -> ParsedFiles:
+    labels = parse_labels(label_files, FRAME_OBJECT_FIELDS, for_join=not label_files.isStreaming)
+    return ParsedFiles(measure_images(images), labels, parse_calibration(calib_files))
 
 
-def complete_frames(measured_images: DataFrame, label_files: DataFrame, calib_files: DataFrame) -> DataFrame:
-    """One row per readable picture whose label and calibration files exist and are sound, with its ``objects``."""
-    return attach_frame_context(objects_by_image(label_files, FRAME_OBJECT_FIELDS), measured_images, calib_files)
+def complete_frames(files: ParsedFiles, also: Sequence[str] = ()) -> DataFrame:
+    """One row per readable picture whose label and calibration files exist and are sound.
+
+    A frame has its picture's name and size, its intrinsics, its ``objects`` and the label columns named in ``also``.
+    Twin pictures make a frame each. Every side has one row per file, so these joins cannot be skewed.
+    """
+    labels = files.labels.where("NOT malformed").select("image_id", "objects", *also)
+    cameras = files.cameras.where("status != 'malformed'").select("image_id", *INTRINSICS)
+    pictures = files.images.where("readable").select("image_id", "file_name", "image_width", "image_height")
+    return labels.join(cameras, "image_id").join(pictures, "image_id")
 
 
 def frame_objects(frames: DataFrame, heights: Mapping[str, float] = CLASS_HEIGHTS_M) -> DataFrame:
@@ -64,7 +75,7 @@ def clean_rows(
 
 def clean_objects(images: DataFrame, label_files: DataFrame, calib_files: DataFrame) -> DataFrame:
     """The clean table of three raw folders."""
-    return clean_rows(complete_frames(measure_images(images), label_files, calib_files))
+    return clean_rows(complete_frames(parse_files(images, label_files, calib_files)))
 
 
 def object_rows(clean: DataFrame) -> DataFrame:

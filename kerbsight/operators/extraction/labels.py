@@ -27,18 +27,22 @@ _CLASS_CASES = " ".join(f"WHEN '{name}' THEN {class_id}" for name, class_id in C
 _OBJECT_FIELDS = {
     "object_idx": "position",
     "line_no": "line.line_no",
-    "class": "line.tokens[0]",
-    "class_id": f"CASE line.tokens[0] {_CLASS_CASES} END",
-    "truncation_token": "line.tokens[1]",
-    "occlusion_token": "line.tokens[2]",
+    "class": "line.leading[0]",
+    "class_id": f"CASE line.leading[0] {_CLASS_CASES} END",
+    "truncation_token": "line.leading[1]",
+    "occlusion_token": "line.leading[2]",
     **{name: f"line.numbers[{index}]" for index, name in enumerate(NUMBERS)},
 }
 
 
-def tokenized_lines(content: Column | str) -> Column:
-    """All the lines of a file, each with its ``line_no`` from 0 and its ``tokens``."""
+def with_plain_spaces(files: DataFrame) -> DataFrame:
+    return files.withColumn("content", F.expr(text.plain_spaces("content")))
+
+
+def tokenized_lines() -> Column:
+    """All the lines of a ``content`` with plain spaces, each with its ``line_no`` from 0 and its ``tokens``."""
     return F.transform(
-        text.lines(text.plain_spaces(content)),
+        text.lines("content"),
         lambda line, line_no: F.struct(line_no.alias("line_no"), text.tokens(line).alias("tokens")),
     )
 
@@ -55,40 +59,51 @@ def number_tokens(tokens: Column) -> Column:
     return F.slice(tokens, FIRST_NUMBER_TOKEN + 1, len(NUMBERS))
 
 
-def with_kept_lines(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``kept``, the full lines of a target class, and say whether the file is ``malformed``.
+def parse_labels(label_files: DataFrame, fields: Sequence[str], for_join: bool = False) -> DataFrame:
+    """The ``*.txt`` files with ``image_id``, and ``objects``, ``malformed`` and ``faults`` in place of ``content``.
 
-    One bad number in a kept line spoils the file. Short lines and other classes are dropped unchecked.
-    """
-    kept = F.transform(
-        F.filter(tokenized_lines("content"), lambda line: is_full_line(line.tokens) & is_target_class(line.tokens)),
-        lambda line: line.withField("numbers", text.to_numbers(number_tokens(line.tokens))),
-    )
-    parsed = files.select(*(name for name in files.columns if name != "content"), once(kept).alias("kept"))
-    return parsed.withColumn("malformed", ~F.forall("kept", lambda line: text.all_numbers(line.numbers)))
+    ``objects`` has the chosen fields of each full line of a target class; other lines are dropped unchecked. One bad
+    number in such a line makes the file ``malformed``, and ``faults`` then gives each ``line_no`` and ``bad_token``.
 
+    ``for_join`` moves the shuffle by ``image_id`` ahead of the parsing, which spreads that of a small input for free.
+    """
+    files = text_files(label_files)
+    files = with_plain_spaces(files.repartition("image_id") if for_join else files)
+    kept = F.filter(tokenized_lines(), lambda line: is_full_line(line.tokens) & is_target_class(line.tokens))
+
+    def typed(line: Column) -> Column:
+        tokens = line.tokens
+        return F.struct(
+            line.line_no.alias("line_no"),
+            F.slice(tokens, 1, FIRST_NUMBER_TOKEN - 1).alias("leading"),
+            text.to_numbers(number_tokens(tokens)).alias("numbers"),
+        )
+
+    def checked(line: Column) -> Column:
+        bad_token = text.first_non_number(number_tokens(line.tokens))
+        return F.struct(line.line_no.alias("line_no"), bad_token.alias("bad_token"))
 
-def objects_of(fields: Sequence[str]) -> Column:
-    """The ``kept`` lines of a file as a list of structs with the chosen fields."""
     members = ", ".join(f"'{name}', {_OBJECT_FIELDS[name]}" for name in fields)
-    return F.expr(f"transform(kept, (line, position) -> named_struct({members}))")
+    malformed = ~F.forall("lines", lambda line: text.all_numbers(line.numbers))
+    verdict = {
+        "objects": F.expr(f"transform(lines, (line, position) -> named_struct({members}))"),
+        "malformed": malformed,
+        "faults": F.when(malformed, F.filter(F.transform(kept, checked), lambda line: F.isnotnull(line.bad_token))),
+    }
+    return files.withColumn("lines", once(F.transform(kept, typed))).withColumns(verdict).drop("content", "lines")
 
 
 def objects_by_image(label_files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``image_id`` and ``objects`` for every sound label file, even an empty one, ready to be joined.
-
-    The shuffle that the join needs comes before the parsing, which spreads the parsing of a small input for free.
-    """
-    parsed = with_kept_lines(text_files(label_files).select("image_id", "content").repartition("image_id"))
-    return parsed.where("NOT malformed").select("image_id", objects_of(fields).alias("objects"))
+    """``image_id`` and ``objects`` for every sound label file, even an empty one, ready to be joined."""
+    return parse_labels(label_files, fields, for_join=True).where("NOT malformed").select("image_id", "objects")
 
 
 def label_objects(label_files: DataFrame) -> DataFrame:
     """One typed row per object of every sound label file."""
-    objects = objects_of(("object_idx", "line_no", "class", "class_id", *NUMBERS))
-    return with_kept_lines(text_files(label_files)).where("NOT malformed").select("image_id", F.inline(objects))
+    parsed = parse_labels(label_files, ("object_idx", "line_no", "class", "class_id", *NUMBERS))
+    return parsed.where("NOT malformed").selectExpr("image_id", "inline(objects)")
 
 
 def malformed_label_files(label_files: DataFrame) -> DataFrame:
-    """The ``file_name`` of every label file that gives no objects because of a bad number."""
-    return with_kept_lines(text_files(label_files)).where("malformed").select("file_name")
+    """The ``file_name`` and ``faults`` of every label file that gives no objects because of a bad number."""
+    return parse_labels(label_files, ["line_no"]).where("malformed").select("file_name", "faults")

@@ -37,12 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     renamed = labels.selectExpr(f"node AS {column}", "label AS new_label")
-    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("new_label", column)).drop("new_label")
+    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
 
 
 def _double_reach(chains: DataFrame) -> DataFrame:
     """Extend what each node knows about its next ``k`` ancestors and descendant levels to ``2 * k``."""
-    ahead = chains.select(F.col("node").alias("next"), F.struct("next", "last", "smallest", "steps", "total").alias("far"))
+    ahead = chains.select(
+        F.col("node").alias("next"), F.struct("next", "last", "smallest", "steps", "total").alias("far")
+    )
     below = chains.where("next IS NOT NULL").groupBy(F.col("next").alias("node")).agg(F.expr("sum(family) AS deeper"))
     grown = chains.join(below, "node", "left").withColumn("family", F.expr("family + coalesce(deeper, 0)"))
     extended = grown.join(ahead, "next").selectExpr(
@@ -66,7 +68,14 @@ def ancestry(nodes: DataFrame) -> DataFrame:
     """
     chains = checkpoint(
         nodes.selectExpr(
-            "node", "parent", "parent AS next", "node AS last", "node AS smallest", "1L AS steps", "weight AS total", "1L AS family"
+            "node",
+            "parent",
+            "parent AS next",
+            "node AS last",
+            "node AS smallest",
+            "1L AS steps",
+            "weight AS total",
+            "1L AS family",
         )
     )
     reach, n_open, n_open_before = 1, chains.where("next IS NOT NULL").count(), None

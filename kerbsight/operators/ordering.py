@@ -10,12 +10,31 @@ from pyspark.sql import functions as F
 
 from kerbsight.functions.columns import exprs
 from kerbsight.limits import max_window_rows
+from kerbsight.operators.skew import splittable
 from kerbsight.storage import checkpoint
 
 # How a slice's own running value combines with that of all the slices before it, which is null for the first.
 _CARRY = {"sum": "{0} + coalesce({0}_before, 0)", "max": "greatest({0}, {0}_before)"}
 
 
+def _fits_one_task(rows: DataFrame, n_rows: int | None) -> bool:
+    return n_rows is not None and n_rows <= max_window_rows(rows.sparkSession)
+
+
+def shuffle_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition ``n_rows`` rows for work that costs far more than their bytes suggest.
+
+    A small input gets one partition per core, where adaptive execution would leave most cores idle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if _fits_one_task(rows, n_rows // cores) else rows.repartition(*keys)
+
+
+def gather_small_groups(rows: DataFrame, keys: Sequence[str], largest_group: int | None) -> DataFrame:
+    """Partition by group if every group fits one task, so that one shuffle serves all following steps within groups."""
+    return rows.repartition(*keys) if _fits_one_task(rows, largest_group) else rows
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -27,7 +46,7 @@ def running_totals(
 ) -> DataFrame:
     """Add, per group, totals up to and including each row (``running``) and over all rows (``overall``).
 
-    Both map a new column name to a non-null SQL expression. ``order`` must leave no ties within a group.
+    Both map a new column name to a non-null SQL expression. Keys must not be null, and ``order`` must leave no ties.
 
     If ``largest_group``, a known upper bound, shows that every group fits one task, this is a plain window. Otherwise
     the rows are cut into evenly sized ranges, so that a hot group takes as many slices as it needs. Each slice is
@@ -41,12 +60,11 @@ def running_totals(
     def up_to(last_row: int, *partition: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
 
-    if largest_group is not None and largest_group <= max_window_rows(rows.sparkSession):
+    if _fits_one_task(rows, largest_group):
         return rows.withColumns(over(up_to(0, *keys), running) | over(up_to(Window.unboundedFollowing, *keys), overall))
 
     # The cut points come from a sample. The checkpoint fixes them for both readers and for all task attempts.
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
-    slice_key = F.struct(*keys, "slice")
     subtotals = sliced.groupBy(*keys, "slice").agg(
         *(F.expr(f"{function}({term}) AS {name}") for name, term in {**running, **overall}.items())
     )
@@ -54,14 +72,13 @@ def running_totals(
     earlier_slices = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = over(earlier_slices, {f"{name}_before": name for name in running})
     offsets = subtotals.withColumns(carried | over(group, {name: name for name in overall})).select(
-        slice_key.alias("slice_key"), *carried, *overall
+        *keys, "slice", *carried, *overall
     )
     return (
-        sliced.withColumn("slice_key", slice_key)
-        .withColumns(over(up_to(0, "slice_key"), running))
-        .join(offsets, "slice_key")
+        sliced.withColumns(over(up_to(0, *keys, "slice"), running))
+        .join(offsets, [*keys, "slice"])
         .withColumns({name: F.expr(_CARRY[function].format(name)) for name in running})
-        .drop("slice", "slice_key", *carried)
+        .select(*rows.columns, *running, *overall)
     )
 
 
@@ -72,7 +89,7 @@ def shared_ranks(
 
     Rows without a value have no place and do not affect the others.
     """
-    if largest_group is not None and largest_group <= max_window_rows(rows.sparkSession):
+    if _fits_one_task(rows, largest_group):
         best_first = Window.partitionBy(*keys).orderBy(F.desc(value))
         place = F.when(F.isnotnull(value), F.rank().over(best_first))
         return rows.withColumns({"place": place, "highest": F.max(value).over(best_first)})
@@ -80,7 +97,7 @@ def shared_ranks(
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count()
     places = running_totals(counts, keys, [F.desc(value)], {"up_to": "count"})
     return rows.join(places.selectExpr(*keys, value, "up_to - count + 1 AS place"), [*keys, value], "left").join(
-        rows.groupBy(*keys).agg(F.max(value).alias("highest")), list(keys)
+        splittable(rows.groupBy(*keys).agg(F.max(value).alias("highest")), keys[0]), list(keys)
     )
 
 
@@ -98,9 +115,16 @@ def summarise(rows: DataFrame, keys: Sequence[str], figures: Sequence[str], medi
     Spark's own ``median`` holds a group's values in one task's memory, so it is used only after counting the rows.
     """
     rows = checkpoint(rows)
-    if rows.count() <= max_window_rows(rows.sparkSession):
-        return rows.groupBy(*keys).agg(*exprs(*figures, *(f"median({value}) AS {name}" for name, value in medians.items())))
+    if _fits_one_task(rows, rows.count()):
+        return rows.groupBy(*keys).agg(
+            *exprs(*figures, *(f"median({value}) AS {name}" for name, value in medians.items()))
+        )
     rows = rows.withColumn("key", F.struct(*keys))
     stacked = rows.unpivot("key", [F.col(value).alias(name) for name, value in medians.items()], "figure", "value")
-    middles = exact_medians(stacked, ["key", "figure"], "value").groupBy("key").pivot("figure", list(medians)).max("median")
+    middles = (
+        exact_medians(stacked, ["key", "figure"], "value")
+        .groupBy("key")
+        .pivot("figure", list(medians))
+        .max("median")
+    )
     return rows.groupBy("key").agg(*exprs(*figures)).join(middles, "key", "left").selectExpr("key.*", "* EXCEPT (key)")

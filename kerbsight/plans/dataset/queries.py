@@ -10,7 +10,7 @@ from kerbsight.jobs import export as export_jobs
 from kerbsight.jobs.extract import CLEAN_TABLE, RawInputs, extract
 from kerbsight.jobs.revisions import CleanTable
 from kerbsight.operators.dataset import configs, export, funnel, splits
-from kerbsight.plans.extraction.queries import clean_view
+from kerbsight.plans.views import clean_view, objects_by_saved_split
 from kerbsight.sinks.tables import write_table
 from kerbsight.sources.clean import read_clean
 from kerbsight.sources.folders import read_text_files
@@ -44,15 +44,30 @@ def export_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("file_name", "object_idx", "class_id", *export.COORDINATES, "line")
 
 
+def label_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every picture's label file for all five classes, for trainers that read tables."""
+    return export.label_documents(export.export_label_lines(clean_view(spark, data_dir)))
+
+
+def missing_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the export: the pictures that it would skip, why, and how many labels go with them."""
+    contents = export.export_contents(clean_view(spark, data_dir), read_table(spark, data_dir, "image_files"))
+    return contents.where("status != 'written'").select("file_name", "status", "n_labels")
+
+
 def build_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export cars, pedestrians and cyclists as a training dataset, and return its manifest."""
     output = output or scratch_folder(spark, "export")
     raw = RawInputs.from_tables(spark, data_dir)
-    written = export_jobs.build_dataset(_stored_clean(raw, output), raw.images, join_path(output, export_jobs.DATASET_FOLDER))
+    written = export_jobs.build_dataset(
+        _stored_clean(raw, output), raw.images, join_path(output, export_jobs.DATASET_FOLDER)
+    )
     return written.manifest.select("file_name", "split", "status", "n_labels", "label_file", "label_text")
 
 
-def raw_to_dataset(spark: SparkSession, data_dir: str, output: str | None = None, config: str = "main.yaml") -> DataFrame:
+def raw_to_dataset(
+    spark: SparkSession, data_dir: str, output: str | None = None, config: str = "main.yaml"
+) -> DataFrame:
     """Extract and export the classes of a dataset config, resumably, and count the labels written per class."""
     class_ids = configs.configured_classes(read_table(spark, data_dir, "dataset_configs"), config)
     raw = RawInputs.from_tables(spark, data_dir)
@@ -75,11 +90,6 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.stage_counts(*RawInputs.from_tables(spark, data_dir))
 
 
-def objects_by_saved_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean objects, each with the side on which its picture was last listed."""
-    return splits.assign_saved_split(clean_view(spark, data_dir), read_table(spark, data_dir, "saved_splits"))
-
-
 def assign_saved_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean objects with one folder per side of an earlier split."""
     location = join_path(output or scratch_folder(spark, "saved-split"), "objects")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbsight.jobs import evaluate, reports
@@ -20,12 +18,13 @@ from kerbsight.operators.evaluation import (
     predictions,
     suppression,
 )
-from kerbsight.operators.evaluation.matching import IOU_PCTS, Matches, ground_truth, match
+from kerbsight.operators.evaluation.matching import IOU_PCTS, ground_truth
 from kerbsight.operators.evaluation.scenes import group_scenes
 from kerbsight.operators.experiments.artifacts import run_arguments
 from kerbsight.operators.experiments.comparisons import run_pairs
 from kerbsight.operators.extraction.labels import LOCATION
 from kerbsight.plans.extraction.queries import camera_intrinsics
+from kerbsight.plans.views import all_matches, confident_matches
 from kerbsight.sinks.tables import write_table
 from kerbsight.sources.tables import read_table
 from kerbsight.storage import join_path, scratch_folder
@@ -39,17 +38,6 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "label_files")
 
 
-def all_matches(spark: SparkSession, data_dir: str, iou_pcts: Sequence[int] = (50,)) -> Matches:
-    """All usable boxes, matched without floor, suppression or cap."""
-    return match(group_scenes(_log(spark, data_dir)), ground_truth(_labels(spark, data_dir)), iou_pcts)
-
-
-def confident_matches(spark: SparkSession, data_dir: str, also: Sequence[str] = (), by_class: bool = True) -> Matches:
-    """The boxes that a deployed detector would report, matched at IoU 0.5."""
-    scenes = group_scenes(_log(spark, data_dir), predictions.CONFIDENT_SCORE)
-    return match(scenes, ground_truth(_labels(spark, data_dir), also), by_class=by_class)
-
-
 def evaluate_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate every run from raw boxes to its written report, and return its macro metrics."""
     output = output or scratch_folder(spark, "evaluation")
@@ -89,7 +77,7 @@ def postprocess_detections(spark: SparkSession, data_dir: str, output: str | Non
 
 def iou_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box with the labelled objects that it overlaps by an IoU of at least 0.1."""
-    return matching.iou_pairs(_log(spark, data_dir), ground_truth(_labels(spark, data_dir)))
+    return matching.iou_pairs(group_scenes(_log(spark, data_dir)), ground_truth(_labels(spark, data_dir)))
 
 
 def match_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +175,9 @@ def variant_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much error detected boxes add to the pinhole distance of labelled ones."""
-    return diagnostics.detection_distances(confident_matches(spark, data_dir, LOCATION), camera_intrinsics(spark, data_dir))
+    return diagnostics.detection_distances(
+        confident_matches(spark, data_dir, LOCATION), camera_intrinsics(spark, data_dir)
+    )
 
 
 def consensus_boxes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,7 +133,9 @@ def epoch_ablation(spark: SparkSession, data_dir: str, output: str | None = None
 def transfer_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the accuracy and training time of fine-tuned runs against their baselines."""
     inputs = _experiments(spark, data_dir), _metrics(spark, data_dir), training_epochs(spark, data_dir)
-    return _store_comparison(comparisons.transfer_comparison(*inputs, run_arguments(spark, data_dir)), output, "transfer")
+    return _store_comparison(
+        comparisons.transfer_comparison(*inputs, run_arguments(spark, data_dir)), output, "transfer"
+    )
 
 
 def hyperparameter_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,22 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbsight.jobs.extract import RawInputs, extract
 from kerbsight.operators.extraction import audits, calibration, clean, images, labels
+from kerbsight.plans.views import clean_view, frames
 from kerbsight.sinks.tables import write_table
 from kerbsight.sources.tables import read_table
 from kerbsight.storage import join_path, scratch_folder
 
 
-def frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete, sound frames, each with its size, intrinsics and list of objects."""
-    raw = RawInputs.from_tables(spark, data_dir)
-    return clean.complete_frames(images.measure_images(raw.images), raw.labels, raw.calibration)
-
-
-def clean_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table without storing it, so that a query computes only the columns it needs."""
-    return clean.clean_rows(frames(spark, data_dir))
-
-
 def clean_objects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract and store the clean table: every labelled object with its box and distance features."""
     return extract(RawInputs.from_tables(spark, data_dir), output or scratch_folder(spark, "extraction")).clean
@@ -42,6 +32,18 @@ def camera_intrinsics(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.camera_intrinsics(read_table(spark, data_dir, "calib_files"))
 
 
+def complete_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frames that extraction keeps, with their size, intrinsics and number of objects."""
+    return frames(spark, data_dir).selectExpr(
+        "file_name", "image_id", "image_width", "image_height", *calibration.INTRINSICS, "size(objects) AS n_objects"
+    )
+
+
+def empty_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frames without a road user, which no export includes."""
+    return clean.empty_frames(clean_view(spark, data_dir)).select("file_name", "record_id")
+
+
 def frame_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which frames have all three files, and which lack one."""
     return audits.frame_inventory(*RawInputs.from_tables(spark, data_dir))
@@ -49,8 +51,7 @@ def frame_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every fault that would stop a strict extraction, with its file and line."""
-    raw = RawInputs.from_tables(spark, data_dir)
-    rejects = audits.input_rejects(images.measure_images(raw.images), raw.labels, raw.calibration)
+    rejects = audits.input_rejects(clean.parse_files(*RawInputs.from_tables(spark, data_dir)))
     return write_table(rejects, join_path(output or scratch_folder(spark, "audit"), "rejects"))
 
 

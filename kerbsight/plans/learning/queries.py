@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbsight.models import distance, forecast, miss_risk, shapes
 from kerbsight.operators.dataset.export import label_coordinates
-from kerbsight.plans.dataset.queries import objects_by_saved_split
-from kerbsight.plans.evaluation.queries import confident_matches
 from kerbsight.plans.experiments.queries import run_arguments, training_epochs
-from kerbsight.plans.extraction.queries import clean_view
+from kerbsight.plans.views import clean_view, confident_matches, objects_by_saved_split
 from kerbsight.storage import checkpoint, scratch_folder
 
 
@@ -25,7 +23,9 @@ def fit_class_heights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn distance from box, class and camera, save the model, and predict the held-out objects."""
-    objects = checkpoint(distance.measurable(objects_by_saved_split(spark, data_dir)).where("split IN ('train', 'val')"))
+    objects = checkpoint(
+        distance.measurable(objects_by_saved_split(spark, data_dir)).where("split IN ('train', 'val')")
+    )
     model = distance.fit_distance_model(objects)
     model.save(spark, output or scratch_folder(spark, "distance-model"))
     return distance.predict_distances(objects.where("split = 'val'"), model).select(

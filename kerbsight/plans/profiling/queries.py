@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbsight.operators.dataset import profiles
-from kerbsight.plans.extraction.queries import clean_view
+from kerbsight.plans.views import clean_view
 
 
 def class_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

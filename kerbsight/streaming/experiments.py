@@ -21,7 +21,9 @@ class ExperimentLeaders(TableKeeper):
     fall back or drop out. Each batch therefore ranks the experiments of its runs afresh, and no others.
     """
 
-    SCHEMA = "experiment_id BIGINT, n_reported BIGINT, best_run STRING, best_map DOUBLE, runner_up STRING, margin DOUBLE"
+    SCHEMA = (
+        "experiment_id BIGINT, n_reported BIGINT, best_run STRING, best_map DOUBLE, runner_up STRING, margin DOUBLE"
+    )
     KEYS = ("experiment_id",)
 
     def __init__(self, spark: SparkSession, output: str) -> None:

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbsight.functions.columns import exprs
-from kerbsight.operators.extraction.calibration import INTRINSICS, with_intrinsics
-from kerbsight.operators.extraction.clean import FRAME_OBJECT_FIELDS, clean_rows
-from kerbsight.operators.extraction.images import measure_images
-from kerbsight.operators.extraction.labels import objects_of, with_kept_lines
+from kerbsight.operators.extraction.calibration import INTRINSICS
+from kerbsight.operators.extraction.clean import ParsedFiles, clean_rows, parse_files
 from kerbsight.operators.extraction.names import picture_files, text_files
 from kerbsight.schemas import CLEAN
 from kerbsight.storage import checkpoint, join_path
@@ -37,12 +35,12 @@ class CleanTableStream:
         self, images: DataFrame, label_files: DataFrame, calib_files: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start both queries and return the second. Without an ``interval``, the first has ended by then."""
-        arrivals = _parse_arrivals(images, label_files, calib_files)
+        arrivals = _arrivals(parse_files(images, label_files, calib_files))
         parsing = self._append(arrivals, "arrivals", interval)
         if interval is None:
             parsing.awaitTermination()
         parsed = self.spark.readStream.schema(arrivals.schema).parquet(join_path(self.output, "arrivals"))
-        return self._append(_completed_rows(parsed.where("fault IS NULL")), "clean", interval)
+        return self._append(_completed_rows(parsed.where("is_sound")), "clean", interval)
 
     def read(self) -> DataFrame:
         """The clean rows so far, with ``ready_at``, the latest modification time of the frame's three files."""
@@ -50,28 +48,27 @@ class CleanTableStream:
 
     def quarantine(self) -> DataFrame:
         """The unreadable and malformed files so far."""
-        reader = self.spark.read.schema("source STRING, file_name STRING, fault STRING")
-        return reader.parquet(join_path(self.output, "arrivals")).where("fault IS NOT NULL")
+        reader = self.spark.read.schema("source STRING, file_name STRING, is_sound BOOLEAN")
+        return reader.parquet(join_path(self.output, "arrivals")).where("NOT is_sound").drop("is_sound")
 
     def _append(self, rows: DataFrame, table: str, interval: str | None) -> StreamingQuery:
         writer = rows.writeStream.format("parquet").option("path", join_path(self.output, table))
         return start(self.spark, writer, join_path(self.output, "checkpoints", table), interval)
 
 
-def _parse_arrivals(images: DataFrame, label_files: DataFrame, calib_files: DataFrame) -> DataFrame:
-    file = ("file_name", "image_id", "modified_at")
-    pictures = measure_images(images).selectExpr(
-        "'image' AS source", *file, "if(readable, NULL, 'unreadable') AS fault", "image_width", "image_height"
-    )
-    labels = (
-        with_kept_lines(text_files(label_files))
-        .withColumn("objects", objects_of(FRAME_OBJECT_FIELDS))
-        .selectExpr("'label' AS source", *file, "if(malformed, 'malformed', NULL) AS fault", "objects")
-    )
-    cameras = with_intrinsics(text_files(calib_files)).selectExpr(
-        "'calib' AS source", *file, "if(status = 'malformed', 'malformed', NULL) AS fault", *INTRINSICS
+def _arrivals(files: ParsedFiles) -> DataFrame:
+    def tagged(rows: DataFrame, source: str, is_sound: str, *columns: str) -> DataFrame:
+        return rows.selectExpr(
+            f"'{source}' AS source", "file_name", "image_id", "modified_at", f"{is_sound} AS is_sound", *columns
+        )
+
+    return _union(
+        [
+            tagged(files.images, "image", "readable", "image_width", "image_height"),
+            tagged(files.labels, "label", "NOT malformed", "objects"),
+            tagged(files.cameras, "calib", "status != 'malformed'", *INTRINSICS),
+        ]
     )
-    return _union([pictures, labels, cameras])
 
 
 def _completed_rows(arrivals: DataFrame) -> DataFrame:
@@ -108,9 +105,12 @@ class OverdueFrames(TableKeeper):
                 text_files(calib_files).selectExpr("image_id", "modified_at", "'calib' AS kind"),
             ]
         )
-        times = (f"min(if(kind = '{kind}', modified_at, NULL)) AS {kind}_at" for kind in ("png", "jpg", "label", "calib"))
+        times = (
+            f"min(if(kind = '{kind}', modified_at, NULL)) AS {kind}_at" for kind in ("png", "jpg", "label", "calib")
+        )
         states = (
-            f"CASE WHEN {kind}_at IS NULL THEN 'missing' WHEN {kind}_at > deadline THEN 'late' ELSE 'on_time' END AS {kind}_state"
+            f"CASE WHEN {kind}_at IS NULL THEN 'missing' WHEN {kind}_at > deadline THEN 'late'"
+            f" ELSE 'on_time' END AS {kind}_state"
             for kind in ("label", "calib")
         )
         pictures = (
@@ -130,4 +130,6 @@ class OverdueFrames(TableKeeper):
 
     def _store(self, pictures: DataFrame, batch: int) -> None:
         pictures = checkpoint(pictures)
-        self.table.upsert(pictures.where("label_state != 'on_time' OR calib_state != 'on_time'"), batch, touched=pictures)
+        self.table.upsert(
+            pictures.where("label_state != 'on_time' OR calib_state != 'on_time'"), batch, touched=pictures
+        )

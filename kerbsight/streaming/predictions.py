@@ -25,9 +25,13 @@ class HourlyPredictions(TableKeeper):
     )
     KEYS = ("run", "class_id", "window_start")
 
-    def start(self, predictions: DataFrame, interval: str | None = None, watermark: str | None = None) -> StreamingQuery:
+    def start(
+        self, predictions: DataFrame, interval: str | None = None, watermark: str | None = None
+    ) -> StreamingQuery:
         """A ``watermark``, such as ``"3 days"``, bounds the state, at the price of rows that come later than that."""
-        boxes = predictions.where(is_usable()).selectExpr("pred_id", "run", "category_id AS class_id", "score", "scored_at")
+        boxes = predictions.where(is_usable()).selectExpr(
+            "pred_id", "run", "category_id AS class_id", "score", "scored_at"
+        )
         if watermark:
             boxes = boxes.withWatermark("scored_at", watermark)
         figures = exprs(
@@ -36,8 +40,14 @@ class HourlyPredictions(TableKeeper):
             "avg(score) AS mean_score",
             "max(score) AS max_score",
         )
-        hours = boxes.dropDuplicates(["pred_id", "scored_at"]).groupBy(*RUN_CLASS, F.window("scored_at", "1 hour")).agg(*figures)
-        return self._start(hours.withColumn("window_start", F.col("window.start")).drop("window"), self.table.upsert, interval)
+        hours = (
+            boxes.dropDuplicates(["pred_id", "scored_at"])
+            .groupBy(*RUN_CLASS, F.window("scored_at", "1 hour"))
+            .agg(*figures)
+        )
+        return self._start(
+            hours.withColumn("window_start", F.col("window.start")).drop("window"), self.table.upsert, interval
+        )
 
 
 class LiveEvaluation(TableKeeper):
@@ -67,10 +77,12 @@ class LiveEvaluation(TableKeeper):
 
         def store(rows: DataFrame, batch: int) -> None:
             # Of the other rows, one per scene is enough to remember that the run has seen the image.
-            visits = rows.groupBy(*SCENE).agg(*exprs("min(pred_id) AS pred_id", f"any({is_usable(min_score)}) AS has_box"))
+            visits = rows.groupBy(*SCENE).agg(
+                *exprs("min(pred_id) AS pred_id", f"any({is_usable(min_score)}) AS has_box")
+            )
             empty_visits = visits.where("has_box IS NOT TRUE").drop("has_box")
             arrived = checkpoint(rows.where(is_usable(min_score)).unionByName(empty_visits, allowMissingColumns=True))
-            earlier = self._seen.read(before=batch, only=arrived.select(*SCENE).distinct())
+            earlier = self._seen.read(before=batch, only=arrived.select(*SCENE))
             self._seen.upsert(arrived, batch)
             self.table.upsert(self._totals(_changes(earlier, arrived, truth, min_score)), batch)
 
@@ -87,8 +99,14 @@ class LiveEvaluation(TableKeeper):
 
 def _changes(earlier: DataFrame, arrived: DataFrame, truth: DataFrame, min_score: float) -> DataFrame:
     """What some scenes add to the counts now (``sign`` 1), less what they added before (``sign`` -1)."""
-    versions = earlier.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(arrived.selectExpr("*", "1 AS sign"))
+    versions = earlier.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(
+        arrived.selectExpr("*", "1 AS sign")
+    )
     matches = match(group_scenes(checkpoint(versions), min_score, versions=["sign"]), truth)
     return matches.tallies().groupBy(*RUN_CLASS).agg(
-        *exprs("sum(sign * tp_50) AS more_tp", "sum(sign * (n - tp_50)) AS more_fp", "sum(sign * (n_truth - tp_50)) AS more_fn")
+        *exprs(
+            "sum(sign * tp_50) AS more_tp",
+            "sum(sign * (n - tp_50)) AS more_fp",
+            "sum(sign * (n_truth - tp_50)) AS more_fn",
+        )
     )

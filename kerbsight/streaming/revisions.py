@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbsight.functions.columns import exprs
 from kerbsight.operators.dataset.revisions import FILE_STATE
-from kerbsight.operators.extraction.labels import with_kept_lines
-from kerbsight.operators.extraction.names import text_files
+from kerbsight.operators.extraction.labels import parse_labels
 from kerbsight.streaming.runner import TableKeeper
 
 
@@ -22,8 +21,8 @@ class LabelFileStates(TableKeeper):
 
     def start(self, revisions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Revisions are judged as they come, so their text never enters a shuffle or the state."""
-        judged = with_kept_lines(text_files(revisions)).selectExpr(
-            "file_name", "edited_at", "revision_id", f"{FILE_STATE} AS state", "bigint(size(kept)) AS n_kept"
+        judged = parse_labels(revisions, ["line_no"]).selectExpr(
+            "file_name", "edited_at", "revision_id", f"{FILE_STATE} AS state", "bigint(size(objects)) AS n_kept"
         )
         files = (
             judged.dropDuplicates(["revision_id"])

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbsight import schemas
-from kerbsight.limits import MAX_GROUP_BOXES, MAX_WINDOW_ROWS
+from kerbsight.limits import MAX_BROADCAST_ROWS, MAX_GROUP_BOXES, MAX_WINDOW_ROWS
 
 
 def data_folder(name: str) -> str:
@@ -30,43 +31,36 @@ def sql_result(sql: str, data_dir: str) -> pa.Table:
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
-    """Some or all columns as sorted tuples."""
-    return _sorted(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+    """Some or all columns as sorted tuples, with nulls first."""
+    found = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def _sorted(unsorted) -> list[tuple]:
-    """Doubles are compared last and coarsely, so that the last bits of a sum cannot change the order."""
-
-    def key(row: tuple):
-        exact = [(value is None, value) for value in row if value is not None and not isinstance(value, float | list)]
-        return [(type(value).__name__, value) for _, value in exact], [float(f"{v:.6g}") for v in row if isinstance(v, float)]
-
-    return sorted(unsorted, key=key)
-
-
-def _same(actual, expected) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float | int):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
-    if isinstance(actual, list | tuple) and isinstance(expected, list | tuple):
-        return len(actual) == len(expected) and all(map(_same, actual, expected))
-    return actual == expected
-
-
-def assert_same_rows(actual, expected) -> None:
-    actual, expected = _sorted(actual), _sorted(expected)
-    differing = [pair for pair in zip(actual, expected, strict=False) if pair[0] != pair[1] and not _same(*pair)]
-    assert len(actual) == len(expected) and not differing, (
-        f"{len(actual)} rows against {len(expected)} expected; {len(differing)} differ, first {differing[:2]}"
-    )
-
-
-def tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+def _in_order(table: pa.Table) -> pa.Table:
+    """Doubles sort last and coarsely, so that the final bits of a sum cannot change the order."""
+    flat = [column for column in table.columns if not pa.types.is_nested(column.type)]
+    keys = [column for column in flat if column.type != pa.float64()]
+    keys += [column.cast(pa.float32(), safe=False) for column in flat if column.type == pa.float64()]
+    by_position = pa.table({str(position): key for position, key in enumerate(keys)})
+    return table.take(pc.sort_indices(by_position, [(name, "ascending") for name in by_position.column_names]))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns and rows. Doubles may differ by the error of adding in another order."""
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    assert_same_rows(tuples(actual), tuples(expected))
+    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name]
+        if got.type == pa.float64():
+            close = np.isclose(got.to_numpy(), wanted.cast(got.type).to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True)
+            same = close & (got.is_null().to_numpy() == wanted.is_null().to_numpy())
+        elif got.equals(wanted):
+            continue
+        else:
+            same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist(), strict=True)], bool)
+        first = np.flatnonzero(~same)[:1]
+        assert same.all(), (name, int((~same).sum()), actual.take(first).to_pylist(), expected.take(first).to_pylist())
 
 
 @contextmanager
@@ -84,9 +78,15 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def small_tasks(spark: SparkSession, boxes: int = 40, window_rows: int = 50):
+def small_tasks(spark: SparkSession, boxes: int = 25, window_rows: int = 30, broadcast_rows: int = 1000):
     """Lower the limits so far that test-sized groups take the plans for hot groups."""
     return settings(
         spark,
-        {MAX_GROUP_BOXES: boxes, MAX_WINDOW_ROWS: window_rows, "spark.sql.adaptive.coalescePartitions.enabled": "false"},
+        {
+            MAX_GROUP_BOXES: boxes,
+            MAX_WINDOW_ROWS: window_rows,
+            MAX_BROADCAST_ROWS: broadcast_rows,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": 5,
+        },
     )

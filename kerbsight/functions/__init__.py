@@ -1 +1,5 @@
-"""Column expressions, and the small array routines that run inside tasks."""
+"""Reusable expressions, and the small array routines that run inside tasks.
+
+The expression helpers take SQL text and return SQL text. They therefore nest inside lambdas, and a whole parser reaches
+the JVM in one call, where the ``Column`` API would make several per operator.
+"""

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_column(value: Column | str) -> Column:
-    """A column from a column, a column name or a SQL expression."""
-    return F.expr(value) if isinstance(value, str) else value
-
-
 def exprs(*texts: str) -> list[Column]:
     """Several SQL expressions as columns."""
     return [F.expr(text) for text in texts]
@@ -23,18 +18,33 @@ def named(**texts: str) -> dict[str, Column]:
     return {name: F.expr(text) for name, text in texts.items()}
 
 
-def once(value: Column) -> Column:
+def once(value: str) -> str:
     """Evaluate a costly expression once per row, however often later steps use or filter on it.
 
     Spark copies an ordinary projection into each filter that it pushes down, and into the body of a lambda that
     uses it, where it runs once per element. A generator stops both.
     """
-    return F.explode(F.array(value))
+    return f"explode(array({value}))"
+
+
+def all_once(*aliased_values: str) -> str:
+    """:func:`once` for several columns, each given as ``value AS name``."""
+    return f"inline(array(struct({', '.join(aliased_values)})))"
+
+
+def literal(value: str | int | float) -> str:
+    """A constant. Text of any content is safe, because all but letters and digits is given in hexadecimal."""
+    if isinstance(value, str):
+        return f"'{value}'" if value.isalnum() else f"string(X'{value.encode().hex()}')"
+    return f"{value!r}D" if isinstance(value, float) else str(int(value))
+
+
+def one_of(value: str, choices: Iterable[str | int]) -> str:
+    listed = ", ".join(map(literal, choices))
+    return f"{value} IN ({listed})" if listed else "false"
 
 
-def lookup(table: Mapping, key: Column | str) -> Column:
+def lookup(table: Mapping, key: str) -> str:
     """The value of ``key`` in a small constant table, or null."""
-    if not table:
-        return F.lit(None)
-    entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
-    return F.try_element_at(entries, as_column(key))
+    cases = " ".join(f"WHEN {literal(known)} THEN {literal(value)}" for known, value in table.items())
+    return f"CASE {key} {cases} END" if table else "NULL"

@@ -1,14 +1,9 @@
-"""Box overlap and distance formulas as column expressions."""
+"""Box overlap and distance formulas."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from kerbsight.functions.columns import as_column
-
 
 @dataclass(frozen=True)
 class Box:
@@ -44,7 +39,7 @@ class Box:
 
 @dataclass(frozen=True)
 class Overlap:
-    """The overlap of two boxes in continuous coordinates, as SQL expressions that also work inside lambdas."""
+    """The overlap of two boxes in continuous coordinates."""
 
     first: Box
     second: Box
@@ -69,15 +64,15 @@ class Overlap:
         return f"({self.intersection} > 0 AND 100 * {self.intersection} >= {int(iou_pct)} * {self.union})"
 
 
-def pinhole_distance(real_height: Column | str, focal_length: Column | str, pixel_height: Column | str) -> Column:
+def pinhole_distance(real_height: str, focal_length: str, pixel_height: str) -> str:
     """How far away a thing of a known height is, given how tall it appears."""
-    return F.try_divide(as_column(real_height) * as_column(focal_length), as_column(pixel_height))
+    return f"try_divide({real_height} * {focal_length}, {pixel_height})"
 
 
-def euclidean_length(x: str, y: str, z: str) -> Column:
-    return F.expr(f"sqrt({x} * {x} + {y} * {y} + {z} * {z})")
+def euclidean_length(x: str, y: str, z: str) -> str:
+    return f"sqrt({x} * {x} + {y} * {y} + {z} * {z})"
 
 
-def depth_band(depth: str, step_m: int = 10, last_m: int = 80) -> Column:
+def depth_band(depth: str, step_m: int = 10, last_m: int = 80) -> str:
     """The lower edge of a depth's band. The last band is open ended, and an unknown depth gives -1."""
-    return F.expr(f"CAST(if({depth} > 0, floor(least({depth}, {last_m}) / {step_m}) * {step_m}, -1) AS INT)")
+    return f"int(if({depth} > 0, floor(least({depth}, {last_m}) / {step_m}) * {step_m}, -1))"

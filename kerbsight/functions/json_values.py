@@ -5,11 +5,13 @@ Unlike a struct schema, a variant tells keys apart by case, absent from null, an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.functions.columns import as_column, once
-from kerbsight.functions.text import finite, to_number
+from kerbsight.functions.columns import once
+from kerbsight.functions.text import finite_double, to_number
 
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -21,66 +23,67 @@ def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = f"string(xxhash64({text}))"
-    wrapped = rows.withColumn(name, once(F.expr(f"try_parse_json(concat('[', {text}, ',', {checksum}, ']'))")))
-    return wrapped.withColumn(
-        name,
-        F.expr(f"if(to_json(try_variant_get({name}, '$[1]')) = {checksum}, try_variant_get({name}, '$[0]'), NULL)"),
-    )
+    wrapped = f"try_parse_json(concat('[', {text}, ',', {checksum}, ']'))"
+    unwrapped = f"if(to_json(try_variant_get({name}, '$[1]')) = {checksum}, try_variant_get({name}, '$[0]'), NULL)"
+    return rows.withColumn(name, F.expr(once(wrapped))).withColumn(name, F.expr(once(unwrapped)))
 
 
-def member(value: Column | str, *keys: str) -> Column:
+def member(value: str, *keys: str) -> str:
     """The variant under a chain of keys. An absent key gives SQL null; a JSON null stays a variant."""
-    return F.try_variant_get(value, "$" + "".join(f"['{key}']" for key in keys), "variant")
+    path = "".join(f'["{key}"]' for key in keys)
+    return f"try_variant_get({value}, '${path}')"
 
 
-def first_member(value: Column | str, aliases: tuple[str, ...]) -> Column:
+def first_member(value: str, aliases: Sequence[str]) -> str:
     """The member under the first alias that is present, even if it holds a JSON null."""
-    return F.coalesce(*(member(value, alias) for alias in aliases))
+    return f"coalesce({', '.join(member(value, alias) for alias in aliases)})"
 
 
-def is_set(value: Column | str) -> Column:
+def is_set(value: str) -> str:
     """Present and not a JSON null."""
-    return F.isnotnull(value) & ~F.is_variant_null(value)
+    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
 
-def members(value: Column | str) -> Column:
+def members(value: str) -> str:
     """An object as a map of variants; null for other values."""
-    return as_column(value).try_cast("map<string, variant>")
+    return f"try_cast({value} AS MAP<STRING, VARIANT>)"
 
 
-def is_object(value: Column | str) -> Column:
-    return F.isnotnull(members(value))
+def is_object(value: str) -> str:
+    return f"({members(value)} IS NOT NULL)"
 
 
-def elements(value: Column | str) -> Column:
+def elements(value: str) -> str:
     """An array as an array of variants; null for other values."""
-    return as_column(value).try_cast("array<variant>")
+    return f"try_cast({value} AS ARRAY<VARIANT>)"
 
 
-def string(value: Column | str) -> Column:
+def string(value: str) -> str:
     """A JSON string; null for other values."""
-    value = as_column(value)
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS STRING), NULL)"
 
 
-def number(value: Column | str) -> Column:
+def number(value: str) -> str:
     """A JSON number as a finite double; null for other values."""
-    value = as_column(value)
-    is_number = F.substring(F.schema_of_variant(value), 1, 6).isin("BIGINT", "DECIMA", "DOUBLE")
-    return F.when(is_number, finite(value.try_cast("double")))
+    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
+    return f"if({kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE'), {finite_double(value)}, NULL)"
+
+
+def numbers(value: str) -> str:
+    """An array as doubles, with null in the place of each element that is no JSON number; null for other values."""
+    return f"transform({elements(value)}, element -> {number('element')})"
 
 
-def integer_digits(value: Column | str) -> Column:
+def integer_digits(value: str) -> str:
     """A JSON integer as text; null for other values, ``1.0`` included. Beyond 64 bits a variant holds a decimal."""
-    value = as_column(value)
-    return F.when(F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"), F.to_json(value))
+    return rf"if(schema_of_variant({value}) RLIKE r'\A(BIGINT|DECIMAL\((19|[23]\d),0\))\z', to_json({value}), NULL)"
 
 
-def lenient_number(value: Column | str) -> Column:
+def lenient_number(value: str) -> str:
     """A JSON number, or a string that holds one, as a double; null for other values."""
-    return to_number(as_column(value).try_cast("string"))
+    return to_number(f"try_cast({value} AS STRING)")
 
 
-def list_mean(values: Column | str) -> Column:
+def list_mean(values: str) -> str:
     """The plain mean of a list of doubles; null if it is absent or empty, or holds a null."""
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.array_size(values))
+    return f"try_divide(aggregate({values}, 0D, (total, term) -> total + term), array_size({values}))"

@@ -75,16 +75,16 @@ def _headers_of_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield pa.array(list(pool.map(header, uris.to_pylist())), _ARROW_HEADER)
 
 
-def header_of_content(content: Column) -> Column:
+def header_of_content(content: str) -> Column:
     """The header of a picture held in a column, as a struct; null if it is unreadable.
 
     A JPEG's size can lie anywhere in the file. A PNG's has a fixed place, so its pixels stay in the JVM.
     """
-    is_jpeg = F.substring(content, 1, len(JPEG_SIGNATURE)) == F.lit(JPEG_SIGNATURE)
-    needed = F.when(is_jpeg, content).otherwise(F.substring(content, 1, PNG_HEADER_BYTES))
+    is_jpeg = f"substring({content}, 1, {len(JPEG_SIGNATURE)}) = X'{JPEG_SIGNATURE.hex()}'"
+    needed = F.expr(f"if({is_jpeg}, {content}, substring({content}, 1, {PNG_HEADER_BYTES}))")
     return F.arrow_udf(_headers_of_contents, _HEADER)(needed)
 
 
-def header_of_file(uri: Column) -> Column:
+def header_of_file(uri: str) -> Column:
     """The header of a picture on storage. Only the bytes up to the size are fetched."""
     return F.arrow_udf(_headers_of_files, _HEADER)(uri)

@@ -1,87 +1,81 @@
 """Lines, tokens, numbers and file names, read the same way in every kind of text file."""
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from kerbsight.functions.columns import as_column
-
 # A cast accepts ``1.5f``, ``nan``, hexadecimal and padding. Among these characters it accepts decimals only.
-_DECIMAL_CHARACTERS = r"\A[-+.0123456789eE]*+\z"
+_DECIMAL_CHARACTERS = r"r'\A[-+.0123456789eE]*+\z'"
 
 
 def unix_line_ends(text: str) -> str:
-    """SQL for a text with CRLF and CR turned into LF. Most files have neither, and skip the regular expression."""
+    """Turn CRLF and CR into LF. Most files have neither, and skip the regular expression."""
     return rf"if(contains({text}, '\r'), regexp_replace({text}, r'\r\n?', '\n'), {text})"
 
 
 def plain_spaces(text: str) -> str:
-    """SQL for a text with all ASCII white space other than line ends turned into spaces."""
+    """Turn all ASCII white space other than line ends into spaces."""
     has_others = " OR ".join(f"contains({text}, chr({ord(space)}))" for space in "\t\v\f")
     return rf"if({has_others}, regexp_replace({text}, r'[\t\x0B\f]', ' '), {text})"
 
 
-def lines(text: str) -> Column:
+def lines(text: str) -> str:
     """The lines of a text. LF, CRLF and CR all end a line."""
-    return F.expr(rf"split({unix_line_ends(text)}, '\n')")
+    return rf"split({unix_line_ends(text)}, '\n')"
 
 
-def tokens(line: Column | str) -> Column:
+def tokens(line: str) -> str:
     """The tokens of a line that went through :func:`plain_spaces`."""
-    return F.array_remove(F.split(as_column(line), " "), "")
+    return f"array_remove(split({line}, ' '), '')"
 
 
-def trim(text: Column | str) -> Column:
+def trim(text: str) -> str:
     """Strip ASCII white space from both ends."""
-    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    return rf"btrim({text}, ' \t\n\r\u000B\u000C')"
 
 
-def unquote(text: Column | str) -> Column:
+def unquote(text: str) -> str:
     """Strip one pair of matching single or double quotes."""
-    return F.regexp_replace(text, r"""(?s)\A(['"])(.*)\1\z""", "$2")
+    return rf"regexp_replace({text}, r'(?s)\A([\x22\x27])(.*)\1\z', '$2')"
+
+
+def is_finite(value: str) -> str:
+    """False for infinities and for NaN, which Spark orders above all numbers."""
+    return f"abs({value}) < double('inf')"
 
 
-def finite(value: Column) -> Column:
-    """A double, or null if it is infinite or NaN."""
-    return F.when(F.abs(value) < float("inf"), value)
+def finite_double(value: str) -> str:
+    """Cast to a double, giving null unless that is finite."""
+    number = f"try_cast({value} AS DOUBLE)"
+    return f"if({is_finite(number)}, {number}, NULL)"
 
 
-def to_number(text: Column | str) -> Column:
+def to_number(text: str) -> str:
     """The value of a finite decimal with optional sign, point and exponent; null for any other text."""
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL_CHARACTERS), finite(text.try_cast("double")))
+    return f"if({text} RLIKE {_DECIMAL_CHARACTERS}, {finite_double(text)}, NULL)"
 
 
-def to_numbers(texts: Column) -> Column:
+def to_numbers(texts: str) -> str:
     """Cast a list of tokens at once. Check the result with :func:`all_numbers`."""
-    return F.when(F.concat_ws("", texts).rlike(_DECIMAL_CHARACTERS), texts.try_cast("array<double>"))
+    return f"if(concat_ws('', {texts}) RLIKE {_DECIMAL_CHARACTERS}, try_cast({texts} AS ARRAY<DOUBLE>), NULL)"
 
 
-def all_numbers(values: Column) -> Column:
+def all_numbers(values: str) -> str:
     """Whether every token given to :func:`to_numbers` was a finite decimal."""
-    return F.forall(values, lambda value: F.abs(value) < float("inf")).eqNullSafe(True)
+    return f"(forall({values}, parsed -> {is_finite('parsed')}) IS TRUE)"
 
 
-def first_non_number(texts: Column) -> Column:
-    return F.get(F.filter(texts, lambda text: to_number(text).isNull()), 0)
+def first_non_number(texts: str) -> str:
+    return f"get(filter({texts}, token -> {to_number('token')} IS NULL), 0)"
 
 
-def to_count(text: Column | str) -> Column:
+def to_count(text: str) -> str:
     """The integer spelt by one to nine ASCII digits; null for any other text."""
-    text = as_column(text)
-    return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
+    return rf"if({text} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({text} AS INT), NULL)"
 
 
-def stem(file_name: Column | str) -> Column:
+def stem(file_name: str) -> str:
     """A file name without its last dot and what follows."""
-    return F.regexp_replace(file_name, r"\.[^.]*\z", "")
+    return rf"regexp_replace({file_name}, r'\.[^.]*\z', '')"
 
 
-def folder_name(name: Column | str) -> Column:
+def folder_name(name: str) -> str:
     """A name from the data made safe as one path segment. Plain names stay; others get a distinguishing digest."""
-    name = as_column(name)
-    readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]", "-"), 1, 60)
-    return F.when(name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,119}\z"), name).otherwise(
-        F.concat(readable, F.lit("~"), F.md5(name))
-    )
+    readable = f"left(regexp_replace({name}, '[^A-Za-z0-9]', '-'), 60)"
+    return rf"if({name} RLIKE r'\A[A-Za-z0-9][\w.-]{{0,119}}\z', {name}, concat({readable}, '~', md5({name})))"

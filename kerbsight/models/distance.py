@@ -6,10 +6,9 @@ The functions take clean objects with a ``split``. They learn from ``train`` and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.classes import CLASS_IDS
-from kerbsight.functions.columns import exprs
+from kerbsight.classes import CLASS_HEIGHTS_M, CLASS_IDS
+from kerbsight.functions.columns import exprs, lookup, named
 from kerbsight.models.linear import LinearModel, bounded
-from kerbsight.operators.extraction.features import attach_class_heights
 from kerbsight.storage import checkpoint
 
 _BELOW_HORIZON = "(bbox_top + bbox_height - cy)"
@@ -47,7 +46,7 @@ def fit_class_heights(objects: DataFrame) -> DataFrame:
             )
         )
     )
-    heights = attach_class_heights(fits).withColumnRenamed("class_height_m", "fixed_height_m")
+    heights = fits.withColumns(named(fixed_height_m=lookup(CLASS_HEIGHTS_M, "class")))
     errors = (
         f"sqrt(avg(pow({kind}_height_m * per_metre - distance, 2))) AS {kind}_rmse_m" for kind in ("fitted", "fixed")
     )

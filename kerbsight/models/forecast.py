@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.functions.columns import exprs
+from kerbsight.functions.columns import exprs, named
 from kerbsight.functions.text import to_number
 from kerbsight.models.linear import bounded, cross_predict
 from kerbsight.operators.experiments.artifacts import argument_columns
@@ -49,7 +49,7 @@ def final_accuracy_forecast(epochs: DataFrame, arguments: DataFrame) -> DataFram
         .groupBy("run")
         .agg(*summaries)
         .where(f"early_map IS NOT NULL AND last_epoch >= {FINISHED_EPOCH}")
-        .join(settings.withColumns({name: to_number(name) for name in ("epochs", "freeze")}), "run", "left")
+        .join(settings.withColumns(named(epochs=to_number("epochs"), freeze=to_number("freeze"))), "run", "left")
     )
     scored = cross_predict(runs, "run", FEATURES, bounded("best_map - early_map", 0, 1), ridge=1e-3)
     forecast = F.expr(bounded("early_map + greatest(prediction, 0D)", 0, 1)).alias("predicted_map")

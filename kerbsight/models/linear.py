@@ -69,10 +69,13 @@ def cross_predict(
     folds: int = 4,
 ) -> DataFrame:
     """Add an out-of-fold ``prediction``: each row is scored by a model that saw no row of its ``group``."""
-    rows = checkpoint(rows.withColumn("fold", F.expr(f"pmod(xxhash64({group}), {folds})")))
-    fits = (
-        partial(LinearModel.fit, rows.where(f"fold != {fold}"), features, label, weight, ridge) for fold in range(folds)
-    )
-    models = run_together(rows.sparkSession, *fits)
-    cases = " ".join(f"WHEN {fold} THEN {model.prediction(features)}" for fold, model in enumerate(models))
-    return rows.withColumn("prediction", F.expr(f"CASE fold {cases} END")).drop("fold")
+    stored = {name: f"feature_{name}" for name in features}
+    values = (f"double({value}) AS {stored[name]}" for name, value in features.items())
+    examples = checkpoint(rows.selectExpr("*", f"pmod(xxhash64({group}), {folds}) AS fold", *values))
+
+    def fit_without(fold: int) -> LinearModel:
+        return LinearModel.fit(examples.where(f"fold != {fold}"), stored, label, weight, ridge)
+
+    models = run_together(rows.sparkSession, *(partial(fit_without, fold) for fold in range(folds)))
+    cases = " ".join(f"WHEN {fold} THEN {model.prediction(stored)}" for fold, model in enumerate(models))
+    return examples.selectExpr(*rows.columns, f"CASE fold {cases} END AS prediction")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.classes import CLASS_IDS
-from kerbsight.functions.columns import exprs
+from kerbsight.functions.columns import exprs, named
 from kerbsight.functions.text import to_number
 from kerbsight.models.linear import bounded, cross_predict
 from kerbsight.operators.evaluation.matching import Matches
@@ -36,7 +36,7 @@ def miss_risk(matches: Matches) -> DataFrame:
         .groupBy("image_id", "object_idx", "object")
         .agg(*exprs("count(*) AS n_runs", "count_if(box IS NULL) AS n_missed"))
         .selectExpr("* EXCEPT (object)", "object.*")
-        .withColumns({name: to_number(f"{name}_token") for name in ("truncation", "occlusion")})
+        .withColumns(named(truncation=to_number("truncation_token"), occlusion=to_number("occlusion_token")))
     )
     scored = cross_predict(objects, "image_id", FEATURES, "n_missed / n_runs - 0.5D", weight="n_runs", ridge=5e-4)
     probability = F.expr(bounded("0.5D + prediction", 0, 1)).alias("miss_probability")

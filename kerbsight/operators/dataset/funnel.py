@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbsight.classes import EXPORT_CLASS_IDS
+from kerbsight.functions.columns import one_of
 from kerbsight.operators.dataset.export import with_export_status
 from kerbsight.operators.dataset.splits import VAL_FRACTION
 from kerbsight.operators.extraction.calibration import camera_intrinsics
@@ -23,16 +23,16 @@ def stage_counts(
     val_fraction: float = VAL_FRACTION,
 ) -> DataFrame:
     """``stage`` and ``n`` for eleven stages, in one pass over the pictures and without writing anything."""
-    exported = F.filter("objects", lambda item: item["class"].isin(list(class_ids)))
-    labels = parse_labels(label_files, ["class"], for_join=True).select(
-        "image_id", "malformed", F.size("objects").alias("n_objects"), F.size(exported).alias("n_labels")
+    exported = f"filter(objects, object -> {one_of('object.class', class_ids)})"
+    labels = parse_labels(label_files, ["class"], for_join=True).selectExpr(
+        "image_id", "malformed", "size(objects) AS n_objects", f"size({exported}) AS n_labels"
     )
     cameras = camera_intrinsics(calib_files).selectExpr("image_id", "status AS camera")
     pictures = (
         measure_images(images)
         .join(labels.join(cameras, "image_id"), "image_id", "left")
         .selectExpr("*", "(readable AND NOT malformed AND camera != 'malformed') IS TRUE AS is_clean")
-        .withColumn("is_split", F.expr("is_clean AND n_labels > 0"))
+        .selectExpr("*", "is_clean AND n_labels > 0 AS is_split")
     )
     n_val = f"ceil(count_if(is_split) * {val_fraction}BD)"
     stages = {

@@ -1,7 +1,6 @@
 """Descriptive statistics of the clean table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbsight.classes import CLASS_IDS, EMPTY_CLASS
 from kerbsight.functions.columns import exprs
@@ -43,12 +42,12 @@ def class_statistics(clean: DataFrame) -> DataFrame:
 
 def fallback_distance_error(clean: DataFrame) -> DataFrame:
     """How far the camera-only distance is from the measured one, by class, formula and depth band."""
-    errors = clean.where("true_depth_m > 0").select(
+    errors = clean.where("true_depth_m > 0").selectExpr(
         "class",
-        F.expr(f"if({PINHOLE_APPLIES}, 'pinhole', 'inverse_height') AS branch"),
-        depth_band("true_depth_m").alias("band_m"),
-        F.expr("fallback_distance_m - true_distance_m AS error"),
-        F.expr("try_divide(abs(fallback_distance_m - true_distance_m), true_distance_m) AS rel_error"),
+        f"if({PINHOLE_APPLIES}, 'pinhole', 'inverse_height') AS branch",
+        f"{depth_band('true_depth_m')} AS band_m",
+        "fallback_distance_m - true_distance_m AS error",
+        "try_divide(abs(error), true_distance_m) AS rel_error",
     )
     figures = (
         "count(*) AS n_objects",

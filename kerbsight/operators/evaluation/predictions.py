@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbsight.classes import CLASS_IDS
 from kerbsight.functions import json_values
-from kerbsight.functions.columns import exprs, once
+from kerbsight.functions.columns import all_once, exprs, once
+from kerbsight.functions.text import is_finite
 from kerbsight.operators.extraction.names import text_files
 
 # Validation settings: the score floor, the suppression threshold in percent and the most boxes per image.
@@ -23,7 +24,7 @@ BOX_COLUMNS = ("pred_id", "run", "image_id", "class_id", *GEOMETRY, "score")
 
 _KNOWN_CLASS = f"category_id IN {tuple(CLASS_IDS.values())}"
 _SOUND_SCORE = "score >= 0 AND score <= 1"
-_SOUND_BOX = " AND ".join(["size(bbox) = 4", *(f"abs(get(bbox, {index})) < double('inf')" for index in range(4))])
+_SOUND_BOX = " AND ".join(["size(bbox) = 4", *(is_finite(f"get(bbox, {index})") for index in range(4))])
 REJECTED_OUTCOMES = ("bad_class", "bad_score", "bad_box")
 OUTCOME = f"""CASE WHEN category_id IS NULL AND bbox IS NULL AND score IS NULL THEN 'nothing_found'
                    WHEN ({_KNOWN_CLASS}) IS NOT TRUE THEN 'bad_class'
@@ -71,30 +72,25 @@ def prediction_file_elements(validation_folders: DataFrame, id_digits: int = 8,
     their leading zeros and are padded to ``id_digits``. ``class_offset`` is the category id of the first class.
     """
     files = json_values.with_json(validation_folders.where("predictions_text IS NOT NULL"), "predictions_text", "json")
-    listed = files.select("path", once(json_values.elements("json")).alias("items"))
-    items = listed.where("items IS NULL OR size(items) > 0").select(
-        "path", F.posexplode_outer("items").alias("position", "item")
+    items = (
+        files.selectExpr("path", f"{once(json_values.elements('json'))} AS items")
+        .where("items IS NULL OR size(items) > 0")
+        .selectExpr("path", "posexplode_outer(items) AS (position, item)")
     )
-    fields = items.withColumns(
-        {key: json_values.member("item", key) for key in ("image_id", "category_id", "bbox", "score")}
+    image, category, bbox, score = (
+        json_values.member("item", key) for key in ("image_id", "category_id", "bbox", "score")
     )
-    typed = F.struct(
-        json_values.string("image_id").alias("id_text"),
-        json_values.integer_digits("image_id").alias("id_number"),
-        json_values.integer_digits("category_id").try_cast("int").alias("category_id"),
-        F.transform(json_values.elements("bbox"), json_values.number).alias("bbox"),
-        json_values.number("score").alias("score"),
+    typed = items.selectExpr("*", f"{once(json_values.numbers(bbox))} AS bbox").selectExpr(
+        "*", f"{json_values.integer_digits(image)} AS digits"
     )
-    padded = f"if(startswith(id_number, '-'), NULL, lpad(id_number, greatest({id_digits}, length(id_number)), '0'))"
-    boxes = fields.select("path", "position", "item", F.inline(F.array(typed))).selectExpr(
-        "path",
-        "position",
-        "item",
-        f"coalesce(id_text, {padded}) AS image_id",
-        f"try_subtract(category_id, {int(class_offset)}) AS class_id",
+    padded = f"if(startswith(digits, '-'), NULL, lpad(digits, greatest({int(id_digits)}, length(digits)), '0'))"
+    fields = (
+        f"coalesce({json_values.string(image)}, {padded}) AS image_id",
+        f"try_subtract(try_cast({json_values.integer_digits(category)} AS INT), {int(class_offset)}) AS class_id",
         *(f"if(size(bbox) = 4, bbox[{index}], NULL) AS {name}" for index, name in enumerate(GEOMETRY)),
-        "score",
+        f"{json_values.number(score)} AS score",
     )
+    boxes = typed.selectExpr("path", "position", "item", all_once(*fields))
     incomplete = " OR ".join(f"{name} IS NULL" for name in ("image_id", "class_id", *GEOMETRY, "score"))
     return boxes.selectExpr(
         "* EXCEPT (item)",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbsight.functions import text
-from kerbsight.functions.columns import exprs, once
+from kerbsight.functions.columns import exprs, once, one_of
 
 _NAME = "substring_index(path, '/', -1)"
 _KIND = f"""CASE WHEN startswith({_NAME}, 'results.csv') THEN 'log'
@@ -47,7 +47,7 @@ def run_artifacts(run_files: DataFrame) -> DataFrame:
 
 def chosen_files(run_files: DataFrame, kind: str) -> DataFrame:
     """``run``, ``path`` and ``content`` of each run's chosen file of one kind. Other copies are not shuffled."""
-    copies = run_artifacts(run_files).where(F.expr("kind") == kind)
+    copies = run_artifacts(run_files).where(f"kind = '{kind}'")
     chosen = copies.groupBy("run").agg(F.expr("min(struct(depth, path, content)) AS chosen"))
     return chosen.selectExpr("run", "chosen.path", "chosen.content")
 
@@ -80,34 +80,29 @@ def parse_logs(logs: DataFrame, file_key: str = "run") -> DataFrame:
 
     Cut lines and repeated headers drop out, and the last line of a repeated epoch wins.
     """
-    header = F.transform(F.split(F.regexp_extract("content", r"\A[^\r\n]*", 0), ","), text.trim)
+    header = rf"transform(split(regexp_extract(content, r'\A[^\r\n]*', 0), ','), name -> {text.trim('name')})"
     wanted = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in LOG_HEADERS.values())
-    rows = (
-        logs.withColumn("header", once(header))
-        .withColumn("positions", once(F.expr(f"array({wanted})")))
-        .select("*", F.posexplode(text.lines("content")).alias("line_no", "line"))
-        .withColumn("fields", once(F.split("line", ",")))
+    picked = (f"{text.trim(f'get(fields, positions[{index}])')} AS {name}" for index, name in enumerate(LOG_HEADERS))
+    typed = (f"{(text.to_count if name == 'epoch' else text.to_number)(name)} AS {name}" for name in LOG_HEADERS)
+    epochs = (
+        logs.selectExpr("*", f"{once(header)} AS header")
+        .selectExpr("*", f"{once(f'array({wanted})')} AS positions")
+        .selectExpr("*", f"posexplode({text.lines('content')}) AS (line_no, line)")
+        .selectExpr("*", once("split(line, ',')") + " AS fields")
         .where("size(fields) = size(header)")
+        .selectExpr(file_key, "line_no", *picked)
+        .selectExpr(file_key, "line_no", *typed)
     )
-    fields = rows.select(
-        file_key,
-        "line_no",
-        *(text.trim(F.expr(f"get(fields, positions[{index}])")).alias(name) for index, name in enumerate(LOG_HEADERS)),
-    )
-    typed = fields.withColumns(
-        {name: (text.to_count if name == "epoch" else text.to_number)(name) for name in LOG_HEADERS}
-    )
-    return _last_line_wins(typed.where("epoch IS NOT NULL"), file_key, "epoch")
+    return _last_line_wins(epochs.where("epoch IS NOT NULL"), file_key, "epoch")
 
 
 def parse_arguments(argument_files: DataFrame, file_key: str = "run") -> DataFrame:
     """One row per file and top-level ``key: value`` line. Values stay text, less one pair of quotes."""
-    lines = argument_files.select(file_key, F.posexplode(text.lines("content")).alias("line_no", "line"))
-    entries = lines.where(r"line RLIKE r'\A\w+:( |\z)'").select(
-        file_key,
-        "line_no",
-        F.expr("substring_index(line, ':', 1) AS arg_key"),
-        text.unquote(text.trim(F.expr("substring(line, instr(line, ':') + 1)"))).alias("arg_value"),
+    value = text.unquote(text.trim("substring(line, instr(line, ':') + 1)"))
+    entries = (
+        argument_files.selectExpr(file_key, f"posexplode({text.lines('content')}) AS (line_no, line)")
+        .where(r"line RLIKE r'\A\w+:( |\z)'")
+        .selectExpr(file_key, "line_no", "substring_index(line, ':', 1) AS arg_key", f"{value} AS arg_value")
     )
     return _last_line_wins(entries, file_key, "arg_key")
 
@@ -125,7 +120,7 @@ def run_arguments(run_files: DataFrame) -> DataFrame:
 def argument_columns(arguments: DataFrame, *names: str) -> DataFrame:
     """Some arguments as text columns of the same names, for the runs that have any of them."""
     values = (F.expr(f"max(if(arg_key = '{name}', arg_value, NULL)) AS `{name}`") for name in names)
-    return arguments.where(F.expr("arg_key").isin(*names)).groupBy("run").agg(*values)
+    return arguments.where(one_of("arg_key", names)).groupBy("run").agg(*values)
 
 
 def epoch_counts(epochs: DataFrame) -> DataFrame:

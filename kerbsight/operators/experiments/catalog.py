@@ -25,10 +25,10 @@ def file_facts(run_files: DataFrame) -> DataFrame:
     planned = (
         parse_arguments(files.where("kind = 'args'"), "path")
         .where("arg_key = 'epochs'")
-        .select("path", text.to_count("arg_value").alias("planned_epochs"))
+        .selectExpr("path", f"{text.to_count('arg_value')} AS planned_epochs")
     )
-    reported = parse_reports(files.where("kind = 'report'")).select(
-        "path", F.expr("report IS NOT NULL AS has_report"), stated_metric("map50_95").alias("map50_95")
+    reported = parse_reports(files.where("kind = 'report'")).selectExpr(
+        "path", "report IS NOT NULL AS has_report", f"{stated_metric('map50_95')} AS map50_95"
     )
     described = files.select("path", "run", "kind", "depth", "modified_at")
     return described.join(logged, "path", "left").join(planned, "path", "left").join(reported, "path", "left")

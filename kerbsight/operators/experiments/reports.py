@@ -1,10 +1,9 @@
 """The validation reports that runs saved at training time."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from kerbsight.functions import json_values
-from kerbsight.functions.columns import once
+from kerbsight.functions.columns import all_once, named, once
 from kerbsight.operators.experiments.artifacts import chosen_files
 
 # The headline metrics, with their keys in a report's ``metrics_global`` and in its ``metrics_per_class``.
@@ -20,11 +19,13 @@ PER_CLASS_KEYS = {
 }
 PATH_KEYS = {"model_path": "model", "saved_plots_dir": "saved_plots_dir", "predictions_json": "predictions_json"}
 
+_CLASS_NAMES = json_values.members(json_values.member("report", "metrics_per_class", "class_names"))
+
 
 def parse_reports(report_files: DataFrame) -> DataFrame:
     """Add each file's ``report`` as a variant; null unless its content is one complete JSON object."""
     parsed = json_values.with_json(report_files, "content", "report")
-    return parsed.withColumn("report", once(F.when(json_values.is_object("report"), F.col("report"))))
+    return parsed.withColumns(named(report=once(f"if({json_values.is_object('report')}, report, NULL)")))
 
 
 def saved_reports(run_files: DataFrame) -> DataFrame:
@@ -36,32 +37,26 @@ def broken_reports(reports: DataFrame) -> DataFrame:
     return reports.where("report IS NULL").select("run", "path")
 
 
-def stated_metric(metric: str) -> Column:
+def stated_metric(metric: str) -> str:
     """One headline number of ``report``, as stated and never recomputed."""
     return json_values.number(json_values.member("report", "metrics_global", GLOBAL_KEYS[metric]))
 
 
-def _class_names() -> Column:
-    return json_values.members(json_values.member("report", "metrics_per_class", "class_names"))
-
-
 def _with_class_lists(reports: DataFrame) -> DataFrame:
     lists = (
-        F.transform(
-            json_values.elements(json_values.member("report", "metrics_per_class", key)), json_values.number
-        ).alias(f"{metric}_list")
+        f"{json_values.numbers(json_values.member('report', 'metrics_per_class', key))} AS {metric}_list"
         for metric, key in PER_CLASS_KEYS.items()
     )
-    return reports.where("report IS NOT NULL").select("*", F.inline(F.array(F.struct(*lists))))
+    return reports.where("report IS NOT NULL").selectExpr("*", all_once(f"{_CLASS_NAMES} AS names", *lists))
 
 
 def metric_reports(reports: DataFrame) -> DataFrame:
     """One row per sound report, with its paths and headline metrics. A value of another type gives null."""
-    return reports.where("report IS NOT NULL").select(
+    return reports.where("report IS NOT NULL").selectExpr(
         "run",
-        *(json_values.string(json_values.member("report", key)).alias(name) for name, key in PATH_KEYS.items()),
-        *(stated_metric(metric).alias(metric) for metric in GLOBAL_KEYS),
-        F.greatest(F.size(_class_names()), F.lit(0)).alias("n_classes"),
+        *(f"{json_values.string(json_values.member('report', key))} AS {name}" for name, key in PATH_KEYS.items()),
+        *(f"{stated_metric(metric)} AS {metric}" for metric in GLOBAL_KEYS),
+        f"greatest(size({_CLASS_NAMES}), 0) AS n_classes",
     )
 
 
@@ -69,27 +64,19 @@ def _with_alignment(reports: DataFrame) -> DataFrame:
     """The lists carry no class ids. They are ``aligned`` only if all have one value for each name ``0`` to ``n-1``."""
     same_length = " AND ".join(f"size({metric}_list) = size(names)" for metric in PER_CLASS_KEYS)
     numbered = "forall(sequence(0, size(names) - 1), class_id -> map_contains_key(names, string(class_id)))"
-    return (
-        _with_class_lists(reports)
-        .withColumn("names", once(_class_names()))
-        .withColumn("aligned", F.expr(f"(size(names) > 0 AND {same_length} AND {numbered}) IS TRUE"))
-    )
+    aligned = f"(size(names) > 0 AND {same_length} AND {numbered}) IS TRUE"
+    return _with_class_lists(reports).selectExpr("*", f"{aligned} AS aligned")
 
 
 def per_class_metrics(reports: DataFrame) -> DataFrame:
     """One row per aligned report and class. Other reports give none, since a gap would shift values between classes."""
-    lists = ", ".join(f"{metric}_list" for metric in PER_CLASS_KEYS)
-    classes = (
+    columns = ("precision", "recall", "f1_score", "ap50", "ap50_95")
+    values = (f"{metric}_list[class_id] AS {name}" for metric, name in zip(PER_CLASS_KEYS, columns, strict=True))
+    return (
         _with_alignment(reports)
         .where("aligned")
-        .selectExpr("*", f"posexplode(arrays_zip({lists})) AS (class_id, of)")
-    )
-    columns = ("precision", "recall", "f1_score", "ap50", "ap50_95")
-    return classes.select(
-        "run",
-        "class_id",
-        F.expr("try_cast(names[string(class_id)] AS STRING) AS class_name"),
-        *(F.expr(f"of.{metric}_list AS {name}") for metric, name in zip(PER_CLASS_KEYS, columns, strict=True)),
+        .selectExpr("*", "explode(sequence(0, size(names) - 1)) AS class_id")
+        .selectExpr("run", "class_id", "try_cast(names[string(class_id)] AS STRING) AS class_name", *values)
     )
 
 
@@ -103,17 +90,12 @@ def macro_metrics(reports: DataFrame) -> DataFrame:
     The mean stands in for a missing precision, recall or F1, so macro F1 is the mean of the class F1s. The two mAPs
     are only passed through.
     """
-    metrics = (
-        F.struct(
-            F.lit(metric).alias("metric"),
-            stated_metric(metric).alias("stated"),
-            json_values.list_mean(f"{metric}_list").alias("class_mean"),
-        )
-        for metric in GLOBAL_KEYS
+    metrics = ", ".join(
+        f"'{metric}', {stated_metric(metric)}, {json_values.list_mean(f'{metric}_list')}" for metric in GLOBAL_KEYS
     )
     return (
         _with_class_lists(reports)
-        .select("run", F.inline(F.array(*metrics)))
+        .selectExpr("run", f"stack({len(GLOBAL_KEYS)}, {metrics}) AS (metric, stated, class_mean)")
         .selectExpr(
             "*",
             "if(metric IN ('map50', 'map50_95'), stated, coalesce(stated, class_mean)) AS macro_value",

@@ -1,6 +1,6 @@
 """What extraction skips, drops or lets through, so that losses and bad labels can be traced."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbsight.functions import text
@@ -65,19 +65,13 @@ def input_rejects(files: ParsedFiles) -> DataFrame:
 
 def label_line_outcomes(label_files: DataFrame) -> DataFrame:
     """Label lines counted by first token and fate, which exposes short lines and misspelt classes."""
-
-    def judge(line: Column) -> Column:
-        outcome = (
-            F.when(~labels.is_full_line(line.tokens), "short")
-            .when(~labels.is_target_class(line.tokens), "other_class")
-            .when(~text.all_numbers(text.to_numbers(labels.number_tokens(line.tokens))), "bad_number")
-            .otherwise("kept")
-        )
-        return F.struct(F.get(line.tokens, 0).alias("first_token"), outcome.alias("outcome"))
-
-    files = labels.with_plain_spaces(text_files(label_files)).select(
-        "file_name", once(F.transform(labels.tokenized_lines(), judge)).alias("lines")
-    )
+    outcome = f"""CASE WHEN NOT {labels.IS_FULL_LINE} THEN 'short'
+                       WHEN NOT {labels.IS_TARGET_CLASS} THEN 'other_class'
+                       WHEN NOT {text.all_numbers(text.to_numbers(labels.NUMBER_TOKENS))} THEN 'bad_number'
+                       ELSE 'kept' END"""
+    verdict = f"named_struct('first_token', get(line.tokens, 0), 'outcome', {outcome})"
+    judged = once(f"transform({labels.TOKENIZED_LINES}, line -> {verdict})")
+    files = labels.with_plain_spaces(text_files(label_files)).selectExpr("file_name", f"{judged} AS lines")
     lines = files.selectExpr("*", "array_contains(lines.outcome, 'bad_number') AS malformed").selectExpr(
         "file_name", "malformed", "inline(lines)"
     )

@@ -1,10 +1,9 @@
 """Calibration files: each camera's focal lengths and principal point."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbsight.functions import text
-from kerbsight.functions.columns import once
+from kerbsight.functions.columns import named, once
 from kerbsight.operators.extraction.names import text_files
 
 # The camera's 3x4 projection matrix, written row by row, and where the intrinsics lie in it.
@@ -19,30 +18,29 @@ def parse_calibration(calib_files: DataFrame) -> DataFrame:
     Only the first projection line counts. ``status`` is ``absent`` without one, ``ok`` if it holds exactly twelve
     numbers, and otherwise ``malformed``, in which case ``fault`` has its ``line_no``, ``reason`` and ``bad_token``.
     """
-    files = text_files(calib_files)
-    from_line = rf"substring(content, nullif(instr(concat('\n', content), '\n{PROJECTION_PREFIX}'), 0))"
-    values = F.slice(text.tokens(text.plain_spaces("line")), 2, PROJECTION_SIZE + 1)
-    parsed = (
-        files.withColumn("content", F.expr(text.unix_line_ends("content")))
-        .withColumn("line", F.expr(rf"substring_index({from_line}, '\n', 1)"))
-        .withColumn("tokens", once(values))
-        .withColumn("matrix", once(text.to_numbers(F.expr("tokens"))))
-    )
-    right_count = F.expr(f"size(tokens) = {PROJECTION_SIZE}")
-    is_sound = right_count & text.all_numbers(F.expr("matrix"))
-    status = F.when(F.isnull("tokens"), "absent").when(is_sound, "ok").otherwise("malformed")
-    fault = F.struct(
-        F.expr(
-            rf"size(split(substring_index(concat('\n', content), '\n{PROJECTION_PREFIX}', 1), '\n')) - 1 AS line_no"
-        ),
-        F.when(right_count, "bad_number").otherwise("wrong_count").alias("reason"),
-        F.when(right_count, text.first_non_number(F.expr("tokens"))).alias("bad_token"),
-    )
-    return parsed.withColumns({"status": status, "fault": fault}).selectExpr(
-        *(name for name in files.columns if name != "content"),
-        "status",
-        *(f"if(status = 'ok', matrix[{index}], NULL) AS {name}" for name, index in INTRINSICS.items()),
-        "if(status = 'malformed', fault, NULL) AS fault",
+    padded, line_start = r"concat('\n', content)", rf"'\n{PROJECTION_PREFIX}'"
+    line = rf"substring_index(substring(content, nullif(instr({padded}, {line_start}), 0)), '\n', 1)"
+    values = f"slice({text.tokens(text.plain_spaces('line'))}, 2, {PROJECTION_SIZE + 1})"
+    right_count = f"size(tokens) = {PROJECTION_SIZE}"
+    status = f"""CASE WHEN tokens IS NULL THEN 'absent'
+                      WHEN {right_count} AND {text.all_numbers("matrix")} THEN 'ok'
+                      ELSE 'malformed' END"""
+    fault = rf"""named_struct(
+        'line_no', size(split(substring_index({padded}, {line_start}, 1), '\n')) - 1,
+        'reason', if({right_count}, 'bad_number', 'wrong_count'),
+        'bad_token', if({right_count}, {text.first_non_number("tokens")}, NULL))"""
+    return (
+        text_files(calib_files)
+        .withColumns(named(content=text.unix_line_ends("content")))
+        .selectExpr("*", f"{line} AS line")
+        .selectExpr("*", f"{once(values)} AS tokens")
+        .selectExpr("*", f"{once(text.to_numbers('tokens'))} AS matrix")
+        .selectExpr(
+            "* EXCEPT (content, line, tokens, matrix)",
+            f"{status} AS status",
+            *(f"if(status = 'ok', matrix[{index}], NULL) AS {name}" for name, index in INTRINSICS.items()),
+            f"if(status = 'malformed', {fault}, NULL) AS fault",
+        )
     )
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from kerbsight.classes import CLASS_HEIGHTS_M, EMPTY_CLASS
 from kerbsight.functions.columns import named
-from kerbsight.operators.extraction import features
 from kerbsight.operators.extraction.calibration import INTRINSICS, parse_calibration
+from kerbsight.operators.extraction.features import add_all_features
 from kerbsight.operators.extraction.images import measure_images
 from kerbsight.operators.extraction.labels import CORNERS, LOCATION, parse_labels
 from kerbsight.schemas import CLEAN_COLUMNS
@@ -52,18 +52,8 @@ def frame_objects(frames: DataFrame, heights: Mapping[str, float] = CLASS_HEIGHT
         "record_id": "concat(image_id, '_', coalesce(string(object_idx), 'empty'))",
         "class": f"coalesce(class, '{EMPTY_CLASS}')",
     }
-    return (
-        frames.selectExpr("* EXCEPT (objects)", "inline_outer(objects)")
-        .withColumns(named(**identity))
-        .transform(features.box_size)
-        .transform(features.box_center)
-        .transform(features.box_normalize)
-        .transform(features.box_aspect_ratio)
-        .transform(features.box_area)
-        .transform(features.true_distance)
-        .transform(features.attach_class_heights, heights)
-        .transform(features.fallback_distance)
-    )
+    objects = frames.selectExpr("* EXCEPT (objects)", "inline_outer(objects)")
+    return add_all_features(objects.withColumns(named(**identity)), heights)
 
 
 def clean_rows(

@@ -1,4 +1,4 @@
-"""Box and distance features. Each step adds columns and composes through ``DataFrame.transform``.
+"""Box and distance features, as groups of named SQL expressions. A group may use the groups above it.
 
 Nothing is clamped: flat, inverted and off-image boxes keep their values. A row without an object stays null.
 """
@@ -8,10 +8,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbsight.classes import CLASS_HEIGHTS_M
-from kerbsight.functions.columns import lookup, named
+from kerbsight.functions.columns import lookup
 from kerbsight.functions.geometry import euclidean_length, pinhole_distance
 
 # The floor under a height that is divided by.
@@ -20,46 +19,32 @@ MIN_HEIGHT = "1e-6D"
 # Where the pinhole formula applies. Elsewhere the fallback is an inverse height, which is not in metres.
 PINHOLE_APPLIES = "fx != 0 AND bbox_height > 0"
 
+BOX_SIZE = {"bbox_width": "bbox_right - bbox_left", "bbox_height": "bbox_bottom - bbox_top"}
+BOX_CENTER = {"bbox_cx": "bbox_left + 0.5D * bbox_width", "bbox_cy": "bbox_top + 0.5D * bbox_height"}
+BOX_NORMALIZED = {
+    "bbox_w_norm": "try_divide(bbox_width, image_width)",
+    "bbox_h_norm": "try_divide(bbox_height, image_height)",
+}
+BOX_ASPECT_RATIO = {"aspect_ratio": f"bbox_width / greatest(bbox_height, {MIN_HEIGHT})"}
+# The one feature that is 0, not null, without an object.
+BOX_AREA = {"bbox_area": "coalesce(bbox_width * bbox_height, 0D)"}
+TRUE_DISTANCE = {"true_depth_m": "loc_z", "true_distance_m": euclidean_length("loc_x", "loc_y", "loc_z")}
 
-def box_size(objects: DataFrame) -> DataFrame:
-    return objects.withColumns(named(bbox_width="bbox_right - bbox_left", bbox_height="bbox_bottom - bbox_top"))
 
+def fallback_distance(heights: Mapping[str, float] = CLASS_HEIGHTS_M) -> dict[str, str]:
+    """The distance that the camera alone suggests, given the real height of each class."""
+    pinhole = pinhole_distance(lookup(heights, "class"), "fx", "bbox_height")
+    return {
+        "fallback_distance_m": f"""CASE WHEN {PINHOLE_APPLIES} THEN {pinhole}
+            WHEN bbox_h_norm IS NOT NULL THEN 1 / greatest(bbox_h_norm, {MIN_HEIGHT}) END"""
+    }
 
-def box_center(objects: DataFrame) -> DataFrame:
-    """The centre in pixels."""
-    return objects.withColumns(named(bbox_cx="bbox_left + 0.5D * bbox_width", bbox_cy="bbox_top + 0.5D * bbox_height"))
 
+def add_features(objects: DataFrame, *groups: Mapping[str, str]) -> DataFrame:
+    """Add some groups of features to objects that have corners, a location and their frame's size and intrinsics."""
+    return objects.selectExpr("*", *(f"{value} AS {name}" for group in groups for name, value in group.items()))
 
-def box_normalize(objects: DataFrame) -> DataFrame:
-    """The size as fractions of the image."""
-    return objects.withColumns(
-        named(bbox_w_norm="try_divide(bbox_width, image_width)", bbox_h_norm="try_divide(bbox_height, image_height)")
-    )
 
-
-def box_aspect_ratio(objects: DataFrame) -> DataFrame:
-    return objects.withColumn("aspect_ratio", F.expr(f"bbox_width / greatest(bbox_height, {MIN_HEIGHT})"))
-
-
-def box_area(objects: DataFrame) -> DataFrame:
-    """The area in square pixels. It is the one feature that is 0, not null, without an object."""
-    return objects.withColumn("bbox_area", F.expr("coalesce(bbox_width * bbox_height, 0D)"))
-
-
-def true_distance(objects: DataFrame) -> DataFrame:
-    """The measured depth, and the straight-line distance from the camera."""
-    return objects.withColumns(
-        {"true_depth_m": F.expr("loc_z"), "true_distance_m": euclidean_length("loc_x", "loc_y", "loc_z")}
-    )
-
-
-def attach_class_heights(objects: DataFrame, heights: Mapping[str, float] = CLASS_HEIGHTS_M) -> DataFrame:
-    return objects.withColumn("class_height_m", lookup(heights, "class"))
-
-
-def fallback_distance(objects: DataFrame) -> DataFrame:
-    """The distance that the camera alone suggests. Needs :func:`attach_class_heights`."""
-    distance = F.when(F.expr(PINHOLE_APPLIES), pinhole_distance("class_height_m", "fx", "bbox_height")).when(
-        F.isnotnull("bbox_h_norm"), F.expr(f"1 / greatest(bbox_h_norm, {MIN_HEIGHT})")
-    )
-    return objects.withColumn("fallback_distance_m", distance)
+def add_all_features(objects: DataFrame, heights: Mapping[str, float] = CLASS_HEIGHTS_M) -> DataFrame:
+    boxes = (BOX_SIZE, BOX_CENTER, BOX_NORMALIZED, BOX_ASPECT_RATIO, BOX_AREA)
+    return add_features(objects, *boxes, TRUE_DISTANCE, fallback_distance(heights))

@@ -20,11 +20,11 @@ def measure_images(images: DataFrame) -> DataFrame:
     """
     pictures = picture_files(images)
     if "content" in images.columns:
-        header, length = header_of_content(F.col("content")), F.expr("bigint(length(content)) AS length")
+        header, length = header_of_content("content"), F.expr("bigint(length(content)) AS length")
     else:
-        header, length = header_of_file(F.col("uri")), "length"
+        header, length = header_of_file("uri"), "length"
     measured = pictures.select("file_name", "image_id", "modified_at", length, header.alias("header"))
-    return measured.withColumn("header", once(F.col("header"))).selectExpr(
+    return measured.withColumn("header", F.expr(once("header"))).selectExpr(
         "file_name", "image_id", "header.*", "header IS NOT NULL AS readable", "length", "modified_at"
     )
 

@@ -7,12 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from kerbsight.classes import CLASS_IDS
 from kerbsight.functions import text
-from kerbsight.functions.columns import once
+from kerbsight.functions.columns import lookup, named, once, one_of
 from kerbsight.operators.extraction.names import text_files
 
 # The layout of a line: the class, three tokens that are never checked, then these numbers. More may follow.
@@ -23,40 +22,34 @@ DIMENSIONS = ("height_m", "width_m", "length_m")
 LOCATION = ("loc_x", "loc_y", "loc_z")
 NUMBERS = (*CORNERS, *DIMENSIONS, *LOCATION, "rotation_y")
 
-_CLASS_CASES = " ".join(f"WHEN '{name}' THEN {class_id}" for name, class_id in CLASS_IDS.items())
+# All the lines of a ``content`` with plain spaces, and what to ask of one such ``line``.
+TOKENIZED_LINES = (
+    f"transform({text.lines('content')}, (raw, at) -> named_struct('line_no', at, 'tokens', {text.tokens('raw')}))"
+)
+IS_FULL_LINE = f"size(line.tokens) >= {MIN_TOKENS}"
+IS_TARGET_CLASS = one_of("get(line.tokens, 0)", CLASS_IDS)
+NUMBER_TOKENS = f"slice(line.tokens, {FIRST_NUMBER_TOKEN + 1}, {len(NUMBERS)})"
+
 _OBJECT_FIELDS = {
     "object_idx": "position",
     "line_no": "line.line_no",
-    "class": "line.leading[0]",
-    "class_id": f"CASE line.leading[0] {_CLASS_CASES} END",
-    "truncation_token": "line.leading[1]",
-    "occlusion_token": "line.leading[2]",
+    "class": "line.words[0]",
+    "class_id": lookup(CLASS_IDS, "line.words[0]"),
+    "truncation_token": "line.words[1]",
+    "occlusion_token": "line.words[2]",
     **{name: f"line.numbers[{index}]" for index, name in enumerate(NUMBERS)},
 }
 
 
 def with_plain_spaces(files: DataFrame) -> DataFrame:
-    return files.withColumn("content", F.expr(text.plain_spaces("content")))
-
-
-def tokenized_lines() -> Column:
-    """All the lines of a ``content`` with plain spaces, each with its ``line_no`` from 0 and its ``tokens``."""
-    return F.transform(
-        text.lines("content"),
-        lambda line, line_no: F.struct(line_no.alias("line_no"), text.tokens(line).alias("tokens")),
-    )
-
-
-def is_full_line(tokens: Column) -> Column:
-    return F.size(tokens) >= MIN_TOKENS
+    """Prepare ``content`` for :data:`TOKENIZED_LINES`."""
+    return files.withColumns(named(content=text.plain_spaces("content")))
 
 
-def is_target_class(tokens: Column) -> Column:
-    return F.get(tokens, 0).isin(*CLASS_IDS)
-
-
-def number_tokens(tokens: Column) -> Column:
-    return F.slice(tokens, FIRST_NUMBER_TOKEN + 1, len(NUMBERS))
+def _per_kept_line(**fields: str) -> str:
+    members = ", ".join(f"'{name}', {value}" for name, value in fields.items())
+    kept = f"filter({TOKENIZED_LINES}, line -> {IS_FULL_LINE} AND {IS_TARGET_CLASS})"
+    return f"transform({kept}, line -> named_struct('line_no', line.line_no, {members}))"
 
 
 def parse_labels(label_files: DataFrame, fields: Sequence[str], for_join: bool = False) -> DataFrame:
@@ -69,28 +62,15 @@ def parse_labels(label_files: DataFrame, fields: Sequence[str], for_join: bool =
     """
     files = text_files(label_files)
     files = with_plain_spaces(files.repartition("image_id") if for_join else files)
-    kept = F.filter(tokenized_lines(), lambda line: is_full_line(line.tokens) & is_target_class(line.tokens))
-
-    def typed(line: Column) -> Column:
-        tokens = line.tokens
-        return F.struct(
-            line.line_no.alias("line_no"),
-            F.slice(tokens, 1, FIRST_NUMBER_TOKEN - 1).alias("leading"),
-            text.to_numbers(number_tokens(tokens)).alias("numbers"),
-        )
-
-    def checked(line: Column) -> Column:
-        bad_token = text.first_non_number(number_tokens(line.tokens))
-        return F.struct(line.line_no.alias("line_no"), bad_token.alias("bad_token"))
-
+    typed = _per_kept_line(words="slice(line.tokens, 1, 3)", numbers=text.to_numbers(NUMBER_TOKENS))
+    checked = _per_kept_line(bad_token=text.first_non_number(NUMBER_TOKENS))
     members = ", ".join(f"'{name}', {_OBJECT_FIELDS[name]}" for name in fields)
-    malformed = ~F.forall("lines", lambda line: text.all_numbers(line.numbers))
-    verdict = {
-        "objects": F.expr(f"transform(lines, (line, position) -> named_struct({members}))"),
-        "malformed": malformed,
-        "faults": F.when(malformed, F.filter(F.transform(kept, checked), lambda line: F.isnotnull(line.bad_token))),
-    }
-    return files.withColumn("lines", once(F.transform(kept, typed))).withColumns(verdict).drop("content", "lines")
+    return files.selectExpr("*", f"{once(typed)} AS kept").selectExpr(
+        "* EXCEPT (content, kept)",
+        f"transform(kept, (line, position) -> named_struct({members})) AS objects",
+        f"NOT forall(kept, line -> {text.all_numbers('line.numbers')}) AS malformed",
+        f"if(malformed, filter({checked}, line -> line.bad_token IS NOT NULL), NULL) AS faults",
+    )
 
 
 def objects_by_image(label_files: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ def splittable(lookup: DataFrame, key: str) -> DataFrame:
     It only does so if both sides are shuffled for that join. A table that was just grouped by the key would not be,
     so its partitioning is hidden from the planner.
     """
-    return lookup.withColumn(key, once(F.col(key)))
+    return lookup.withColumn(key, F.expr(once(key)))
 
 
 @dataclass(frozen=True)

@@ -33,8 +33,8 @@ class ExperimentLeaders(TableKeeper):
     def start(self, run_files: DataFrame, experiment_runs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """``experiment_runs`` is a fixed table."""
         reports = parse_reports(run_artifacts(run_files).where("kind = 'report'"))
-        chosen = F.min(F.struct("depth", "path", stated_metric("map50_95").alias("map50_95")))
-        scores = reports.groupBy("run").agg(chosen["map50_95"].alias("map50_95"))
+        chosen = f"min(struct(depth, path, {stated_metric('map50_95')} AS map50_95))"
+        scores = reports.groupBy("run").agg(F.expr(f"{chosen}.map50_95 AS map50_95"))
 
         def store(changed: DataFrame, batch: int) -> None:
             changed = checkpoint(changed)

@@ -47,7 +47,9 @@ def test_odd_names_become_distinct_plain_folders(spark):
     names = ["run_1.b", "", "..", "a/b", "a\\b", "a-b", "_hidden", "共有", "x" * 300]
     folders = [
         name
-        for (name,) in spark.createDataFrame([(name,) for name in names], "n STRING").select(folder_name("n")).collect()
+        for (name,) in spark.createDataFrame(
+            [(name,) for name in names], "n STRING"
+        ).selectExpr(folder_name("n")).collect()
     ]
     assert folders[0] == "run_1.b" and len(set(folders)) == len(names)
     assert all(name.isascii() and len(name) < 128 and "/" not in name and name[0] not in "._" for name in folders)

@@ -1,0 +1 @@
+"""Running detectors over pictures, and training a compact baseline detector on an exported dataset."""

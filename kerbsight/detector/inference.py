@@ -1,0 +1,122 @@
+"""Batch inference: pictures and weights in, rows of the prediction log out."""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Callable, Iterator
+from dataclasses import astuple
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbsight.detector.network import GridNetwork
+from kerbsight.functions.lists import nest
+from kerbsight.sinks.tables import write_table
+from kerbsight.sources.pixels import read_canvases
+from kerbsight.storage import Files, qualify
+
+MIN_SCORE = 0.1
+
+
+class Detector(NamedTuple):
+    """A canvas size, and a function from a canvas to candidate boxes on it and their class scores."""
+
+    width: int
+    height: int
+    predict: Callable[[bytes], tuple[np.ndarray, np.ndarray]]
+
+
+class Snapshot(NamedTuple):
+    """A baseline network after some epochs, with their lines of the training log. It is stored as one file."""
+
+    network: GridNetwork
+    weights: np.ndarray
+    history: tuple[tuple[float, ...], ...] = ()
+
+    def save(self, uri: str) -> None:
+        buffer = io.BytesIO()
+        np.savez(buffer, network=astuple(self.network), weights=self.weights, history=self.history)
+        Files().write(uri, buffer.getvalue())
+
+    @classmethod
+    def load(cls, uri: str) -> Snapshot:
+        saved = np.load(io.BytesIO(Files().read(uri)))
+        return cls(
+            GridNetwork(*saved["network"].tolist()), saved["weights"], tuple(map(tuple, saved["history"].tolist()))
+        )
+
+    def detector(self) -> Detector:
+        return Detector(self.network.width, self.network.height, partial(self.network.predict, self.weights))
+
+
+def _onnx_detector(uri: str) -> Detector:
+    try:
+        import onnxruntime
+    except ImportError as error:
+        raise ImportError("ONNX weights need the onnxruntime package on every machine") from error
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    session = onnxruntime.InferenceSession(Files().read(uri), options, providers=["CPUExecutionProvider"])
+    (port,) = session.get_inputs()
+    height, width = port.shape[2:]
+
+    def predict(canvas: bytes) -> tuple[np.ndarray, np.ndarray]:
+        pixels = np.frombuffer(canvas, np.uint8).reshape(1, height, width, 3).transpose(0, 3, 1, 2) / np.float32(255)
+        centres, sizes, scores = np.split(session.run(None, {port.name: pixels})[0][0].T, [2, 4], axis=1)
+        return np.hstack([centres - sizes / 2, sizes]), scores
+
+    return Detector(width, height, predict)
+
+
+def load_detector(uri: str) -> Detector:
+    """A baseline's ``.npz`` weights, or an ``.onnx`` model in the layout that one-stage detectors export.
+
+    That layout is one RGB input ``[1, 3, height, width]`` of a fixed size with values in [0, 1], and one output
+    ``[1, 4 + classes, candidates]`` of centre x, centre y, width and height in input pixels, then the class scores.
+    """
+    return _onnx_detector(uri) if uri.endswith(".onnx") else Snapshot.load(uri).detector()
+
+
+def predict_boxes(
+    canvases: DataFrame, load: Callable[[], Detector], run: str, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The prediction log of a detector, before suppression. A picture without a box gets one empty row.
+
+    ``load`` is called once per task. There is no shuffle.
+    """
+
+    def detect(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        detector = load()
+        for pictures, scales in batches:
+            found = []
+            for canvas, scale in zip(pictures.to_pylist(), scales.to_pylist(), strict=True):
+                boxes, scores = detector.predict(canvas)
+                candidates = np.column_stack([scores.argmax(axis=1), scores.max(axis=1), boxes / scale])
+                found.append(candidates[candidates[:, 1] >= min_score])
+            numbers = np.concatenate(found)
+            yield nest(nest(pa.array(numbers.ravel()), np.full(len(numbers), 6)), [len(boxes) for boxes in found])
+
+    boxes = F.posexplode_outer(F.arrow_udf(detect, "ARRAY<ARRAY<DOUBLE>>")("canvas", "scale")).alias("slot", "box")
+    return canvases.select(F.lit(run).alias("run"), "file_name", "image_id", boxes).selectExpr(
+        "xxhash64(run, file_name, slot) AS pred_id",
+        "run",
+        "image_id",
+        "int(box[0]) AS category_id",
+        "slice(box, 3, 4) AS bbox",
+        "box[1] AS score",
+        "current_timestamp() AS scored_at",
+    )
+
+
+def detect_objects(
+    spark: SparkSession, image_folder: str, weights: str, run: str, output: str, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Run saved weights over every picture of a folder, and store the scored boxes as a prediction log."""
+    load = partial(load_detector, qualify(spark, weights))
+    detector = load()
+    canvases = read_canvases(spark, image_folder, detector.width, detector.height)
+    return write_table(predict_boxes(canvases, load, run, min_score), output)

@@ -1,0 +1,123 @@
+"""The baseline detector: a small network that is applied at every point of a grid over the picture.
+
+It looks at a star of pixels about its point, and answers with a score per class and the distances to the four sides
+of the box that the point lies in (Tian et al., 2019). With about 30,000 weights it trains on plain executors in
+minutes. It is a floor to compare real models with and an end-to-end check of an export, not a production model.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+STRIDE = 4
+HIDDEN_UNITS = (96, 64)
+_RADII = (1, 2, 3, 4, 6, 8, 11, 15, 20)
+_DIRECTIONS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy]
+_STAR = np.array([(0, 0), *((radius * dx, radius * dy) for radius in _RADII for dx, dy in _DIRECTIONS)])
+_BACKGROUND_SHARE = 0.15
+
+
+class _Targets(NamedTuple):
+    """What the grid points that lie inside objects should answer."""
+
+    points: np.ndarray
+    log_reach: np.ndarray
+    box_weights: np.ndarray
+    scores: np.ndarray
+
+
+@dataclass(frozen=True)
+class GridNetwork:
+    """The shape of a network. Its weights are one flat vector, so that those of many tasks are easy to average."""
+
+    width: int
+    height: int
+    n_classes: int
+
+    @cached_property
+    def points(self) -> np.ndarray:
+        """The x and y of the grid points, which are the centres of pixels."""
+        xs, ys = (np.arange(STRIDE // 2, side, STRIDE) + 0.5 for side in (self.width, self.height))
+        return np.stack(np.meshgrid(xs, ys), axis=-1).reshape(-1, 2)
+
+    @cached_property
+    def _star_bytes(self) -> np.ndarray:
+        x, y = np.moveaxis(self.points.astype(int)[:, None] + _STAR, -1, 0)
+        pixel = y.clip(0, self.height - 1) * self.width + x.clip(0, self.width - 1)
+        return (3 * pixel[..., None] + np.arange(3)).reshape(len(self.points), -1)
+
+    @property
+    def _layer_shapes(self) -> list[tuple[int, int]]:
+        return [(n_in + 1, n_out) for n_in, n_out in pairwise((3 * len(_STAR), *HIDDEN_UNITS, 4 + self.n_classes))]
+
+    def layers(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Views of the vector, one matrix per layer, with the biases in its last row."""
+        parts = np.split(weights, np.cumsum([rows * columns for rows, columns in self._layer_shapes])[:-1])
+        return [part.reshape(shape) for part, shape in zip(parts, self._layer_shapes, strict=True)]
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        random = np.random.default_rng(seed)
+        *hidden, head = (random.normal(0, (2 / rows) ** 0.5, (rows, columns)) for rows, columns in self._layer_shapes)
+        # Start from small boxes and from scores near zero, since nearly all points are background.
+        head[:-1], head[-1] = head[:-1] / 10, [1] * 4 + [-4] * self.n_classes
+        return np.concatenate([layer.ravel() for layer in (*hidden, head)], dtype=np.float32)
+
+    def _activations(self, weights: np.ndarray, canvas: bytes, points: np.ndarray | slice) -> list[np.ndarray]:
+        values = [np.frombuffer(canvas, np.uint8).take(self._star_bytes[points]) / np.float32(128) - 1]
+        *hidden, head = self.layers(weights)
+        for layer in hidden:
+            values.append(np.maximum(values[-1] @ layer[:-1] + layer[-1], 0))
+        return [*values, (values[-1] @ head[:-1] + head[-1]).clip(-15, 15)]
+
+    def predict(self, weights: np.ndarray, canvas: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Every point's box, as left, top, width and height on the canvas, and its class scores."""
+        outputs = self._activations(weights, canvas, slice(None))[-1]
+        reach = np.expm1(outputs[:, :4].clip(min=0))
+        return np.hstack([self.points - reach[:, :2], reach[:, :2] + reach[:, 2:]]), 1 / (1 + np.exp(-outputs[:, 4:]))
+
+    def gradient(
+        self, weights: np.ndarray, canvas: bytes, corners: np.ndarray, class_ids: np.ndarray, step: int
+    ) -> tuple[np.ndarray, tuple[float, float]]:
+        """The gradient for one picture and its objects, and the box and class losses that it is the gradient of.
+
+        All points inside objects take part. The background is stood in for by a share of its points that changes
+        with every ``step``.
+        """
+        targets = self._targets(corners, class_ids)
+        n_inside = len(targets.points)
+        is_drawn = np.random.default_rng(step).random(len(self.points)) < _BACKGROUND_SHARE
+        is_drawn[targets.points] = False
+        *inputs, outputs = self._activations(weights, canvas, np.append(targets.points, np.flatnonzero(is_drawn)))
+
+        logits, wanted = outputs[:, 4:], np.pad(targets.scores, ((0, len(outputs) - n_inside), (0, 0)))
+        offset = outputs[:n_inside, :4] - targets.log_reach
+        scale = max(n_inside, 8)
+        box_loss = (targets.box_weights * np.abs(offset)).sum() / scale
+        class_loss = (np.logaddexp(0, logits) - wanted * logits).sum() / scale
+
+        error, gradient = np.zeros_like(outputs), np.empty_like(weights)
+        error[:n_inside, :4] = targets.box_weights * np.sign(offset) / scale
+        error[:, 4:] = (1 / (1 + np.exp(-logits)) - wanted) / scale
+        for below, layer, slot in reversed(list(zip(inputs, self.layers(weights), self.layers(gradient), strict=True))):
+            slot[:-1], slot[-1] = below.T @ error, error.sum(axis=0)
+            if below is not inputs[0]:
+                error = (error @ layer[:-1].T) * (below > 0)
+        return gradient, (float(box_loss), float(class_loss))
+
+    def _targets(self, corners: np.ndarray, class_ids: np.ndarray) -> _Targets:
+        """A point answers for the smallest object that it lies in, with a score that falls towards the box's edge."""
+        reach = np.concatenate([self.points[:, None] - corners[:, :2], corners[:, 2:] - self.points[:, None]], axis=2)
+        areas = np.where((reach > 0).all(axis=2), (corners[:, 2:] - corners[:, :2]).prod(axis=1), np.inf)
+        inside = np.flatnonzero(np.isfinite(areas).any(axis=1))
+        owner = areas[inside].argmin(axis=1) if len(inside) else inside
+        reach = reach[inside, owner]
+        near, far = np.minimum(reach[:, :2], reach[:, 2:]), np.maximum(reach[:, :2], reach[:, 2:])
+        centrality = np.sqrt(((near + STRIDE) / (far + STRIDE)).prod(axis=1, keepdims=True))
+        # Without this weight, the many points of a large object would drown out the small objects.
+        box_weights = np.bincount(owner)[owner, None] ** -0.5
+        return _Targets(inside, np.log1p(reach), box_weights, np.eye(self.n_classes)[class_ids[owner]] * centrality)

@@ -1,0 +1,175 @@
+"""Data-parallel training of the baseline detector on an exported dataset.
+
+In every epoch each task trains a copy of the weights on its own share of the pictures, and the copies are averaged
+(McMahan et al., 2017). Pictures are decoded and shuffled once; after that only weights travel. An epoch is an ordinary
+Spark job, so a lost task is simply run again.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+import time
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbsight.concurrency import run_together
+from kerbsight.detector.inference import Snapshot, predict_boxes
+from kerbsight.detector.network import GridNetwork
+from kerbsight.functions.lists import nest
+from kerbsight.operators.dataset.configs import configured_classes
+from kerbsight.operators.dataset.export import exported_boxes
+from kerbsight.operators.evaluation.matching import IOU_PCTS, match
+from kerbsight.operators.evaluation.precision import average_precision
+from kerbsight.operators.evaluation.suppression import Postprocessing, final_scenes
+from kerbsight.operators.experiments.artifacts import LOG_HEADERS
+from kerbsight.operators.extraction.labels import CORNERS
+from kerbsight.sinks.dataset import CONFIG_FILE, DatasetFolder
+from kerbsight.sources.folders import read_text_files
+from kerbsight.sources.pixels import read_canvases
+from kerbsight.storage import Files, checkpoint, join_path, qualify
+
+_LOGGED = ("epoch", "time_s", "lr_pg0", "train_box_loss", "train_cls_loss", "map50", "map50_95")
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """The settings of a run, under the names that they have in its ``args.yaml``.
+
+    ``model`` names weights to fine-tune, of which the first ``freeze`` layers stay as they are. The learning rate
+    falls from ``lr0`` along a cosine. ``iou`` is the suppression threshold of the validation after each epoch.
+    """
+
+    epochs: int = 10
+    lr0: float = 0.003
+    width: int = 256
+    height: int = 96
+    seed: int = 0
+    iou: float = 0.4
+    model: str | None = None
+    freeze: int = 0
+
+
+def _examples(spark: SparkSession, version: str, side: str, network: GridNetwork) -> DataFrame:
+    """One side of a dataset as canvases with their ``objects``, in one share per core and in a fixed, random order."""
+    lines = exported_boxes(read_text_files(spark, join_path(version, "labels", side)))
+    labels = lines.groupBy("image_id").agg(
+        F.expr("sort_array(collect_list(struct(position, class_id, xc, yc, w, h))) AS lines")
+    )
+    corners = (
+        "(it.xc - it.w / 2) * image_width AS bbox_left, (it.yc - it.h / 2) * image_height AS bbox_top, "
+        "(it.xc + it.w / 2) * image_width AS bbox_right, (it.yc + it.h / 2) * image_height AS bbox_bottom"
+    )
+    return checkpoint(
+        read_canvases(spark, join_path(version, "images", side), network.width, network.height)
+        .repartition(spark.sparkContext.defaultParallelism, "image_id")
+        .join(labels.repartition(spark.sparkContext.defaultParallelism, "image_id").hint("merge"), "image_id")
+        .selectExpr("* EXCEPT (lines)", f"transform(lines, it -> struct(it.class_id, {corners})) AS objects")
+        .sortWithinPartitions(F.xxhash64("image_id"))
+    )
+
+
+def _train_epoch(examples: DataFrame, start: Snapshot, rate: float, freeze: int) -> tuple[np.ndarray, list[float]]:
+    """The weights after one pass, and the mean box and class loss during it."""
+    network = start.network
+    n_frozen = sum(layer.size for layer in network.layers(start.weights)[:freeze])
+
+    def train_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One step of Adam (Kingma and Ba, 2015) per picture."""
+        weights, losses, steps = start.weights.copy(), np.zeros(2), 0
+        trend, energy = np.zeros_like(weights), np.zeros_like(weights)
+        for example in (row for batch in batches for row in batch.to_pylist()):
+            objects = np.array([[item[name] for name in ("class_id", *CORNERS)] for item in example["objects"]])
+            corners, class_ids = objects[:, 1:] * example["scale"], objects[:, 0].astype(int)
+            gradient, loss = network.gradient(weights, example["canvas"], corners, class_ids, steps)
+            losses, steps = losses + loss, steps + 1
+            trend, energy = 0.9 * trend + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
+            step = trend / (np.sqrt(energy / (1 - 0.99**steps)) + 1e-8)
+            weights[n_frozen:] -= rate * step[n_frozen:]
+        if steps:
+            outcome = np.concatenate([losses / steps, weights])
+            yield pa.record_batch({"outcome": nest(pa.array(outcome), [len(outcome)]), "steps": [float(steps)]})
+
+    shares = examples.mapInArrow(train_share, "outcome ARRAY<DOUBLE>, steps DOUBLE")
+    mean = shares.select(Summarizer.mean(array_to_vector("outcome"), F.col("steps"))).first()[0].toArray()
+    return mean[2:].astype(np.float32), mean[:2].tolist()
+
+
+def _validate(examples: DataFrame, snapshot: Snapshot, iou: float) -> tuple[float, float]:
+    """mAP50 and mAP50-95, by the same operators that score any other run."""
+    truth = examples.select("image_id", "objects")
+    predictions = checkpoint(predict_boxes(examples, snapshot.detector, "validation"))
+    scenes = final_scenes(predictions, Postprocessing(iou_pct=100 * iou), truth)
+    classes = average_precision(match(scenes, truth, IOU_PCTS))
+    return tuple(classes.selectExpr("coalesce(avg(ap50), 0)", "coalesce(avg(ap50_95), 0)").first())
+
+
+def _starting_point(spark: SparkSession, dataset: DatasetFolder, settings: TrainingSettings) -> Snapshot:
+    config = spark.sql("SELECT ? AS config_name, ? AS content", [CONFIG_FILE, dataset.config()])
+    network = GridNetwork(settings.width, settings.height, 1 + max(configured_classes(config, CONFIG_FILE).values()))
+    weights = network.initial_weights(settings.seed)
+    if settings.model:
+        parent = Snapshot.load(qualify(spark, settings.model))
+        for layer, learnt in zip(network.layers(weights), parent.network.layers(parent.weights), strict=True):
+            if layer.shape == learnt.shape:
+                layer[:] = learnt
+    return Snapshot(network, weights)
+
+
+def _write_log(run_folder: str, snapshot: Snapshot) -> None:
+    lines = [
+        [LOG_HEADERS[name] for name in _LOGGED], *([f"{value:.9g}" for value in epoch] for epoch in snapshot.history)
+    ]
+    Files().write(
+        join_path(run_folder, "train", "results.csv"), "".join(",".join(line) + "\n" for line in lines).encode()
+    )
+
+
+def train_detector(
+    spark: SparkSession, dataset_root: str, run_folder: str, settings: TrainingSettings = TrainingSettings()
+) -> str:
+    """Train until the run has ``settings.epochs`` epochs, and return the location of its best weights.
+
+    The run's folder gets ``weights/last.npz`` and ``best.npz``, ``train/args.yaml`` and ``train/results.csv``, which
+    the experiment queries read like those of any other run. A folder that has weights resumes after their epoch.
+    """
+    files, dataset, run_folder = Files(), DatasetFolder(spark, dataset_root), qualify(spark, run_folder)
+    last, best = (join_path(run_folder, "weights", f"{name}.npz") for name in ("last", "best"))
+    snapshot = Snapshot.load(last) if files.exists(last) else _starting_point(spark, dataset, settings)
+    version, network = dataset.current_version(), snapshot.network
+    train, val = run_together(
+        spark, *(lambda side=side: _examples(spark, version, side, network) for side in ("train", "val"))
+    )
+    if train.isEmpty():
+        raise ValueError(f"{dataset_root} has no picture to train on")
+
+    for folder in ("train", "weights"):
+        files.make_folder(join_path(run_folder, folder))
+    arguments = {"data": version, **asdict(settings)}
+    text = "".join(f"{key}: {'null' if value is None else value}\n" for key, value in arguments.items())
+    files.write(join_path(run_folder, "train", "args.yaml"), text.encode())
+
+    started = time.monotonic()
+    for done in range(len(snapshot.history), settings.epochs):
+        rate = settings.lr0 * (1 + math.cos(math.pi * done / settings.epochs)) / 2
+        weights, losses = _train_epoch(train, snapshot, rate, settings.freeze)
+        map50, map50_95 = _validate(val, Snapshot(network, weights), settings.iou)
+        is_best = all(map50_95 > earlier[-1] for earlier in snapshot.history)
+        epoch = (done + 1, time.monotonic() - started, rate, *losses, map50, map50_95)
+        snapshot = Snapshot(network, weights, (*snapshot.history, epoch))
+        if is_best:
+            snapshot.save(best)
+        _write_log(run_folder, snapshot)
+        # An epoch counts as done once this file holds it, so it comes last.
+        snapshot.save(last)
+        log.info("Epoch %d of %d: mAP50 %.3f, mAP50-95 %.3f", done + 1, settings.epochs, map50, map50_95)
+    return best

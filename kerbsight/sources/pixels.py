@@ -1,0 +1,53 @@
+"""Decoded pictures, through Spark's image source."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbsight.operators.extraction.names import picture_files
+
+# The grey that fills a canvas where the picture does not reach.
+PADDING = 114
+
+
+def _resize_rows(values: np.ndarray, n_rows: int) -> np.ndarray:
+    """Average neighbouring rows to shrink, and repeat them to grow."""
+    if n_rows == len(values):
+        return values
+    starts = np.arange(n_rows) * len(values) // n_rows
+    counts = np.maximum(np.diff(starts, append=len(values)), 1)
+    return np.add.reduceat(values, starts, dtype=np.uint32) // counts[:, None, None].astype(np.uint32)
+
+
+def read_canvases(spark: SparkSession, folder: str, width: int, height: int) -> DataFrame:
+    """Every decodable picture of a folder, scaled to fit the top left of a canvas without changing its shape.
+
+    ``canvas`` holds ``height`` x ``width`` RGB bytes, and ``scale`` is its pixels per pixel of the picture. The full
+    pictures never leave the task that decodes them.
+    """
+
+    def fit(image: pa.StructScalar, scale: float) -> bytes:
+        rows, columns = image["height"].as_py(), image["width"].as_py()
+        picture = np.frombuffer(image["data"].as_buffer(), np.uint8).reshape(rows, columns, -1)
+        for size in (rows, columns):
+            picture = _resize_rows(picture, max(int(size * scale + 0.5), 1)).swapaxes(0, 1)
+        canvas = np.full((height, width, 3), PADDING, np.uint8)
+        canvas[: picture.shape[0], : picture.shape[1]] = picture[..., 2::-1]
+        return canvas.tobytes()
+
+    def fit_all(images: pa.Array, scales: pa.Array) -> pa.Array:
+        return pa.array(map(fit, images, scales.to_pylist()), pa.binary())
+
+    decoded = spark.read.load(str(folder), "image", dropInvalid=True, pathGlobFilter="*.{png,jpg}").selectExpr(
+        "image",
+        "url_decode(replace(substring_index(image.origin, '/', -1), '+', '%2B')) AS file_name",
+        "image.width AS image_width",
+        "image.height AS image_height",
+        f"least({int(width)} / image.width, {int(height)} / image.height) AS scale",
+    )
+    # Spark would start a task, and its exchange with Python, for every few dozen small files.
+    pictures = picture_files(decoded).coalesce(4 * spark.sparkContext.defaultParallelism)
+    return pictures.withColumn("canvas", F.arrow_udf(fit_all, "BINARY")("image", "scale")).drop("image")

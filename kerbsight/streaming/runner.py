@@ -30,11 +30,15 @@ def read_stream(spark: SparkSession, location: str, table: str, files_per_batch:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings when it starts. Those that the session has chosen itself are respected."""
-    added = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the settings when it starts. Those that the session has chosen itself are respected.
+
+    Every state partition is opened and committed in every batch, so there should be about one per core.
+    """
+    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    added = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in added:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -45,7 +49,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query that runs a batch every ``interval``, or else works off what has arrived and then ends."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

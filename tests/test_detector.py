@@ -1,0 +1,155 @@
+"""Training and inference, on made-up pictures of coloured boxes."""
+
+import random
+import struct
+import zlib
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from kerbsight.classes import CLASS_IDS
+from kerbsight.detector import training
+from kerbsight.detector.inference import Snapshot, detect_objects
+from kerbsight.detector.network import GridNetwork
+from kerbsight.jobs.export import build_dataset
+from kerbsight.operators.evaluation.matching import IOU_PCTS, ground_truth, match
+from kerbsight.operators.evaluation.precision import average_precision
+from kerbsight.operators.evaluation.suppression import Postprocessing, final_scenes
+from kerbsight.operators.experiments.artifacts import training_epochs
+from kerbsight.operators.experiments.lineage import run_lineage
+from kerbsight.operators.extraction.clean import clean_objects
+from kerbsight.sources.folders import read_run_files
+from kerbsight.sources.pixels import PADDING, read_canvases
+from tests.builders import frame, label, raw_tables, write_folder
+from tests.support import rows
+
+SETTINGS = training.TrainingSettings(epochs=3, width=48, height=24)
+COLOURS = {"Car": (220, 30, 30), "Pedestrian": (30, 30, 220)}
+
+
+def encode_png(pixels: np.ndarray) -> bytes:
+    height, width = pixels.shape[:2]
+    header = struct.pack(">IIBBBBB", width, height, 8, 2 if pixels.ndim == 3 else 0, 0, 0, 0)
+    scanlines = np.pad(pixels.astype(np.uint8).reshape(height, -1), ((0, 0), (1, 0))).tobytes()
+    chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(scanlines), b"IEND"]
+    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
+    return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
+
+
+def scenes(seed: int, n: int) -> tuple[dict[str, bytes], dict[str, str]]:
+    """Pictures at twice the canvas size, with one box in each half."""
+    draw, pictures, labels = random.Random(seed), {}, {}
+    for number in range(n):
+        pixels, lines = np.full((48, 96, 3), draw.randint(90, 140)), ""
+        for half in (0, 48):
+            name, left, top = draw.choice(list(COLOURS)), half + draw.randint(2, 20), draw.randint(2, 20)
+            right, bottom = left + draw.randint(14, 24), top + draw.randint(14, 24)
+            pixels[top:bottom, left:right] = COLOURS[name]
+            lines += label(name, (left, top, right, bottom))
+        pictures[f"{number}.png"], labels[f"{number}.txt"] = encode_png(pixels), lines
+    return pictures, labels
+
+
+@pytest.fixture(scope="module")
+def workspace(spark, tmp_path_factory):
+    """A folder with an exported ``dataset`` and the finished run ``results/first``."""
+    folder = tmp_path_factory.mktemp("training")
+    raw = [frame(spark, table, content) for table, content in raw_tables(*scenes(0, 1200)).items()]
+    build_dataset(clean_objects(*raw), raw[0], str(folder / "dataset"), CLASS_IDS)
+    training.train_detector(spark, str(folder / "dataset"), str(folder / "results/first"), SETTINGS)
+    return folder
+
+
+def test_the_gradient_is_that_of_the_losses():
+    network, draw = GridNetwork(24, 16, 2), np.random.default_rng(0)
+    example = (draw.bytes(24 * 16 * 3), np.array([[1.0, 1, 15, 12], [5, 4, 11, 9]]), np.array([0, 1]), 3)
+    weights = network.initial_weights(0).astype(float)
+    nudge = draw.normal(0, 1e-8, len(weights))
+    above, below = (sum(network.gradient(weights + sign * nudge, *example)[1]) for sign in (1, -1))
+    assert (above - below) / 2 == pytest.approx(network.gradient(weights, *example)[0] @ nudge, rel=1e-4, abs=0)
+
+
+def test_trained_weights_find_the_objects_of_new_pictures(spark, workspace, tmp_path):
+    pictures, labels = scenes(1, 60)
+    weights = str(workspace / "results/first/weights/best.npz")
+    found = detect_objects(spark, write_folder(tmp_path / "new", pictures), weights, "first", str(tmp_path / "log"))
+    truth = ground_truth(frame(spark, "label_files", raw_tables(pictures, labels)["label_files"]))
+    scores = rows(average_precision(match(final_scenes(found, Postprocessing(iou_pct=40)), truth, IOU_PCTS)), "ap50")
+    assert len(scores) == 2 and min(scores) > (0.9,)
+
+
+def test_a_stopped_run_resumes_and_ends_with_the_same_weights(spark, workspace, tmp_path, monkeypatch):
+    train_epoch = training._train_epoch
+
+    def stop_in_the_last_epoch(examples, start, *settings):
+        if len(start.history) == 2:
+            raise ConnectionError
+        return train_epoch(examples, start, *settings)
+
+    arguments = (spark, str(workspace / "dataset"), str(tmp_path / "stopped"), SETTINGS)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(training, "_train_epoch", stop_in_the_last_epoch)
+        training.train_detector(*arguments)
+    training.train_detector(*arguments)
+    resumed, unbroken = (
+        Snapshot.load(f"{run}/weights/last.npz") for run in (tmp_path / "stopped", workspace / "results/first")
+    )
+    assert resumed.weights == pytest.approx(unbroken.weights, abs=1e-6)
+    assert rows(training_epochs(read_run_files(spark, str(tmp_path))), "epoch") == [(1,), (2,), (3,)]
+
+
+def test_fine_tuning_keeps_frozen_layers_and_shows_in_the_lineage(spark, workspace):
+    parent = str(workspace / "results/first/weights/last.npz")
+    settings = replace(SETTINGS, epochs=1, model=parent, freeze=2)
+    child = training.train_detector(spark, str(workspace / "dataset"), str(workspace / "results/tuned"), settings)
+    before, after = (snapshot.network.layers(snapshot.weights) for snapshot in map(Snapshot.load, (parent, child)))
+    assert list(map(np.array_equal, before, after)) == [True, True, False]
+    assert rows(run_lineage(read_run_files(spark, str(workspace / "results")))) == [
+        ("first", None, "first", 0, 3, 1),
+        ("tuned", "first", "first", 1, 4, 0),
+    ]
+
+
+def reshaping_model() -> bytes:
+    """A made-up ONNX graph, written as raw protocol buffers, that reports a 2 x 1 picture's six values as one box."""
+
+    def field(number: int, *parts: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(b"".join(parts))]) + b"".join(parts)
+
+    def integer(number: int, value: int) -> bytes:
+        return bytes([number << 3, value])
+
+    def port(name: bytes, *shape: int) -> bytes:
+        return field(1, name) + field(2, field(1, integer(1, 1), field(2, *(field(1, integer(1, n)) for n in shape))))
+
+    node = field(1, field(1, b"x"), field(1, b"s"), field(2, b"y"), field(4, b"Reshape"))
+    new_shape = field(5, integer(1, 3), integer(2, 7), field(7, bytes([1, 6, 1])), field(8, b"s"))
+    graph = field(7, node, field(2, b"g"), new_shape, field(11, port(b"x", 1, 3, 1, 2)), field(12, port(b"y", 1, 6, 1)))
+    return integer(1, 8) + graph + field(8, integer(2, 13))
+
+
+def test_an_onnx_model_gets_rgb_planes_and_its_boxes_are_scaled_back(spark, tmp_path):
+    pytest.importorskip("onnxruntime")
+    picture = np.array([[[255, 102, 0], [153, 51, 204]]]).repeat(10, axis=0).repeat(10, axis=1)
+    files = {
+        "a b+c.png": encode_png(picture),
+        "dark.png": encode_png(0 * picture),
+        "cut.png": b"\x89PNG",
+        "m.onnx": reshaping_model(),
+    }
+    folder = write_folder(tmp_path / "in", files)
+    box, nothing = rows(
+        detect_objects(spark, folder, f"{folder}/m.onnx", "r", str(tmp_path / "log")),
+        "image_id",
+        "category_id",
+        "bbox",
+        "score",
+    )
+    assert box == ("a b+c", 1, pytest.approx([8, 5, 4, 2]), pytest.approx(0.8))
+    assert nothing == ("dark", None, None, None)
+
+
+def test_a_small_grey_picture_is_enlarged_and_padded(spark, tmp_path):
+    (fitted,) = read_canvases(spark, write_folder(tmp_path, {"a.png": encode_png(np.array([[7]]))}), 3, 2).collect()
+    assert (fitted.scale, list(fitted.canvas)) == (2, ([7] * 6 + [PADDING] * 3) * 2)

@@ -17,7 +17,7 @@ from kerbsight.detector.network import GridNetwork
 from kerbsight.functions.lists import nest
 from kerbsight.sinks.tables import write_table
 from kerbsight.sources.pixels import read_canvases
-from kerbsight.storage import Files, qualify
+from kerbsight.storage import Files, join_path, qualify
 
 MIN_SCORE = 0.1
 
@@ -115,8 +115,8 @@ def predict_boxes(
 def detect_objects(
     spark: SparkSession, image_folder: str, weights: str, run: str, output: str, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Run saved weights over every picture of a folder, and store the scored boxes as a prediction log."""
+    """Run saved weights over every picture of a folder, and store the scored boxes as ``<output>/predictions``."""
     load = partial(load_detector, qualify(spark, weights))
     detector = load()
     canvases = read_canvases(spark, image_folder, detector.width, detector.height)
-    return write_table(predict_boxes(canvases, load, run, min_score), output)
+    return write_table(predict_boxes(canvases, load, run, min_score), join_path(output, "predictions"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +19,11 @@ def named(**texts: str) -> dict[str, Column]:
     return {name: F.expr(text) for name, text in texts.items()}
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name. A column that a table lacks is null in its rows."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def once(value: str) -> str:
     """Evaluate a costly expression once per row, however often later steps use or filter on it.
 

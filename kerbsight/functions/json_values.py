@@ -14,20 +14,34 @@ from kerbsight.functions.columns import once
 from kerbsight.functions.text import finite_double, to_number
 
 
+def _accept_repeated_keys(rows: DataFrame) -> None:
+    """A repeated key is valid JSON, and its last value counts. Only a session setting makes Spark accept it."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the column ``text`` parsed as a variant, which is null unless the text is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the first
     element of an array, and is complete only if the second element is the checksum that was put after it.
-    A repeated key is valid JSON and its last value counts; the session is set to accept that.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _accept_repeated_keys(rows)
     checksum = f"string(xxhash64({text}))"
     wrapped = f"try_parse_json(concat('[', {text}, ',', {checksum}, ']'))"
     unwrapped = f"if(to_json(try_variant_get({name}, '$[1]')) = {checksum}, try_variant_get({name}, '$[0]'), NULL)"
     return rows.withColumn(name, F.expr(once(wrapped))).withColumn(name, F.expr(once(unwrapped)))
 
 
+def with_json_array(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Like :func:`with_json` for an array, with one variant per element, since a single variant has a size limit."""
+    _accept_repeated_keys(rows)
+    checksum = f"concat('[', xxhash64({text}), ']')"
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    wrapped = f"from_json(concat('[', {text}, ',', {checksum}, ']'), 'ARRAY<ARRAY<VARIANT>>', {strict})"
+    unwrapped = f"if(to_json(get({name}, 1)) = {checksum}, {name}[0], NULL)"
+    return rows.withColumn(name, F.expr(once(wrapped))).withColumn(name, F.expr(once(unwrapped)))
+
+
 def member(value: str, *keys: str) -> str:
     """The variant under a chain of keys. An absent key gives SQL null; a JSON null stays a variant."""
     path = "".join(f'["{key}"]' for key in keys)

@@ -13,7 +13,7 @@ from kerbsight.operators.extraction.audits import input_rejects
 from kerbsight.operators.extraction.clean import ParsedFiles, clean_rows, complete_frames, parse_files
 from kerbsight.sinks.tables import write_table
 from kerbsight.sources.folders import Location, read_images, read_text_files
-from kerbsight.sources.tables import table_location
+from kerbsight.sources.inputs import read_input
 from kerbsight.storage import checkpoint, join_path
 
 # The tables that extraction writes into its output folder.
@@ -37,8 +37,8 @@ class RawInputs(NamedTuple):
         return cls(read_images(spark, images), read_text_files(spark, labels), read_text_files(spark, calibration))
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> RawInputs:
-        return cls.at(spark, *(table_location(data_dir, f"{kind}_files") for kind in ("image", "label", "calib")))
+    def from_data_folder(cls, spark: SparkSession, data_dir: str) -> RawInputs:
+        return cls(*(read_input(spark, data_dir, table) for table in ("image_files", "label_files", "calib_files")))
 
 
 class FaultyInputError(ValueError):

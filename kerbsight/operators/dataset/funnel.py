@@ -12,7 +12,7 @@ from kerbsight.operators.dataset.export import with_export_status
 from kerbsight.operators.dataset.splits import VAL_FRACTION
 from kerbsight.operators.extraction.calibration import camera_intrinsics
 from kerbsight.operators.extraction.images import measure_images
-from kerbsight.operators.extraction.labels import parse_labels
+from kerbsight.operators.extraction.labels import label_files_by_image, parse_labels
 
 
 def stage_counts(
@@ -24,7 +24,7 @@ def stage_counts(
 ) -> DataFrame:
     """``stage`` and ``n`` for eleven stages, in one pass over the pictures and without writing anything."""
     exported = f"filter(objects, object -> {one_of('object.class', class_ids)})"
-    labels = parse_labels(label_files, ["class"], for_join=True).selectExpr(
+    labels = parse_labels(label_files_by_image(label_files), ["class"]).selectExpr(
         "image_id", "malformed", "size(objects) AS n_objects", f"size({exported}) AS n_labels"
     )
     cameras = camera_intrinsics(calib_files).selectExpr("image_id", "status AS camera")

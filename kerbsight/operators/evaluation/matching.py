@@ -89,9 +89,12 @@ class Matches:
         )
 
 
-def ground_truth(label_files: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Each image's ``objects``, with class, corners and the label fields named in ``also``."""
-    return objects_by_image(label_files, ("class_id", *CORNERS, *also))
+def ground_truth(label_files: DataFrame, predictions: DataFrame | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """Each image's ``objects``, with class, corners and the label fields named in ``also``.
+
+    Detectors usually score a small part of a corpus. Given their log, only the labels of its images are parsed.
+    """
+    return objects_by_image(label_files, ("class_id", *CORNERS, *also), predictions)
 
 
 def match(scenes: Scenes, truth: DataFrame, iou_pcts: Sequence[int] = (50,), by_class: bool = True) -> Matches:

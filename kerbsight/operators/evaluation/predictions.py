@@ -71,9 +71,10 @@ def prediction_file_elements(validation_folders: DataFrame, id_digits: int = 8,
     A file that is not one complete JSON array gives a single row, with a null ``position``. Integer image ids lost
     their leading zeros and are padded to ``id_digits``. ``class_offset`` is the category id of the first class.
     """
-    files = json_values.with_json(validation_folders.where("predictions_text IS NOT NULL"), "predictions_text", "json")
     items = (
-        files.selectExpr("path", f"{once(json_values.elements('json'))} AS items")
+        json_values.with_json_array(
+            validation_folders.where("predictions_text IS NOT NULL"), "predictions_text", "items"
+        )
         .where("items IS NULL OR size(items) > 0")
         .selectExpr("path", "posexplode_outer(items) AS (position, item)")
     )

@@ -12,7 +12,7 @@ from kerbsight.functions.columns import named
 from kerbsight.operators.extraction.calibration import INTRINSICS, parse_calibration
 from kerbsight.operators.extraction.features import add_all_features
 from kerbsight.operators.extraction.images import measure_images
-from kerbsight.operators.extraction.labels import CORNERS, LOCATION, parse_labels
+from kerbsight.operators.extraction.labels import CORNERS, LOCATION, label_files_by_image, parse_labels
 from kerbsight.schemas import CLEAN_COLUMNS
 
 FRAME_OBJECT_FIELDS = ("object_idx", "class", *CORNERS, *LOCATION)
@@ -30,8 +30,10 @@ class ParsedFiles(NamedTuple):
 
 
 def parse_files(images: DataFrame, label_files: DataFrame, calib_files: DataFrame) -> ParsedFiles:
-    labels = parse_labels(label_files, FRAME_OBJECT_FIELDS, for_join=not label_files.isStreaming)
-    return ParsedFiles(measure_images(images), labels, parse_calibration(calib_files))
+    labels = label_files if label_files.isStreaming else label_files_by_image(label_files)
+    return ParsedFiles(
+        measure_images(images), parse_labels(labels, FRAME_OBJECT_FIELDS), parse_calibration(calib_files)
+    )
 
 
 def complete_frames(files: ParsedFiles, also: Sequence[str] = ()) -> DataFrame:

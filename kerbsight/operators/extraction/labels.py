@@ -21,6 +21,7 @@ CORNERS = ("bbox_left", "bbox_top", "bbox_right", "bbox_bottom")
 DIMENSIONS = ("height_m", "width_m", "length_m")
 LOCATION = ("loc_x", "loc_y", "loc_z")
 NUMBERS = (*CORNERS, *DIMENSIONS, *LOCATION, "rotation_y")
+ALL_FIELDS = ("object_idx", "line_no", "class", "class_id", *NUMBERS)
 
 # All the lines of a ``content`` with plain spaces, and what to ask of one such ``line``.
 TOKENIZED_LINES = (
@@ -52,16 +53,18 @@ def _per_kept_line(**fields: str) -> str:
     return f"transform({kept}, line -> named_struct('line_no', line.line_no, {members}))"
 
 
-def parse_labels(label_files: DataFrame, fields: Sequence[str], for_join: bool = False) -> DataFrame:
+def label_files_by_image(label_files: DataFrame) -> DataFrame:
+    """Do the shuffle that a later join needs ahead of the parsing, which spreads that of a small input for free."""
+    return text_files(label_files).repartition("image_id")
+
+
+def parse_labels(label_files: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """The ``*.txt`` files with ``image_id``, and ``objects``, ``malformed`` and ``faults`` in place of ``content``.
 
     ``objects`` has the chosen fields of each full line of a target class; other lines are dropped unchecked. One bad
     number in such a line makes the file ``malformed``, and ``faults`` then gives each ``line_no`` and ``bad_token``.
-
-    ``for_join`` moves the shuffle by ``image_id`` ahead of the parsing, which spreads that of a small input for free.
     """
-    files = text_files(label_files)
-    files = with_plain_spaces(files.repartition("image_id") if for_join else files)
+    files = with_plain_spaces(text_files(label_files))
     typed = _per_kept_line(words="slice(line.tokens, 1, 3)", numbers=text.to_numbers(NUMBER_TOKENS))
     checked = _per_kept_line(bad_token=text.first_non_number(NUMBER_TOKENS))
     members = ", ".join(f"'{name}', {_OBJECT_FIELDS[name]}" for name in fields)
@@ -73,17 +76,22 @@ def parse_labels(label_files: DataFrame, fields: Sequence[str], for_join: bool =
     )
 
 
-def objects_by_image(label_files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``image_id`` and ``objects`` for every sound label file, even an empty one, ready to be joined."""
-    return parse_labels(label_files, fields, for_join=True).where("NOT malformed").select("image_id", "objects")
+def objects_by_image(label_files: DataFrame, fields: Sequence[str], images: DataFrame | None = None) -> DataFrame:
+    """``image_id`` and ``objects`` for every sound label file, even an empty one, partitioned for a join.
+
+    With ``images``, a table that has an ``image_id``, the files of all other images are not parsed.
+    """
+    files = label_files_by_image(label_files)
+    if images is not None:
+        files = files.join(images.select("image_id").distinct(), "image_id", "left_semi")
+    return parse_labels(files, fields).where("NOT malformed").select("image_id", "objects")
 
 
-def label_objects(label_files: DataFrame) -> DataFrame:
-    """One typed row per object of every sound label file."""
-    parsed = parse_labels(label_files, ("object_idx", "line_no", "class", "class_id", *NUMBERS))
+def sound_objects(parsed: DataFrame) -> DataFrame:
+    """One typed row per object of the parsed files that are not malformed."""
     return parsed.where("NOT malformed").selectExpr("image_id", "inline(objects)")
 
 
-def malformed_label_files(label_files: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``faults`` of every label file that gives no objects because of a bad number."""
-    return parse_labels(label_files, ["line_no"]).where("malformed").select("file_name", "faults")
+def malformed_files(parsed: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``faults`` of the parsed files that give no objects because of a bad number."""
+    return parsed.where("malformed").select("file_name", "faults")

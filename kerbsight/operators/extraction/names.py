@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-_IMAGE_ID = "left(file_name, length(file_name) - 4) AS image_id"
+
+def _with_image_id(files: DataFrame) -> DataFrame:
+    if "image_id" in files.columns:
+        return files
+    return files.selectExpr("*", "left(file_name, length(file_name) - 4) AS image_id")
 
 
 def picture_files(files: DataFrame) -> DataFrame:
     """The files named ``*.png`` or ``*.jpg``, with their ``image_id``. Case matters."""
-    return files.where("endswith(file_name, '.png') OR endswith(file_name, '.jpg')").selectExpr("*", _IMAGE_ID)
+    return _with_image_id(files.where("endswith(file_name, '.png') OR endswith(file_name, '.jpg')"))
 
 
 def text_files(files: DataFrame) -> DataFrame:
     """The files named ``*.txt``, with their ``image_id``. Case matters."""
-    return files.where("endswith(file_name, '.txt')").selectExpr("*", _IMAGE_ID)
+    return _with_image_id(files.where("endswith(file_name, '.txt')"))

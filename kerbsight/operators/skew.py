@@ -13,13 +13,12 @@ from kerbsight.limits import max_broadcast_rows
 from kerbsight.storage import checkpoint
 
 
-def splittable(lookup: DataFrame, key: str) -> DataFrame:
-    """Let adaptive execution split the hot keys of a join with ``lookup``.
+def splittable(rows: DataFrame, key: str) -> DataFrame:
+    """Hide from the planner that rows are partitioned by ``key``, so that adaptive execution can split hot keys.
 
-    It only does so if both sides are shuffled for that join. A table that was just grouped by the key would not be,
-    so its partitioning is hidden from the planner.
+    It only splits a join whose sides were both shuffled for it, and whose partitioning no later step relies on.
     """
-    return lookup.withColumn(key, F.expr(once(key)))
+    return rows.withColumn(key, F.expr(once(key)))
 
 
 @dataclass(frozen=True)
@@ -36,8 +35,9 @@ class CountedTable:
 
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Broadcast the table if it is small. Otherwise both sides are shuffled, and adaptive execution splits skew."""
-        is_small = self.size <= max_broadcast_rows(facts.sparkSession)
-        return facts.join(F.broadcast(self.rows) if is_small else self.rows, list(keys), how)
+        if self.size <= max_broadcast_rows(facts.sparkSession):
+            return facts.join(F.broadcast(self.rows), list(keys), how)
+        return splittable(facts.join(self.rows, list(keys), how), keys[0])
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> CountedTable:

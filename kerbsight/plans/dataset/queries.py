@@ -11,10 +11,10 @@ from kerbsight.jobs.extract import CLEAN_TABLE, RawInputs, extract
 from kerbsight.jobs.revisions import CleanTable
 from kerbsight.operators.dataset import configs, export, funnel, splits
 from kerbsight.plans.views import clean_view, objects_by_saved_split
-from kerbsight.sinks.tables import write_table
+from kerbsight.sinks.tables import write_table_by
 from kerbsight.sources.clean import read_clean
 from kerbsight.sources.folders import read_text_files
-from kerbsight.sources.tables import read_table
+from kerbsight.sources.inputs import read_input
 from kerbsight.storage import join_path, scratch_folder
 
 
@@ -25,7 +25,7 @@ def _stored_clean(raw: RawInputs, output: str) -> DataFrame:
 
 def dataset_config_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes and split folders that each dataset config names."""
-    return configs.dataset_config_classes(read_table(spark, data_dir, "dataset_configs"))
+    return configs.dataset_config_classes(read_input(spark, data_dir, "dataset_configs"))
 
 
 def split_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +51,14 @@ def label_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the export: the pictures that it would skip, why, and how many labels go with them."""
-    contents = export.export_contents(clean_view(spark, data_dir), read_table(spark, data_dir, "image_files"))
+    contents = export.export_contents(clean_view(spark, data_dir), read_input(spark, data_dir, "image_files"))
     return contents.where("status != 'written'").select("file_name", "status", "n_labels")
 
 
 def build_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export cars, pedestrians and cyclists as a training dataset, and return its manifest."""
     output = output or scratch_folder(spark, "export")
-    raw = RawInputs.from_tables(spark, data_dir)
+    raw = RawInputs.from_data_folder(spark, data_dir)
     written = export_jobs.build_dataset(
         _stored_clean(raw, output), raw.images, join_path(output, export_jobs.DATASET_FOLDER)
     )
@@ -69,8 +69,8 @@ def raw_to_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, config: str = "main.yaml"
 ) -> DataFrame:
     """Extract and export the classes of a dataset config, resumably, and count the labels written per class."""
-    class_ids = configs.configured_classes(read_table(spark, data_dir, "dataset_configs"), config)
-    raw = RawInputs.from_tables(spark, data_dir)
+    class_ids = configs.configured_classes(read_input(spark, data_dir, "dataset_configs"), config)
+    raw = RawInputs.from_data_folder(spark, data_dir)
     written = export_jobs.raw_to_dataset(raw, output or scratch_folder(spark, "export"), class_ids)
     return export.exported_class_counts(written.manifest, class_ids)
 
@@ -78,7 +78,7 @@ def raw_to_dataset(
 def label_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the label files, read them back as pixel boxes, and flag the boxes that clamping distorted."""
     output = output or scratch_folder(spark, "export")
-    raw = RawInputs.from_tables(spark, data_dir)
+    raw = RawInputs.from_data_folder(spark, data_dir)
     clean = _stored_clean(raw, output)
     written = export_jobs.build_dataset(clean, raw.images, join_path(output, "labels_only"), labels_only=True)
     label_files = read_text_files(spark, [join_path(written.version, "labels", side) for side in splits.SIDES])
@@ -87,19 +87,19 @@ def label_round_trip(spark: SparkSession, data_dir: str, output: str | None = No
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many images, rows and labels pass each stage of extraction and export."""
-    return funnel.stage_counts(*RawInputs.from_tables(spark, data_dir))
+    return funnel.stage_counts(*RawInputs.from_data_folder(spark, data_dir))
 
 
 def assign_saved_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean objects with one folder per side of an earlier split."""
     location = join_path(output or scratch_folder(spark, "saved-split"), "objects")
-    stored = write_table(objects_by_saved_split(spark, data_dir), location, partition_by=["split"])
+    stored = write_table_by(objects_by_saved_split(spark, data_dir), location, "split")
     return stored.select("file_name", "record_id", "class", "split")
 
 
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames that earlier exports left on more than one side."""
-    return splits.split_leakage(read_table(spark, data_dir, "saved_splits"), read_table(spark, data_dir, "label_files"))
+    return splits.split_leakage(read_input(spark, data_dir, "saved_splits"), read_input(spark, data_dir, "label_files"))
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,21 +110,21 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_label_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean table of the original labels, merge all revisions into it, and return the merged table."""
     output = output or scratch_folder(spark, "extraction")
-    raw = RawInputs.from_tables(spark, data_dir)
+    raw = RawInputs.from_data_folder(spark, data_dir)
     extract(raw, output)
     table = CleanTable(spark, output)
-    table.merge(read_table(spark, data_dir, "label_revisions"), raw.labels, raw.calibration)
+    table.merge(read_input(spark, data_dir, "label_revisions"), raw.labels, raw.calibration)
     return table.read()
 
 
 def refresh_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the original labels, refresh the export with all revisions, and return the pictures that changed."""
     output = output or scratch_folder(spark, "export")
-    raw, target = RawInputs.from_tables(spark, data_dir), join_path(output, export_jobs.DATASET_FOLDER)
+    raw, target = RawInputs.from_data_folder(spark, data_dir), join_path(output, export_jobs.DATASET_FOLDER)
     original, table = _stored_clean(raw, output), CleanTable(spark, output)
     run_together(
         spark,
         lambda: export_jobs.build_dataset(original, raw.images, target),
-        lambda: table.merge(read_table(spark, data_dir, "label_revisions"), raw.labels, raw.calibration),
+        lambda: table.merge(read_input(spark, data_dir, "label_revisions"), raw.labels, raw.calibration),
     )
     return export_jobs.refresh_dataset(table.read(), raw.images, target)

@@ -24,18 +24,18 @@ from kerbsight.operators.experiments.artifacts import run_arguments
 from kerbsight.operators.experiments.comparisons import run_pairs
 from kerbsight.operators.extraction.labels import LOCATION
 from kerbsight.plans.extraction.queries import camera_intrinsics
-from kerbsight.plans.views import all_matches, confident_matches
+from kerbsight.plans.views import all_matches, confident_matches, scored_truth
 from kerbsight.sinks.tables import write_table
-from kerbsight.sources.tables import read_table
+from kerbsight.sources.inputs import read_input
 from kerbsight.storage import join_path, scratch_folder
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "predictions")
+    return read_input(spark, data_dir, "predictions")
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "label_files")
+    return read_input(spark, data_dir, "label_files")
 
 
 def evaluate_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def prediction_validation(spark: SparkSession, data_dir: str, output: str | None
 
 def ingest_prediction_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the ``predictions.json`` files of all validation folders into one table of boxes."""
-    folders = read_table(spark, data_dir, "validation_folders")
+    folders = read_input(spark, data_dir, "validation_folders")
     return reports.ingest_prediction_files(folders, output or scratch_folder(spark, "prediction-files"))
 
 
@@ -70,14 +70,14 @@ def suppress_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postprocess_detections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each run's final detections under its own saved floor, suppression and cap."""
-    arguments = run_arguments(read_table(spark, data_dir, "run_files"))
+    arguments = run_arguments(read_input(spark, data_dir, "run_files"))
     detections = suppression.postprocess_detections(_log(spark, data_dir), arguments)
     return write_table(detections, join_path(output or scratch_folder(spark, "postprocessing"), "detections"))
 
 
 def iou_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box with the labelled objects that it overlaps by an IoU of at least 0.1."""
-    return matching.iou_pairs(group_scenes(_log(spark, data_dir)), ground_truth(_labels(spark, data_dir)))
+    return matching.iou_pairs(group_scenes(_log(spark, data_dir)), scored_truth(spark, data_dir))
 
 
 def match_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,14 +127,14 @@ def map_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppression_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's mAP50 under six suppression thresholds, and the best of them."""
-    return precision.suppression_sweep(_log(spark, data_dir), ground_truth(_labels(spark, data_dir)))
+    return precision.suppression_sweep(_log(spark, data_dir), scored_truth(spark, data_dir))
 
 
 def rescore_revised_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How label corrections move each run's average precision, without running a detector again."""
-    labels = _labels(spark, data_dir)
-    revised = current_label_files(labels, read_table(spark, data_dir, "label_revisions"))
-    return precision.rescore(group_scenes(_log(spark, data_dir)), ground_truth(labels), ground_truth(revised))
+    log, labels = _log(spark, data_dir), _labels(spark, data_dir)
+    revised = current_label_files(labels, read_input(spark, data_dir, "label_revisions"))
+    return precision.rescore(group_scenes(log), ground_truth(labels, log), ground_truth(revised, log))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def worst_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that each variant newly finds, and those that it loses, against its baseline."""
-    pairs = run_pairs(read_table(spark, data_dir, "experiment_runs"))
+    pairs = run_pairs(read_input(spark, data_dir, "experiment_runs"))
     return diagnostics.variant_regressions(confident_matches(spark, data_dir), pairs)
 
 

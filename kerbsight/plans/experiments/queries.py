@@ -8,16 +8,16 @@ from kerbsight.jobs.catalog import RunCatalog
 from kerbsight.jobs.reports import write_validation_reports, write_with_quarantine
 from kerbsight.operators.experiments import artifacts, comparisons, lineage, progress, reports, validators
 from kerbsight.sinks.tables import write_table
-from kerbsight.sources.tables import read_table
+from kerbsight.sources.inputs import read_input
 from kerbsight.storage import join_path, scratch_folder
 
 
 def _run_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "run_files")
+    return read_input(spark, data_dir, "run_files")
 
 
 def _experiments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "experiment_runs")
+    return read_input(spark, data_dir, "experiment_runs")
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +66,17 @@ def macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of all validator versions in one schema."""
-    return validators.normalize_metrics(read_table(spark, data_dir, "validator_results"))
+    return validators.normalize_metrics(read_input(spark, data_dir, "validator_results"))
 
 
 def latest_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's newest validation folder and its predictions file."""
-    return validators.latest_validation_run(read_table(spark, data_dir, "validation_folders"))
+    return validators.latest_validation_run(read_input(spark, data_dir, "validation_folders"))
 
 
 def validation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each project's report from its newest validator result."""
-    results, folders = (read_table(spark, data_dir, table) for table in ("validator_results", "validation_folders"))
+    results, folders = (read_input(spark, data_dir, table) for table in ("validator_results", "validation_folders"))
     return write_validation_reports(results, folders, output or scratch_folder(spark, "validation"))
 
 
@@ -114,7 +114,7 @@ def training_plateaus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the ranking of each architecture experiment, with model size and cost beside accuracy."""
-    specs = read_table(spark, data_dir, "model_specs")
+    specs = read_input(spark, data_dir, "model_specs")
     ranking = comparisons.model_leaderboard(_experiments(spark, data_dir), _metrics(spark, data_dir), specs)
     return _store_comparison(ranking, output, "leaderboard")
 
@@ -150,5 +150,5 @@ def class_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def efficiency_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models whose accuracy no cheaper model matches, over all experiments."""
-    specs = read_table(spark, data_dir, "model_specs")
+    specs = read_input(spark, data_dir, "model_specs")
     return comparisons.efficiency_frontier(_experiments(spark, data_dir), _metrics(spark, data_dir), specs)

@@ -8,28 +8,30 @@ from kerbsight.jobs.extract import RawInputs, extract
 from kerbsight.operators.extraction import audits, calibration, clean, images, labels
 from kerbsight.plans.views import clean_view, frames
 from kerbsight.sinks.tables import write_table
-from kerbsight.sources.tables import read_table
-from kerbsight.storage import join_path, scratch_folder
+from kerbsight.sources.inputs import read_input
+from kerbsight.storage import checkpoint, join_path, scratch_folder
 
 
 def clean_objects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract and store the clean table: every labelled object with its box and distance features."""
-    return extract(RawInputs.from_tables(spark, data_dir), output or scratch_folder(spark, "extraction")).clean
+    return extract(RawInputs.from_data_folder(spark, data_dir), output or scratch_folder(spark, "extraction")).clean
 
 
 def image_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The format and pixel size of every picture."""
-    return images.image_dimensions(read_table(spark, data_dir, "image_files"))
+    return images.image_dimensions(read_input(spark, data_dir, "image_files"))
 
 
-def label_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled object, with the corners, 3D size, location and rotation that the clean table leaves out."""
-    return labels.label_objects(read_table(spark, data_dir, "label_files"))
+def label_objects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every labelled object with its corners, 3D size, location and rotation. Malformed files are quarantined."""
+    parsed = checkpoint(labels.parse_labels(read_input(spark, data_dir, "label_files")))
+    write_table(labels.malformed_files(parsed), join_path(output or scratch_folder(spark, "labels"), "quarantine"))
+    return labels.sound_objects(parsed)
 
 
 def camera_intrinsics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's focal lengths and principal point."""
-    return calibration.camera_intrinsics(read_table(spark, data_dir, "calib_files"))
+    return calibration.camera_intrinsics(read_input(spark, data_dir, "calib_files"))
 
 
 def complete_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +48,18 @@ def empty_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which frames have all three files, and which lack one."""
-    return audits.frame_inventory(*RawInputs.from_tables(spark, data_dir))
+    return audits.frame_inventory(*RawInputs.from_data_folder(spark, data_dir))
 
 
 def input_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every fault that would stop a strict extraction, with its file and line."""
-    rejects = audits.input_rejects(clean.parse_files(*RawInputs.from_tables(spark, data_dir)))
+    rejects = audits.input_rejects(clean.parse_files(*RawInputs.from_data_folder(spark, data_dir)))
     return write_table(rejects, join_path(output or scratch_folder(spark, "audit"), "rejects"))
 
 
 def label_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label lines by first token and fate, which shows what extraction drops silently."""
-    return audits.label_line_outcomes(read_table(spark, data_dir, "label_files"))
+    return audits.label_line_outcomes(read_input(spark, data_dir, "label_files"))
 
 
 def box_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ from kerbsight.operators.evaluation.matching import Matches, ground_truth, match
 from kerbsight.operators.evaluation.predictions import CONFIDENT_SCORE
 from kerbsight.operators.evaluation.scenes import group_scenes
 from kerbsight.operators.extraction.clean import clean_rows, complete_frames, parse_files
-from kerbsight.sources.tables import read_table
+from kerbsight.sources.inputs import read_input
 
 
 def frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, sound frames, each with its size, intrinsics and list of objects."""
-    return complete_frames(parse_files(*RawInputs.from_tables(spark, data_dir)))
+    return complete_frames(parse_files(*RawInputs.from_data_folder(spark, data_dir)))
 
 
 def clean_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,16 +27,21 @@ def clean_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def objects_by_saved_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean objects, each with the side on which its picture was last listed."""
-    return assign_saved_split(clean_view(spark, data_dir), read_table(spark, data_dir, "saved_splits"))
+    return assign_saved_split(clean_view(spark, data_dir), read_input(spark, data_dir, "saved_splits"))
+
+
+def scored_truth(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
+    """The objects of the images that any run has scored."""
+    return ground_truth(read_input(spark, data_dir, "label_files"), read_input(spark, data_dir, "predictions"), also)
 
 
 def all_matches(spark: SparkSession, data_dir: str, iou_pcts: Sequence[int] = (50,)) -> Matches:
     """All usable boxes, matched without floor, suppression or cap."""
-    scenes = group_scenes(read_table(spark, data_dir, "predictions"))
-    return match(scenes, ground_truth(read_table(spark, data_dir, "label_files")), iou_pcts)
+    scenes = group_scenes(read_input(spark, data_dir, "predictions"))
+    return match(scenes, scored_truth(spark, data_dir), iou_pcts)
 
 
 def confident_matches(spark: SparkSession, data_dir: str, also: Sequence[str] = (), by_class: bool = True) -> Matches:
     """The boxes that a deployed detector would report, matched at IoU 0.5."""
-    scenes = group_scenes(read_table(spark, data_dir, "predictions"), CONFIDENT_SCORE)
-    return match(scenes, ground_truth(read_table(spark, data_dir, "label_files"), also), by_class=by_class)
+    scenes = group_scenes(read_input(spark, data_dir, "predictions"), CONFIDENT_SCORE)
+    return match(scenes, scored_truth(spark, data_dir, also), by_class=by_class)

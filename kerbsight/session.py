@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the following aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and matching cost far more per byte than most work, so even small partitions are worth their own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Loops and micro-batches repeat more generated classes than the default cache of 100 can keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,33 +3,40 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from kerbsight.functions.text import folder_name
 from kerbsight.storage import Files, qualify
 
 # What Spark leaves in a table's folder: data files, partition folders, markers and checksums.
 _TABLE_ENTRY = re.compile(r"part-.*|[^=]+=.*|_.*|\..*\.crc|\.spark-staging-.*")
 
 
-def ensure_replaceable(spark: SparkSession, location: str) -> None:
-    """Stop before Spark overwrites a folder that holds anything but an earlier table."""
-    foreign = [name for name, _ in Files().entries(qualify(spark, location)) if not _TABLE_ENTRY.fullmatch(name)]
-    if foreign:
+def table_writer(rows: DataFrame, location: str) -> DataFrameWriter:
+    """A writer that replaces an earlier table. A folder that holds anything else stops the job instead."""
+    entries = Files().entries(qualify(rows.sparkSession, location))
+    if foreign := [name for name, _ in entries if not _TABLE_ENTRY.fullmatch(name)]:
         raise FileExistsError(f"{location} is not a table and will not be overwritten: it holds {min(foreign)}")
+    return rows.write.mode("overwrite").options(path=str(location), partitionOverwriteMode="static")
 
 
-def write_table(
-    rows: DataFrame, location: str, partition_by: Sequence[str] = (), single_file: bool = False
-) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return it as stored.
+def write_table(rows: DataFrame, location: str, single_file: bool = False) -> DataFrame:
+    """Write a Parquet table, and return it as stored.
 
     ``single_file`` passes the finished rows through one writer, and is only for tables that one machine can hold.
     """
-    spark = rows.sparkSession
-    ensure_replaceable(spark, location)
-    writer = (rows.repartition(1) if single_file else rows).write.option("partitionOverwriteMode", "static")
-    writer.parquet(str(location), mode="overwrite", partitionBy=list(partition_by) or None)
-    stored = spark.read.schema(rows.schema).parquet(str(location))
-    return stored.select(*rows.columns) if partition_by else stored
+    table_writer(rows.repartition(1) if single_file else rows, location).save(format="parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(location))
+
+
+def write_table_by(rows: DataFrame, location: str, column: str) -> DataFrame:
+    """Write a Parquet table with one folder per value of a text column, and return it as stored.
+
+    Not every text can name a folder, so the files also hold the exact value, as ``<column>_text``.
+    """
+    exact = f"{column}_text"
+    foldered = rows.withColumnRenamed(column, exact).selectExpr("*", f"{folder_name(exact)} AS {column}")
+    table_writer(foldered, location).save(format="parquet", partitionBy=column)
+    stored = rows.sparkSession.read.schema(foldered.schema).parquet(str(location))
+    return stored.drop(column).withColumnRenamed(exact, column)

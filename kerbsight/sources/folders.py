@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.sources.tables import read_table_at
-from kerbsight.storage import Files, checkpoint, qualify
+from kerbsight.storage import Files, checkpoint, qualify, spread_files
 
 Location = str | Sequence[str]
 
@@ -46,16 +46,16 @@ def _entries(folders: DataFrame, recursive: bool) -> DataFrame:
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_ENTRY))
 
     return (
-        _one_task_per_core(folders, "folder")
+        folders.repartition(folders.sparkSession.sparkContext.defaultParallelism, "folder")
         .mapInArrow(list_folders, _ENTRY)
         .selectExpr("*", "concat(folder, '/', name) AS uri", "timestamp_micros(modified_us) AS modified_at")
     )
 
 
-def _one_task_per_core(rows: DataFrame, key: str) -> DataFrame:
-    """Names are tiny next to the work they stand for, so their size must not decide the number of tasks."""
-    spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism, key)
+def _stored_listing(entries: DataFrame) -> DataFrame:
+    """Fix a listing, so that all steps and task attempts see the same files while the folders change."""
+    stored = checkpoint(entries)
+    return spread_files(stored, "uri", stored.count())
 
 
 def _folder_table(spark: SparkSession, location: Location) -> DataFrame:
@@ -68,12 +68,9 @@ def _folder_table(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def list_files(spark: SparkSession, location: Location) -> DataFrame:
-    """The files directly inside one or more folders: ``file_name``, ``uri``, ``length`` and ``modified_at``.
-
-    The listing is checkpointed, so that all steps and task attempts see the same files while the folders change.
-    """
+    """The files directly inside one or more folders: ``file_name``, ``uri``, ``length`` and ``modified_at``."""
     files = _entries(_folder_table(spark, location), recursive=False).where("is_file")
-    return checkpoint(_one_task_per_core(files.selectExpr("name AS file_name", "uri", "length", "modified_at"), "uri"))
+    return _stored_listing(files.selectExpr("name AS file_name", "uri", "length", "modified_at"))
 
 
 def list_tree(spark: SparkSession, root: Location) -> DataFrame:
@@ -82,7 +79,7 @@ def list_tree(spark: SparkSession, root: Location) -> DataFrame:
     tree = _entries(subfolders, recursive=True).selectExpr(
         "concat(substring_index(folder, '/', -1), '/', name) AS path", "uri", "is_file", "modified_at"
     )
-    return checkpoint(_one_task_per_core(tree, "uri"))
+    return _stored_listing(tree)
 
 
 def _texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -14,6 +14,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # File systems on which a file is visible while it is written. Object stores publish whole objects only.
 _RENAMING_FILE_SYSTEMS = ("local", "hdfs")
+_FILES_PER_TASK = 20_000
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -44,7 +45,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint inherits what the planner knew about its columns, and for structs that can later break a union.
+    # Passing the rows through a generator gives it fresh columns.
+    return rows.selectExpr("inline(array(struct(*)))").checkpoint()
+
+
+def checkpoint_in_loop(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a written table, whose size the planner measures.
+
+    A plain checkpoint inherits a size estimate that every pass of joins multiplies by itself, until planning stalls.
+    """
+    location = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def spread_files(rows: DataFrame, key: str, n_files: int) -> DataFrame:
+    """Partition rows that each stand for a file to read or write. Their own size says nothing about that work."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK), key)
 
 
 def qualify(spark: SparkSession, location: str) -> str:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbsight.functions.columns import exprs
+from kerbsight.functions.columns import exprs, union_all
 from kerbsight.operators.extraction.calibration import INTRINSICS
 from kerbsight.operators.extraction.clean import ParsedFiles, clean_rows, parse_files
 from kerbsight.operators.extraction.names import picture_files, text_files
@@ -17,8 +16,6 @@ from kerbsight.schemas import CLEAN
 from kerbsight.storage import checkpoint, join_path
 from kerbsight.streaming.runner import TableKeeper, start
 
-_union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-
 
 class CleanTableStream:
     """Appends a frame's clean rows, exactly once, when the last of its three files has come.
@@ -62,7 +59,7 @@ def _arrivals(files: ParsedFiles) -> DataFrame:
             f"'{source}' AS source", "file_name", "image_id", "modified_at", f"{is_sound} AS is_sound", *columns
         )
 
-    return _union(
+    return union_all(
         [
             tagged(files.images, "image", "readable", "image_width", "image_height"),
             tagged(files.labels, "label", "NOT malformed", "objects"),
@@ -98,7 +95,7 @@ class OverdueFrames(TableKeeper):
         grace_hours: int = 24,
     ) -> StreamingQuery:
         """Only names and times are read. The state is four times per frame."""
-        arrivals = _union(
+        arrivals = union_all(
             [
                 picture_files(images).selectExpr("image_id", "modified_at", "right(file_name, 3) AS kind"),
                 text_files(label_files).selectExpr("image_id", "modified_at", "'label' AS kind"),

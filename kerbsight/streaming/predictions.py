@@ -63,7 +63,7 @@ class LiveEvaluation(TableKeeper):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self._seen = UpsertTable(spark, join_path(output, "boxes"), self._SEEN, [*SCENE, "pred_id"])
+        self._seen = UpsertTable(spark, join_path(output, "boxes"), self._SEEN, keys=())
 
     def start(
         self,

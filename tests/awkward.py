@@ -244,7 +244,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     listings += [
         ("many.png", "train", 0),
         ("many.png", "train", 0),
-        ("spaces.png", "odd side/1", 0),
+        ("spaces.png", "ödd side/1", 0),
+        ("vans.png", "", 0),
         ("bare", "val", 2),
         ("bare", "test", 1),
     ]

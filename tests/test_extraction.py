@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from kerbsight.jobs.extract import FaultyInputError, RawInputs, extract
 from kerbsight.operators.extraction.clean import clean_objects, empty_frames
 from kerbsight.operators.extraction.images import image_dimensions
-from kerbsight.operators.extraction.labels import label_objects, malformed_label_files
+from kerbsight.operators.extraction.labels import malformed_files, parse_labels, sound_objects
 from kerbsight.schemas import CLEAN_COLUMNS
 from kerbsight.sources.clean import read_clean
 from kerbsight.sources.folders import read_images, read_text_files
@@ -39,9 +39,9 @@ def test_folders_and_tables_agree_on_awkward_files(spark, awkward, tmp_path):
         for table in ("image_files", "label_files", "calib_files")
     ]
     from_folders = extract(RawInputs.at(spark, *folders), str(tmp_path / "a"))
-    from_tables = extract(RawInputs.from_tables(spark, awkward), str(tmp_path / "b"))
+    from_tables = extract(RawInputs.from_data_folder(spark, awkward), str(tmp_path / "b"))
     assert rows(from_folders.clean) == rows(from_tables.clean) == rows(
-        clean_objects(*RawInputs.from_tables(spark, awkward))
+        clean_objects(*RawInputs.from_data_folder(spark, awkward))
     )
     assert rows(from_folders.quarantine) == rows(from_tables.quarantine)
 
@@ -62,8 +62,8 @@ def test_content_decides_the_format_and_thumbnails_do_not_count(spark, tmp_path)
 
 def test_one_bad_number_spoils_its_file(spark):
     files = frame(spark, "label_files", [row for row in awkward_tables()["label_files"] if row[0].startswith("bad")])
-    assert label_objects(files).isEmpty()
-    assert rows(malformed_label_files(files).selectExpr("inline(faults)")) == sorted(
+    assert sound_objects(parse_labels(files)).isEmpty()
+    assert rows(malformed_files(parse_labels(files)).selectExpr("inline(faults)")) == sorted(
         (2, token) for token in NOT_NUMBERS
     )
 

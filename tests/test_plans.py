@@ -47,9 +47,12 @@ def test_each_input_is_shuffled_at_most_once(plan_of, name, shuffles, python_ste
     ("name", "python_steps"),
     [("average_precision", 1), ("pr_curve", 1), ("confusion_matrix", 1), ("suppression_sweep", 2)],
 )
-def test_metrics_scan_and_match_once(plan_of, name, python_steps):
+def test_metrics_read_and_match_boxes_and_labels_once(plan_of, name, python_steps):
     plan = plan_of(name)
-    assert (plan.count("FileScan"), plan.count("ArrowEvalPython")) == (2, python_steps)
+    scans = sorted(re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: (.*)", plan))
+    boxes = ["pred_id", "run", "image_id", "category_id", "bbox", "score"]
+    assert scans == [["file_name", "content"], ["image_id"], boxes]
+    assert plan.count("ArrowEvalPython") == python_steps
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan)
 
 

@@ -93,3 +93,9 @@ def test_ancestry_follows_long_chains_and_survives_cycles(spark):
         )
         for node, chain in chains.items()
     ]
+
+
+def test_planning_keeps_up_with_a_very_long_chain(spark):
+    chain = spark.range(70_000).selectExpr("id AS node", "nullif(id - 1, -1) AS parent", "1L AS weight")
+    wrong = "root != 0 OR depth != node OR total != node + 1 OR n_descendants != 69999 - node"
+    assert tuple(ancestry(chain).selectExpr("count(root)", f"count_if({wrong})").first()) == (70_000, 0)

@@ -1,35 +1,13 @@
-"""Physical objects as all detectors together see them: the connected components of overlapping boxes.
-
-Two boxes are linked if they share image and class and their IoU is at least one half, whatever their runs.
-"""
-
-from __future__ import annotations
+"""Physical objects as all detectors together see them: groups of overlapping boxes, whatever their runs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.functions.columns import exprs, named
-from kerbsight.functions.geometry import Box, Overlap
-from kerbsight.functions.overlaps import chain_labels
+from kerbsight.functions.columns import exprs
 from kerbsight.limits import max_group_boxes
+from kerbsight.operators.evaluation.linking import link_across_tasks, link_within_lists
 from kerbsight.operators.evaluation.predictions import BOX_OF_LOG_ROW, CONFIDENT_SCORE, GEOMETRY, is_usable
-from kerbsight.operators.graphs import connected_components, relabel
-from kerbsight.operators.ordering import running_totals, shuffle_by
 from kerbsight.operators.skew import CountedTable, hot_keys
-from kerbsight.storage import checkpoint
-
-LINK_IOU_PCT = 50
-
-_GROUP = ["image_id", "class_id"]
-_CELL = [*_GROUP, "cell_key"]
-_BOX = Box.sized("box")
-_AXES = {"x": (_BOX.left, _BOX.width), "y": (_BOX.top, _BOX.height)}
-_EDGES = ("left", "top", "right", "bottom")
-
-# Boxes whose sides agree within a third of an octave, and whose centres agree within a sixth of a side, have an IoU
-# above 0.53. The boxes of such a cell are all linked, without being compared.
-_LEVELS_PER_OCTAVE = 3
-_CELLS_PER_SIDE = 6
 
 
 def consensus_boxes(predictions: DataFrame, min_score: float = CONFIDENT_SCORE) -> DataFrame:
@@ -40,7 +18,7 @@ def consensus_boxes(predictions: DataFrame, min_score: float = CONFIDENT_SCORE)
         return _describe(_link_within_tasks(rows))
     ordinary, hot = (hot_images.join_to(rows, ["image_id"], how) for how in ("left_anti", "left_semi"))
     scoring_runs = CountedTable.of(hot.groupBy("image_id").agg(F.expr("count(DISTINCT run) AS n_scoring_runs")))
-    linked = _link_across_tasks(hot.where("box IS NOT NULL").distinct())
+    linked = link_across_tasks(hot.where("box IS NOT NULL").distinct())
     return _describe(_link_within_tasks(ordinary).unionByName(scoring_runs.join_to(linked, ["image_id"])))
 
 
@@ -51,140 +29,9 @@ def _describe(members: DataFrame) -> DataFrame:
     )
 
 
-def _label_lists(lists: DataFrame, label: str) -> DataFrame:
-    """Unfold lists of ``members``, each of which has a ``box``, adding the smallest ``pred_id`` chained to it."""
-    labelled = lists.withColumn("labels", chain_labels("members.box", LINK_IOU_PCT))
-    rows = labelled.selectExpr("*", "posexplode(members) AS (slot, member)")
-    return rows.selectExpr(*lists.drop("members").columns, "member.*", f"labels[slot] AS {label}")
-
-
 def _link_within_tasks(rows: DataFrame) -> DataFrame:
     gathered = exprs(
         "collect_set(if(box IS NULL, NULL, struct(box, run))) AS members",
         "bigint(size(collect_set(run))) AS n_scoring_runs",
     )
-    return _label_lists(rows.repartition("image_id").groupBy("image_id").agg(*gathered), "first_pred_id")
-
-
-def _link_across_tasks(boxes: DataFrame) -> DataFrame:
-    """Exact components for images that do not fit one task, without forming the pairs within a pile of boxes.
-
-    Each cell is stood in for by its first box, and stand-ins are linked first within chunks and then across them.
-    That joins nearly everything that belongs together. The other boxes of two cells are compared only where the
-    cells are still apart although their extents would allow a link.
-    """
-    has_area = f"{_BOX.right} > {_BOX.left} AND {_BOX.bottom} > {_BOX.top}"
-    boxes = checkpoint(boxes.selectExpr("*", "box.class_id", f"if({has_area}, {_cell_key()}, NULL) AS cell_key"))
-    placed = boxes.where("cell_key IS NOT NULL")
-    extent = ", ".join(f"{end}({getattr(_BOX, edge)}) AS {end}_{edge}" for edge in _EDGES for end in ("min", "max"))
-    cells = checkpoint(placed.groupBy(*_CELL).agg(*exprs("min(box) AS box", f"struct({extent}) AS extent")))
-    cells = checkpoint(_link_within_chunks(cells))
-    members = placed.join(cells.selectExpr(*_CELL, "box.pred_id AS cell"), _CELL)
-
-    close = checkpoint(_close_cells(cells))
-    stand_ins_link = Overlap(Box.sized("one.box"), Box.sized("other.box")).reaches(LINK_IOU_PCT)
-    joined = connected_components(close.where(stand_ins_link))
-    doubtful = relabel(relabel(close, "a", joined), "b", joined).where("a != b")
-    rejoined = connected_components(_confirm(doubtful, members))
-
-    components = relabel(relabel(cells, "part", joined), "part", rejoined)
-    linked = placed.join(components.selectExpr(*_CELL, "part AS first_pred_id"), _CELL)
-    lone = boxes.where("cell_key IS NULL").selectExpr("image_id", "run", "box", "box.pred_id AS first_pred_id")
-    return lone.unionByName(linked.select(*lone.columns))
-
-
-def _size_level(size: str) -> str:
-    return f"floor({_LEVELS_PER_OCTAVE} * log2({size}))"
-
-
-def _cell_key() -> str:
-    parts = []
-    for axis, (start, size) in _AXES.items():
-        side = f"pow(2, {_size_level(size)} / {_LEVELS_PER_OCTAVE})"
-        position = f"rint({_CELLS_PER_SIDE} * ({start} + {size} / 2) / {side})"
-        parts += [f"{_size_level(size)} AS level_{axis}", f"{position} AS {axis}"]
-    return f"struct({', '.join(parts)})"
-
-
-def _link_within_chunks(cells: DataFrame) -> DataFrame:
-    """Give each cell a ``part``: its component among the stand-ins of one vertical strip of bounded size."""
-    chunk = F.expr(f"(place - 1) DIV {max_group_boxes(cells.sparkSession)} AS chunk")
-    ranked = running_totals(
-        cells, _GROUP, ["box.bbox_left", "box.pred_id"], {"place": "1"}, largest_group=cells.count()
-    )
-    chunks = ranked.groupBy(*_GROUP, chunk).agg(F.expr("collect_list(struct(box, cell_key, extent)) AS members"))
-    return _label_lists(chunks.drop("chunk"), "part")
-
-
-def _nearest_to(extent: str, wanted: Box) -> Box:
-    """The box within an extent that overlaps ``wanted`` best: each edge as near to its counterpart as it can get."""
-    left, top, right, bottom = (
-        f"least(greatest({getattr(wanted, edge)}, {extent}.min_{edge}), {extent}.max_{edge})" for edge in _EDGES
-    )
-    return Box.between(left, top, right, bottom)
-
-
-def _outline(extent: str) -> Box:
-    return Box.between(f"{extent}.min_left", f"{extent}.min_top", f"{extent}.max_right", f"{extent}.max_bottom")
-
-
-def _could_hold_centre(holder: str, held: str) -> str:
-    """A cheap first test: some box of one cell reaches as far as some centre of the other."""
-    a, b, tests = f"{holder}.extent", f"{held}.extent", []
-    for low, high, side in (("left", "right", "width"), ("top", "bottom", "height")):
-        slack = f"{held}.box.bbox_{side} / 64"
-        tests.append(f"2 * {a}.min_{low} <= {b}.max_{low} + {b}.max_{high} + {slack}")
-        tests.append(f"{b}.min_{low} + {b}.min_{high} <= 2 * {a}.max_{high} + {slack}")
-    return " AND ".join(tests)
-
-
-def _close_cells(cells: DataFrame) -> DataFrame:
-    """The cells ``one`` and ``other``, of different parts ``a`` and ``b``, whose extents would allow a link.
-
-    Linked boxes differ by at most an octave in each side, and each holds the other's centre. Cells therefore meet on
-    a grid whose tiles scale with the octave, and a tile holds a bounded number of cells.
-    """
-    cells = shuffle_by(cells, _CELL, cells.count()).selectExpr(*_CELL, "part", "box", "struct(box, extent) AS cell")
-    homes, visits = cells, cells
-    for axis, (start, size) in _AXES.items():
-        octave, centre, tile = f"octave_{axis}", f"({start} + {size} / 2)", f"pow(2, octave_{axis} + 1)"
-        lowest, own, highest = (
-            f"floor((cell_key.level_{axis} + {shift}) / {_LEVELS_PER_OCTAVE})"
-            for shift in (-_LEVELS_PER_OCTAVE - 1, 0, _LEVELS_PER_OCTAVE + 1)
-        )
-        homes = homes.withColumns(named(**{octave: own})).withColumns(named(**{axis: f"floor({centre} / {tile})"}))
-        # Half of the smaller side between the linked centres, and a cell's width from each of them to its stand-in.
-        reach = f"(least({tile}, 1.3D * {size}) / 2 + ({tile} + {size}) / {_CELLS_PER_SIDE})"
-        # Looking only towards wider boxes finds every pair from one of its ends.
-        octaves = f"sequence({own if axis == 'x' else lowest}, {highest})"
-        tiles = f"sequence(floor(({centre} - {reach}) / {tile}), floor(({centre} + {reach}) / {tile}))"
-        visits = visits.selectExpr("*", f"explode({octaves}) AS {octave}").selectExpr(
-            "*", f"explode({tiles}) AS {axis}"
-        )
-
-    tile_key = [*_GROUP, "octave_x", "octave_y", *_AXES]
-    visitors = visits.groupBy(*tile_key, F.expr("part AS a")).agg(F.expr("collect_list(cell) AS visitors"))
-    hosts = homes.groupBy(*tile_key, F.expr("part AS b")).agg(F.expr("collect_list(cell) AS hosts"))
-    at_best = Overlap(
-        _nearest_to("one.extent", _outline("other.extent")), _nearest_to("other.extent", _outline("one.extent"))
-    )
-    return (
-        visitors.join(hosts, tile_key)
-        .where("a != b")
-        .selectExpr("a", "b", "hosts", "explode(visitors) AS one")
-        .selectExpr("a", "b", "one", "explode(hosts) AS other")
-        .where(" AND ".join([_could_hold_centre("one", "other"), _could_hold_centre("other", "one")]))
-        .where(at_best.reaches(LINK_IOU_PCT - 1))
-    )
-
-
-def _confirm(doubtful: DataFrame, members: DataFrame) -> DataFrame:
-    """The doubtful pairs of cells in which some box of one is linked to some box of the other."""
-    shapes = members.select("cell", F.struct(*(f"box.{name}" for name in GEOMETRY)).alias("box")).distinct()
-    pairs = doubtful.selectExpr(
-        "a", "b", "one.box.pred_id AS cell", "other.box.pred_id AS target", "other.extent"
-    ).distinct()
-    hopeful = pairs.join(shapes, "cell").where(Overlap(_BOX, _nearest_to("extent", _BOX)).reaches(LINK_IOU_PCT - 1))
-    partners = shapes.selectExpr("cell AS partner_cell", "box AS partner")
-    link = Overlap(_BOX, Box.sized("partner")).reaches(LINK_IOU_PCT)
-    return hopeful.join(partners, F.expr(f"target = partner_cell AND {link}"), "left_semi")
+    return link_within_lists(rows.repartition("image_id").groupBy("image_id").agg(*gathered), "first_pred_id")

@@ -7,10 +7,12 @@ from kerbsight.storage import CHECKPOINT_DIR
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
+SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_DIR, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

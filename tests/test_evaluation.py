@@ -91,6 +91,15 @@ def test_suppression_equals_brute_force(spark, is_hot, iou_pct, by_class):
     assert kept == sorted(brute_force.suppress(brute_force.best_first(log), iou_pct, by_class).items())
 
 
+@pytest.mark.parametrize("cap", [5, 120])
+def test_stopping_at_the_cap_keeps_the_same_boxes(spark, cap):
+    log = [row for row in crowd(1, 1, 8, 1200)[0] if row[1] == "r"]
+    with small_tasks(spark, boxes=100):
+        capped = suppression.suppress(group_scenes(frame(spark, "predictions", log)), max_detections=cap)
+        kept = rows(capped.boxes(), "det_rank", "pred_id")
+    assert kept == list(enumerate(brute_force.suppress(brute_force.best_first(log), 70), 1))[:cap]
+
+
 @PLANS
 @pytest.mark.parametrize("by_class", [True, False])
 def test_matching_equals_brute_force(spark, is_hot, by_class):

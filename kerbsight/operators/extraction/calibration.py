@@ -12,31 +12,42 @@ PROJECTION_SIZE = 12
 INTRINSICS = {"fx": 0, "fy": 5, "cx": 2, "cy": 6}
 
 
-def parse_calibration(calib_files: DataFrame) -> DataFrame:
+def _projection_lines(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by its first projection ``line``, if any, and that line's ``line_no``.
+
+    The search works on bytes, because finding a position among characters means decoding all that come before it.
+    """
+    line = r"substring_index(string(substring(binary(content), octet_length(above) + 2)), '\n', 1)"
+    return (
+        files.withColumns(named(content=rf"concat('\n', {text.unix_line_ends('content')})"))
+        .selectExpr("*", rf"substring_index(content, '\n{PROJECTION_PREFIX}', 1) AS above")
+        .selectExpr("* EXCEPT (content, above)", f"{line} AS line", r"size(split(above, '\n')) - 1 AS line_no")
+    )
+
+
+def parse_calibration(calib_files: DataFrame, by_image: bool = False) -> DataFrame:
     """The ``*.txt`` files with ``image_id``, and ``status``, the intrinsics and ``fault`` in place of ``content``.
 
     Only the first projection line counts. ``status`` is ``absent`` without one, ``ok`` if it holds exactly twelve
     numbers, and otherwise ``malformed``, in which case ``fault`` has its ``line_no``, ``reason`` and ``bad_token``.
+    ``by_image`` does the shuffle for a later join as soon as the line is found, which spreads the rest of the work.
     """
-    padded, line_start = r"concat('\n', content)", rf"'\n{PROJECTION_PREFIX}'"
-    line = rf"substring_index(substring(content, nullif(instr({padded}, {line_start}), 0)), '\n', 1)"
+    lines = _projection_lines(text_files(calib_files))
     values = f"slice({text.tokens(text.plain_spaces('line'))}, 2, {PROJECTION_SIZE + 1})"
     right_count = f"size(tokens) = {PROJECTION_SIZE}"
-    status = f"""CASE WHEN tokens IS NULL THEN 'absent'
+    status = f"""CASE WHEN line = '' THEN 'absent'
                       WHEN {right_count} AND {text.all_numbers("matrix")} THEN 'ok'
                       ELSE 'malformed' END"""
-    fault = rf"""named_struct(
-        'line_no', size(split(substring_index({padded}, {line_start}, 1), '\n')) - 1,
+    fault = f"""named_struct(
+        'line_no', line_no,
         'reason', if({right_count}, 'bad_number', 'wrong_count'),
         'bad_token', if({right_count}, {text.first_non_number("tokens")}, NULL))"""
     return (
-        text_files(calib_files)
-        .withColumns(named(content=text.unix_line_ends("content")))
-        .selectExpr("*", f"{line} AS line")
+        (lines.repartition("image_id") if by_image else lines)
         .selectExpr("*", f"{once(values)} AS tokens")
         .selectExpr("*", f"{once(text.to_numbers('tokens'))} AS matrix")
         .selectExpr(
-            "* EXCEPT (content, line, tokens, matrix)",
+            "* EXCEPT (line, line_no, tokens, matrix)",
             f"{status} AS status",
             *(f"if(status = 'ok', matrix[{index}], NULL) AS {name}" for name, index in INTRINSICS.items()),
             f"if(status = 'malformed', {fault}, NULL) AS fault",

@@ -30,10 +30,9 @@ class ParsedFiles(NamedTuple):
 
 
 def parse_files(images: DataFrame, label_files: DataFrame, calib_files: DataFrame) -> ParsedFiles:
-    labels = label_files if label_files.isStreaming else label_files_by_image(label_files)
-    return ParsedFiles(
-        measure_images(images), parse_labels(labels, FRAME_OBJECT_FIELDS), parse_calibration(calib_files)
-    )
+    by_image = not label_files.isStreaming
+    labels = parse_labels(label_files_by_image(label_files) if by_image else label_files, FRAME_OBJECT_FIELDS)
+    return ParsedFiles(measure_images(images), labels, parse_calibration(calib_files, by_image))
 
 
 def complete_frames(files: ParsedFiles, also: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbsight.limits import max_group_boxes
 from kerbsight.operators.evaluation.curves import RUN_CLASS
 from kerbsight.operators.evaluation.matching import Matches
 from kerbsight.operators.ordering import gather_small_groups, running_totals
-from kerbsight.storage import checkpoint_in_loop
+from kerbsight.storage import stored
 
 _STEP_FIELDS = ("min_score", "max_score", "n_predictions", "n_true")
 _STEPS = "ARRAY<STRUCT<min_score: DOUBLE, max_score: DOUBLE, n_predictions: BIGINT, n_true: BIGINT>>"
@@ -61,6 +61,6 @@ def score_calibration(matches: Matches) -> DataFrame:
     longest, longest_before = matches.largest_run, float("inf")
     while limit < longest < 0.9 * longest_before:
         ranked = running_totals(steps, RUN_CLASS, ["min_score"], {"place": "1"}, largest_group=longest)
-        steps = checkpoint_in_loop(_pool(ranked, f"(place - 1) DIV {limit}"))
+        steps = stored(_pool(ranked, f"(place - 1) DIV {limit}"))
         longest, longest_before = steps.groupBy(*RUN_CLASS).count().agg(F.max("count")).first()[0] or 0, longest
     return _pool(steps).selectExpr("*", "n_true / n_predictions AS probability")

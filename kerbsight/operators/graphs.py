@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.storage import checkpoint_in_loop
+from kerbsight.storage import stored
 
 
 def _follow_to_roots(pointers: DataFrame) -> DataFrame:
     """Point every ``node`` of a forest straight at its root. Roots have no row."""
     while True:
         above = pointers.selectExpr("node AS label", "label AS higher")
-        stepped = checkpoint_in_loop(pointers.join(above, "label", "left"))
+        stepped = stored(pointers.join(above, "label", "left"))
         pointers = stepped.selectExpr("node", "coalesce(higher, label) AS label")
         if stepped.where("higher IS NOT NULL").isEmpty():
             return pointers
@@ -26,13 +26,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     labels = edges.selectExpr("a AS node", "b AS label").limit(0)
     while True:
-        edges = checkpoint_in_loop(
+        edges = stored(
             edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
         )
         if edges.isEmpty():
             return labels
-        roots = _follow_to_roots(checkpoint_in_loop(edges.groupBy("a").agg(F.min("b")).toDF("node", "label")))
-        labels = checkpoint_in_loop(relabel(labels, "label", roots).unionByName(roots))
+        roots = _follow_to_roots(stored(edges.groupBy("a").agg(F.min("b")).toDF("node", "label")))
+        labels = stored(relabel(labels, "label", roots).unionByName(roots))
         edges = relabel(relabel(edges, "a", roots), "b", roots)
 
 
@@ -68,7 +68,7 @@ def ancestry(nodes: DataFrame) -> DataFrame:
     Gives ``root``, ``depth`` and ``total``, the sum of ``weight`` over the node and its ancestors, all null if the
     chain runs into a cycle; and ``n_descendants``, the number of other nodes whose chain reaches this one.
     """
-    chains = checkpoint_in_loop(
+    chains = stored(
         nodes.selectExpr(
             "node",
             "parent",
@@ -83,7 +83,7 @@ def ancestry(nodes: DataFrame) -> DataFrame:
     reach, n_open, n_open_before = 1, chains.where("next IS NOT NULL").count(), None
     # Chains that stay open for a whole pass are cyclic. They go on until they have surely lapped their cycle.
     while n_open and (n_open != n_open_before or reach < n_open):
-        chains = checkpoint_in_loop(_double_reach(chains))
+        chains = stored(_double_reach(chains))
         reach, n_open, n_open_before = 2 * reach, chains.where("next IS NOT NULL").count(), n_open
 
     rooted = chains.where("next IS NULL").selectExpr(

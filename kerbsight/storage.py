@@ -6,6 +6,8 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _RENAMING_FILE_SYSTEMS = ("local", "hdfs")
 _FILES_PER_TASK = 20_000
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def join_path(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
@@ -50,14 +54,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))").checkpoint()
 
 
-def checkpoint_in_loop(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as a written table, whose size the planner measures.
+def _write_and_read(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a written table, whose size the planner measures and whose columns it prunes.
 
     A plain checkpoint inherits a size estimate that every pass of joins multiplies by itself, until planning stalls.
     """
-    location = scratch_folder(rows.sparkSession, "pass")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a function like :func:`stored` for tables that are needed only inside the block.
+
+    They lie in a new folder, which is removed when the block ends. Nothing that outlives it may read them.
+    """
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _write_and_read(rows, join_path(folder, uuid.uuid4().hex))
+    finally:
+        system, path = _hadoop_path(spark, folder)
+        system.delete(path, True)
 
 
 def spread_files(rows: DataFrame, key: str, n_files: int) -> DataFrame:
@@ -65,11 +86,16 @@ def spread_files(rows: DataFrame, key: str, n_files: int) -> DataFrame:
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK), key)
 
 
-def qualify(spark: SparkSession, location: str) -> str:
-    """The absolute URI that Spark means by ``location``, so that tasks and Spark's readers agree on it."""
+def _hadoop_path(spark: SparkSession, location: str):
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(str(location))
-    return path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def qualify(spark: SparkSession, location: str) -> str:
+    """The absolute URI that Spark means by ``location``, so that tasks and Spark's readers agree on it."""
+    system, path = _hadoop_path(spark, location)
+    return system.makeQualified(path).toString()
 
 
 def split_uri(uri: str) -> tuple[str, str]:

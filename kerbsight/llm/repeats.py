@@ -33,27 +33,33 @@ _SHARD_BYTES = 1 << 19
 _SLACK_DIVISOR = 16
 
 
-def _window_anchors(content: np.ndarray, window: int, slack: int) -> np.ndarray:
-    """For every window, the smallest hash of its ``slack + 1`` substrings of ``window - slack`` bytes."""
-    width = window - slack
+def _string_hashes(content: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from every position, built by doubling."""
     covered = min(width, 8)
     hashes = eight_bytes(content)[: len(content) - covered + 1] << np.uint64(64 - 8 * covered)
     while covered < width:
         step = min(covered, width - covered)
         mixed = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15)
         hashes, covered = (mixed ^ (mixed >> 29)) + hashes[step:], covered + step
-    minima, covered = scramble(hashes).view(np.int64), 1
-    while covered <= slack:
-        step = min(covered, slack + 1 - covered)
-        minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
-    return minima
+    return scramble(hashes).view(np.int64)
+
+
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
 
 
 def _piece_bounds(texts: Ragged, window: int, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, length and anchor of each piece. Every window within a text lies in exactly one piece."""
-    anchors = _window_anchors(texts.values, window, slack)
-    last_starts = texts.offsets[1:] - window
-    cuts = np.unique(np.concatenate([run_offsets(anchors), texts.offsets[:-1], last_starts + 1]))
+    hashes = _string_hashes(texts.values, window - slack)
+    anchors, last_starts = _sliding_minima(hashes, slack + 1), texts.offsets[1:] - window
+    cuts = np.concatenate([run_offsets(anchors), texts.offsets[:-1], last_starts + 1])
+    # A run that outlasts the first occurrence of its anchor may repeat itself. Cut there, it counts as occurring twice.
+    passed = np.append(np.flatnonzero(hashes[: len(anchors)] == anchors) + 1, len(anchors))
+    cuts = np.union1d(cuts, passed.take(np.searchsorted(passed, cuts, "right"), mode="clip"))
     within_text = cuts[:-1] <= last_starts[texts.rows_at(cuts[:-1])]
     firsts, stops = cuts[:-1][within_text], cuts[1:][within_text]
     # In periodic text one anchor recurs without end, so long runs are divided.

@@ -10,8 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from kerbsight.classes import EXPORT_CLASS_IDS
-from kerbsight.detector.inference import MIN_SCORE, detect_objects
-from kerbsight.detector.training import TrainingSettings, train_detector
 from kerbsight.jobs import evaluate, export, extract, reports
 from kerbsight.jobs.catalog import RunCatalog
 from kerbsight.jobs.revisions import CleanTable
@@ -50,8 +48,6 @@ _LOCATIONS = {
     "configs": "a folder of dataset configs, or a .parquet table of them",
     "results": "a folder with one subfolder per training run, or a .parquet table of run files",
     "projects": "a folder with one subfolder per project, or a .parquet table of validation folders",
-    "pictures": "a folder of PNG and JPEG files",
-    "weights": "a .npz file that train wrote, or an .onnx model",
     "predictions": "the Parquet prediction log",
     "revisions": "a Parquet table of label revisions",
     "validator-results": "a Parquet table of validator results",
@@ -101,17 +97,6 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     export.refresh_dataset(clean, images, args.dataset, args.classes).groupBy("action").count().show()
 
 
-def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Train or fine-tune the baseline detector on an exported dataset, resuming after a stop."""
-    settings = TrainingSettings(args.epochs, args.lr0, args.width, args.height, model=args.model, freeze=args.freeze)
-    train_detector(spark, args.dataset, args.output, settings)
-
-
-def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run baseline or ONNX weights over a folder of pictures, and store the prediction log."""
-    detect_objects(spark, args.pictures, args.weights, args.run_name, args.output, args.min_score)
-
-
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score every run of a prediction log and write its report."""
     predictions = read_table_at(spark, args.predictions, "predictions")
@@ -202,16 +187,6 @@ def build_parser() -> argparse.ArgumentParser:
     command("merge-revisions", _merge_revisions, "extraction", "revisions", "labels", "calibration")
     command("refresh", _refresh, "extraction", "images", "dataset").add_argument("--classes", **classes)
 
-    sub = command("train", _train, "dataset", "output")
-    for name in ("epochs", "lr0", "width", "height", "freeze"):
-        default = getattr(TrainingSettings, name)
-        sub.add_argument(f"--{name}", type=type(default), default=default)
-    sub.add_argument("--model", help="the weights to start from")
-
-    sub = command("detect", _detect, "pictures", "weights", "output")
-    sub.add_argument("--run-name", required=True, help="the run that the boxes are logged under")
-    sub.add_argument("--min-score", type=float, default=MIN_SCORE)
-
     sub = command("evaluate", _evaluate, "predictions", "labels", "output")
     sub.add_argument("--min-score", type=float, default=Postprocessing.min_score)
     sub.add_argument("--iou-pct", type=int, default=Postprocessing.iou_pct, help="the suppression threshold")

@@ -59,8 +59,11 @@ def read_header(stream: BinaryIO) -> tuple[str, int, int] | None:
     return (kind, *size) if size and all(size) else None
 
 
-def _headers_of_contents(contents: pa.Array) -> pa.Array:
-    return pa.array([read_header(io.BytesIO(content)) for content in contents.to_pylist()], _ARROW_HEADER)
+def _headers_of_jpegs(contents: pa.Array) -> pa.Array:
+    """Rows without a JPEG are null, and cost no step of the loop."""
+    headers = [read_header(pa.BufferReader(content.as_buffer())) for content in contents.drop_null()]
+    is_jpeg = contents.is_valid().to_numpy(zero_copy_only=False)
+    return pa.array(headers, _ARROW_HEADER).take(pa.array(is_jpeg.cumsum() - 1, mask=~is_jpeg))
 
 
 def _headers_of_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -78,11 +81,20 @@ def _headers_of_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def header_of_content(content: str) -> Column:
     """The header of a picture held in a column, as a struct; null if it is unreadable.
 
-    A JPEG's size can lie anywhere in the file. A PNG's has a fixed place, so its pixels stay in the JVM.
+    A PNG's size has a fixed place, and is read in the JVM. A JPEG's can lie anywhere, so only JPEGs go to Python.
     """
-    is_jpeg = f"substring({content}, 1, {len(JPEG_SIGNATURE)}) = X'{JPEG_SIGNATURE.hex()}'"
-    needed = F.expr(f"if({is_jpeg}, {content}, substring({content}, 1, {PNG_HEADER_BYTES}))")
-    return F.arrow_udf(_headers_of_contents, _HEADER)(needed)
+
+    def holds(first_byte: int, expected: bytes) -> str:
+        return f"substring({content}, {first_byte}, {len(expected)}) = X'{expected.hex()}'"
+
+    width, height = (f"try_cast(conv(hex(substring({content}, {at}, 4)), 16, 10) AS BIGINT)" for at in (17, 21))
+    is_png = f"{holds(1, PNG_SIGNATURE)} AND {holds(13, b'IHDR')} AND length({content}) >= {PNG_HEADER_BYTES}"
+    header = f"struct('png' AS image_format, {width} AS image_width, {height} AS image_height)"
+    jpeg = F.expr(f"if({holds(1, JPEG_SIGNATURE)}, {content}, NULL)")
+    return F.coalesce(
+        F.expr(f"if({is_png} AND least({width}, {height}) > 0, {header}, NULL)"),
+        F.arrow_udf(_headers_of_jpegs, _HEADER)(jpeg),
+    )
 
 
 def header_of_file(uri: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,21 +21,24 @@ _STEP_FIELDS = ("min_score", "max_score", "n_predictions", "n_true")
 _STEPS = "ARRAY<STRUCT<min_score: DOUBLE, max_score: DOUBLE, n_predictions: BIGINT, n_true: BIGINT>>"
 
 
+class _Step(NamedTuple):
+    row: int
+    low: float
+    high: float
+    n: int
+    n_true: int
+
+
 def _pool_violators(lists: pa.Array) -> pa.Array:
-    """In each list of steps, merge neighbours until the share of true boxes rises strictly."""
-    row = row_numbers(lists)
-    low, high, n, n_true = (field_values(lists, name) for name in _STEP_FIELDS)
-    while len(row):
-        # Shares are compared by cross-multiplying, in Python integers where 64 bits could overflow.
-        exact = n_true.astype(object) if n.max() >= 2**31 else n_true
-        rises = (row[1:] != row[:-1]) | (exact[1:] * n[:-1] > exact[:-1] * n[1:])
-        if rises.all():
-            break
-        first = np.flatnonzero(np.append(True, rises))
-        row, low, high = row[first], low[first], np.maximum.reduceat(high, first)
-        n, n_true = np.add.reduceat(n, first), np.add.reduceat(n_true, first)
-    steps = pa.StructArray.from_arrays([pa.array(values) for values in (low, high, n, n_true)], _STEP_FIELDS)
-    return nest(steps, np.bincount(row, minlength=len(lists)))
+    """In each list of steps, merge neighbours until the share of true boxes rises strictly. A stack makes it linear."""
+    rows, stack = row_numbers(lists), []
+    for row, low, high, n, n_true in zip(rows.tolist(), *(field_values(lists, name).tolist() for name in _STEP_FIELDS)):
+        while stack and stack[-1].row == row and n_true * stack[-1].n <= stack[-1].n_true * n:
+            below = stack.pop()
+            low, n, n_true = below.low, below.n + n, below.n_true + n_true
+        stack.append(_Step(row, low, high, n, n_true))
+    steps = pa.array([step[1:] for step in stack], lists.type.value_type)
+    return nest(steps, np.bincount(np.array([step.row for step in stack], int), minlength=len(lists)))
 
 
 def _pool(steps: DataFrame, *within: str) -> DataFrame:
@@ -47,9 +52,10 @@ def score_calibration(matches: Matches) -> DataFrame:
     """The steps of the non-decreasing function of score that fits the matches best, with their ``probability``.
 
     Pooling adjacent violators gives the same fit in any order. So a large class is pooled range by range, in
-    parallel, until few enough steps are left to finish in one task, or until hardly any can still be merged.
+    parallel. The ranges shift by half their length from pass to pass, so two passes compare all neighbours, and the
+    fit is finished when they merge nothing. No task ever holds more steps than one range.
     """
-    limit = max_group_boxes(matches.scenes.sparkSession)
+    limit = max(max_group_boxes(matches.scenes.sparkSession), 2)
     boxes = matches.boxes().selectExpr(
         "run", "box.class_id", "box.score AS min_score", "taken[0][slot] >= 0 AS is_true"
     )
@@ -58,9 +64,10 @@ def score_calibration(matches: Matches) -> DataFrame:
         .groupBy(*RUN_CLASS, "min_score")
         .agg(*exprs("count(*) AS n_predictions", "count_if(is_true) AS n_true", "min_score AS max_score"))
     )
-    longest, longest_before = matches.largest_run, float("inf")
-    while limit < longest < 0.9 * longest_before:
+    longest, totals = matches.largest_run, []
+    while longest > limit and not (len(totals) > 2 and totals[-1] == totals[-3]):
         ranked = running_totals(steps, RUN_CLASS, ["min_score"], {"place": "1"}, largest_group=longest)
-        steps = stored(_pool(ranked, f"(place - 1) DIV {limit}"))
-        longest, longest_before = steps.groupBy(*RUN_CLASS).count().agg(F.max("count")).first()[0] or 0, longest
-    return _pool(steps).selectExpr("*", "n_true / n_predictions AS probability")
+        steps = stored(_pool(ranked, f"(place - 1 + {len(totals) % 2 * (limit // 2)}) DIV {limit}"))
+        longest, total = steps.groupBy(*RUN_CLASS).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
+        totals.append(total)
+    return (steps if longest > limit else _pool(steps)).selectExpr("*", "n_true / n_predictions AS probability")

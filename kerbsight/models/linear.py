@@ -72,6 +72,10 @@ def cross_predict(
     stored = {name: f"feature_{name}" for name in features}
     values = (f"double({value}) AS {stored[name]}" for name, value in features.items())
     examples = checkpoint(rows.selectExpr("*", f"pmod(xxhash64({group}), {folds}) AS fold", *values))
+    is_one_fold, first_group = examples.selectExpr("min(fold) = max(fold)", f"min({group})").first()
+    if is_one_fold:
+        # Few groups may all draw the same fold, which would leave them nothing to learn from.
+        examples = examples.withColumn("fold", (F.col(group) == first_group).cast("int"))
 
     def fit_without(fold: int) -> LinearModel:
         return LinearModel.fit(examples.where(f"fold != {fold}"), stored, label, weight, ridge)

@@ -95,6 +95,8 @@ class OverdueFrames(TableKeeper):
         grace_hours: int = 24,
     ) -> StreamingQuery:
         """Only names and times are read. The state is four times per frame."""
+        # An interval of 24 hours would be added as a calendar day, which is shorter or longer when clocks change.
+        grace_micros = int(grace_hours) * 3_600_000_000
         arrivals = union_all(
             [
                 picture_files(images).selectExpr("image_id", "modified_at", "right(file_name, 3) AS kind"),
@@ -114,7 +116,7 @@ class OverdueFrames(TableKeeper):
             arrivals.groupBy("image_id")
             .agg(*exprs(*times))
             .selectExpr("*", "stack(2, '.png', png_at, '.jpg', jpg_at) AS (ending, image_at)")
-            .selectExpr("*", f"image_at + INTERVAL {int(grace_hours)} HOURS AS deadline")
+            .selectExpr("*", f"timestamp_micros(unix_micros(image_at) + {grace_micros}L) AS deadline")
             .where("image_at IS NOT NULL")
             .selectExpr("concat(image_id, ending) AS file_name", "deadline", *states)
         )

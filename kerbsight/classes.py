@@ -8,6 +8,11 @@ EXPORT_CLASS_IDS = {"Car": 0, "Pedestrian": 1, "Cyclist": 2}
 
 # Typical real height of each class in metres, for the pinhole distance estimate.
 CLASS_HEIGHTS_M = {"Car": 1.5, "Pedestrian": 1.7, "Cyclist": 1.7, "Van": 1.7, "Truck": 3.0}
+# The height of any other class, until its own is learnt.
+DEFAULT_HEIGHT_M = 1.7
+
+# Further classes that label files name.
+RARE_CLASSES = ("Tram", "Person_sitting")
 
 # The class of the one row that stands for a frame without objects in the clean table.
 EMPTY_CLASS = "None"

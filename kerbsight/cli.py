@@ -7,25 +7,28 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from kerbsight.classes import EXPORT_CLASS_IDS
+from kerbsight.classes import CLASS_HEIGHTS_M, CLASS_IDS, EXPORT_CLASS_IDS
 from kerbsight.jobs import evaluate, export, extract, reports
 from kerbsight.jobs.catalog import RunCatalog
 from kerbsight.jobs.revisions import CleanTable
 from kerbsight.operators.dataset.configs import configured_classes
-from kerbsight.operators.dataset.splits import SEED, VAL_FRACTION
+from kerbsight.operators.dataset.splits import SEED, VAL_FRACTION, saved_sides
 from kerbsight.operators.evaluation.suppression import Postprocessing
 from kerbsight.plans.catalog import TOPICS, all_queries, queries_of
 from kerbsight.session import build_session
+from kerbsight.sinks.dataset import DatasetFolder
 from kerbsight.sinks.tables import write_table
 from kerbsight.sources import folders
-from kerbsight.sources.clean import read_clean
+from kerbsight.sources.clean import read_class_heights, read_clean
+from kerbsight.sources.detections import read_detections
 from kerbsight.sources.tables import read_table, read_table_at, table_location
 from kerbsight.storage import join_path
+from kerbsight.streaming.evaluation import LiveEvaluation
 from kerbsight.streaming.experiments import ExperimentLeaders
 from kerbsight.streaming.frames import CleanTableStream, OverdueFrames
-from kerbsight.streaming.predictions import HourlyPredictions, LiveEvaluation
+from kerbsight.streaming.predictions import HourlyPredictions
 from kerbsight.streaming.revisions import LabelFileStates
 from kerbsight.streaming.runner import read_stream
 
@@ -42,15 +45,17 @@ STREAMS = {
 }
 
 _LOCATIONS = {
-    "images": "an image folder, or a .parquet table of image files",
-    "labels": "a label folder, or a .parquet table of label files",
-    "calibration": "a calibration folder, or a .parquet table of calibration files",
+    "images": "image folders, a .list of image files, or a .parquet table of them",
+    "labels": "label folders, a .list of label files, or a .parquet table of them",
+    "calibration": "calibration folders, a .list of calibration files, or a .parquet table of them",
     "configs": "a folder of dataset configs, or a .parquet table of them",
     "results": "a folder with one subfolder per training run, or a .parquet table of run files",
     "projects": "a folder with one subfolder per project, or a .parquet table of validation folders",
     "predictions": "the Parquet prediction log",
     "revisions": "a Parquet table of label revisions",
     "validator-results": "a Parquet table of validator results",
+    "splits": "a Parquet table of saved splits",
+    "config": "the config file of an exported dataset",
     "clean": "a stored clean table",
     "extraction": "the output folder of an extraction",
     "dataset": "the dataset's root folder",
@@ -65,7 +70,15 @@ def _raw(spark: SparkSession, args: argparse.Namespace) -> extract.RawInputs:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn raw image, label and calibration files into the clean table."""
-    extract.extract(_raw(spark, args), args.output, args.strict, args.single_file)
+    heights = read_class_heights(spark, args.heights) if args.heights else CLASS_HEIGHTS_M
+    extract.extract(_raw(spark, args), args.output, args.strict, args.single_file, heights)
+
+
+def _recalibrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn the heights of any classes from the training side, and extract with them."""
+    sides = saved_sides(read_table_at(spark, args.splits, "saved_splits"))
+    _, heights = extract.recalibrate(_raw(spark, args), sides, args.classes, args.output)
+    heights.show()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,15 +106,44 @@ def _merge_revisions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring an exported dataset in line with the merged revisions."""
-    clean, images = CleanTable(spark, args.extraction).read(), folders.read_images(spark, args.images)
-    export.refresh_dataset(clean, images, args.dataset, args.classes).groupBy("action").count().show()
+    revised, images = CleanTable(spark, args.extraction).revised_frames(), folders.read_images(spark, args.images)
+    export.refresh_dataset(revised, images, args.dataset).groupBy("action").count().show()
+
+
+def _stale_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List, as text in a new folder, the files in a dataset's folders that are no longer part of it."""
+    DatasetFolder(spark, args.dataset).stale_files().write.text(args.output)
+
+
+def _postprocessing(args: argparse.Namespace) -> Postprocessing:
+    return Postprocessing(args.min_score, args.iou_pct, not args.class_agnostic, args.max_detections)
+
+
+def _weights(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    pairs = [entry.split("=", 1) for entry in args.weights or ()]
+    return spark.createDataFrame(pairs, "run STRING, model STRING") if pairs else None
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score every run of a prediction log and write its report."""
-    predictions = read_table_at(spark, args.predictions, "predictions")
-    settings = Postprocessing(args.min_score, args.iou_pct, not args.class_agnostic, args.max_detections)
-    evaluate.evaluate_runs(predictions, folders.read_text_files(spark, args.labels), args.output, settings).show()
+    """Score every run of a prediction log against raw labels and write its report."""
+    log, labels = read_table_at(spark, args.predictions, "predictions"), folders.read_text_files(spark, args.labels)
+    evaluate.evaluate_runs(log, labels, args.output, _postprocessing(args), args.classes, _weights(spark, args)).show()
+
+
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score every run of a prediction log on the val side of an exported dataset and write its report."""
+    log = read_table_at(spark, args.predictions, "predictions")
+    evaluate.validate_on_export(args.config, log, args.output, _weights(spark, args), _postprocessing(args)).show()
+
+
+def _score_saved(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score saved detections as they are, and write a report for each file."""
+    if args.projects:
+        saved = folders.read_validation_folders(spark, args.projects)
+    else:
+        saved = spark.read.parquet(args.boxes) if args.boxes else read_detections(spark, args.detections)
+    labels = folders.read_text_files(spark, args.labels)
+    evaluate.score_saved_predictions(saved, labels, args.output, class_ids=args.classes).show()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,6 +194,26 @@ def _class_map(text: str) -> dict[str, int]:
     return {name: int(class_id) for name, class_id in (entry.split("=") for entry in text.split(","))}
 
 
+def _add_classes(parser: argparse.ArgumentParser, default: dict[str, int]) -> None:
+    spelt = ",".join(f"{name}={class_id}" for name, class_id in default.items())
+    parser.add_argument("--classes", type=_class_map, default=default, help=f"default: {spelt}")
+
+
+def _add_scoring_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--weights", nargs="+", metavar="RUN=PATH", help="the weights to name in each run's report")
+    parser.add_argument("--min-score", type=float, default=Postprocessing.min_score)
+    parser.add_argument("--iou-pct", type=int, default=Postprocessing.iou_pct, help="the suppression threshold")
+    parser.add_argument("--class-agnostic", action="store_true", help="suppress across classes")
+    parser.add_argument("--max-detections", type=int, default=Postprocessing.max_detections)
+
+
+class _OneOrSeveral(argparse.Action):
+    """A single location stays a string, since only then can it be a table or a list of files."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        setattr(namespace, self.dest, values if len(values) > 1 else values[0])
+
+
 def _query_listing() -> str:
     lines = []
     for topic in TOPICS:
@@ -163,35 +225,45 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbsight", description="Object-detection data work on Apache Spark.")
     parser.add_argument("--master", help="the Spark master, if not started through spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
+    raw = ("images", "labels", "calibration")
 
     def command(name: str, run: Callable, *locations: str, **options) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **options)
         sub.set_defaults(run=run)
         for location in locations:
-            sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+            several = {"nargs": "+", "action": _OneOrSeveral} if location in raw else {}
+            sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location], **several)
         return sub
 
-    raw = ("images", "labels", "calibration")
-    classes = {"type": _class_map, "default": EXPORT_CLASS_IDS, "help": "default: Car=0,Pedestrian=1,Cyclist=2"}
-
     sub = command("extract", _extract, *raw, "output")
     sub.add_argument("--strict", action="store_true", help="stop at a faulty file instead of quarantining it")
     sub.add_argument("--single-file", action="store_true", help="write the clean table as one Parquet file")
+    sub.add_argument("--heights", help="a table of the classes to keep and their heights, as recalibrate stores it")
+
+    sub = command("recalibrate", _recalibrate, *raw, "splits", "output")
+    sub.add_argument("--classes", nargs="+", required=True, help="the names of the classes to keep")
 
     sub = command("export", _export, "clean", "images", "dataset")
-    sub.add_argument("--classes", **classes)
+    _add_classes(sub, EXPORT_CLASS_IDS)
     sub.add_argument("--val-fraction", type=float, default=VAL_FRACTION)
     sub.add_argument("--seed", type=int, default=SEED)
 
     command("prepare", _prepare, *raw, "configs", "output").add_argument("--config-name", default="main.yaml")
     command("merge-revisions", _merge_revisions, "extraction", "revisions", "labels", "calibration")
-    command("refresh", _refresh, "extraction", "images", "dataset").add_argument("--classes", **classes)
+    command("refresh", _refresh, "extraction", "images", "dataset")
+    command("stale-files", _stale_files, "dataset", "output")
 
     sub = command("evaluate", _evaluate, "predictions", "labels", "output")
-    sub.add_argument("--min-score", type=float, default=Postprocessing.min_score)
-    sub.add_argument("--iou-pct", type=int, default=Postprocessing.iou_pct, help="the suppression threshold")
-    sub.add_argument("--class-agnostic", action="store_true", help="suppress across classes")
-    sub.add_argument("--max-detections", type=int, default=Postprocessing.max_detections)
+    _add_scoring_options(sub)
+    _add_classes(sub, CLASS_IDS)
+    _add_scoring_options(command("validate", _validate, "config", "predictions", "output"))
+
+    sub = command("score-saved", _score_saved, "labels", "output")
+    saved = sub.add_mutually_exclusive_group(required=True)
+    saved.add_argument("--projects", help=_LOCATIONS["projects"])
+    saved.add_argument("--boxes", help="the table that ingest-predictions wrote")
+    saved.add_argument("--detections", help="the detections folder that evaluate wrote")
+    _add_classes(sub, CLASS_IDS)
 
     command("report", _report, "validator-results", "projects", "output")
     sub = command("ingest-predictions", _ingest_predictions, "projects", "output")

@@ -8,9 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_ACTIONS_AT_ONCE = 8
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run the actions under the caller's job group, wait for all of them, and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

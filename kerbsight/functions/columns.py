@@ -42,7 +42,7 @@ def literal(value: str | int | float) -> str:
     """A constant. Text of any content is safe, because all but letters and digits is given in hexadecimal."""
     if isinstance(value, str):
         return f"'{value}'" if value.isalnum() else f"string(X'{value.encode().hex()}')"
-    return f"{value!r}D" if isinstance(value, float) else str(int(value))
+    return f"double('{value}')" if isinstance(value, float) else str(int(value))
 
 
 def one_of(value: str, choices: Iterable[str | int]) -> str:

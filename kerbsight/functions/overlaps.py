@@ -45,7 +45,7 @@ def _unpack(lists: pa.Array, by_class: np.ndarray | bool) -> tuple[_Boxes, np.nd
     else:
         right, bottom = field("bbox_right"), field("bbox_bottom")
         width, height = right - left, bottom - top
-    group = (row << 20) + np.where(np.broadcast_to(by_class, len(lists))[row], field("class_id"), 0)
+    group = (row << 31) + np.where(np.broadcast_to(by_class, len(lists))[row], field("class_id"), 0)
     return _Boxes(group, left, top, right, bottom, np.maximum(width, 0) * np.maximum(height, 0)), row
 
 

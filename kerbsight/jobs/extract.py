@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbsight.classes import CLASS_HEIGHTS_M
 from kerbsight.concurrency import run_together
+from kerbsight.models.distance import class_heights
+from kerbsight.operators.dataset.splits import assign_split
 from kerbsight.operators.extraction.audits import input_rejects
-from kerbsight.operators.extraction.clean import ParsedFiles, clean_rows, complete_frames, parse_files
+from kerbsight.operators.extraction.clean import ParsedFiles, clean_rows, complete_frames, object_rows, parse_files
 from kerbsight.sinks.tables import write_table
+from kerbsight.sources.clean import read_class_heights
 from kerbsight.sources.folders import Location, read_images, read_text_files
 from kerbsight.sources.inputs import read_input
-from kerbsight.storage import checkpoint, join_path
+from kerbsight.storage import Files, checkpoint, join_path, qualify
 
 # The tables that extraction writes into its output folder.
 CLEAN_TABLE = "clean"
 IMAGE_TABLE = "image_sizes"
 QUARANTINE_TABLE = "quarantine"
+HEIGHTS_TABLE = "class_heights"
+# Beside them, the classes and heights that the clean table was made with.
+CLASSES_FILE = "classes.json"
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +42,7 @@ class RawInputs(NamedTuple):
 
     @classmethod
     def at(cls, spark: SparkSession, images: Location, labels: Location, calibration: Location) -> RawInputs:
-        """Each location is a folder, a list of folders, or a ``.parquet`` table."""
+        """Each location is a folder, several folders, a ``.list`` of files or a ``.parquet`` table."""
         return cls(read_images(spark, images), read_text_files(spark, labels), read_text_files(spark, calibration))
 
     @classmethod
@@ -55,28 +64,61 @@ class Extraction:
     rows_written: int
 
 
-def extract(raw: RawInputs, output: str, strict: bool = False, single_file: bool = False) -> Extraction:
+def extract(
+    raw: RawInputs,
+    output: str,
+    strict: bool = False,
+    single_file: bool = False,
+    heights: Mapping[str, float] = CLASS_HEIGHTS_M,
+) -> Extraction:
     """Write the clean table, the quarantine of faulty files and the picture sizes, each in place of an earlier one.
 
-    Every raw file is read once, and later merges of label revisions use the stored sizes instead of the pictures. With
-    ``strict``, any fault stops the job before the clean table is touched. ``single_file`` writes that as one file.
+    ``heights`` names the classes to keep, with their real heights in metres. Every raw file is read once, and later
+    merges of label revisions use the stored sizes instead of the pictures. With ``strict``, any fault stops the job
+    before the clean table is touched. ``single_file`` writes that as one file.
     """
-    spark = raw.images.sparkSession
-    images, labels, cameras = parse_files(*raw)
-    files = ParsedFiles(
+    return _write_tables(_parse_once(raw, output, heights), output, heights, strict, single_file)
+
+
+def recalibrate(raw: RawInputs, sides: DataFrame, classes: Sequence[str], output: str) -> tuple[Extraction, DataFrame]:
+    """Extract any classes, with heights learnt from the pictures that ``sides`` puts in ``train``.
+
+    Also stores and returns the table of those heights, which later extractions can be given.
+    """
+    files, location = _parse_once(raw, output, classes), join_path(output, HEIGHTS_TABLE)
+    objects = assign_split(object_rows(clean_rows(complete_frames(files))), sides)
+    heights = write_table(class_heights(objects, classes), location)
+    return _write_tables(files, output, read_class_heights(sides.sparkSession, location)), heights
+
+
+def extracted_heights(spark: SparkSession, output: str) -> dict[str, float]:
+    """The classes and heights of the extraction in a folder."""
+    return json.loads(Files().read(join_path(qualify(spark, output), CLASSES_FILE)))
+
+
+def _parse_once(raw: RawInputs, output: str, classes: Iterable[str]) -> ParsedFiles:
+    images, labels, cameras = parse_files(*raw, classes)
+    return ParsedFiles(
         *run_together(
-            spark,
+            images.sparkSession,
             lambda: write_table(images, join_path(output, IMAGE_TABLE)),
             lambda: checkpoint(labels),
             lambda: checkpoint(cameras),
         )
     )
 
+
+def _write_tables(
+    files: ParsedFiles, output: str, heights: Mapping[str, float], strict: bool = False, single_file: bool = False
+) -> Extraction:
+    spark = files.images.sparkSession
+
     def write_quarantine() -> DataFrame:
         return write_table(input_rejects(files), join_path(output, QUARANTINE_TABLE))
 
     def write_clean() -> DataFrame:
-        return write_table(clean_rows(complete_frames(files)), join_path(output, CLEAN_TABLE), single_file=single_file)
+        rows = clean_rows(complete_frames(files), heights=heights)
+        return write_table(rows, join_path(output, CLEAN_TABLE), single_file=single_file)
 
     if strict:
         quarantine = write_quarantine()
@@ -84,6 +126,7 @@ def extract(raw: RawInputs, output: str, strict: bool = False, single_file: bool
         clean, images_found = run_together(spark, write_clean, files.images.count)
     else:
         clean, quarantine, images_found = run_together(spark, write_clean, write_quarantine, files.images.count)
+    Files().write(join_path(qualify(spark, output), CLASSES_FILE), json.dumps(dict(heights)).encode())
     result = Extraction(clean, quarantine, images_found, clean.count())
     log.info("Found %d images and wrote %d clean rows to %s", result.images_found, result.rows_written, output)
     return result

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kerbsight.concurrency import run_together
-from kerbsight.operators.evaluation.predictions import numbered_file_boxes, prediction_file_elements
-from kerbsight.operators.experiments.validators import unreadable_results, validation_reports
-from kerbsight.sinks.reports import write_metrics_reports
+from kerbsight.operators.evaluation.predictions import faulty_elements, numbered_file_boxes, prediction_file_elements
+from kerbsight.operators.experiments.validators import judged_results, validation_reports
+from kerbsight.sinks.reports import new_edition, write_metrics_reports
 from kerbsight.sinks.tables import write_table
-from kerbsight.storage import join_path
+from kerbsight.storage import checkpoint, join_path
 
 
 def write_with_quarantine(rows: DataFrame, rejects: DataFrame, output: str, table: str) -> DataFrame:
@@ -23,17 +23,18 @@ def write_with_quarantine(rows: DataFrame, rejects: DataFrame, output: str, tabl
 
 
 def write_validation_reports(validator_results: DataFrame, validation_folders: DataFrame, output: str) -> DataFrame:
-    """Write ``reports/<project>/metrics.json`` and ``metrics.txt``, a ``summary`` table, and the unreadable results."""
-    reports = validation_reports(validator_results, validation_folders)
-    stored = write_with_quarantine(reports, unreadable_results(validator_results), output, "summary")
-    write_metrics_reports(stored, "project", join_path(output, "reports"))
-    return stored
+    """Publish an edition with a report per project, a ``summary`` table and the unreadable results."""
+    judged = checkpoint(judged_results(validator_results))
+    unreadable = judged.where("NOT is_readable").drop("is_readable").distinct()
+    with new_edition(judged.sparkSession, output) as edition:
+        summary = write_with_quarantine(validation_reports(judged, validation_folders), unreadable, edition, "summary")
+        write_metrics_reports(summary, "project", edition)
+    return summary
 
 
 def ingest_prediction_files(
     validation_folders: DataFrame, output: str, id_digits: int = 8, class_offset: int = 0
 ) -> DataFrame:
     """Write the ``boxes`` of all saved ``predictions.json`` files, and quarantine broken files and bad elements."""
-    elements = prediction_file_elements(validation_folders, id_digits, class_offset)
-    rejects = elements.where("fault IS NOT NULL").select("path", "position", "fault", "element")
-    return write_with_quarantine(numbered_file_boxes(elements), rejects, output, "boxes")
+    elements = checkpoint(prediction_file_elements(validation_folders, id_digits, class_offset))
+    return write_with_quarantine(numbered_file_boxes(elements), faulty_elements(elements), output, "boxes")

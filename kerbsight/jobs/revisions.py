@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbsight.jobs.extract import CLEAN_TABLE, IMAGE_TABLE
+from kerbsight.jobs.extract import CLEAN_TABLE, IMAGE_TABLE, extracted_heights
 from kerbsight.operators.dataset import revisions
 from kerbsight.operators.extraction.images import MEASURED_IMAGES
 from kerbsight.sinks.upserts import UpsertTable
@@ -30,6 +30,10 @@ class CleanTable:
         original = read_clean(self.spark, join_path(self.folder, CLEAN_TABLE))
         return revisions.overlay_revisions(original, self._revised.read())
 
+    def revised_frames(self) -> DataFrame:
+        """The current rows of the revised frames alone. Every such frame also has a row with a null ``class``."""
+        return self._revised.read()
+
     def quarantined_revisions(self) -> DataFrame:
         """The label files whose current version is malformed, so that their frames have no rows."""
         malformed = self._revised.read().where("state = 'malformed'")
@@ -43,4 +47,5 @@ class CleanTable:
         winners = revisions.winning_revisions(label_files, label_revisions)
         measured = self.spark.read.schema(MEASURED_IMAGES).parquet(join_path(self.folder, IMAGE_TABLE))
         pending = revisions.unapplied_revisions(winners, self._revised.read())
-        self._revised.upsert(revisions.revise_frames(pending, measured, calib_files))
+        heights = extracted_heights(self.spark, self.folder)
+        self._revised.upsert(revisions.revise_frames(pending, measured, calib_files, heights))

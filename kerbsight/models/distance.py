@@ -3,14 +3,18 @@
 The functions take clean objects with a ``split``. They learn from ``train`` and are judged on ``val``.
 """
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.classes import CLASS_HEIGHTS_M, CLASS_IDS
+from kerbsight.classes import CLASS_HEIGHTS_M, CLASS_IDS, DEFAULT_HEIGHT_M
 from kerbsight.functions.columns import exprs, lookup, named
 from kerbsight.models.linear import LinearModel, bounded
 from kerbsight.storage import checkpoint
 
+_FIXED_HEIGHT = f"coalesce({lookup(CLASS_HEIGHTS_M, 'class')}, {DEFAULT_HEIGHT_M}D)"
 _BELOW_HORIZON = "(bbox_top + bbox_height - cy)"
 
 # The pinhole formula gives depth, from a guessed height. These terms explain its log ratio to the true distance.
@@ -30,23 +34,28 @@ def measurable(objects: DataFrame) -> DataFrame:
     return objects.where("fx > 0 AND bbox_width > 0 AND bbox_height > 0 AND true_depth_m > 0")
 
 
-def fit_class_heights(objects: DataFrame) -> DataFrame:
-    """The least-squares height of each class for the pinhole formula, and its error beside the fixed height's."""
+def _pinhole_terms(objects: DataFrame) -> DataFrame:
     sides = measurable(objects).where("split IN ('train', 'val')")
-    rows = checkpoint(
-        sides.selectExpr("class", "split", "fx / bbox_height AS per_metre", "true_distance_m AS distance")
-    )
-    fits = (
-        rows.where("split = 'train'")
-        .groupBy("class")
-        .agg(
-            *exprs(
-                "count(*) AS n_train",
-                "try_divide(sum(per_metre * distance), sum(per_metre * per_metre)) AS fitted_height_m",
-            )
-        )
+    return sides.selectExpr("class", "split", "fx / bbox_height AS per_metre", "true_distance_m AS distance")
+
+
+def _fitted_heights(terms: DataFrame) -> DataFrame:
+    height = "try_divide(sum(per_metre * distance), sum(per_metre * per_metre)) AS fitted_height_m"
+    return terms.where("split = 'train'").groupBy("class").agg(*exprs("count(*) AS n_train", height))
+
+
+def class_heights(objects: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Each class's ``height_m``: the least-squares one where ``height_fitted``, and otherwise the fixed one."""
+    listed = objects.sparkSession.createDataFrame(pa.table({"class": pa.array(sorted(set(classes)), pa.string())}))
+    return listed.join(_fitted_heights(_pinhole_terms(objects)), "class", "left").selectExpr(
+        "class", f"coalesce(fitted_height_m, {_FIXED_HEIGHT}) AS height_m", "isnotnull(fitted_height_m) AS height_fitted"
     )
-    heights = fits.withColumns(named(fixed_height_m=lookup(CLASS_HEIGHTS_M, "class")))
+
+
+def fit_class_heights(objects: DataFrame) -> DataFrame:
+    """The least-squares height of each class for the pinhole formula, and its error beside the fixed height's."""
+    rows = checkpoint(_pinhole_terms(objects))
+    heights = _fitted_heights(rows).withColumns(named(fixed_height_m=_FIXED_HEIGHT))
     errors = (
         f"sqrt(avg(pow({kind}_height_m * per_metre - distance, 2))) AS {kind}_rmse_m" for kind in ("fitted", "fixed")
     )

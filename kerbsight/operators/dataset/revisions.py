@@ -4,6 +4,8 @@ A revision holds the whole new file, or null for a deletion. The newest edit cou
 times a revision beats the original, and a higher ``revision_id`` beats a lower one.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +51,15 @@ def unapplied_revisions(winners: DataFrame, revised_frames: DataFrame) -> DataFr
     return compared.where("applied IS NULL OR struct(edited_at, revision_id) > applied").drop("applied")
 
 
-def revise_frames(winners: DataFrame, measured_images: DataFrame, calib_files: DataFrame) -> DataFrame:
+def revise_frames(
+    winners: DataFrame, measured_images: DataFrame, calib_files: DataFrame, heights: Mapping[str, float]
+) -> DataFrame:
     """The :data:`REVISED_FRAMES` rows of some winning revisions. Only their own files are parsed."""
-    versions = checkpoint(
-        parse_labels(winners, FRAME_OBJECT_FIELDS).withColumn("state", F.expr(FILE_STATE)).drop("faults")
-    )
+    parsed = parse_labels(winners, FRAME_OBJECT_FIELDS, {name: place for place, name in enumerate(heights)})
+    versions = checkpoint(parsed.withColumn("state", F.expr(FILE_STATE)).drop("faults"))
     cameras = parse_calibration(calib_files.join(versions, "file_name", "left_semi"))
     frames = complete_frames(ParsedFiles(measured_images, versions, cameras), also=["revision_id"])
-    return clean_rows(frames, also=["revision_id"]).unionByName(
+    return clean_rows(frames, ["revision_id"], heights).unionByName(
         versions.select("image_id", "revision_id", "edited_at", "state"), allowMissingColumns=True
     )
 

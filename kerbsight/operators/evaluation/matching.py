@@ -7,12 +7,13 @@ log row for, so an image on which it found nothing still counts against its reca
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.classes import CLASS_IDS
 from kerbsight.functions.geometry import Box, Overlap
 from kerbsight.functions.overlaps import taken_objects
 from kerbsight.operators.evaluation.predictions import BOX_FIELDS
@@ -24,6 +25,7 @@ from kerbsight.storage import checkpoint
 # The ten IoU thresholds, in percent, over which mAP50-95 is averaged (Lin et al., 2014).
 IOU_PCTS = tuple(range(50, 100, 5))
 
+TRUTH_FIELDS = ("class_id", *CORNERS)
 BOX_AND_OBJECT = Overlap(Box.sized("box"), Box.cornered("object"))
 
 
@@ -47,6 +49,12 @@ class Matches:
     def largest_run(self) -> int:
         return self.source.largest_run
 
+    def stored(self) -> Matches:
+        """Compute the matches once. Their ``source`` then also reads the stored rows, and not the log."""
+        scenes = checkpoint(self.scenes)
+        packed = scenes.where("NOT is_crowded").selectExpr(*self.source.keys, "boxes", "image_objects AS objects")
+        return replace(self, source=replace(self.source, packed=packed), scenes=scenes)
+
     def boxes(self) -> DataFrame:
         """One row per ``box``, with its ``slot`` in the scene and the ``object`` it takes at the first threshold."""
         rows = self.scenes.selectExpr("*", "posexplode(boxes) AS (slot, box)")
@@ -89,24 +97,30 @@ class Matches:
         )
 
 
-def ground_truth(label_files: DataFrame, predictions: DataFrame | None = None, also: Sequence[str] = ()) -> DataFrame:
+def ground_truth(
+    label_files: DataFrame,
+    predictions: DataFrame | None = None,
+    also: Sequence[str] = (),
+    class_ids: Mapping[str, int] = CLASS_IDS,
+) -> DataFrame:
     """Each image's ``objects``, with class, corners and the label fields named in ``also``.
 
     Detectors usually score a small part of a corpus. Given their log, only the labels of its images are parsed.
     """
-    return objects_by_image(label_files, ("class_id", *CORNERS, *also), predictions)
+    return objects_by_image(label_files, (*TRUTH_FIELDS, *also), predictions, class_ids)
 
 
 def match(scenes: Scenes, truth: DataFrame, iou_pcts: Sequence[int] = (50,), by_class: bool = True) -> Matches:
     """Match every scene to its image's objects, at each threshold on its own."""
-    rows = scenes.with_truth(truth).packed.withColumn("is_spill", F.lit(False))
+    rows = scenes.with_truth(truth).packed.selectExpr("*", "false AS is_spill", "false AS is_crowded")
     if scenes.crowded is not None:
         hot_truth = checkpoint(scenes.hot_images.join_to(truth, ["image_id"], "left_semi"))
-        thinned = _thin_out_crowded(scenes, hot_truth, iou_pcts, by_class)
+        thinned = _thin_out_crowded(scenes, hot_truth, iou_pcts, by_class).withColumn("is_crowded", F.lit(True))
         rows = rows.unionByName(scenes.join_by_image(thinned, hot_truth, "left", salt="get(boxes, 0).pred_id"))
     paired = rows.selectExpr(
         *scenes.keys,
         "is_spill",
+        "is_crowded",
         "boxes",
         "coalesce(if(is_spill, NULL, objects), array()) AS objects",
         "objects AS image_objects",

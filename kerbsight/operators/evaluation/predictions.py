@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbsight.classes import CLASS_IDS
 from kerbsight.functions import json_values
-from kerbsight.functions.columns import all_once, exprs, once
+from kerbsight.functions.columns import all_once, exprs, once, one_of
 from kerbsight.functions.text import is_finite
 from kerbsight.operators.extraction.names import text_files
 
@@ -18,28 +20,33 @@ MAX_DETECTIONS = 300
 # The score from which a deployed detector would report a box.
 CONFIDENT_SCORE = 0.25
 
+KNOWN_CLASS_IDS = tuple(CLASS_IDS.values())
 GEOMETRY = ("bbox_left", "bbox_top", "bbox_width", "bbox_height")
 BOX_FIELDS = ("pred_id", "class_id", *GEOMETRY, "score")
 BOX_COLUMNS = ("pred_id", "run", "image_id", "class_id", *GEOMETRY, "score")
 
-_KNOWN_CLASS = f"category_id IN {tuple(CLASS_IDS.values())}"
 _SOUND_SCORE = "score >= 0 AND score <= 1"
 _SOUND_BOX = " AND ".join(["size(bbox) = 4", *(is_finite(f"get(bbox, {index})") for index in range(4))])
 REJECTED_OUTCOMES = ("bad_class", "bad_score", "bad_box")
-OUTCOME = f"""CASE WHEN category_id IS NULL AND bbox IS NULL AND score IS NULL THEN 'nothing_found'
-                   WHEN ({_KNOWN_CLASS}) IS NOT TRUE THEN 'bad_class'
-                   WHEN ({_SOUND_SCORE}) IS NOT TRUE THEN 'bad_score'
-                   WHEN ({_SOUND_BOX}) IS NOT TRUE THEN 'bad_box'
-                   WHEN bbox[2] <= 0 OR bbox[3] <= 0 THEN 'no_area'
-                   ELSE 'ok' END"""
 
 _GEOMETRY_OF_LOG_ROW = ", ".join(f"get(bbox, {index}) AS {name}" for index, name in enumerate(GEOMETRY))
 BOX_OF_LOG_ROW = f"struct(pred_id, category_id AS class_id, {_GEOMETRY_OF_LOG_ROW}, score)"
 
 
-def is_usable(min_score: float = 0.0) -> str:
+def outcome(class_ids: Collection[int] = KNOWN_CLASS_IDS) -> str:
+    """What a log row is: an image without a box, one of the :data:`REJECTED_OUTCOMES`, or a usable box."""
+    return f"""CASE WHEN category_id IS NULL AND bbox IS NULL AND score IS NULL THEN 'nothing_found'
+                    WHEN ({one_of("category_id", class_ids)}) IS NOT TRUE THEN 'bad_class'
+                    WHEN ({_SOUND_SCORE}) IS NOT TRUE THEN 'bad_score'
+                    WHEN ({_SOUND_BOX}) IS NOT TRUE THEN 'bad_box'
+                    WHEN bbox[2] <= 0 OR bbox[3] <= 0 THEN 'no_area'
+                    ELSE 'ok' END"""
+
+
+def is_usable(min_score: float = 0.0, class_ids: Collection[int] = KNOWN_CLASS_IDS) -> str:
     """The SQL condition for a log row with a known class, four finite box values and a score in ``[min_score, 1]``."""
-    return f"({_KNOWN_CLASS} AND {_SOUND_SCORE} AND score >= {float(min_score)!r}D AND {_SOUND_BOX})"
+    known = one_of("category_id", class_ids)
+    return f"({known} AND {_SOUND_SCORE} AND score >= {float(min_score)!r}D AND {_SOUND_BOX})"
 
 
 def usable_boxes(predictions: DataFrame, min_score: float = 0.0) -> DataFrame:
@@ -48,14 +55,14 @@ def usable_boxes(predictions: DataFrame, min_score: float = 0.0) -> DataFrame:
     return usable.select("run", "image_id", "box.*").select(*BOX_COLUMNS).distinct()
 
 
-def rejected_predictions(predictions: DataFrame) -> DataFrame:
+def rejected_predictions(predictions: DataFrame, class_ids: Collection[int] = KNOWN_CLASS_IDS) -> DataFrame:
     """The invalid rows of the log, with their ``outcome``."""
-    return predictions.withColumn("outcome", F.expr(OUTCOME)).where(f"outcome IN {REJECTED_OUTCOMES}")
+    return predictions.withColumn("outcome", F.expr(outcome(class_ids))).where(f"outcome IN {REJECTED_OUTCOMES}")
 
 
 def prediction_validation(predictions: DataFrame, label_files: DataFrame) -> DataFrame:
     """Per run and outcome: distinct predictions, their further copies, and those on images without a label file."""
-    distinct = predictions.groupBy("pred_id", "run", "image_id", F.expr(f"{OUTCOME} AS outcome")).count()
+    distinct = predictions.groupBy("pred_id", "run", "image_id", F.expr(f"{outcome()} AS outcome")).count()
     scenes = distinct.groupBy("run", "image_id", "outcome").agg(*exprs("count(*) AS n", "sum(count - 1) AS repeats"))
     labelled = text_files(label_files).selectExpr("image_id", "true AS labelled")
     return (
@@ -100,8 +107,20 @@ def prediction_file_elements(validation_folders: DataFrame, id_digits: int = 8,
     )
 
 
+def faulty_elements(elements: DataFrame) -> DataFrame:
+    return elements.where("fault IS NOT NULL").select("path", "position", "fault", "element")
+
+
 def numbered_file_boxes(elements: DataFrame) -> DataFrame:
     """The good elements, numbered by ``det_no`` within their file and image so that element order does not matter."""
     best_first = Window.partitionBy("path", "image_id").orderBy(F.desc("score"), "class_id", *GEOMETRY)
     det_no = (F.row_number().over(best_first) - 1).alias("det_no")
     return elements.where("fault IS NULL").select("path", "image_id", det_no, "class_id", *GEOMETRY, "score")
+
+
+def as_prediction_log(file_boxes: DataFrame) -> DataFrame:
+    """:func:`numbered_file_boxes` as log rows, with each file as a run. ``pred_id`` is unique within a run and image."""
+    bbox = f"array({', '.join(GEOMETRY)}) AS bbox"
+    return file_boxes.selectExpr(
+        "bigint(det_no) AS pred_id", "path AS run", "image_id", "class_id AS category_id", bbox, "score"
+    )

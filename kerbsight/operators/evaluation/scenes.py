@@ -8,7 +8,7 @@ plan for it that gives the same result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbsight.functions.columns import exprs
 from kerbsight.limits import max_group_boxes
-from kerbsight.operators.evaluation.predictions import BOX_OF_LOG_ROW, is_usable
+from kerbsight.operators.evaluation.predictions import BOX_OF_LOG_ROW, KNOWN_CLASS_IDS, is_usable
 from kerbsight.operators.ordering import running_totals, shuffle_by
 from kerbsight.operators.skew import CountedTable, hot_keys, salted_join
 from kerbsight.storage import checkpoint
@@ -118,15 +118,12 @@ def rank_boxes(boxes: DataFrame, keys: Sequence[str], largest_group: int | None
     return running_totals(boxes, keys, order, {"place": "1"}, {"n_boxes": "1"}, largest_group)
 
 
-def group_scenes(predictions: DataFrame, min_score: float = 0.0, versions: Sequence[str] = ()) -> Scenes:
-    """Gather the usable predictions that score at least ``min_score``. A repeated ``pred_id`` counts once.
-
-    ``versions`` names further columns that tell scenes apart, for a log that holds several states of them.
-    """
-    keys = [*SCENE, *versions]
+def group_scenes(predictions: DataFrame, min_score: float = 0.0, class_ids: Collection[int] = KNOWN_CLASS_IDS) -> Scenes:
+    """Gather the usable predictions that score at least ``min_score``. A repeated ``pred_id`` counts once."""
+    keys = list(SCENE)
     sizes = group_sizes(predictions)
     limit = max_group_boxes(predictions.sparkSession)
-    rows = predictions.selectExpr(*keys, f"if({is_usable(min_score)}, {BOX_OF_LOG_ROW}, NULL) AS box")
+    rows = predictions.selectExpr(*keys, f"if({is_usable(min_score, class_ids)}, {BOX_OF_LOG_ROW}, NULL) AS box")
     crowded = None
     if sizes.scene > limit:
         large = hot_keys(predictions, keys, limit)

@@ -66,7 +66,7 @@ def input_rejects(files: ParsedFiles) -> DataFrame:
 def label_line_outcomes(label_files: DataFrame) -> DataFrame:
     """Label lines counted by first token and fate, which exposes short lines and misspelt classes."""
     outcome = f"""CASE WHEN NOT {labels.IS_FULL_LINE} THEN 'short'
-                       WHEN NOT {labels.IS_TARGET_CLASS} THEN 'other_class'
+                       WHEN NOT {labels.is_target_class()} THEN 'other_class'
                        WHEN NOT {text.all_numbers(text.to_numbers(labels.NUMBER_TOKENS))} THEN 'bad_number'
                        ELSE 'kept' END"""
     verdict = f"named_struct('first_token', get(line.tokens, 0), 'outcome', {outcome})"

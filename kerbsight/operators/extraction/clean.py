@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from kerbsight.classes import CLASS_HEIGHTS_M, EMPTY_CLASS
+from kerbsight.classes import CLASS_HEIGHTS_M, CLASS_IDS, EMPTY_CLASS
 from kerbsight.functions.columns import named
 from kerbsight.operators.extraction.calibration import INTRINSICS, parse_calibration
 from kerbsight.operators.extraction.features import add_all_features
@@ -29,9 +29,11 @@ class ParsedFiles(NamedTuple):
     cameras: DataFrame
 
 
-def parse_files(images: DataFrame, label_files: DataFrame, calib_files: DataFrame) -> ParsedFiles:
-    by_image = not label_files.isStreaming
-    labels = parse_labels(label_files_by_image(label_files) if by_image else label_files, FRAME_OBJECT_FIELDS)
+def parse_files(
+    images: DataFrame, label_files: DataFrame, calib_files: DataFrame, classes: Iterable[str] = CLASS_IDS
+) -> ParsedFiles:
+    by_image, class_ids = not label_files.isStreaming, {name: place for place, name in enumerate(classes)}
+    labels = parse_labels(label_files_by_image(label_files) if by_image else label_files, FRAME_OBJECT_FIELDS, class_ids)
     return ParsedFiles(measure_images(images), labels, parse_calibration(calib_files, by_image))
 
 
@@ -64,9 +66,11 @@ def clean_rows(
     return frame_objects(frames, heights).selectExpr(*CLEAN_COLUMNS, *also)
 
 
-def clean_objects(images: DataFrame, label_files: DataFrame, calib_files: DataFrame) -> DataFrame:
-    """The clean table of three raw folders."""
-    return clean_rows(complete_frames(parse_files(images, label_files, calib_files)))
+def clean_objects(
+    images: DataFrame, label_files: DataFrame, calib_files: DataFrame, heights: Mapping[str, float] = CLASS_HEIGHTS_M
+) -> DataFrame:
+    """The clean table of three raw folders, for the classes that have a height."""
+    return clean_rows(complete_frames(parse_files(images, label_files, calib_files, heights)), heights=heights)
 
 
 def object_rows(clean: DataFrame) -> DataFrame:

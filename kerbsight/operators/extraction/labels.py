@@ -5,7 +5,7 @@ A file is parsed within its own row. Numbering its objects and judging it as a w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -28,14 +28,12 @@ TOKENIZED_LINES = (
     f"transform({text.lines('content')}, (raw, at) -> named_struct('line_no', at, 'tokens', {text.tokens('raw')}))"
 )
 IS_FULL_LINE = f"size(line.tokens) >= {MIN_TOKENS}"
-IS_TARGET_CLASS = one_of("get(line.tokens, 0)", CLASS_IDS)
 NUMBER_TOKENS = f"slice(line.tokens, {FIRST_NUMBER_TOKEN + 1}, {len(NUMBERS)})"
 
 _OBJECT_FIELDS = {
     "object_idx": "position",
     "line_no": "line.line_no",
     "class": "line.words[0]",
-    "class_id": lookup(CLASS_IDS, "line.words[0]"),
     "truncation_token": "line.words[1]",
     "occlusion_token": "line.words[2]",
     **{name: f"line.numbers[{index}]" for index, name in enumerate(NUMBERS)},
@@ -47,9 +45,13 @@ def with_plain_spaces(files: DataFrame) -> DataFrame:
     return files.withColumns(named(content=text.plain_spaces("content")))
 
 
-def _per_kept_line(**fields: str) -> str:
+def is_target_class(classes: Iterable[str] = CLASS_IDS) -> str:
+    return one_of("get(line.tokens, 0)", classes)
+
+
+def _per_kept_line(classes: Iterable[str], **fields: str) -> str:
     members = ", ".join(f"'{name}', {value}" for name, value in fields.items())
-    kept = f"filter({TOKENIZED_LINES}, line -> {IS_FULL_LINE} AND {IS_TARGET_CLASS})"
+    kept = f"filter({TOKENIZED_LINES}, line -> {IS_FULL_LINE} AND {is_target_class(classes)})"
     return f"transform({kept}, line -> named_struct('line_no', line.line_no, {members}))"
 
 
@@ -58,16 +60,19 @@ def label_files_by_image(label_files: DataFrame) -> DataFrame:
     return text_files(label_files).repartition("image_id")
 
 
-def parse_labels(label_files: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+def parse_labels(
+    label_files: DataFrame, fields: Sequence[str] = ALL_FIELDS, class_ids: Mapping[str, int] = CLASS_IDS
+) -> DataFrame:
     """The ``*.txt`` files with ``image_id``, and ``objects``, ``malformed`` and ``faults`` in place of ``content``.
 
-    ``objects`` has the chosen fields of each full line of a target class; other lines are dropped unchecked. One bad
+    ``objects`` has the chosen fields of each full line of a mapped class; other lines are dropped unchecked. One bad
     number in such a line makes the file ``malformed``, and ``faults`` then gives each ``line_no`` and ``bad_token``.
     """
     files = with_plain_spaces(text_files(label_files))
-    typed = _per_kept_line(words="slice(line.tokens, 1, 3)", numbers=text.to_numbers(NUMBER_TOKENS))
-    checked = _per_kept_line(bad_token=text.first_non_number(NUMBER_TOKENS))
-    members = ", ".join(f"'{name}', {_OBJECT_FIELDS[name]}" for name in fields)
+    typed = _per_kept_line(class_ids, words="slice(line.tokens, 1, 3)", numbers=text.to_numbers(NUMBER_TOKENS))
+    checked = _per_kept_line(class_ids, bad_token=text.first_non_number(NUMBER_TOKENS))
+    values = _OBJECT_FIELDS | {"class_id": f"int({lookup(class_ids, 'line.words[0]')})"}
+    members = ", ".join(f"'{name}', {values[name]}" for name in fields)
     return files.selectExpr("*", f"{once(typed)} AS kept").selectExpr(
         "* EXCEPT (content, kept)",
         f"transform(kept, (line, position) -> named_struct({members})) AS objects",
@@ -76,7 +81,12 @@ def parse_labels(label_files: DataFrame, fields: Sequence[str] = ALL_FIELDS) ->
     )
 
 
-def objects_by_image(label_files: DataFrame, fields: Sequence[str], images: DataFrame | None = None) -> DataFrame:
+def objects_by_image(
+    label_files: DataFrame,
+    fields: Sequence[str],
+    images: DataFrame | None = None,
+    class_ids: Mapping[str, int] = CLASS_IDS,
+) -> DataFrame:
     """``image_id`` and ``objects`` for every sound label file, even an empty one, partitioned for a join.
 
     With ``images``, a table that has an ``image_id``, the files of all other images are not parsed.
@@ -84,7 +94,7 @@ def objects_by_image(label_files: DataFrame, fields: Sequence[str], images: Data
     files = label_files_by_image(label_files)
     if images is not None:
         files = files.join(images.select("image_id").distinct(), "image_id", "left_semi")
-    return parse_labels(files, fields).where("NOT malformed").select("image_id", "objects")
+    return parse_labels(files, fields, class_ids).where("NOT malformed").select("image_id", "objects")
 
 
 def sound_objects(parsed: DataFrame) -> DataFrame:

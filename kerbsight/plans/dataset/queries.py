@@ -13,7 +13,6 @@ from kerbsight.operators.dataset import configs, export, funnel, splits
 from kerbsight.plans.views import clean_view, objects_by_saved_split
 from kerbsight.sinks.tables import write_table_by
 from kerbsight.sources.clean import read_clean
-from kerbsight.sources.folders import read_text_files
 from kerbsight.sources.inputs import read_input
 from kerbsight.storage import join_path, scratch_folder
 
@@ -81,8 +80,7 @@ def label_round_trip(spark: SparkSession, data_dir: str, output: str | None = No
     raw = RawInputs.from_data_folder(spark, data_dir)
     clean = _stored_clean(raw, output)
     written = export_jobs.build_dataset(clean, raw.images, join_path(output, "labels_only"), labels_only=True)
-    label_files = read_text_files(spark, [join_path(written.version, "labels", side) for side in splits.SIDES])
-    return export.label_round_trip(label_files, written.manifest, clean, EXPORT_CLASS_IDS)
+    return export.label_round_trip(written.dataset.label_files(), written.manifest, clean, EXPORT_CLASS_IDS)
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,4 +125,4 @@ def refresh_dataset(spark: SparkSession, data_dir: str, output: str | None = Non
         lambda: export_jobs.build_dataset(original, raw.images, target),
         lambda: table.merge(read_input(spark, data_dir, "label_revisions"), raw.labels, raw.calibration),
     )
-    return export_jobs.refresh_dataset(table.read(), raw.images, target)
+    return export_jobs.refresh_dataset(table.revised_frames(), raw.images, target)

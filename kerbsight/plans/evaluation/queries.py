@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbsight.concurrency import run_together
+from kerbsight.functions.columns import union_all
 from kerbsight.jobs import evaluate, reports
+from kerbsight.jobs.export import export_by_sides
+from kerbsight.jobs.extract import RawInputs
+from kerbsight.operators.dataset.configs import configured_names
 from kerbsight.operators.dataset.revisions import current_label_files
+from kerbsight.operators.dataset.splits import saved_sides
 from kerbsight.operators.evaluation import (
     bootstrap,
     calibration,
@@ -13,21 +23,33 @@ from kerbsight.operators.evaluation import (
     coverage,
     curves,
     diagnostics,
+    head_to_head,
     matching,
     precision,
     predictions,
+    summaries,
     suppression,
 )
 from kerbsight.operators.evaluation.matching import IOU_PCTS, ground_truth
 from kerbsight.operators.evaluation.scenes import group_scenes
 from kerbsight.operators.experiments.artifacts import run_arguments
 from kerbsight.operators.experiments.comparisons import run_pairs
+from kerbsight.operators.experiments.reports import metric_reports, saved_reports
+from kerbsight.operators.experiments.validators import validated_models
+from kerbsight.operators.extraction.clean import ParsedFiles, clean_rows, complete_frames, parse_files
 from kerbsight.operators.extraction.labels import LOCATION
 from kerbsight.plans.extraction.queries import camera_intrinsics
 from kerbsight.plans.views import all_matches, confident_matches, scored_truth
+from kerbsight.sinks.reports import new_edition
 from kerbsight.sinks.tables import write_table
 from kerbsight.sources.inputs import read_input
-from kerbsight.storage import join_path, scratch_folder
+from kerbsight.storage import checkpoint, join_path, scratch_folder
+
+_EXPORT_SCORES = (
+    "config_name STRING, run STRING, class_id INT, class_name STRING, model STRING, n_images BIGINT, "
+    "n_unscored BIGINT, n_truth BIGINT, n_predictions BIGINT, score_pct INT, precision DOUBLE, recall DOUBLE, "
+    "f1_score DOUBLE, ap50 DOUBLE, ap50_95 DOUBLE"
+)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +66,36 @@ def evaluate_runs(spark: SparkSession, data_dir: str, output: str | None = None)
     return evaluate.evaluate_runs(_log(spark, data_dir), _labels(spark, data_dir), output)
 
 
+def validate_on_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export a dataset for every config along the saved split, and score every run on each one's val side."""
+    output = output or scratch_folder(spark, "validation")
+    raw, configs = RawInputs.from_data_folder(spark, data_dir), read_input(spark, data_dir, "dataset_configs")
+    models = metric_reports(saved_reports(read_input(spark, data_dir, "run_files"))).selectExpr("run", "model_path AS model")
+    parsed, sides = parse_files(*raw), saved_sides(read_input(spark, data_dir, "saved_splits"))
+    shared = (partial(checkpoint, rows) for rows in (parsed.images, parsed.cameras, sides, models))
+    images, cameras, sides, weights, names = run_together(spark, *shared, partial(configured_names, configs))
+
+    def validate(config_name: str, edition: str) -> DataFrame:
+        folder, class_names = f"config={quote(config_name, safe='')}", names[config_name]
+        files = ParsedFiles(images, parse_files(*raw, class_names.values()).labels, cameras)
+        target = join_path(output, "datasets", folder)
+        dataset = export_by_sides(clean_rows(complete_frames(files)), raw.images, sides, target, class_names)
+        scores = evaluate.validate_on_export(dataset.config, _log(spark, data_dir), join_path(edition, folder), weights)
+        return scores.withColumn("config_name", F.lit(config_name))
+
+    with new_edition(spark, output) as edition:
+        scores = run_together(spark, *(partial(validate, config_name, edition) for config_name in names))
+    return union_all([spark.createDataFrame([], _EXPORT_SCORES).limit(0), *scores])
+
+
+def score_saved_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score every saved ``predictions.json`` against the labels, and write its report."""
+    folders = read_input(spark, data_dir, "validation_folders")
+    models = validated_models(read_input(spark, data_dir, "validator_results"), folders)
+    output = output or scratch_folder(spark, "saved-predictions")
+    return evaluate.score_saved_predictions(folders, _labels(spark, data_dir), output, models)
+
+
 def prediction_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count each run's usable, empty, invalid and repeated rows, and quarantine the invalid ones."""
     log = _log(spark, data_dir)
@@ -116,8 +168,8 @@ def average_precision_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average precision from bounded score histograms that merge across shards of images."""
-    return precision.approx_average_precision(precision.score_summaries(all_matches(spark, data_dir, IOU_PCTS)))
+    """Average precision within a proven error, from small summaries that merge across shards of images."""
+    return summaries.approx_average_precision(all_matches(spark, data_dir, IOU_PCTS))
 
 
 def map_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +222,13 @@ def worst_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that each variant newly finds, and those that it loses, against its baseline."""
     pairs = run_pairs(read_input(spark, data_dir, "experiment_runs"))
-    return diagnostics.variant_regressions(confident_matches(spark, data_dir), pairs)
+    return head_to_head.variant_regressions(confident_matches(spark, data_dir), pairs)
+
+
+def footage_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What baseline and variant detect on footage without labels, and how far they agree there."""
+    pairs = run_pairs(read_input(spark, data_dir, "experiment_runs"))
+    return head_to_head.footage_trial(_log(spark, data_dir), _labels(spark, data_dir), pairs)
 
 
 def detection_distances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from kerbsight.jobs.reports import write_validation_reports, write_with_quaranti
 from kerbsight.operators.experiments import artifacts, comparisons, lineage, progress, reports, validators
 from kerbsight.sinks.tables import write_table
 from kerbsight.sources.inputs import read_input
-from kerbsight.storage import join_path, scratch_folder
+from kerbsight.storage import checkpoint, join_path, scratch_folder
 
 
 def _run_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,13 @@ def run_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the headline metrics of every run's saved report, and quarantine the broken reports."""
-    saved, output = _reports(spark, data_dir), output or scratch_folder(spark, "reports")
+    saved, output = checkpoint(_reports(spark, data_dir)), output or scratch_folder(spark, "reports")
     return write_with_quarantine(reports.metric_reports(saved), reports.broken_reports(saved), output, "metrics")
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the per-class metrics of the saved reports, and list the reports whose lists do not line up."""
-    saved, output = _reports(spark, data_dir), output or scratch_folder(spark, "reports")
+    saved, output = checkpoint(_reports(spark, data_dir)), output or scratch_folder(spark, "reports")
     return write_with_quarantine(reports.per_class_metrics(saved), reports.unaligned_reports(saved), output, "classes")
 
 

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbsight.models import distance, forecast, miss_risk, shapes
+from kerbsight.classes import CLASS_IDS, RARE_CLASSES
+from kerbsight.jobs.extract import RawInputs, recalibrate
+from kerbsight.models import distance, effects, forecast, miss_risk, shapes
 from kerbsight.operators.dataset.export import label_coordinates
+from kerbsight.operators.dataset.splits import saved_sides
+from kerbsight.operators.experiments.reports import metric_reports, saved_reports
 from kerbsight.plans.experiments.queries import run_arguments, training_epochs
 from kerbsight.plans.views import clean_view, confident_matches, objects_by_saved_split
+from kerbsight.schemas import CLEAN_COLUMNS
+from kerbsight.sources.inputs import read_input
 from kerbsight.storage import checkpoint, scratch_folder
 
 
@@ -21,6 +30,17 @@ def fit_class_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance.fit_class_heights(objects_by_saved_split(spark, data_dir))
 
 
+def recalibrate_clean_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, classes: Sequence[str] = (*CLASS_IDS, *RARE_CLASSES)
+) -> DataFrame:
+    """Extract a clean table that includes the rare classes, with heights learnt from the training side."""
+    raw, sides = RawInputs.from_data_folder(spark, data_dir), saved_sides(read_input(spark, data_dir, "saved_splits"))
+    extraction, heights = recalibrate(raw, sides, classes, output or scratch_folder(spark, "extraction"))
+    # The broadcast side has one row per listed class.
+    rows = extraction.clean.join(F.broadcast(heights), "class", "left")
+    return rows.selectExpr(*CLEAN_COLUMNS, "height_m AS class_height_m", "height_fitted")
+
+
 def distance_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn distance from box, class and camera, save the model, and predict the held-out objects."""
     objects = checkpoint(
@@ -41,3 +61,12 @@ def miss_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_accuracy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best mAP50-95 as forecast from its first ten epochs and its settings."""
     return forecast.final_accuracy_forecast(training_epochs(spark, data_dir), run_arguments(spark, data_dir))
+
+
+def architecture_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each architecture's effect on mAP50-95, apart from those of epochs, batch, image size, rate and freezing."""
+    metrics = metric_reports(saved_reports(read_input(spark, data_dir, "run_files")))
+    logs = training_epochs(spark, data_dir), run_arguments(spark, data_dir)
+    return effects.architecture_effects(
+        effects.observations(read_input(spark, data_dir, "experiment_runs"), metrics, *logs)
+    )

@@ -16,8 +16,8 @@ _TABLE_ENTRY = re.compile(r"part-.*|[^=]+=.*|_.*|\..*\.crc|\.spark-staging-.*")
 def table_writer(rows: DataFrame, location: str) -> DataFrameWriter:
     """A writer that replaces an earlier table. A folder that holds anything else stops the job instead."""
     entries = Files().entries(qualify(rows.sparkSession, location))
-    if foreign := [name for name, _ in entries if not _TABLE_ENTRY.fullmatch(name)]:
-        raise FileExistsError(f"{location} is not a table and will not be overwritten: it holds {min(foreign)}")
+    if foreign := next((entry.name for entry in entries if not _TABLE_ENTRY.fullmatch(entry.name)), None):
+        raise FileExistsError(f"{location} is not a table and will not be overwritten: it holds {foreign}")
     return rows.write.mode("overwrite").options(path=str(location), partitionOverwriteMode="static")
 
 

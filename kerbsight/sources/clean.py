@@ -1,4 +1,4 @@
-"""The stored clean table."""
+"""The stored clean table, and the class heights that go into it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,3 +15,8 @@ def read_clean(spark: SparkSession, location: str) -> DataFrame:
         raise ValueError(f"{location} is not a clean table: it lacks {', '.join(missing)}")
     columns = (f"nanvl({name}, NULL) AS {name}" if kind == "DOUBLE" else name for name, kind in CLEAN_TYPES.items())
     return spark.read.schema(CLEAN).parquet(str(location)).selectExpr(*columns)
+
+
+def read_class_heights(spark: SparkSession, location: str) -> dict[str, float]:
+    """A stored table with one row per ``class`` and its ``height_m``, as extraction takes it."""
+    return dict(sorted(spark.read.schema("class STRING, height_m DOUBLE").parquet(str(location)).collect()))

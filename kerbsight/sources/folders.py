@@ -3,22 +3,26 @@
 Spark's file sources skip zero-byte files, but an empty label file means something: a frame without objects. They also
 read pictures whole where a few header bytes would do. So folders are listed and read by tasks.
 
-The ``read_*`` functions take either a folder or, if the location ends in ``.parquet``, the table that stands for one.
-A large corpus is best kept in many folders: pass them all, and each is listed by a task of its own.
+The ``read_*`` functions take one or more folders or, if the location ends in ``.parquet``, the table that stands for one.
+Those for flat folders also take a ``.list``: text with the full URI of one file per line, such as a store's inventory.
+
+The task that lists a mounted folder only streams its names, and sizes and times are fetched in parallel. HDFS and object
+stores answer with a whole folder at once, so there a very large corpus needs many folders or a list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbsight.sources.tables import read_table_at
-from kerbsight.storage import Files, checkpoint, qualify, spread_files
+from kerbsight.sources.tables import read_table_at, with_row_positions
+from kerbsight.storage import Entry, Files, checkpoint, qualify, spread_files
 
 Location = str | Sequence[str]
 
@@ -26,36 +30,55 @@ _ENTRY = "folder STRING, name STRING, is_file BOOLEAN, length BIGINT, modified_u
 _ARROW_ENTRY = pa.struct(
     {"folder": pa.string(), "name": pa.string(), "is_file": pa.bool_(), "length": pa.int64(), "modified_us": pa.int64()}
 )
+_ARROW_DETAILS = pa.struct({"length": pa.int64(), "modified_us": pa.int64()})
 _ENTRIES_PER_BATCH = 10_000
 _READS_IN_FLIGHT = 8
 
 
 def _entries(folders: DataFrame, recursive: bool) -> DataFrame:
-    """What the folders hold: ``name`` relative to ``folder``, with ``uri``, ``length`` and ``modified_at``."""
+    """What the folders hold: ``name`` relative to ``folder``, ``uri``, and the ``details`` that the listing knows."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = Files()
         for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                entries = files.entries(folder, recursive)
-                for start in range(0, len(entries), _ENTRIES_PER_BATCH):
-                    rows = [
-                        (folder, name, entry.is_file, entry.size, (entry.mtime_ns or 0) // 1000)
-                        for name, entry in entries[start : start + _ENTRIES_PER_BATCH]
-                    ]
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_ENTRY))
+            rows = ((folder, *entry) for folder in batch[0].to_pylist() for entry in files.entries(folder, recursive))
+            while some := list(islice(rows, _ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, _ARROW_ENTRY))
 
     return (
         folders.repartition(folders.sparkSession.sparkContext.defaultParallelism, "folder")
         .mapInArrow(list_folders, _ENTRY)
-        .selectExpr("*", "concat(folder, '/', name) AS uri", "timestamp_micros(modified_us) AS modified_at")
+        .selectExpr("*", "concat(folder, '/', name) AS uri", "struct(length, modified_us) AS details")
     )
 
 
+def _complete_details(uris: pa.Array, details: pa.Array) -> pa.Array:
+    files = Files()
+
+    def complete(uri: str, known: dict | None) -> dict:
+        if known and known["modified_us"] is not None:
+            return known
+        if (info := files.info(uri)).type == FileType.NotFound:
+            raise FileNotFoundError(f"No such file: {uri}")
+        return Entry.of(uri, info)._asdict()
+
+    with ThreadPoolExecutor(_READS_IN_FLIGHT) as pool:
+        return pa.array(list(pool.map(complete, uris.to_pylist(), details.to_pylist())), _ARROW_DETAILS)
+
+
 def _stored_listing(entries: DataFrame) -> DataFrame:
-    """Fix a listing, so that all steps and task attempts see the same files while the folders change."""
-    stored = checkpoint(entries)
-    return spread_files(stored, "uri", stored.count())
+    """Fix a listing, so that all steps and task attempts see the same files while the folders change.
+
+    It gains ``length`` and ``modified_at``, which are fetched only for the steps that use them.
+    """
+    fixed = checkpoint(entries)
+    known = "details" if "details" in fixed.columns else F.lit(None).cast("string")
+    details = F.arrow_udf(_complete_details, "length BIGINT, modified_us BIGINT")("uri", known)
+    return (
+        spread_files(fixed, "uri", fixed.count())
+        .withColumn("details", details)
+        .selectExpr("* EXCEPT (details)", "details.length", "timestamp_micros(details.modified_us) AS modified_at")
+    )
 
 
 def _folder_table(spark: SparkSession, location: Location) -> DataFrame:
@@ -67,17 +90,24 @@ def _folder_table(spark: SparkSession, location: Location) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.explode(F.lit(folders)).alias("folder"))
 
 
+def named_files(uris: DataFrame) -> DataFrame:
+    """The listing of the files whose ``uri`` a table names, as :func:`list_files` gives it. No folder is listed."""
+    return _stored_listing(uris.selectExpr("substring_index(uri, '/', -1) AS file_name", "uri"))
+
+
 def list_files(spark: SparkSession, location: Location) -> DataFrame:
-    """The files directly inside one or more folders: ``file_name``, ``uri``, ``length`` and ``modified_at``."""
+    """The files directly inside folders, or on a list: ``file_name``, ``uri``, ``length`` and ``modified_at``."""
+    if _has_ending(location, ".list"):
+        return named_files(spark.read.text(str(location)).toDF("uri").where("uri != ''").distinct())
     files = _entries(_folder_table(spark, location), recursive=False).where("is_file")
-    return _stored_listing(files.selectExpr("name AS file_name", "uri", "length", "modified_at"))
+    return _stored_listing(files.selectExpr("name AS file_name", "uri", "details"))
 
 
 def list_tree(spark: SparkSession, root: Location) -> DataFrame:
     """Everything inside the subfolders of ``root``, which are walked in parallel. ``path`` is relative to the root."""
     subfolders = _entries(_folder_table(spark, root), recursive=False).where("NOT is_file").selectExpr("uri AS folder")
     tree = _entries(subfolders, recursive=True).selectExpr(
-        "concat(substring_index(folder, '/', -1), '/', name) AS path", "uri", "is_file", "modified_at"
+        "concat(substring_index(folder, '/', -1), '/', name) AS path", "uri", "is_file", "details"
     )
     return _stored_listing(tree)
 
@@ -94,14 +124,23 @@ def _text_of(uri: str) -> Column:
     return F.arrow_udf(_texts, "STRING")(uri)
 
 
+def with_texts(listing: DataFrame) -> DataFrame:
+    """``file_name``, ``modified_at`` and ``content`` of the files of a listing."""
+    return listing.select("file_name", "modified_at", _text_of("uri").alias("content"))
+
+
+def _has_ending(location: Location, ending: str) -> bool:
+    return not isinstance(location, list | tuple) and str(location).rstrip("/").endswith(ending)
+
+
 def _is_table(location: Location) -> bool:
-    return not isinstance(location, list | tuple) and str(location).rstrip("/").endswith(".parquet")
+    return _has_ending(location, ".parquet")
 
 
 def read_images(spark: SparkSession, location: Location) -> DataFrame:
     """An image table, which has each file's ``content``, or a folder's listing, which has its ``uri`` instead."""
     if _is_table(location):
-        return read_table_at(spark, location, "image_files")
+        return with_row_positions(read_table_at(spark, location, "image_files"))
     return list_files(spark, location).withColumn("removed_at", F.lit(None).cast("timestamp"))
 
 
@@ -109,8 +148,7 @@ def read_text_files(spark: SparkSession, location: Location, endings: Sequence[s
     """Label or calibration files: ``file_name``, ``modified_at`` and ``content``."""
     if _is_table(location):
         return read_table_at(spark, location, "label_files")
-    files = list_files(spark, location).where(F.substring_index("file_name", ".", -1).isin(*endings))
-    return files.select("file_name", "modified_at", _text_of("uri").alias("content"))
+    return with_texts(list_files(spark, location).where(F.substring_index("file_name", ".", -1).isin(*endings)))
 
 
 def read_dataset_configs(spark: SparkSession, location: Location) -> DataFrame:

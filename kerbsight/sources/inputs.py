@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbsight.sources import folders
 from kerbsight.sources.tables import read_table, table_location
-from kerbsight.storage import Files, join_path, qualify
+from kerbsight.storage import exists, join_path
 
 _FOLDER_READERS = {
     "image_files": folders.read_images,
@@ -18,6 +18,7 @@ _FOLDER_READERS = {
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<table>.parquet``. Without it, a table that stands for a folder is read from the folder ``<table>``."""
-    if table in _FOLDER_READERS and not Files().exists(qualify(spark, table_location(data_dir, table))):
-        return _FOLDER_READERS[table](spark, join_path(data_dir, table))
-    return read_table(spark, data_dir, table)
+    if table not in _FOLDER_READERS:
+        return read_table(spark, data_dir, table)
+    location = table_location(data_dir, table)
+    return _FOLDER_READERS[table](spark, location if exists(spark, location) else join_path(data_dir, table))

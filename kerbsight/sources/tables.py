@@ -19,3 +19,9 @@ def read_table_at(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table_at(spark, table_location(data_dir, table), table)
+
+
+def with_row_positions(table: DataFrame) -> DataFrame:
+    """Add ``source_file`` and ``source_row`` to a Parquet scan, by which a task can fetch a large value later on."""
+    source_file = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file"
+    return table.selectExpr("*", source_file, "_metadata.row_index AS source_row")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
@@ -68,19 +70,23 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """Gives a function like :func:`stored` for tables that are needed only inside the block.
-
-    They lie in a new folder, which is removed when the block ends. Nothing that outlives it may read them.
-    """
-    folder = scratch_folder(spark, purpose)
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A new folder inside ``parent``, which is removed when the block ends."""
+    folder = join_path(parent, f"{purpose}-{uuid.uuid4().hex}")
     try:
-        yield lambda rows: _write_and_read(rows, join_path(folder, uuid.uuid4().hex))
+        yield folder
     finally:
         system, path = _hadoop_path(spark, folder)
         system.delete(path, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a function like :func:`stored` for tables that are removed when the block ends."""
+    with temporary_folder(spark, shared_folder(spark), purpose) as folder:
+        yield lambda rows: _write_and_read(rows, join_path(folder, uuid.uuid4().hex))
+
+
 def spread_files(rows: DataFrame, key: str, n_files: int) -> DataFrame:
     """Partition rows that each stand for a file to read or write. Their own size says nothing about that work."""
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK), key)
@@ -98,12 +104,38 @@ def qualify(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _hadoop_path(spark, location)
+    return system.exists(path)
+
+
 def split_uri(uri: str) -> tuple[str, str]:
     """Cut a qualified URI into its file system, such as ``file:`` or ``s3a://bucket``, and the rest."""
     root = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?|", uri).group()
     return root, uri[len(root) :]
 
 
+class Entry(NamedTuple):
+    """A file or folder, by its path below the listed folder. Size and time are null where they cost a further call."""
+
+    name: str
+    is_file: bool
+    length: int | None = None
+    modified_us: int | None = None
+
+    @classmethod
+    def of(cls, name: str, info: arrow_fs.FileInfo) -> Entry:
+        return cls(name, info.is_file, info.size, (info.mtime_ns or 0) // 1000)
+
+
+def _scan_mounted(folder: str, prefix: str, recursive: bool) -> Iterator[Entry]:
+    with os.scandir(folder) as found:
+        for entry in found:
+            yield Entry(prefix + entry.name, entry.is_file())
+            if recursive and entry.is_dir():
+                yield from _scan_mounted(entry.path, f"{prefix}{entry.name}/", recursive)
+
+
 class Files:
     """Reads and writes single files by qualified URI, with one connection per file system."""
 
@@ -127,11 +159,14 @@ class Files:
     def exists(self, uri: str) -> bool:
         return self.info(uri).type != arrow_fs.FileType.NotFound
 
-    def entries(self, uri: str, recursive: bool = False) -> list[tuple[str, arrow_fs.FileInfo]]:
-        """What a folder holds, as paths relative to it with their details. An absent folder holds nothing."""
+    def entries(self, uri: str, recursive: bool = False) -> Iterator[Entry]:
+        """What a folder holds; nothing if it is absent. A mounted folder is streamed, and any other is listed whole."""
         system, path = self.locate(uri)
-        found = system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True, recursive=recursive))
-        return [(entry.path[len(path) :].lstrip("/"), entry) for entry in found]
+        if system.type_name != "local":
+            found = system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+            yield from (Entry.of(info.path[len(path) :].lstrip("/"), info) for info in found)
+        elif os.path.isdir(path):
+            yield from _scan_mounted(path, "", recursive)
 
     def make_folder(self, uri: str) -> None:
         system, path = self.locate(uri)

@@ -1,18 +1,14 @@
-"""Streaming jobs over the prediction log."""
+"""Live counts of the prediction log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbsight.functions.columns import exprs
 from kerbsight.operators.evaluation.curves import RUN_CLASS
-from kerbsight.operators.evaluation.matching import ground_truth, match
 from kerbsight.operators.evaluation.predictions import CONFIDENT_SCORE, is_usable
-from kerbsight.operators.evaluation.scenes import SCENE, group_scenes
-from kerbsight.sinks.upserts import UpsertTable
-from kerbsight.storage import checkpoint, join_path
 from kerbsight.streaming.runner import TableKeeper
 
 
@@ -48,65 +44,3 @@ class HourlyPredictions(TableKeeper):
         return self._start(
             hours.withColumn("window_start", F.col("window.start")).drop("window"), self.table.upsert, interval
         )
-
-
-class LiveEvaluation(TableKeeper):
-    """Each run's true, false and missed counts per class at IoU 0.5, for its confident boxes.
-
-    A later, better box may take an object from an earlier one. So each batch matches the scenes that it touches
-    twice, without and with its own boxes, and adds the difference to the totals. Other scenes are not matched again.
-    """
-
-    SCHEMA = "run STRING, class_id INT, tp BIGINT, fp BIGINT, fn BIGINT, precision DOUBLE, recall DOUBLE"
-    KEYS = RUN_CLASS
-    _SEEN = "run STRING, image_id STRING, pred_id BIGINT, category_id INT, bbox ARRAY<DOUBLE>, score DOUBLE"
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
-        self._seen = UpsertTable(spark, join_path(output, "boxes"), self._SEEN, keys=())
-
-    def start(
-        self,
-        predictions: DataFrame,
-        label_files: DataFrame,
-        interval: str | None = None,
-        min_score: float = CONFIDENT_SCORE,
-    ) -> StreamingQuery:
-        """``label_files`` is a fixed table, which is parsed once."""
-        truth = checkpoint(ground_truth(label_files))
-
-        def store(rows: DataFrame, batch: int) -> None:
-            # Of the other rows, one per scene is enough to remember that the run has seen the image.
-            visits = rows.groupBy(*SCENE).agg(
-                *exprs("min(pred_id) AS pred_id", f"any({is_usable(min_score)}) AS has_box")
-            )
-            empty_visits = visits.where("has_box IS NOT TRUE").drop("has_box")
-            arrived = checkpoint(rows.where(is_usable(min_score)).unionByName(empty_visits, allowMissingColumns=True))
-            earlier = self._seen.read(before=batch, only=arrived.select(*SCENE))
-            self._seen.upsert(arrived, batch)
-            self.table.upsert(self._totals(_changes(earlier, arrived, truth, min_score)), batch)
-
-        return self._start(predictions.drop("scored_at"), store, interval)
-
-    def _totals(self, changes: DataFrame) -> DataFrame:
-        counts = (f"coalesce({name}, 0) + more_{name} AS {name}" for name in ("tp", "fp", "fn"))
-        return (
-            changes.join(self.table.read(), list(RUN_CLASS), "left")
-            .selectExpr(*RUN_CLASS, *counts)
-            .selectExpr("*", "try_divide(tp, tp + fp) AS precision", "try_divide(tp, tp + fn) AS recall")
-        )
-
-
-def _changes(earlier: DataFrame, arrived: DataFrame, truth: DataFrame, min_score: float) -> DataFrame:
-    """What some scenes add to the counts now (``sign`` 1), less what they added before (``sign`` -1)."""
-    versions = earlier.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(
-        arrived.selectExpr("*", "1 AS sign")
-    )
-    matches = match(group_scenes(checkpoint(versions), min_score, versions=["sign"]), truth)
-    return matches.tallies().groupBy(*RUN_CLASS).agg(
-        *exprs(
-            "sum(sign * tp_50) AS more_tp",
-            "sum(sign * (n - tp_50)) AS more_fp",
-            "sum(sign * (n_truth - tp_50)) AS more_fn",
-        )
-    )

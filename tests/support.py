@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbsight import schemas
@@ -18,6 +19,8 @@ from kerbsight.limits import MAX_BROADCAST_ROWS, MAX_GROUP_BOXES, MAX_WINDOW_ROW
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

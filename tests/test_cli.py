@@ -2,12 +2,14 @@
 
 import json
 import logging
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from kerbsight.cli import build_parser, main
 from kerbsight.plans.catalog import all_queries
+from kerbsight.sinks.reports import current_edition
 from tests.builders import arrow_table, at, label, prediction, street_folders, training_log, write_folder, write_tables
 from tests.support import rows
 
@@ -48,15 +50,40 @@ def test_prepare_takes_its_classes_from_a_config(spark, tmp_path):
     ]
 
 
-def test_evaluate_scores_against_a_label_folder(spark, tmp_path):
+def only_report(spark, output) -> dict:
+    (path,) = Path(current_edition(spark, output)).glob("reports/*/metrics.json")
+    return json.loads(path.read_text())
+
+
+def test_evaluate_scores_against_a_label_folder_and_its_detections_score_the_same(spark, tmp_path):
     data = write_tables(tmp_path / "data", predictions=[prediction(1, (10, 20, 50, 100), 0.9, 2, image_id="000002")])
-    run(
-        "evaluate",
-        predictions=f"{data}/predictions.parquet",
-        labels=street_folders(tmp_path)[1],
-        output=tmp_path / "out",
-    )
-    assert set(json.loads((tmp_path / "out/reports/run/metrics.json").read_text())["metrics_global"].values()) == {1}
+    labels, out = street_folders(tmp_path)[1], tmp_path / "out"
+    run("evaluate", predictions=f"{data}/predictions.parquet", labels=labels, output=out, weights="run=best.pt")
+    report = only_report(spark, out)
+    assert (set(report["metrics_global"].values()), report["model"]) == ({1}, "best.pt")
+    run("score-saved", detections=report["predictions_json"], labels=labels, output=out)
+    assert only_report(spark, out) == report | {"model": None}
+
+
+def test_a_sixth_class_goes_from_raw_labels_to_a_validation(spark, tmp_path):
+    raw = dict(zip(("images", "labels", "calibration"), street_folders(tmp_path), strict=True))
+    log = [prediction(1, (100, 50, 200, 100), 0.9, 5, image_id="000004")]
+    data = write_tables(tmp_path / "data", predictions=log, saved_splits=[("000004.png", "train", at())])
+    run("recalibrate", **raw, splits=f"{data}/saved_splits.parquet", classes="Tram", output=tmp_path / "fit")
+    run("extract", **raw, heights=tmp_path / "fit/class_heights", output=tmp_path / "out")
+    trams = spark.read.parquet(str(tmp_path / "out/clean")).where("class != 'None'")
+    assert rows(trams, "class", "fallback_distance_m") == [("Tram", pytest.approx(13))]
+
+    run("export", clean=tmp_path / "out/clean", images=raw["images"], dataset=tmp_path / "set", classes="Tram=5")
+    run("validate", config=tmp_path / "set/dataset.yaml", predictions=f"{data}/predictions.parquet", output=tmp_path)
+    per_class = only_report(spark, tmp_path)["metrics_per_class"]
+    assert (per_class["class_names"], per_class["ap"]) == ({"5": "Tram"}, [1])
+
+
+def test_raw_inputs_may_be_several_folders():
+    words = "extract --images a b --labels c.list --calibration d.parquet --output e".split()
+    args = build_parser().parse_args(words)
+    assert (args.images, args.labels, args.calibration) == (["a", "b"], "c.list", "d.parquet")
 
 
 def test_an_ingested_results_folder_can_be_queried(spark, tmp_path):

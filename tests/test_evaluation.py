@@ -1,24 +1,28 @@
 """Suppression, matching and the metrics built on them, against hand-worked cases and brute force."""
 
-import json
 import random
 from collections import defaultdict
 from contextlib import nullcontext
-from pathlib import Path
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from kerbsight.classes import CLASS_IDS
-from kerbsight.jobs.evaluate import evaluate_runs
-from kerbsight.operators.evaluation import bootstrap, calibration, consensus, coverage, curves, precision, suppression
+from kerbsight.operators.evaluation import (
+    bootstrap,
+    calibration,
+    consensus,
+    coverage,
+    curves,
+    precision,
+    summaries,
+    suppression,
+)
 from kerbsight.operators.evaluation.matching import IOU_PCTS, ground_truth, match, match_detections
 from kerbsight.operators.evaluation.scenes import group_scenes
-from kerbsight.operators.experiments.reports import metric_reports, saved_reports
 from kerbsight.plans.evaluation import queries
 from kerbsight.plans.statements import statement
-from kerbsight.sources.folders import read_run_files
-from kerbsight.sources.tables import read_table
 from tests import brute_force
 from tests.builders import at, frame, label, prediction
 from tests.support import assert_same_table, data_folder, rows, settings, small_tasks, sql_result
@@ -139,14 +143,14 @@ def test_consensus_equals_brute_force(spark, is_hot):
     assert dict(groups) == brute_force.components(brute_force.best_first(log))
 
 
-@PLANS
-def test_calibration_equals_brute_force(spark, is_hot):
+@pytest.mark.parametrize("steps_per_task", [None, 10, 4])
+def test_calibration_equals_brute_force(spark, steps_per_task):
     log, truth = crowd(2, 80, 4, 900)
     boxes = brute_force.best_first(log)
     taken, outcomes = brute_force.match(boxes, truth, 50), defaultdict(list)
     for found in boxes:
         outcomes[found.run, found.class_id].append((found.score, taken[found.pred_id] is not None))
-    with small_tasks(spark, boxes=10) if is_hot else nullcontext():
+    with small_tasks(spark, boxes=steps_per_task) if steps_per_task else nullcontext():
         steps = rows(calibration.score_calibration(matched(spark, log, truth)))
     assert steps == [
         (*key, *step, step[3] / step[2])
@@ -191,22 +195,54 @@ def test_resamples_do_not_depend_on_how_curves_are_cut(spark):
         assert_same_table(bootstrap.resampled_map(matched(spark, log, truth), 30).toArrow(), whole)
 
 
-def test_summaries_of_shards_merge_into_a_close_estimate(spark):
-    data_dir = data_folder("sf0.01")
-    log, truth = read_table(spark, data_dir, "predictions"), ground_truth(read_table(spark, data_dir, "label_files"))
-    shards = [match(group_scenes(log.where(f"pmod(hash(image_id), 2) = {shard}")), truth, IOU_PCTS) for shard in (0, 1)]
-    first, second = map(precision.score_summaries, shards)
-    merged = precision.approx_average_precision(first.union(second)).toArrow()
-    assert_same_table(merged, queries.approx_average_precision(spark, data_dir).toArrow())
-
-    exact = {
-        (row["run"], row["class_id"]): row for row in sql_result(statement("average_precision"), data_dir).to_pylist()
-    }
-    assert merged.num_rows == len(exact)
-    for estimate in merged.to_pylist():
+def assert_within_allowed_error(estimates, exact_rows: list[dict]) -> None:
+    exact, estimates = {(row["run"], row["class_id"]): row for row in exact_rows}, estimates.toArrow().to_pylist()
+    assert len(estimates) == len(exact)
+    for estimate in estimates:
         truth = exact[estimate["run"], estimate["class_id"]]
         assert (estimate["n_truth"], estimate["n_predictions"]) == (truth["n_truth"], truth["n_predictions"])
-        assert all(abs(estimate[ap] - truth[ap]) <= (0.005 if truth[ap] else 0) for ap in ("ap50", "ap50_95"))
+        allowed = min(0.005, estimate.get("max_error", 1) + 1e-12)
+        assert all(abs(estimate[ap] - truth[ap]) <= (allowed if truth[ap] else 0) for ap in ("ap50", "ap50_95"))
+
+
+def test_estimates_are_close_on_ordinary_data(spark):
+    data_dir = data_folder("sf0.01")
+    exact = sql_result(statement("average_precision"), data_dir).to_pylist()
+    assert_within_allowed_error(queries.approx_average_precision(spark, data_dir), exact)
+
+
+def test_summaries_of_shards_merge_into_a_close_estimate_wherever_scores_pile_up(spark):
+    draw, truth = random.Random(1), {f"i{n}": [(0, (0, 0, 10, 10))] for n in range(3000)}
+    true_and_false_scores = {
+        "close": lambda: (0.5004, 0.5001),
+        "near_zero": lambda: (draw.uniform(1, 3) * 1e-15, draw.uniform(0, 2) * 1e-15),
+        "near_one": lambda: (1 - draw.uniform(0, 2) * 1e-12, 1 - draw.uniform(0, 3) * 1e-12),
+    }
+    boxes = [
+        (box, score, 0, run, image)
+        for run, scores in true_and_false_scores.items()
+        for image in truth
+        for box, score in zip([(0, 0, 10, 10), (50, 0, 10, 10)], scores(), strict=True)
+    ]
+    matches = matched(spark, [prediction(n, *box) for n, box in enumerate(boxes)], truth, IOU_PCTS).stored()
+    shards = (replace(matches, scenes=matches.scenes.where(f"pmod(hash(image_id), 2) = {shard}")) for shard in (0, 1))
+    first, second = map(summaries.score_summaries, shards)
+    assert first.where("run = 'near_zero'").count() < 1500
+    exact = precision.average_precision(matches).toArrow().to_pylist()
+    assert_within_allowed_error(summaries.estimate_average_precision(first.union(second)), exact)
+
+
+def test_hand_worked_operating_points(spark):
+    truth = {"a": [(0, (20 * n, 0, 10, 10)) for n in range(10)] + [(1, (0, 50, 5, 5))]}
+    # Two hits, a miss and seven more hits: precision dips to 2/3 and climbs back to 9/10.
+    lefts = [0, 20, 500, 40, 60, 80, 100, 120, 140, 160, 600]
+    log = [prediction(n, (left, 0, 10, 10), 1 - n / 16) for n, left in enumerate(lefts)]
+    assert rows(curves.operating_points(matched(spark, log, truth)).drop("run")) == [
+        (0, 80, 7 / 16, 0.9, 0.9),
+        (0, 90, 7 / 16, 0.9, 0.9),
+        (0, 95, 15 / 16, 1, 0.2),
+        *((1, target, None, None, 0) for target in (80, 90, 95)),
+    ]
 
 
 @pytest.mark.parametrize("data", ["awkward", "sf0.01"])
@@ -223,33 +259,3 @@ def test_an_image_counts_once_across_days(spark):
     log = [prediction(day, (0, 0, 1, 1), 0.5, hour=24 * day) for day in range(3)]
     totals = coverage.coverage_totals(coverage.daily_coverage(frame(spark, "predictions", log + log)))
     assert rows(totals.where("scored_day = 'ALL'")) == [("ALL", -1, 3, 1), ("ALL", 0, 3, 1)]
-
-
-def test_evaluation_writes_reports_boxes_and_rejects(spark, tmp_path):
-    labels = label_files(spark, TWO_CARS).union(frame(spark, "label_files", [("b.txt", at(), label(box="wxyz"))]))
-    evaluate_runs(frame(spark, "predictions", THREE_BOXES[:1]), labels, str(tmp_path))
-    log = [
-        *THREE_BOXES,
-        prediction(4, (0, 0, 1), 0.5),
-        prediction(5, (50, 0, 5, 5), 0.3, 4),
-        prediction(6, None, None, None, "../up"),
-    ]
-    metrics = evaluate_runs(frame(spark, "predictions", log), labels, str(tmp_path))
-
-    text = (tmp_path / "reports/run/metrics.json").read_text()
-    report = json.loads(text)
-    assert text == (tmp_path / "reports/run/metrics.txt").read_text()
-    assert report["metrics_per_class"]["ap50"] == [1, None, None, None, None]
-    assert report["confusion_matrix"] == [[2, 0, 0, 0, 0, 0], *[[0] * 6] * 4, [0, 0, 0, 0, 1, 0]]
-    saved = [
-        json.loads(line)
-        for part in Path(report["predictions_json"]).glob("*.json")
-        for line in part.read_text().splitlines()
-    ]
-    assert sorted(box["score"] for box in saved) == [0.3, 0.7, 0.9]
-    assert list(saved[0]) == ["image_id", "category_id", "bbox", "score"]
-    assert rows(spark.read.parquet(str(tmp_path / "rejected_predictions")), "pred_id", "outcome") == [(4, "bad_box")]
-    assert rows(spark.read.parquet(str(tmp_path / "rejected_labels")), "file_name") == [("b.txt",)]
-
-    read_back = metric_reports(saved_reports(read_run_files(spark, str(tmp_path / "reports"))))
-    assert rows(read_back, *metrics.columns[5:]) == rows(metrics, *metrics.columns[5:])

@@ -1,6 +1,7 @@
 """Run artifacts, validation reports and the run catalog. The damaged files are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from kerbsight.operators.experiments import artifacts, progress, reports
 from kerbsight.operators.experiments.validators import latest_validation_run
 from kerbsight.plans.experiments import queries
 from kerbsight.plans.statements import statement
+from kerbsight.sinks.reports import current_edition
 from kerbsight.sinks.upserts import UpsertTable
 from kerbsight.sources.folders import read_run_files, read_validation_folders
 from kerbsight.sources.tables import read_table
@@ -83,9 +85,10 @@ def test_validation_reports_match_their_statement_and_their_files(spark, awkward
     data_dir = awkward if data == "awkward" else data_folder(data)
     written = queries.validation_report(spark, data_dir, str(tmp_path))
     assert_same_table(written.drop("report_json").toArrow(), sql_result(statement("validation_summaries"), data_dir))
+    edition = Path(current_edition(spark, tmp_path))
     for row in written.collect():
         for name in ("metrics.json", "metrics.txt"):
-            assert (tmp_path / "reports" / row.project / name).read_bytes() == row.report_json.encode()
+            assert (edition / "reports" / row.project / name).read_bytes() == row.report_json.encode()
         report = json.loads(row.report_json)
         assert (report["model"], "metrics_per_class" in report) == (row.model, row.layout == "box")
         assert row.layout != "box" or tuple(report["metrics_global"].values()) == row[6:11]
@@ -97,7 +100,7 @@ def test_a_report_is_spelt_exactly_and_replaced_whole(spark, tmp_path):
             spark, "validator_results", [(1, "p", "größe.pt", at(), json.dumps(payload)), (2, "p", "x", at(1), "{")]
         )
         write_validation_reports(results, frame(spark, "validation_folders", []), str(tmp_path))
-        return (tmp_path / "reports/p/metrics.json").read_text(encoding="utf-8")
+        return Path(current_edition(spark, tmp_path), "reports/p/metrics.json").read_text(encoding="utf-8")
 
     def spelt(**parts) -> str:
         return json.dumps(
@@ -115,7 +118,14 @@ def test_a_report_is_spelt_exactly_and_replaced_whole(spark, tmp_path):
         confusion_matrix=[[1]],
     )
     assert written({"results_dict": {"z": "1", "a": None}}) == spelt(metrics_global={"z": "1", "a": None})
-    assert rows(spark.read.parquet(str(tmp_path / "quarantine")), "result_id") == [(2,)]
+    assert rows(spark.read.parquet(f"{current_edition(spark, tmp_path)}/quarantine"), "result_id") == [(2,)]
+
+
+def test_a_project_that_left_the_input_has_no_current_report(spark, tmp_path):
+    for projects in ("pq", "q"):
+        results = frame(spark, "validator_results", [(n, name, "m.pt", at(), "{}") for n, name in enumerate(projects)])
+        write_validation_reports(results, frame(spark, "validation_folders", []), str(tmp_path))
+        assert sorted(path.name for path in Path(current_edition(spark, tmp_path), "reports").iterdir()) == [*projects]
 
 
 @pytest.mark.parametrize("commits_before_stop", [1, 2])

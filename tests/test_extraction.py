@@ -1,5 +1,7 @@
 """Extraction from real folders, against values worked out by hand. The damaged files are made up for the tests."""
 
+import tracemalloc
+
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,6 +13,7 @@ from kerbsight.operators.extraction.labels import malformed_files, parse_labels,
 from kerbsight.schemas import CLEAN_COLUMNS
 from kerbsight.sources.clean import read_clean
 from kerbsight.sources.folders import read_images, read_text_files
+from kerbsight.storage import Files
 from tests.awkward import NOT_NUMBERS, awkward_tables
 from tests.builders import frame, jpeg, label, png, segment, street_folders, write_folder
 from tests.support import rows
@@ -60,6 +63,24 @@ def test_content_decides_the_format_and_thumbnails_do_not_count(spark, tmp_path)
     ]
 
 
+def test_a_list_of_files_reads_like_their_folder(spark, tmp_path):
+    folder = write_folder(tmp_path / "labels", {"a b.txt": label(), "empty.txt": "", "other.bak": "x"})
+    listed = "".join(f"{folder}/{name}\n" for name in ("a b.txt", "empty.txt", "empty.txt", "other.bak"))
+    (tmp_path / "labels.list").write_text(listed)
+    from_list = read_text_files(spark, tmp_path / "labels.list")
+    assert rows(from_list, "file_name", "content") == [("a b.txt", label()), ("empty.txt", "")]
+    assert rows(from_list) == rows(read_text_files(spark, folder))
+
+
+def test_a_mounted_folder_is_listed_without_holding_its_entries(tmp_path):
+    write_folder(tmp_path, {f"{n}.txt": "" for n in range(5000)})
+    tracemalloc.start()
+    n_files = sum(entry.is_file for entry in Files().entries(str(tmp_path)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_files == 5000 and peak < 100_000
+
+
 def test_one_bad_number_spoils_its_file(spark):
     files = frame(spark, "label_files", [row for row in awkward_tables()["label_files"] if row[0].startswith("bad")])
     assert sound_objects(parse_labels(files)).isEmpty()

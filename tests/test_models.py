@@ -1,6 +1,7 @@
 """Learned models and sketches, judged on held-out rows or against the exact answer."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,29 @@ def test_models_fall_back_when_there_is_nothing_to_fit_on(spark, tmp_path):
     assert rows(queries.final_accuracy_forecast(spark, data_dir)) == [("a", 0.25, 0.5, 0.25)]
 
 
+def test_groups_that_draw_the_same_fold_still_learn_from_each_other(spark):
+    groups = spark.range(100).where("pmod(xxhash64(id), 4) = 0").orderBy("id").limit(3)
+    assert rows(cross_predict(groups, "id", {"x": "id"}, "7"), "prediction") == [(pytest.approx(7),)] * 3
+
+
+def test_architecture_effects_solve_the_whole_ridge_system(spark):
+    settings = stated("run_arguments").pivot(index="run", columns="arg_key", values="arg_value")
+    runs = settings[["batch", "imgsz", "lr0", "freeze"]].apply(pd.to_numeric, errors="coerce").assign(
+        epochs=stated("training_epochs").groupby("run").size(), y=stated("metric_reports").set_index("run").map50_95
+    )
+    listed = sql_result("SELECT DISTINCT run, model FROM experiment_runs", data_folder("sf0.01")).to_pandas()
+    observed = listed.dropna().join(runs, on="run").query("batch > 0 and imgsz > 0 and lr0 > 0 and epochs > 0 and y == y")
+    design = pd.get_dummies(observed.model).join(np.log2(observed[["batch", "imgsz", "lr0", "epochs"]]))
+    design = design.assign(freeze=observed.freeze > 0, intercept=1).astype(float)
+    exact = np.linalg.solve(design.T @ design + np.diag(0.01 * (design.columns != "intercept")), design.T @ observed.y)
+
+    counts = observed.model.value_counts()
+    assert rows(queries.architecture_effects(spark, data_folder("sf0.01")), "term", "n_runs", "effect") == [
+        (term, counts.get(term, len(observed)), pytest.approx(effect, abs=1e-7))
+        for term, effect in sorted(zip(design.columns, exact, strict=True))
+    ]
+
+
 @pytest.mark.parametrize("query", [queries.distance_model, queries.miss_risk_model, queries.box_shape_clusters])
 def test_models_stay_finite_on_awkward_data(spark, awkward, query):
     numbers = query(spark, awkward).toPandas().select_dtypes("number")

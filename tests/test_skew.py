@@ -6,6 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from kerbsight.operators.experiments.comparisons import compare_runs
 from kerbsight.operators.graphs import ancestry, connected_components
 from kerbsight.operators.ordering import running_totals, summarise
 from kerbsight.operators.skew import hot_keys, salted_join
@@ -60,6 +61,23 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
         assert joined.select("key", F.spark_partition_id()).where("key = 0").distinct().count() > 2
 
 
+def test_a_baseline_that_a_third_of_all_pairs_share_is_split(spark, capsys):
+    runs = ("concat('run', if(id % 3 = 0, 0, id)) AS baseline_run", "concat('run', id + 1) AS variant_run")
+    pairs = spark.range(0, 60_000, 1, 8).selectExpr("id AS experiment_id", *runs)
+    metrics = spark.range(60_001).selectExpr("concat('run', id) AS run", "0.5D AS map50_95", "0.5D AS f1_score")
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with settings(spark, tiny_partitions):
+        compared = compare_runs(pairs, metrics)
+        assert compared.toArrow().num_rows == 60_000
+        compared.explain()
+    assert "SortMergeJoin(skew=true) [baseline_run" in capsys.readouterr().out
+
+
 def test_components_of_a_long_shuffled_path(spark):
     path = random.Random(2).sample(range(1, 500), 300)
     edges = spark.createDataFrame(

@@ -9,7 +9,7 @@ from kerbsight.functions.text import folder_name
 from kerbsight.sinks.files import write_files
 from kerbsight.sinks.tables import write_table
 from kerbsight.sinks.upserts import UpsertTable
-from kerbsight.storage import shared_folder, split_uri
+from kerbsight.storage import exists, scratch_tables, shared_folder, split_uri
 from tests.support import rows
 
 
@@ -18,15 +18,23 @@ def test_upserts_replace_and_delete_keys_across_snapshots(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3), {}
     assert table.read().isEmpty()
     for batch in range(7):
-        before = rows(table.read())
         changes, deleted = [(batch % 4, batch), (batch % 4, -batch - 1)], (batch + 1) % 4
         touched = spark.createDataFrame([(deleted,), (batch % 4,)], "key INT")
         table.upsert(spark.createDataFrame(changes, schema), touched=touched)
         table.upsert(spark.createDataFrame([(99, 99)], schema), batch)
         expected |= {deleted: [], batch % 4: changes}
         assert rows(table.read()) == sorted(row for kept in expected.values() for row in kept)
-        assert rows(table.read(before=batch)) == before
     assert len(list(tmp_path.glob("*-snapshot-*"))) == 3
+    table.replace(spark.createDataFrame([(7, 7)], schema))
+    assert rows(table.read()) == [(7, 7)]
+
+
+def test_scratch_tables_are_released_even_after_an_error(spark):
+    with pytest.raises(ConnectionError), scratch_tables(spark, "test") as store:
+        (file,) = store(spark.range(3).coalesce(1)).inputFiles()
+        assert exists(spark, file)
+        raise ConnectionError
+    assert not exists(spark, file) and exists(spark, shared_folder(spark))
 
 
 def test_a_folder_that_is_no_table_is_never_overwritten(spark, tmp_path):

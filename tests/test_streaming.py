@@ -12,14 +12,15 @@ from kerbsight.plans.statements import statement
 from kerbsight.plans.views import all_matches
 from kerbsight.sinks.upserts import UpsertTable
 from kerbsight.sources.tables import read_table
+from kerbsight.streaming.evaluation import LiveEvaluation
 from kerbsight.streaming.experiments import ExperimentLeaders
 from kerbsight.streaming.frames import CleanTableStream, OverdueFrames
-from kerbsight.streaming.predictions import HourlyPredictions, LiveEvaluation
+from kerbsight.streaming.predictions import HourlyPredictions
 from kerbsight.streaming.revisions import LabelFileStates
 from kerbsight.streaming.runner import read_stream
 from tests.awkward import awkward_tables
 from tests.builders import arrow_table, at, frame, label, prediction, report
-from tests.support import assert_same_table, rows, sql_result
+from tests.support import assert_same_table, rows, settings, sql_result
 
 RAW_TABLES = ("image_files", "label_files", "calib_files")
 
@@ -37,7 +38,8 @@ class Feed:
         for table, batch in batches.items():
             pq.write_table(arrow_table(table, batch), self.folder / table / f"{uuid.uuid4().hex}.parquet")
         streams = (read_stream(self.spark, self.folder / table, table) for table in self.tables)
-        self.job.start(*streams, *self.fixed, **self.options).awaitTermination()
+        self.query = self.job.start(*streams, *self.fixed, **self.options)
+        self.query.awaitTermination()
         return self.job.read()
 
 
@@ -86,6 +88,17 @@ def test_alerts_are_corrected_when_a_file_turns_up(spark, tmp_path):
     assert rows(alerts.drop("deadline")) == [("a.png", "late", "on_time"), ("b.png", "missing", "missing")]
 
 
+def test_a_deadline_is_24_hours_even_when_clocks_change(spark, tmp_path):
+    noon_before_the_change = 7 * 24 + 17
+    on_the_dot = [("a.txt", at(noon_before_the_change + 24), "")]
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        alerts = Feed(spark, tmp_path, OverdueFrames, RAW_TABLES).deliver(
+            image_files=[("a.png", at(noon_before_the_change), None, b"")], label_files=on_the_dot
+        )
+        (alert,) = alerts.toArrow().to_pylist()
+    assert tuple(alert.values()) == ("a.png", at(noon_before_the_change + 24), "on_time", "missing")
+
+
 def test_an_older_edit_never_overwrites_a_newer_one(spark, tmp_path, monkeypatch):
     def edit(number: int, name: str, hour: int, content: str | None) -> tuple:
         return (number, name, at(hour), at(99), content)
@@ -136,6 +149,15 @@ def test_live_scores_end_at_the_batch_scores(spark, awkward, tmp_path, monkeypat
     assert rows(live.where("startswith(run, 'lost')").drop("run")) == [(0, 0, 1, 0, 0, None)]
 
 
+def test_a_batch_of_live_scores_touches_only_its_own_scenes(spark, tmp_path):
+    labels = frame(spark, "label_files", [(f"{n}.txt", at(), label(box=(0, 0, 10, 10))) for n in range(200)])
+    feed = Feed(spark, tmp_path, LiveEvaluation, ["predictions"], labels)
+    feed.deliver(predictions=[prediction(n, (0, 0, 10, 10), 0.5, image_id=str(n % 200)) for n in range(600)])
+    scores = feed.deliver(predictions=[prediction(600, (0, 0, 10, 9), 0.9, image_id="7")])
+    assert rows(scores, "tp", "fp", "fn") == [(200, 401, 0)]
+    assert [state["numRowsUpdated"] for state in feed.query.lastProgress["stateOperators"]] == [1, 1]
+
+
 def test_a_leader_falls_when_a_preferred_copy_is_worse_or_broken(spark, tmp_path):
     members = [(1, "sweep", run, "variant", None) for run in "abb"] + [(2, "sweep", "c", "baseline", None)]
     feed = Feed(spark, tmp_path, ExperimentLeaders, ["run_files"], frame(spark, "experiment_runs", members))

@@ -192,6 +192,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs`` for each of the :func:`near_duplicate_groups`: the one with the smallest id."""
     kept = near_duplicate_groups(docs, minhash, id_col=id_col, text_col=text_col).where("kept").select(id_col)
-    survivors, place = docs.join(kept.hint("shuffle_hash"), docs[id_col] == kept[id_col], "left_semi"), unused_name(docs)
-    by_content = Window.partitionBy(id_col).orderBy(F.xxhash64(text_col))
+    survivors = docs.join(kept.hint("shuffle_hash"), docs[id_col] == kept[id_col], "left_semi")
+    place, by_content = unused_name(docs), Window.partitionBy(id_col).orderBy(F.xxhash64(text_col))
     return survivors.withColumn(place, F.row_number().over(by_content)).where(F.col(place) == 1).drop(place)

@@ -162,4 +162,4 @@ def nearest_neighbours(
         level = lists.withColumns({"block": F.expr(f"block div {_MERGE_FAN_IN}"), "share": share})
         lists = level.groupBy("block", "share").applyInArrow(merge, _LISTS)
     ranked = lists.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
-    return ranked.select("query_id", F.expr("pos + 1"), "col.ids", "col.scores").toDF("query_id", "rank", id_col, "score")
+    return ranked.selectExpr("query_id", "pos + 1", "col.ids", "col.scores").toDF("query_id", "rank", id_col, "score")

@@ -128,7 +128,9 @@ def score_ppm(
     back, whether its id is null or repeated. ``max_broadcast`` bounds memory and does not change the result.
     """
     seen = model.trie.where(F.col("order") == model.order).select("context", "mass", F.explode("counts"))
-    seen = seen.selectExpr(f"shiftleft(context, {_BITS}) + key AS event", "value AS count", "log10(value / mass) AS log_p")
+    seen = seen.selectExpr(
+        f"shiftleft(context, {_BITS}) + key AS event", "value AS count", "log10(value / mass) AS log_p"
+    )
     events = partial(_events, order=model.order, lower_case=model.lower_case)
     names = ("n_symbols", "n_predicted", "score")
     scored = with_event_totals(docs, events, seen, partial(_price, model=model), names, max_broadcast, id_col, text_col)

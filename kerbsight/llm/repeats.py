@@ -189,7 +189,7 @@ def remove_repeats(
     null or repeated; repeated rows are copies of each other.
     """
     key, content = row_key(id_col, text_col), F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    texts = docs.select(key.alias("key"), F.lit(0).alias("origin"), F.lit(False).alias("copied"), content.alias("bytes"))
+    texts = docs.select(key, F.lit(0), F.lit(False), content).toDF("key", "origin", "copied", "bytes")
     with scratch_tables(docs.sparkSession, "repeats") as store:
         marks = _marks(texts.where(F.length("bytes") >= min_bytes), min_bytes, max_variants, store)
         spans = stored(_maximal_spans(reduce(DataFrame.union, marks)))

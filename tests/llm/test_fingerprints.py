@@ -26,7 +26,8 @@ def test_only_the_multiset_of_paragraphs_matters(spark):
 
 
 def test_insertion_and_deletion_need_only_the_changed_paragraphs(spark):
-    edits = [(text_of(0, 50), text_of(50, 60), text_of(0, 5), text_of(5, 60)), ("a", None, "a", ""), (None, "é", "", "é")]
+    edits = [(text_of(0, 50), text_of(50, 60), text_of(0, 5), text_of(5, 60))]
+    edits += [("a", None, "a", ""), (None, "é", "", "é")]
     edits = spark.createDataFrame(edits, "old STRING, inserted STRING, deleted STRING, new STRING")
     stepwise = updated(updated(fingerprint(F.col("old")), deleted=F.col("deleted")), inserted=F.col("inserted"))
     assert rows(edits.select(stepwise == fingerprint(F.col("new")))) == [(True,)] * 3

@@ -95,7 +95,7 @@ def test_layouts_that_training_never_saw(model, html):
 
 def test_annotations_teach_a_layout_of_their_own(spark):
     def page(seed: int, mark: str) -> str:
-        return f"<p>{prose(seed, 30)}</p><table><tr><td {mark}>{prose(seed + 100, 30)}</td></tr></table><p>{CHATTER}</p>"
+        return f"<p>{prose(seed, 30)}</p><table><tr><td {mark}>{prose(seed + 100, 30)}</table><p>{CHATTER}</p>"
 
     annotated = spark.createDataFrame([(seed, page(seed, 'data-label="content"')) for seed in range(30)], PAGES)
     assert main_text(page(99, ""), train_extractor(annotated)) == prose(199, 30)
@@ -106,7 +106,12 @@ def test_odd_rows(spark, model):
     pages = [(1, None), (2, ""), (None, f"<main>{STORY}"), (3, long), (4, deep), (5, MENU), (5, MENU)]
     extracted = extract_main_text(with_clashes(spark.createDataFrame(pages, PAGES), "text", "labels"), model)
     assert rows(extracted, "page_id", "text") == [
-        (None, f"{TITLE} {FIRST} {SECOND}"), (1, ""), (2, ""), (3, " ".join([FIRST] * 6000)), (4, FIRST), (5, ""), (5, "")
+        (None, f"{TITLE} {FIRST} {SECOND}"),
+        (1, ""),
+        (2, ""),
+        (3, " ".join([FIRST] * 6000)),
+        (4, FIRST),
+        *[(5, "")] * 2,
     ]
     assert "Exchange" not in plan_of(extracted)
 

@@ -23,13 +23,14 @@ def smallest_reachable(nodes, links) -> dict[int, int]:
 
 
 def brute_force(texts: dict[int, str], n: int) -> list[tuple]:
-    words = {doc: text.encode().lower().split() for doc, text in texts.items()}
-    sets = {doc: {tuple(own[at : at + n]) for at in range(max(len(own) - n + 1, bool(own)))} for doc, own in words.items()}
+    def shingles(words: list[bytes]) -> set:
+        return {tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))}
 
     def alike(a: set, b: set) -> bool:
         common = len(a & b)
         return common > 0 and 100 * common >= 80 * (len(a) + len(b) - common)
 
+    sets = {doc: shingles(text.encode().lower().split()) for doc, text in texts.items()}
     labels = smallest_reachable(sets, ((a, b) for a, b in itertools.combinations(sets, 2) if alike(sets[a], sets[b])))
     return sorted((doc, len(sets[doc]), labels[doc], labels[doc] == doc) for doc in sets)
 

@@ -82,7 +82,8 @@ def test_the_tree_merges_what_partitions_leave_underfull(spark):
 
 
 def test_odd_rows(spark):
-    texts = [(1, None), (2, ""), (None, "é"), (3, " a" * 1023), (4, " a" * 1024), (5, "b"), (5, "b"), (6, prose(1, 50_000))]
+    texts = [(1, None), (2, ""), (None, "é"), (3, " a" * 1023), (4, " a" * 1024), (5, "b"), (5, "b")]
+    texts += [(6, prose(1, 50_000))]
     docs = with_clashes(documents(spark, texts), "id", "ids", "piece", "offset", "sequence_id")
     pieces = pack_documents(docs, tokenizer_file(recipe.TOKENIZER), 2, Packing(max_carried=1)).collect()
     assert Counter(piece[:5] for piece in pieces) == expected_pieces(texts, 1024)

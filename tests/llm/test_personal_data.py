@@ -45,7 +45,8 @@ def learned(found) -> set[tuple[str, str]]:
 
 def test_formats_match_plain_regular_expressions(spark, tmp_path):
     parts = ["a@b.c", "_d@e.f", "x.y+z@mail.example.org", "10.0.0.255", "1.2.3.256", "0001.2.3.4", "9" * 25, "+1", "😀"]
-    parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 555-0100", "+378282246310005", "é", *" .-@7\n" * 3]
+    parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 555-0100", "+378282246310005", "é"]
+    parts += [*" .-@7\n"] * 3
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(400)]
     numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

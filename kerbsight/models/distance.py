@@ -48,7 +48,9 @@ def class_heights(objects: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Each class's ``height_m``: the least-squares one where ``height_fitted``, and otherwise the fixed one."""
     listed = objects.sparkSession.createDataFrame(pa.table({"class": pa.array(sorted(set(classes)), pa.string())}))
     return listed.join(_fitted_heights(_pinhole_terms(objects)), "class", "left").selectExpr(
-        "class", f"coalesce(fitted_height_m, {_FIXED_HEIGHT}) AS height_m", "isnotnull(fitted_height_m) AS height_fitted"
+        "class",
+        f"coalesce(fitted_height_m, {_FIXED_HEIGHT}) AS height_m",
+        "fitted_height_m IS NOT NULL AS height_fitted",
     )
 
 

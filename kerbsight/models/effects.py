@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.functions.columns import exprs, literal, named
+from kerbsight.functions.columns import exprs, literal
 from kerbsight.functions.text import to_number
 from kerbsight.operators.experiments.artifacts import argument_columns, epoch_counts
 from kerbsight.storage import checkpoint
@@ -30,10 +30,10 @@ _COLUMNS = ("1D", *SETTINGS.values(), "map50_95")
 
 def observations(experiment_runs: DataFrame, metrics: DataFrame, epochs: DataFrame, arguments: DataFrame) -> DataFrame:
     """The distinct pairs of run and model that have a result, a log, and a positive batch, image size and rate."""
-    settings = argument_columns(arguments, *_ARGUMENTS).withColumns(named(**{key: to_number(key) for key in _ARGUMENTS}))
+    settings = argument_columns(arguments, *_ARGUMENTS).withColumns({key: F.expr(to_number(key)) for key in _ARGUMENTS})
+    listed = experiment_runs.select("run", "model").dropna().distinct()
     return (
-        experiment_runs.select("run", "model").dropna().distinct()
-        .join(metrics.select("run", "map50_95").dropna(), "run")
+        listed.join(metrics.select("run", "map50_95").dropna(), "run")
         .join(epoch_counts(epochs), "run")
         .join(settings.where("batch > 0 AND imgsz > 0 AND lr0 > 0"), "run")
     )

@@ -27,7 +27,8 @@ def _shared_images(scenes: DataFrame, run_pairs: DataFrame) -> DataFrame:
     Scenes meet by run and image, starting from the variant's. A baseline that many experiments share is therefore
     looked up image by image, and never copied whole for each of its pairs.
     """
-    scenes = checkpoint(scenes.select("run", "image_id", F.struct(*scenes.drop("run", "image_id").columns).alias("own")))
+    others = F.struct(*scenes.drop("run", "image_id").columns)
+    scenes = checkpoint(scenes.select("run", "image_id", others.alias("others")))
     baselines, variants = (scenes.toDF(f"{arm}_run", "image_id", arm) for arm in _ARMS)
     pairs = CountedTable.of(run_pairs.select(*_PAIR).distinct())
     return pairs.join_to(variants, ["variant_run"]).join(baselines, ["baseline_run", "image_id"])

@@ -119,7 +119,7 @@ def numbered_file_boxes(elements: DataFrame) -> DataFrame:
 
 
 def as_prediction_log(file_boxes: DataFrame) -> DataFrame:
-    """:func:`numbered_file_boxes` as log rows, with each file as a run. ``pred_id`` is unique within a run and image."""
+    """:func:`numbered_file_boxes` as log rows, with each file as a run. ``pred_id`` is unique within a scene."""
     bbox = f"array({', '.join(GEOMETRY)}) AS bbox"
     return file_boxes.selectExpr(
         "bigint(det_no) AS pred_id", "path AS run", "image_id", "class_id AS category_id", bbox, "score"

@@ -118,7 +118,9 @@ def rank_boxes(boxes: DataFrame, keys: Sequence[str], largest_group: int | None
     return running_totals(boxes, keys, order, {"place": "1"}, {"n_boxes": "1"}, largest_group)
 
 
-def group_scenes(predictions: DataFrame, min_score: float = 0.0, class_ids: Collection[int] = KNOWN_CLASS_IDS) -> Scenes:
+def group_scenes(
+    predictions: DataFrame, min_score: float = 0.0, class_ids: Collection[int] = KNOWN_CLASS_IDS
+) -> Scenes:
     """Gather the usable predictions that score at least ``min_score``. A repeated ``pred_id`` counts once."""
     keys = list(SCENE)
     sizes = group_sizes(predictions)

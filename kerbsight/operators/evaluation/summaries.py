@@ -1,11 +1,12 @@
 """Average precision from small summaries that merge across shards of images.
 
-A summary cuts a shard's boxes, by falling score, into bins within which neither the true nor the false boxes so far grow
-by more than the share ``1 / resolution``. The top ranks thus stay exact, the number of bins is logarithmic in the number
-of boxes, and it does not matter where the scores lie. Summaries of disjoint sets of images merge by a plain union.
+A summary cuts a shard's boxes, by falling score, into bins within which neither the true nor the false boxes so far
+grow by more than the share ``1 / resolution``. The top ranks thus stay exact, the number of bins is logarithmic in the
+number of boxes, and it does not matter where the scores lie. Summaries of disjoint sets of images merge by a union.
 
-All that is lost is the order inside a bin. Its true boxes placed first give an upper bound on AP, and placed last a lower
-one. The two curves are at most one recall level apart, so their midpoint is within ``1 / 202 + 1 / (4 * resolution)``.
+All that is lost is the order inside a bin. Its true boxes placed first give an upper bound on AP, and placed last a
+lower one. The curves are at most one recall level apart, so the midpoint errs by ``1 / 202 + 1 / (4 * resolution)`` at
+worst, and usually by far less.
 """
 
 from __future__ import annotations
@@ -46,8 +47,9 @@ def score_summaries(matches: Matches, resolution: int = RESOLUTION) -> DataFrame
 
     # The score that raises the grade may be shared by any number of boxes, so it is a bin of its own.
     after, before = grade("all_n", "all_tp_{0}"), grade("(all_n - n)", "(all_tp_{0} - tp_{0})")
-    bins = ranked.selectExpr("*", f"{after} AS grade", f"grade = {before} AS follows").groupBy(*keys, "grade", "follows")
-    return bins.agg(*exprs("max(score) AS high", "min(score) AS low"), *sums).drop("shard", "grade", "follows")
+    graded = ranked.selectExpr("*", f"{after} AS grade", f"grade = {before} AS follows")
+    bins = graded.groupBy(*keys, "grade", "follows").agg(*exprs("max(score) AS high", "min(score) AS low"), *sums)
+    return bins.drop("shard", "grade", "follows")
 
 
 def estimate_average_precision(summaries: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def estimate_average_precision(summaries: DataFrame) -> DataFrame:
 
 
 def approx_average_precision(matches: Matches) -> DataFrame:
-    """Estimates within ``0.005 + 2 / n_truth``. In the rare case that small summaries cannot prove that, fine ones do."""
+    """Estimates within ``0.005 + 2 / n_truth``. Should small summaries fail to prove that, fine ones are made."""
     estimates = checkpoint(estimate_average_precision(score_summaries(matches)))
     if not estimates.where("max_error > 0.005D + 2 / n_truth").isEmpty():
         estimates = estimate_average_precision(score_summaries(matches, SAFE_RESOLUTION))

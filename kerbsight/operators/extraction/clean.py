@@ -33,7 +33,8 @@ def parse_files(
     images: DataFrame, label_files: DataFrame, calib_files: DataFrame, classes: Iterable[str] = CLASS_IDS
 ) -> ParsedFiles:
     by_image, class_ids = not label_files.isStreaming, {name: place for place, name in enumerate(classes)}
-    labels = parse_labels(label_files_by_image(label_files) if by_image else label_files, FRAME_OBJECT_FIELDS, class_ids)
+    label_files = label_files_by_image(label_files) if by_image else label_files
+    labels = parse_labels(label_files, FRAME_OBJECT_FIELDS, class_ids)
     return ParsedFiles(measure_images(images), labels, parse_calibration(calib_files, by_image))
 
 

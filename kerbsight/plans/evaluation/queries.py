@@ -70,7 +70,8 @@ def validate_on_export(spark: SparkSession, data_dir: str, output: str | None =
     """Export a dataset for every config along the saved split, and score every run on each one's val side."""
     output = output or scratch_folder(spark, "validation")
     raw, configs = RawInputs.from_data_folder(spark, data_dir), read_input(spark, data_dir, "dataset_configs")
-    models = metric_reports(saved_reports(read_input(spark, data_dir, "run_files"))).selectExpr("run", "model_path AS model")
+    saved = saved_reports(read_input(spark, data_dir, "run_files"))
+    models = metric_reports(saved).selectExpr("run", "model_path AS model")
     parsed, sides = parse_files(*raw), saved_sides(read_input(spark, data_dir, "saved_splits"))
     shared = (partial(checkpoint, rows) for rows in (parsed.images, parsed.cameras, sides, models))
     images, cameras, sides, weights, names = run_together(spark, *shared, partial(configured_names, configs))

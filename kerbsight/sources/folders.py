@@ -3,11 +3,11 @@
 Spark's file sources skip zero-byte files, but an empty label file means something: a frame without objects. They also
 read pictures whole where a few header bytes would do. So folders are listed and read by tasks.
 
-The ``read_*`` functions take one or more folders or, if the location ends in ``.parquet``, the table that stands for one.
-Those for flat folders also take a ``.list``: text with the full URI of one file per line, such as a store's inventory.
+The ``read_*`` functions take one or more folders or, if the location ends in ``.parquet``, the table that stands for
+one. Those for flat folders also take a ``.list``: text with the full URI of one file per line, such as an inventory.
 
-The task that lists a mounted folder only streams its names, and sizes and times are fetched in parallel. HDFS and object
-stores answer with a whole folder at once, so there a very large corpus needs many folders or a list.
+The task that lists a mounted folder only streams its names, and sizes and times are fetched in parallel. HDFS and
+object stores answer with a whole folder at once, so there a very large corpus needs many folders or a list.
 """
 
 from __future__ import annotations

@@ -42,15 +42,18 @@ def _rematch(scene: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     before = holders = {held: tuple(claim) for held, claim in state.get[0]} if state.exists else {}
     arrived: Counter[int] = Counter()
     for batch in batches:
-        class_ids, scores, pred_ids, wishes = (batch[name].tolist() for name in ("class_id", "score", "pred_id", "wishes"))
-        arrived.update(class_id for class_id in class_ids if class_id >= 0)
+        arrived.update(class_id for class_id in batch["class_id"].tolist() if class_id >= 0)
+        scores, pred_ids, wishes = (batch[name].tolist() for name in ("score", "pred_id", "wishes"))
         claims = [(-score, pred_id, own.tolist()) for score, pred_id, own in zip(scores, pred_ids, wishes) if len(own)]
         holders, classes = _assign([*holders.values(), *claims]), batch["classes"].iat[0].tolist()
     new_objects = Counter(() if state.exists else classes)
     state.update((list(holders.items()),))
 
     gained = Counter(classes[held] for held in holders.keys() - before.keys())
-    changes = [(scene[0], c, gained[c], arrived[c] - gained[c], new_objects[c] - gained[c]) for c in arrived | new_objects]
+    changes = [
+        (scene[0], own, gained[own], arrived[own] - gained[own], new_objects[own] - gained[own])
+        for own in arrived | new_objects
+    ]
     if changes:
         yield pd.DataFrame(changes, columns=[*RUN_CLASS, *_COUNTS])
 

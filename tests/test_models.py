@@ -93,7 +93,8 @@ def test_architecture_effects_solve_the_whole_ridge_system(spark):
         epochs=stated("training_epochs").groupby("run").size(), y=stated("metric_reports").set_index("run").map50_95
     )
     listed = sql_result("SELECT DISTINCT run, model FROM experiment_runs", data_folder("sf0.01")).to_pandas()
-    observed = listed.dropna().join(runs, on="run").query("batch > 0 and imgsz > 0 and lr0 > 0 and epochs > 0 and y == y")
+    observed = listed.join(runs, on="run").dropna(subset=["model", "epochs", "y"])
+    observed = observed.query("batch > 0 and imgsz > 0 and lr0 > 0")
     design = pd.get_dummies(observed.model).join(np.log2(observed[["batch", "imgsz", "lr0", "epochs"]]))
     design = design.assign(freeze=observed.freeze > 0, intercept=1).astype(float)
     exact = np.linalg.solve(design.T @ design + np.diag(0.01 * (design.columns != "intercept")), design.T @ observed.y)

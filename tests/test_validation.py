@@ -135,7 +135,8 @@ def test_validation_on_exports_equals_brute_force(spark, tmp_path):
         truth = {image: [] for image in own.image_id}
         for row in own.itertuples():
             (x, y, w, h), width, height = map(float, row.line.split()[1:]), row.image_width, row.image_height
-            truth[row.image_id].append((row.class_id, ((x - w / 2) * width, (y - h / 2) * height, w * width, h * height)))
+            pixels = ((x - w / 2) * width, (y - h / 2) * height, w * width, h * height)
+            truth[row.image_id].append((row.class_id, pixels))
         for run, images in (visit.values() for visit in visits):
             seen = {image: truth[image] for image in truth.keys() & images}
             found = [box for box in boxes if box.run == run and box.image_id in seen]

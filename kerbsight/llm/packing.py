@@ -10,18 +10,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.llm.batches import Ragged, offsets_of, ranges
 from kerbsight.llm.tokens import BatchEncoder
 from kerbsight.storage import checkpoint, stored
 
+Batches = Iterator[pa.RecordBatch]
+
 # A sequence's id is its task's number followed by this many bits that count within the task.
 _TASK_SHIFT = 36
 _TEXT_BYTES_AT_ONCE = 40 << 20
@@ -74,44 +77,57 @@ def _pack(sizes: np.ndarray, packing: Packing) -> tuple[np.ndarray, np.ndarray,
     return bins, offsets, is_open[bins]
 
 
-def _cut(ids: pa.Array, tokens: Ragged, end_id: int, capacity: int) -> pa.RecordBatch:
+def _cut(docs: pa.RecordBatch, tokens: Ragged, end_id: int, capacity: int) -> pa.RecordBatch:
     lengths = tokens.lengths + 1
     n_pieces = -(-lengths // capacity)
     rows, piece = np.repeat(np.arange(len(tokens)), n_pieces), ranges(0, n_pieces)
     ends = lengths[rows] - capacity * (n_pieces[rows] - 1 - piece)
     starts = np.maximum(ends - capacity, 0)
-    content = Ragged(np.insert(tokens.values, tokens.offsets[1:], end_id), offsets_of(ends - starts))
-    columns = [ids.take(rows), piece.astype(np.int32), starts, ends - starts, content.to_binary()]
-    return pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])
+    return pa.record_batch(
+        {
+            "id": docs["id"].take(rows),
+            "piece": piece.astype(np.int32),
+            "start": starts,
+            "length": ends - starts,
+            "ids": Ragged(np.insert(tokens.values, tokens.offsets[1:], end_id), offsets_of(ends - starts)).to_binary(),
+            "phase": docs["phase"].take(rows),
+        }
+    )
 
 
-def _pools(
-    batches: Iterator[pa.RecordBatch], encoder: BatchEncoder, end_id: int, capacity: int
-) -> Iterator[list[pa.RecordBatch]]:
-    """Sets of pieces to pack together. Full pieces need no company, so only the short ones are held back."""
-    held, held_bytes = [], 0
+def _pieces(batches: Batches, encoder: BatchEncoder, end_id: int, capacity: int) -> Batches:
+    """The pieces of the documents, in batches that each lie within one phase."""
     for batch in batches:
         for outer, texts in Ragged.of_bytes(batch["text"]).slices(_TEXT_BYTES_AT_ONCE):
             for rows, tokens in encoder.encode(texts):
-                pieces = _cut(batch["id"][outer][rows], tokens, end_id, capacity)
-                is_full = pieces["length"].to_numpy() == capacity
-                if is_full.any():
-                    yield [pieces.filter(is_full)]
+                pieces = _cut(batch[outer][rows], tokens, end_id, capacity)
+                yield from (pieces[first:last] for first, last in pairwise(run_offsets(pieces["phase"].to_numpy())))
+
+
+def _pools(batches: Batches, capacity: int) -> Iterator[list[pa.RecordBatch]]:
+    """Sets of pieces to pack together. Full pieces need no company, so only the short ones are held back."""
+    for _, of_phase in groupby(batches, lambda pieces: pieces["phase"][0]):
+        held, held_bytes = [], 0
+        for pieces in of_phase:
+            is_full = pieces["length"].to_numpy() == capacity
+            if is_full.any():
+                yield [pieces.filter(is_full)]
+            if not is_full.all():
                 held.append(pieces.filter(~is_full))
-                held_bytes += held[-1].nbytes if len(held[-1]) else 0
-                if held_bytes >= _TOKEN_BYTES_AT_ONCE:
-                    yield held
-                    held, held_bytes = [], 0
-    if held_bytes:
-        yield held
+                held_bytes += held[-1].nbytes
+            if held_bytes >= _TOKEN_BYTES_AT_ONCE:
+                yield held
+                held, held_bytes = [], 0
+        if held:
+            yield held
 
 
 def _pack_partitions(texts: DataFrame, tokenizer_path: str, end_id: int, packing: Packing) -> DataFrame:
     definition = texts.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << _TASK_SHIFT
-        for pool in _pools(batches, BatchEncoder(definition.value), end_id, packing.capacity):
+    def pack(batches: Batches) -> Batches:
+        next_id, encoder = TaskContext.get().partitionId() << _TASK_SHIFT, BatchEncoder(definition.value)
+        for pool in _pools(_pieces(batches, encoder, end_id, packing.capacity), packing.capacity):
             pieces = pa.Table.from_batches(pool)
             bins, offsets, is_open = _pack(pieces["length"].to_numpy(), packing)
             for name, column in (("sequence_id", next_id + bins), ("offset", offsets), ("open", is_open)):
@@ -119,7 +135,7 @@ def _pack_partitions(texts: DataFrame, tokenizer_path: str, end_id: int, packing
             next_id += int(bins.max()) + 1
             yield from pieces.to_batches(_ROWS_PER_BATCH)
 
-    columns = "piece INT, start BIGINT, length BIGINT, ids BINARY, sequence_id BIGINT, offset BIGINT, open BOOLEAN"
+    columns = "piece INT, start LONG, length LONG, ids BINARY, phase LONG, sequence_id LONG, offset LONG, open BOOLEAN"
     return texts.mapInArrow(pack, f"id {texts.schema['id'].dataType.simpleString()}, {columns}")
 
 
@@ -153,20 +169,25 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     packing: Packing = Packing(),
+    phase: Column | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per piece: the id, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id`` and ``offset``.
+    """One row per piece: the id, ``piece``, ``start``, ``length``, ``ids``, ``phase``, ``sequence_id``, ``offset``.
 
     A document's tokens are followed by ``end_id``. If they exceed the capacity they are cut into full pieces, of which
     only the first may be shorter. ``ids`` holds little-endian unsigned 32-bit numbers, ``start`` counts the document's
     tokens before the piece, and offsets in a sequence run from 0 without gaps.
 
+    ``phase`` numbers the stretches of a training order, and is 0 where it is null or not given. Phases are packed
+    apart, so that the order survives; only their underfull sequences are merged.
+
     A null or empty text is the end token alone. Every row is packed, whether its id is null or repeated, and other
     columns are ignored. Pieces of equal length are placed in input order. The placement is stored before it is used,
     so it stays consistent when tasks are retried.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    phase = F.coalesce(F.lit(phase).cast("long"), F.lit(0))
+    texts = docs.select(id_col, phase, F.col(text_col).cast("binary")).toDF("id", "phase", "text")
     pieces = stored(_pack_partitions(texts, tokenizer_path, end_id, packing))
     residue = pieces.where("open")
     moved = residue.withColumnRenamed("sequence_id", "origin").join(_merge_up(residue, packing), "origin")
@@ -175,7 +196,8 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``, as a trainer reads it: its ``ids``, and the ``offsets`` at which pieces start."""
-    ordered = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+    """One row per ``sequence_id``, as a trainer reads it: its first ``phase``, ``ids`` and its pieces' ``offsets``."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(F.min("phase").alias("phase"), parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, part: F.concat(before, part))
-    return ordered.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
+    return sequences.select("sequence_id", "phase", ids.alias("ids"), F.col("parts.offset").alias("offsets"))

@@ -87,7 +87,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its tokens."""
-    return recipe.pack_for_training(read_corpus(spark, data_dir)).drop("ids")
+    return recipe.pack_for_training(read_corpus(spark, data_dir)).drop("phase", "ids")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.llm.curriculum import annealed_schedule, with_training_positions
@@ -22,8 +22,8 @@ def place_in_curriculum(docs: DataFrame) -> DataFrame:
     return with_training_positions(docs, annealed_schedule(MEAN_WEIGHTS), BUDGET_SHARE, MAX_EPOCHS)
 
 
-def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_for_training(docs: DataFrame, phase: Column | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces, with ``ids_crc32`` by which a reader can verify their ``ids``."""
-    pieces = pack_documents(docs, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID, Packing(SEQUENCE_TOKENS))
+    pieces = pack_documents(docs, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID, Packing(SEQUENCE_TOKENS), phase)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "phase", "ids")

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kerbsight.llm import queries, recipe
@@ -81,6 +82,13 @@ def test_the_tree_merges_what_partitions_leave_underfull(spark):
         assert sequence.ids[4 * piece.offset :].startswith(piece.ids) and piece.offset in sequence.offsets
 
 
+def test_phases_are_packed_apart(spark):
+    docs = numbered(spark, [" a" * length for length in (7, 7, 7, 3, 3, 7, 7, 7, 7)]).coalesce(1)
+    phase = (F.col("doc_id") > 4).cast("int")
+    pieces = pack_documents(docs, tokenizer_file(recipe.TOKENIZER), 2, Packing(capacity=16), phase)
+    assert rows(pieces.select("sequence_id", "phase").distinct(), "phase") == [(0,), (0,), (1,), (1,)]
+
+
 def test_odd_rows(spark):
     texts = [(1, None), (2, ""), (None, "é"), (3, " a" * 1023), (4, " a" * 1024), (5, "b"), (5, "b")]
     texts += [(6, prose(1, 50_000))]

@@ -44,10 +44,10 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen and ordered by the hash of all their columns."""
+    """At most ``size`` distinct rows, chosen and ordered by the hash of all their columns."""
     draw = uniform(F.struct(*rows.columns))
     # Thinning first keeps the final top-k small, however many partitions feed it.
-    return rows.where(draw < 2 * size / max(rows.count(), 1)).orderBy(draw).limit(size)
+    return rows.where(draw < 2 * size / max(rows.count(), 1)).distinct().orderBy(draw).limit(size)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

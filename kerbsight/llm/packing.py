@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.llm.batches import Ragged, offsets_of, ranges
+from kerbsight.llm.batches import Ragged, offsets_of, ranges, run_offsets
 from kerbsight.llm.tokens import BatchEncoder
 from kerbsight.storage import checkpoint, stored
 

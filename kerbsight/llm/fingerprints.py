@@ -5,7 +5,7 @@ paragraphs does not matter, and one can be inserted or deleted without reading t
 small and centred on zero, which also makes the angle between two sums an estimate of how much the texts share.
 
 A paragraph is a non-empty line, compared byte for byte. Fingerprints guard against accidents, not against forgery.
-All functions work row by row and need no shuffle.
+The column functions read only their arguments and work row by row, so repeated rows stay repeated.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from hashlib import shake_128
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.functions.lists import nest
 from kerbsight.llm.batches import Ragged, rows_to_binary
 
 LANES = 256
@@ -71,3 +72,22 @@ def likeness(first: Column, second: Column) -> Column:
         return pa.array(np.where((a == b).all(1), 1.0, np.clip(ab / np.maximum(np.sqrt(aa * bb), 1), 0, 1)))
 
     return F.arrow_udf(compute, "double")(first, second)
+
+
+def group_fingerprints(docs: DataFrame, group_col: str, text_col: str = "text") -> DataFrame:
+    """Per value of a column, null included, the ``fingerprint`` of all its documents' paragraphs together.
+
+    It shows whether a source or shard is unchanged after its documents were reordered, split or merged. Tasks add up
+    their own rows first, so a group may be of any size. An empty table gives no rows.
+    """
+
+    def unpack(texts: pa.Array) -> pa.Array:
+        return nest(pa.array(_sum_of_paragraphs(texts).ravel()), np.full(len(texts), LANES))
+
+    def pack(sums: pa.Array) -> pa.Array:
+        return rows_to_binary(sums.flatten().to_numpy().astype("<i4").reshape(-1, LANES))
+
+    lanes = F.posexplode_outer(F.arrow_udf(unpack, "array<int>")(F.col(text_col).cast("binary")))
+    sums = docs.select(group_col, lanes).toDF("group", "lane", "value").groupBy("group", "lane").sum("value")
+    in_order = F.sort_array(F.collect_list(F.struct("lane", "sum(value)")))["sum(value)"]
+    return sums.groupBy("group").agg(F.arrow_udf(pack, "binary")(in_order)).toDF(group_col, "fingerprint")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kerbsight.llm.fingerprints import LANES, fingerprint, likeness, updated
+from kerbsight.llm.fingerprints import LANES, fingerprint, group_fingerprints, likeness, updated
 from tests.llm.corpus import documents, numbered, prose, with_clashes
 from tests.support import rows
 
@@ -40,6 +40,14 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     assert estimates == pytest.approx([0, 0.25, 0.5, 0.75, 1], abs=0.15) and estimates[-1] == 1
 
 
+def test_a_group_has_the_fingerprint_of_its_texts_joined(spark):
+    parts = [(n, text_of(n, n + 10), None, "split") for n in range(0, 100, 10)]
+    docs = with_clashes(documents(spark, [*parts, (100, text_of(0, 100)), (101, None)]), "lane", "value", "group")
+    (whole,) = fingerprints(spark, [text_of(0, 100)])
+    assert rows(group_fingerprints(docs, "source")) == [(None, whole), ("split", whole)]
+    assert group_fingerprints(documents(spark, []), "source").collect() == []
+
+
 def test_odd_rows(spark):
     docs = with_clashes(documents(spark, [(None, None), (1, ""), (1, ""), (2, "\n\n")]), "fingerprint")
     own, other = fingerprint(F.col("text")), fingerprint(F.lit("a"))

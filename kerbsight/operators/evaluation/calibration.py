@@ -15,7 +15,7 @@ from kerbsight.limits import max_group_boxes
 from kerbsight.operators.evaluation.curves import RUN_CLASS
 from kerbsight.operators.evaluation.matching import Matches
 from kerbsight.operators.ordering import gather_small_groups, running_totals
-from kerbsight.storage import stored
+from kerbsight.storage import checkpoint, scratch_tables
 
 _STEP_FIELDS = ("min_score", "max_score", "n_predictions", "n_true")
 _STEPS = "ARRAY<STRUCT<min_score: DOUBLE, max_score: DOUBLE, n_predictions: BIGINT, n_true: BIGINT>>"
@@ -48,13 +48,24 @@ def _pool(steps: DataFrame, *within: str) -> DataFrame:
     return lists.select(*RUN_CLASS, F.inline_outer(F.arrow_udf(_pool_violators, _STEPS)("steps")))
 
 
-def score_calibration(matches: Matches) -> DataFrame:
-    """The steps of the non-decreasing function of score that fits the matches best, with their ``probability``.
+def _pool_in_ranges(steps: DataFrame, longest: int, limit: int) -> DataFrame:
+    """Pooling adjacent violators gives the same fit in any order, so a large class is pooled range by range.
 
-    Pooling adjacent violators gives the same fit in any order. So a large class is pooled range by range, in
-    parallel. The ranges shift by half their length from pass to pass, so two passes compare all neighbours, and the
-    fit is finished when they merge nothing. No task ever holds more steps than one range.
+    The ranges shift by half their length from pass to pass. Two passes thus compare all neighbours, and the fit is
+    finished when they merge nothing. No task ever holds more than ``limit`` steps.
     """
+    totals = []
+    with scratch_tables(steps.sparkSession, "calibration") as store:
+        while longest > limit and not (len(totals) > 2 and totals[-1] == totals[-3]):
+            ranked = running_totals(steps, RUN_CLASS, ["min_score"], {"place": "1"}, largest_group=longest)
+            steps = store(_pool(ranked, f"(place - 1 + {len(totals) % 2 * (limit // 2)}) DIV {limit}"))
+            longest, total = steps.groupBy(*RUN_CLASS).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
+            totals.append(total)
+        return checkpoint(steps if longest > limit else _pool(steps))
+
+
+def score_calibration(matches: Matches) -> DataFrame:
+    """The steps of the non-decreasing function of score that fits the matches best, with their ``probability``."""
     limit = max(max_group_boxes(matches.scenes.sparkSession), 2)
     boxes = matches.boxes().selectExpr(
         "run", "box.class_id", "box.score AS min_score", "taken[0][slot] >= 0 AS is_true"
@@ -64,10 +75,5 @@ def score_calibration(matches: Matches) -> DataFrame:
         .groupBy(*RUN_CLASS, "min_score")
         .agg(*exprs("count(*) AS n_predictions", "count_if(is_true) AS n_true", "min_score AS max_score"))
     )
-    longest, totals = matches.largest_run, []
-    while longest > limit and not (len(totals) > 2 and totals[-1] == totals[-3]):
-        ranked = running_totals(steps, RUN_CLASS, ["min_score"], {"place": "1"}, largest_group=longest)
-        steps = stored(_pool(ranked, f"(place - 1 + {len(totals) % 2 * (limit // 2)}) DIV {limit}"))
-        longest, total = steps.groupBy(*RUN_CLASS).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
-        totals.append(total)
-    return (steps if longest > limit else _pool(steps)).selectExpr("*", "n_true / n_predictions AS probability")
+    pooled = _pool(steps) if matches.largest_run <= limit else _pool_in_ranges(steps, matches.largest_run, limit)
+    return pooled.selectExpr("*", "n_true / n_predictions AS probability")

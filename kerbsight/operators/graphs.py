@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.storage import stored
+from kerbsight.storage import Store, checkpoint, scratch_tables
 
 
-def _follow_to_roots(pointers: DataFrame) -> DataFrame:
+def _follow_to_roots(pointers: DataFrame, store: Store) -> DataFrame:
     """Point every ``node`` of a forest straight at its root. Roots have no row."""
     while True:
         above = pointers.selectExpr("node AS label", "label AS higher")
-        stepped = stored(pointers.join(above, "label", "left"))
+        stepped = store(pointers.join(above, "label", "left"))
         pointers = stepped.selectExpr("node", "coalesce(higher, label) AS label")
         if stepped.where("higher IS NOT NULL").isEmpty():
             return pointers
@@ -25,15 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     their roots, and the edges that are left go through the same steps.
     """
     labels = edges.selectExpr("a AS node", "b AS label").limit(0)
-    while True:
-        edges = stored(
-            edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-        )
-        if edges.isEmpty():
-            return labels
-        roots = _follow_to_roots(stored(edges.groupBy("a").agg(F.min("b")).toDF("node", "label")))
-        labels = stored(relabel(labels, "label", roots).unionByName(roots))
-        edges = relabel(relabel(edges, "a", roots), "b", roots)
+    with scratch_tables(edges.sparkSession, "components") as store:
+        while True:
+            edges = store(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+            if edges.isEmpty():
+                return checkpoint(labels)
+            roots = _follow_to_roots(store(edges.groupBy("a").agg(F.min("b")).toDF("node", "label")), store)
+            labels = store(relabel(labels, "label", roots).unionByName(roots))
+            edges = relabel(relabel(edges, "a", roots), "b", roots)
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -68,23 +67,24 @@ def ancestry(nodes: DataFrame) -> DataFrame:
     Gives ``root``, ``depth`` and ``total``, the sum of ``weight`` over the node and its ancestors, all null if the
     chain runs into a cycle; and ``n_descendants``, the number of other nodes whose chain reaches this one.
     """
-    chains = stored(
-        nodes.selectExpr(
-            "node",
-            "parent",
-            "parent AS next",
-            "node AS last",
-            "node AS smallest",
-            "1L AS steps",
-            "weight AS total",
-            "1L AS family",
-        )
+    chains = nodes.selectExpr(
+        "node",
+        "parent",
+        "parent AS next",
+        "node AS last",
+        "node AS smallest",
+        "1L AS steps",
+        "weight AS total",
+        "1L AS family",
     )
-    reach, n_open, n_open_before = 1, chains.where("next IS NOT NULL").count(), None
-    # Chains that stay open for a whole pass are cyclic. They go on until they have surely lapped their cycle.
-    while n_open and (n_open != n_open_before or reach < n_open):
-        chains = stored(_double_reach(chains))
-        reach, n_open, n_open_before = 2 * reach, chains.where("next IS NOT NULL").count(), n_open
+    with scratch_tables(nodes.sparkSession, "ancestry") as store:
+        chains = store(chains)
+        reach, n_open, n_open_before = 1, chains.where("next IS NOT NULL").count(), None
+        # Chains that stay open for a whole pass are cyclic. They go on until they have surely lapped their cycle.
+        while n_open and (n_open != n_open_before or reach < n_open):
+            chains = store(_double_reach(chains))
+            reach, n_open, n_open_before = 2 * reach, chains.where("next IS NOT NULL").count(), n_open
+        chains = checkpoint(chains)
 
     rooted = chains.where("next IS NULL").selectExpr(
         "node", "parent", "last AS root", "int(steps - 1) AS depth", "total", "family - 1 AS n_descendants"

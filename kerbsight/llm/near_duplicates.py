@@ -63,7 +63,9 @@ def _neighbourhoods(sets: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _n_blocks(tile_load: int, counted: Column | bool = True) -> Column:
-    return F.ceil(F.sum(F.when(F.lit(counted), F.col("size") + _DOCUMENT_LOAD).otherwise(0)) / tile_load)
+    # A document cannot be divided, so a very long one must not ask for more blocks than there are documents.
+    load = F.least(F.col("size") + _DOCUMENT_LOAD, F.lit(tile_load / 2))
+    return F.ceil(F.sum(F.when(F.lit(counted), load).otherwise(0)) / tile_load)
 
 
 def _block(n_blocks: str) -> Column:

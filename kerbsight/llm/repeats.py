@@ -56,7 +56,7 @@ def _piece_bounds(texts: Ragged, window: int, slack: int) -> tuple[np.ndarray, n
     """The start, length and anchor of each piece. Every window within a text lies in exactly one piece."""
     hashes = _string_hashes(texts.values, window - slack)
     anchors, last_starts = _sliding_minima(hashes, slack + 1), texts.offsets[1:] - window
-    cuts = np.concatenate([run_offsets(anchors), texts.offsets[:-1], last_starts + 1])
+    cuts = np.concatenate([run_offsets(anchors), texts.offsets[:-1], last_starts + 1]).clip(0, len(anchors))
     # A run that outlasts the first occurrence of its anchor may repeat itself. Cut there, it counts as occurring twice.
     passed = np.append(np.flatnonzero(hashes[: len(anchors)] == anchors) + 1, len(anchors))
     cuts = np.union1d(cuts, passed.take(np.searchsorted(passed, cuts, "right"), mode="clip"))
@@ -68,15 +68,23 @@ def _piece_bounds(texts: Ragged, window: int, slack: int) -> tuple[np.ndarray, n
     return starts, np.minimum(np.repeat(stops, n_parts) - starts, window) + window - 1, anchors[starts]
 
 
+def _stretches(texts: Ragged, window: int) -> Iterator[tuple[int, Ragged]]:
+    """Overlapping stretches of bounded size and their starts. Every window lies wholly within exactly one."""
+    for start in range(0, len(texts.values) - window + 1, _CUT_BYTES):
+        content = texts.values[start : start + _CUT_BYTES + window - 1]
+        first, last = texts.rows_at(np.array([start, start + len(content) - 1]))
+        yield start, Ragged(content, np.clip(texts.offsets[first : last + 2] - start, 0, len(content)))
+
+
 def _cut(texts: DataFrame, window: int, slack: int) -> DataFrame:
     """The pieces of texts that lie at ``origin`` in their documents, without their bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             whole, parts = Ragged.of_bytes(batch["bytes"]), []
-            for rows, part in whole.slices(_CUT_BYTES):
-                starts, lengths, anchors = _piece_bounds(part, window, slack)
-                parts.append((starts + whole.offsets[rows.start], lengths, anchors))
+            for start, stretch in _stretches(whole, window):
+                starts, lengths, anchors = _piece_bounds(stretch, window, slack)
+                parts.append((start + starts, lengths, anchors))
             starts, lengths, anchors = map(np.concatenate, zip(*parts))
             content, rows = memoryview(whole.values), whole.rows_at(starts)
             pieces = (content[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist()))
@@ -152,7 +160,7 @@ def _marks(texts: DataFrame, window: int, max_variants: int, store: Store) -> It
         fetched = store(_fetch(variants, texts))
         # Without slack an anchor is a whole window, and cannot be told apart any further.
         is_crowded = (F.col("n_variants") > max_variants) & F.lit(slack > 0)
-        yield _long_matches(fetched.where(~is_crowded), window)
+        yield store(_long_matches(fetched.where(~is_crowded), window))
         texts = fetched.where(is_crowded).select(*texts.columns)
         if texts.isEmpty():
             return

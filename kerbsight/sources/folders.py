@@ -21,7 +21,7 @@ from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbsight.sources.tables import read_table_at, with_row_positions
+from kerbsight.sources.tables import read_image_table, read_table_at
 from kerbsight.storage import Entry, Files, checkpoint, qualify, spread_files
 
 Location = str | Sequence[str]
@@ -140,7 +140,7 @@ def _is_table(location: Location) -> bool:
 def read_images(spark: SparkSession, location: Location) -> DataFrame:
     """An image table, which has each file's ``content``, or a folder's listing, which has its ``uri`` instead."""
     if _is_table(location):
-        return with_row_positions(read_table_at(spark, location, "image_files"))
+        return read_image_table(spark, location)
     return list_files(spark, location).withColumn("removed_at", F.lit(None).cast("timestamp"))
 
 

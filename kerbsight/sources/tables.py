@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbsight import schemas
-from kerbsight.storage import join_path
+from kerbsight.storage import join_path, stored
+
+_AS_STORED = {"as_stored": True}
 
 
 def table_location(data_dir: str, table: str) -> str:
@@ -21,7 +26,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table_at(spark, table_location(data_dir, table), table)
 
 
-def with_row_positions(table: DataFrame) -> DataFrame:
-    """Add ``source_file`` and ``source_row`` to a Parquet scan, by which a task can fetch a large value later on."""
+def read_image_table(spark: SparkSession, location: str) -> DataFrame:
+    """Its ``content`` carries a mark, which any step that changes the bytes takes off."""
+    return read_table_at(spark, location, "image_files").withMetadata("content", _AS_STORED)
+
+
+def content_positions(images: DataFrame) -> DataFrame:
+    """Each ``file_name`` with the Parquet ``source_file`` and ``source_row`` where a task can fetch its ``content``.
+
+    Pictures that do not come straight from a table are stored first.
+    """
     source_file = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file"
-    return table.selectExpr("*", source_file, "_metadata.row_index AS source_row")
+    positions = ("file_name", source_file, "_metadata.row_index AS source_row")
+    if images.schema["content"].metadata == _AS_STORED:
+        with suppress(AnalysisException):
+            return images.selectExpr(*positions)
+    return stored(images.select("file_name", "content")).selectExpr(*positions)

@@ -23,7 +23,7 @@ Events = Callable[[Ragged], Ragged]
 # 16 bytes each.
 MAX_BROADCAST_EVENTS = 2_000_000
 
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
 _COUNTS_AT_ONCE = 1 << 21
 
 
@@ -54,7 +54,11 @@ def count_events(docs: DataFrame, events: Events, text_col: str) -> DataFrame:
 
 
 def _most_frequent(seen: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``limit`` events in ascending order, and their ``log_p``. A histogram of counts finds the cut."""
+    """At most ``limit`` events in ascending order, and their ``log_p``. A histogram of counts finds the cut.
+
+    Every worker gets a copy, so an event that occurs less often than there are workers is cheaper to join.
+    """
+    seen = seen.where(F.col("count") > seen.sparkSession.sparkContext.defaultParallelism)
     grade, lowest, n_events = F.floor(4 * F.log2("count")), float("inf"), 0
     for own, n in sorted(seen.groupBy(grade).count().collect(), reverse=True):
         n_events += n

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.llm import recipe
+from kerbsight.llm.frames import row_key
 from kerbsight.llm.language import identify_languages, train_language_model
 from kerbsight.llm.main_text import extract_main_text, train_extractor
 from kerbsight.llm.minhash import MinHash
@@ -92,13 +93,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a byte model and under word frequencies. A seventh is held out of training."""
-    docs = read_corpus(spark, data_dir).select("doc_id", "text", _held_out(7).alias("held_out"))
+    # Rows are named before either model joins its scores to them, so no text is shuffled.
+    row = row_key("doc_id", "text").alias("row")
+    docs = read_corpus(spark, data_dir).select(row, "doc_id", "text", _held_out(7).alias("held_out"))
     training = docs.where("NOT held_out")
     words = train_unigram(training)
-    # Each model's rows lose their texts before they meet, so no text is shuffled.
-    row = F.struct("doc_id", F.xxhash64("text")).alias("row")
-    by_words = score_unigram(docs, words).select(row, "n_tokens", "n_known", "base_score").dropDuplicates(["row"])
-    by_bytes = score_ppm(docs, train_ppm(training, lower_case=True)).withColumn("row", row)
+    by_words = score_unigram(docs, words).select("row", "n_tokens", "n_known", "base_score").distinct()
+    by_bytes = score_ppm(docs, train_ppm(training, lower_case=True))
     return by_bytes.join(by_words, "row").select(
         "doc_id",
         "held_out",

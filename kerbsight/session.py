@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply some settings inside the block only. Those that the session has chosen itself are respected."""
+    added = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbsight import schemas
+from kerbsight.session import default_settings
 from kerbsight.sinks.upserts import UpsertTable
 from kerbsight.storage import join_path
 
@@ -29,27 +29,13 @@ def read_stream(spark: SparkSession, location: str, table: str, files_per_batch:
     return reader.parquet(str(location))
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings when it starts. Those that the session has chosen itself are respected.
-
-    Every state partition is opened and committed in every batch, so there should be about one per core.
-    """
-    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    added = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
-
-
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query that runs a batch every ``interval``, or else works off what has arrived and then ends."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_defaults(spark):
+    # A query copies the settings when it starts. Every state partition is opened and committed in every batch, so
+    # there should be about one per core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, STATE_SETTINGS | partitions):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

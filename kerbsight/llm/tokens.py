@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from kerbsight.llm.batches import Ragged, fold_case, offsets_of
@@ -15,6 +16,12 @@ from kerbsight.llm.batches import Ragged, fold_case, offsets_of
 _SLICE_BYTES = 1 << 20
 _CALL_BYTES = 1 << 13
 
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
+_BYTE_LETTERS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+# An optional space and then Latin or Cyrillic letters, in UTF-8.
+_PLAIN_WORD = r"\A ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC9\xD0\xD1][\x80-\xBF])+\z"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -66,14 +73,25 @@ class BatchEncoder:
         starts[texts.offsets] = True
         return Ragged(texts.values, np.flatnonzero(starts))
 
+    def _encode_fully(self, words: Ragged) -> list[list[int]]:
+        strings = [word.decode(errors="replace") for word in words.to_binary().to_pylist()]
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+    def _merge_only(self, words: Ragged) -> list[list[int]]:
+        """For words that the pre-tokenizer would not split, only the merges are left, a quarter of the work."""
+        spelt, merge = _BYTE_LETTERS[words.values].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        return [[token.id for token in merge(spelt[start:end])] for start, end in pairwise(words.offsets.tolist())]
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for rows, _ in Ragged.of_bytes(words).slices(_CALL_BYTES):
-            strings = [word.decode(errors="replace") for word in words[rows].to_pylist()]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64)
-            parts.append(Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(lengths)).to_binary())
-        return pa.concat_arrays(parts)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._by_word
+        parts, order = [pa.array([], pa.binary())], []
+        for chosen, encode in ((is_plain, self._merge_only), (~is_plain, self._encode_fully)):
+            order.append(np.flatnonzero(chosen))
+            for _, some in Ragged.of_bytes(words.filter(chosen)).slices(_CALL_BYTES):
+                ids = encode(some)
+                lengths = np.fromiter(map(len, ids), np.int64)
+                parts.append(Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(lengths)).to_binary())
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(order), kind="stable"))
 
     def encode(self, texts: Ragged) -> Iterator[tuple[slice, Ragged]]:
         """The ids of consecutive slices of the texts."""

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbsight.session import default_settings
+
 
 def unused_name(rows: DataFrame) -> str:
     """A name for a working column that cannot clash with the caller's columns."""
@@ -53,3 +56,8 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, even where ``body`` uses it for every element of an array."""
     return F.transform(F.array(value), body)[0]
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """For the actions inside the block. A batch of texts is held several times over on its way to Python."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})

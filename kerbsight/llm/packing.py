@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.llm.batches import Ragged, offsets_of, ranges, run_offsets
+from kerbsight.llm.frames import small_batches
 from kerbsight.llm.tokens import BatchEncoder
 from kerbsight.storage import checkpoint, stored
 
@@ -27,7 +28,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # A sequence's id is its task's number followed by this many bits that count within the task.
 _TASK_SHIFT = 36
-_TEXT_BYTES_AT_ONCE = 40 << 20
+_TEXT_BYTES_AT_ONCE = 5 << 20
 _TOKEN_BYTES_AT_ONCE = 48 << 20
 _ROWS_PER_BATCH = 1024
 _MOVES = "node BIGINT, origin BIGINT, load BIGINT, sequence_id BIGINT, shift BIGINT, open BOOLEAN"
@@ -98,10 +99,9 @@ def _cut(docs: pa.RecordBatch, tokens: Ragged, end_id: int, capacity: int) -> pa
 def _pieces(batches: Batches, encoder: BatchEncoder, end_id: int, capacity: int) -> Batches:
     """The pieces of the documents, in batches that each lie within one phase."""
     for batch in batches:
-        for outer, texts in Ragged.of_bytes(batch["text"]).slices(_TEXT_BYTES_AT_ONCE):
-            for rows, tokens in encoder.encode(texts):
-                pieces = _cut(batch[outer][rows], tokens, end_id, capacity)
-                yield from (pieces[first:last] for first, last in pairwise(run_offsets(pieces["phase"].to_numpy())))
+        for rows, texts in Ragged.of_bytes(batch["text"]).slices(_TEXT_BYTES_AT_ONCE):
+            pieces = _cut(batch[rows], encoder.encode(texts), end_id, capacity)
+            yield from (pieces[first:last] for first, last in pairwise(run_offsets(pieces["phase"].to_numpy())))
 
 
 def _pools(batches: Batches, capacity: int) -> Iterator[list[pa.RecordBatch]]:
@@ -188,7 +188,8 @@ def pack_documents(
     """
     phase = F.coalesce(F.lit(phase).cast("long"), F.lit(0))
     texts = docs.select(id_col, phase, F.col(text_col).cast("binary")).toDF("id", "phase", "text")
-    pieces = stored(_pack_partitions(texts, tokenizer_path, end_id, packing))
+    with small_batches(docs.sparkSession):
+        pieces = stored(_pack_partitions(texts, tokenizer_path, end_id, packing))
     residue = pieces.where("open")
     moved = residue.withColumnRenamed("sequence_id", "origin").join(_merge_up(residue, packing), "origin")
     moved = moved.withColumn("offset", F.col("offset") + F.col("shift")).select(*pieces.columns)

@@ -1,9 +1,8 @@
-"""Token ids for a batch of texts. Each distinct word of the batch goes through the tokenizer only once."""
+"""Token ids for batches of texts. Words are remembered, so that each goes through the tokenizer only once."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -13,7 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from kerbsight.llm.batches import Ragged, fold_case, offsets_of
 
-_SLICE_BYTES = 1 << 20
+_REMEMBERED_BYTES = 8 << 20
 _CALL_BYTES = 1 << 13
 
 # A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
@@ -52,6 +51,7 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._known = self._known_ids = pa.array([], pa.binary())
         splitter = self._tokenizer.pre_tokenizer
         self._by_word = (
             self._tokenizer.normalizer is None
@@ -93,17 +93,19 @@ class BatchEncoder:
                 parts.append(Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(lengths)).to_binary())
         return pa.concat_arrays(parts).take(np.argsort(np.concatenate(order), kind="stable"))
 
-    def encode(self, texts: Ragged) -> Iterator[tuple[slice, Ragged]]:
-        """The ids of consecutive slices of the texts."""
-        slices, chunks, n_words = [], [], 0
-        for rows, part in texts.slices(_SLICE_BYTES):
-            words = self._words(part)
-            firsts = np.searchsorted(words.offsets, part.offsets) if self._by_word else np.arange(len(part) + 1)
-            slices.append((rows, n_words, firsts))
-            chunks.append(words.to_binary())
-            n_words += len(words)
-        encoded = pa.chunked_array(chunks, pa.binary()).dictionary_encode().combine_chunks()
-        ids_by_word = self._ids_of(encoded.dictionary)
-        for rows, first_word, firsts in slices:
-            ids = Ragged.of_bytes(ids_by_word.take(encoded.indices[first_word : first_word + firsts[-1]]))
-            yield rows, Ragged(ids.values.view("<u4"), ids.offsets[firsts] // 4)
+    def _remembered_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Frequent words turn up early, so a full memory stays as it is."""
+        places = pc.index_in(words, self._known)
+        new = words.filter(places.is_null())
+        new_places = pa.array(np.arange(len(new), dtype=np.int32) + len(self._known))
+        ids = pa.concat_arrays([self._known_ids, self._ids_of(new)])
+        if self._by_word and self._known.nbytes < _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
+    def encode(self, texts: Ragged) -> Ragged:
+        words = self._words(texts)
+        firsts = np.searchsorted(words.offsets, texts.offsets) if self._by_word else np.arange(len(texts) + 1)
+        encoded = words.to_binary().dictionary_encode()
+        ids = Ragged.of_bytes(self._remembered_ids(encoded.dictionary).take(encoded.indices))
+        return Ragged(ids.values.view("<u4"), ids.offsets[firsts] // 4)

@@ -51,8 +51,8 @@ def test_cached_words_give_the_ids_of_whole_texts(name):
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(4000)] + [None, "a <|endoftext|> b"]
     texts += [f" a{chr(code)}b{chr(code) * 2} c" for code in range(0x500)]
     encoder = BatchEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
-    encoded = encoder.encode(Ragged.of_bytes(pa.array(texts)))
-    assert [ids[row].tolist() for _, ids in encoded for row in range(len(ids))] == ids_of(texts, name)
+    encoded = (encoder.encode(some) for _, some in Ragged.of_bytes(pa.array(texts)).slices(10_000))
+    assert [ids[row].tolist() for ids in encoded for row in range(len(ids))] == ids_of(texts, name)
 
 
 def test_best_fit_fills_bins_like_a_scan_of_all_bins():

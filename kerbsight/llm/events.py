@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.llm.batches import Ragged, dense_codes
-from kerbsight.llm.frames import attach, row_key
+from kerbsight.llm.frames import attach, row_key, small_batches
 from kerbsight.operators.skew import splittable
 from kerbsight.storage import scratch_tables, stored
 
@@ -24,7 +24,7 @@ Events = Callable[[Ragged], Ragged]
 MAX_BROADCAST_EVENTS = 2_000_000
 
 _SLICE_BYTES = 1 << 20
-_COUNTS_AT_ONCE = 1 << 21
+_COUNTS_AT_ONCE = 1 << 20
 
 
 def count_events(docs: DataFrame, events: Events, text_col: str) -> DataFrame:
@@ -82,7 +82,8 @@ def with_event_totals(
 
     ``seen`` has ``event``, ``count`` and ``log_p``. ``price`` adds ``log_p`` and ``is_seen`` to any distinct events.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(seen, max_broadcast))
+    spark = docs.sparkSession
+    frequent = spark.sparkContext.broadcast(_most_frequent(seen, max_broadcast))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, log_p = frequent.value
@@ -109,7 +110,7 @@ def with_event_totals(
     key = row_key(id_col, text_col)
     texts = docs.select(key.alias("key"), F.col(text_col).cast("binary").alias("text"))
     columns = "n BIGINT, n_seen BIGINT, log_p DOUBLE, rare ARRAY<BIGINT>"
-    with scratch_tables(docs.sparkSession, "scores") as store:
+    with small_batches(spark), scratch_tables(spark, "scores") as store:
         partial = texts.mapInArrow(look_up, f"key {texts.schema['key'].dataType.simpleString()}, {columns}")
         partial = store(partial.dropDuplicates(["key"]))
         rare = partial.select("key", F.explode("rare").alias("event"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbsight.llm.batches import Ragged, fold_case
 from kerbsight.llm.events import MAX_BROADCAST_EVENTS, count_events, with_event_totals
+from kerbsight.llm.frames import small_batches
 from kerbsight.storage import scratch_tables, stored
 
 MAX_ORDER = 6
@@ -82,7 +83,7 @@ def train_ppm(docs: DataFrame, order: int = 4, lower_case: bool = False, text_co
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}.")
     longest = count_events(docs, partial(_events, order=order, lower_case=lower_case), text_col)
     edges = _in_every_order(longest, order).groupBy("order", "context", "symbol").agg(F.sum("count").alias("count"))
-    with scratch_tables(docs.sparkSession, "trie") as store:
+    with small_batches(docs.sparkSession), scratch_tables(docs.sparkSession, "trie") as store:
         nodes = store(
             edges.groupBy("order", "context").agg(
                 F.map_from_entries(F.collect_list(F.struct("symbol", "count"))).alias("counts"),

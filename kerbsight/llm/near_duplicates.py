@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbsight.llm.batches import Ragged, rows_to_binary, run_offsets, whole_groups
 from kerbsight.llm.components import star_components
-from kerbsight.llm.frames import unused_name
+from kerbsight.llm.frames import small_batches, unused_name
 from kerbsight.llm.minhash import MinHash
 from kerbsight.operators.skew import splittable
 from kerbsight.storage import Store, scratch_tables, stored
@@ -172,7 +172,7 @@ def near_duplicate_groups(
         F.xxhash64(text_col).alias("content"),
         F.col(text_col).cast("binary").alias("text"),
     )
-    with scratch_tables(docs.sparkSession, "near-duplicates") as store:
+    with small_batches(docs.sparkSession), scratch_tables(docs.sparkSession, "near-duplicates") as store:
         sketches = store(_sketches(texts, minhash))
         first = F.min(F.struct("node", "content", "size", "signature")).alias("first")
         sets = store(sketches.where("size > 0").groupBy("digest").agg(first).select("digest", "first.*"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -42,20 +43,19 @@ def _rematch(scene: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     before = holders = {held: tuple(claim) for held, claim in state.get[0]} if state.exists else {}
     arrived: Counter[int] = Counter()
     for batch in batches:
-        arrived.update(class_id for class_id in batch["class_id"].tolist() if class_id >= 0)
-        scores, pred_ids, wishes = (batch[name].tolist() for name in ("score", "pred_id", "wishes"))
-        claims = [(-score, pred_id, own.tolist()) for score, pred_id, own in zip(scores, pred_ids, wishes) if len(own)]
-        holders, classes = _assign([*holders.values(), *claims]), batch["classes"].iat[0].tolist()
+        boxes = [json.loads(box) for box in batch["box"].tolist()]
+        arrived.update(box["class_id"] for box in boxes if "class_id" in box)
+        claims = [(-box["score"], box["pred_id"], box["wishes"]) for box in boxes if box.get("wishes")]
+        holders, classes = _assign([*holders.values(), *claims]), boxes[0].get("classes", [])
     new_objects = Counter(() if state.exists else classes)
     state.update((list(holders.items()),))
 
     gained = Counter(classes[held] for held in holders.keys() - before.keys())
     changes = [
-        (scene[0], own, gained[own], arrived[own] - gained[own], new_objects[own] - gained[own])
-        for own in arrived | new_objects
+        (own, gained[own], arrived[own] - gained[own], new_objects[own] - gained[own]) for own in arrived | new_objects
     ]
     if changes:
-        yield pd.DataFrame(changes, columns=[*RUN_CLASS, *_COUNTS])
+        yield pd.DataFrame({"change": [json.dumps({"run": scene[0], "classes": changes})]})
 
 
 class LiveEvaluation(TableKeeper):
@@ -79,17 +79,17 @@ class LiveEvaluation(TableKeeper):
         rows = predictions.dropDuplicates(["pred_id"]).selectExpr(
             "run", "image_id", "pred_id", f"{once(f'if({is_usable(min_score)}, {BOX_OF_LOG_ROW}, NULL)')} AS box"
         )
-        claims = CountedTable.of(ground_truth(label_files)).join_to(rows, ["image_id"], "left").selectExpr(
-            "run",
-            "image_id",
-            "pred_id",
-            "coalesce(box.class_id, -1) AS class_id",
-            "box.score",
-            f"coalesce({_WISHES}, array()) AS wishes",
-            "coalesce(objects.class_id, array()) AS classes",
-        )
-        changes = claims.groupBy("run", "image_id").applyInPandasWithState(
-            _rematch, "run STRING, class_id INT, tp BIGINT, fp BIGINT, fn BIGINT", _STATE, "update", "NoTimeout"
+        # Pandas converts every column of every scene on its own, which costs more than the matching. So both ways
+        # the values travel as one JSON text.
+        fields = f"pred_id, box.class_id, box.score, {_WISHES} AS wishes, objects.class_id AS classes"
+        labelled = CountedTable.of(ground_truth(label_files)).join_to(rows, ["image_id"], "left")
+        changes = (
+            labelled.selectExpr("run", "image_id", f"to_json(struct({fields}), map('ignoreNullFields', 'true')) AS box")
+            .groupBy("run", "image_id")
+            .applyInPandasWithState(_rematch, "change STRING", _STATE, "update", "NoTimeout")
+            .selectExpr("inline(array(from_json(change, 'run STRING, classes ARRAY<ARRAY<BIGINT>>')))")
+            .selectExpr("run", "explode(classes) AS counts")
+            .selectExpr("run", "int(counts[0]) AS class_id", "counts[1] AS tp", "counts[2] AS fp", "counts[3] AS fn")
         )
         return self._start(changes, self._add_up, interval)
 

@@ -1,8 +1,11 @@
 """Homomorphic fingerprints of a text's multiset of paragraphs, after Bellare and Micciancio (1997).
 
 Each paragraph is hashed to a wide vector, and a fingerprint is the sum of those vectors modulo 2**32. So the order of
-paragraphs does not matter, and one can be inserted or deleted without reading the others. The vectors' entries are
-small and centred on zero, which also makes the angle between two sums an estimate of how much the texts share.
+paragraphs does not matter, and one can be inserted or deleted without reading the others.
+
+A paragraph's vector has two parts. Its *identity* lanes are a digest of all its bytes, so any change shows. Its
+*wording* lanes are a count sketch (Charikar et al., 2002) of its short substrings, which an edit moves only in
+proportion. The angle between two sums of those estimates how much the texts share, even within a single paragraph.
 
 A paragraph is a non-empty line, compared byte for byte. Fingerprints guard against accidents, not against forgery.
 The column functions read only their arguments and work row by row, so repeated rows stay repeated.
@@ -11,6 +14,7 @@ The column functions read only their arguments and work row by row, so repeated
 from __future__ import annotations
 
 from hashlib import shake_128
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +22,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.functions.lists import nest
-from kerbsight.llm.batches import Ragged, rows_to_binary
+from kerbsight.llm.batches import Ragged, eight_bytes, rows_to_binary, scramble
+
+_IDENTITY_LANES, _WORDING_LANES = 32, 256
+LANES = _IDENTITY_LANES + _WORDING_LANES
+
+_GRAM_BYTES = 16
+# A wording lane holds two counters of 16 bits. Ten bits of a string's hash choose a counter and a sign.
+_COUNTER_BITS, _CELL_BITS = 16, 10
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_PARAGRAPHS_AT_ONCE, _PIECES_AT_ONCE, _GRAMS_PER_PIECE = 4096, 32, 2048
+
+
+def _identity(paragraphs: list[bytes]) -> np.ndarray:
+    digests = b"".join([shake_128(line).digest(4 * _IDENTITY_LANES) for line in paragraphs])
+    return np.frombuffer(digests, "<i4").reshape(-1, _IDENTITY_LANES).sum(0, np.int32)
+
+
+def _cell_counts(pieces: list[bytes]) -> np.ndarray:
+    """How many of the 16-byte strings that lie within a piece are hashed to each cell."""
+    halves, n_cells = eight_bytes(np.frombuffer(b"".join([*pieces, bytes(7)]), np.uint8)), 1 << _CELL_BITS
+    cells = (scramble(halves[:-8] * _GOLDEN_RATIO + halves[8:]) >> 64 - _CELL_BITS).view(np.int64)
+    ends = np.fromiter(accumulate(map(len, pieces)), np.int64)
+    cells[ends[:, None] - np.arange(1, _GRAM_BYTES)] = n_cells
+    return np.bincount(cells)[:n_cells]
+
+
+def _wording(paragraphs: list[bytes]) -> np.ndarray:
+    """Every string of 16 bytes within a paragraph adds 1 or -1 to one counter. A shorter paragraph is one string."""
+    overlap = _GRAM_BYTES - 1
+    pieces = [
+        line[at : at + _GRAMS_PER_PIECE + overlap].ljust(_GRAM_BYTES, b"\n")
+        for line in paragraphs
+        for at in range(0, max(len(line) - overlap, 1), _GRAMS_PER_PIECE)
+    ]
+    cells = sum(_cell_counts(pieces[at : at + _PIECES_AT_ONCE]) for at in range(0, len(pieces), _PIECES_AT_ONCE))
+    added, subtracted = cells.reshape(2, 2, _WORDING_LANES)
+    low, high = added - subtracted
+    return (low + (high << _COUNTER_BITS)).astype(np.int32)
 
-LANES = 256
 
-_PARAGRAPHS_AT_ONCE = 4096
+def _counters(lanes: np.ndarray) -> np.ndarray:
+    packed = lanes[:, _IDENTITY_LANES:]
+    low = packed.astype(np.int16)
+    return np.hstack([low, ((packed - low) >> _COUNTER_BITS).astype(np.int16)])
 
 
 def _sum_of_paragraphs(texts: pa.Array) -> np.ndarray:
@@ -30,10 +73,8 @@ def _sum_of_paragraphs(texts: pa.Array) -> np.ndarray:
     for total, text in zip(sums, texts):
         paragraphs = [line for line in (text.as_py() or b"").splitlines() if line]
         for first in range(0, len(paragraphs), _PARAGRAPHS_AT_ONCE):
-            digests = [shake_128(line).digest(LANES) for line in paragraphs[first : first + _PARAGRAPHS_AT_ONCE]]
-            # A byte b stands for 2b - 255. Odd entries cannot cancel before a paragraph has 2**32 copies.
-            as_bytes = np.frombuffer(b"".join(digests), np.uint8).reshape(-1, LANES)
-            total += 2 * as_bytes.sum(0, np.int32) - 255 * len(digests)
+            some = paragraphs[first : first + _PARAGRAPHS_AT_ONCE]
+            total += np.concatenate([_identity(some), _wording(some)])
     return sums
 
 
@@ -43,7 +84,7 @@ def _lanes(fingerprints: pa.Array) -> np.ndarray:
 
 
 def fingerprint(text: Column) -> Column:
-    """A binary value of 1,024 bytes, from the whole text. That of a null or empty text is all zeros."""
+    """A binary value of 1,152 bytes, from the whole text. That of a null or empty text is all zeros."""
 
     def compute(texts: pa.Array) -> pa.Array:
         return rows_to_binary(_sum_of_paragraphs(texts))
@@ -61,15 +102,17 @@ def updated(old: Column, inserted: Column | None = None, deleted: Column | None
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """From 0 to 1: the cosine of two fingerprints' paragraph counts, with a standard error of at most 1/16.
+    """From 0 to 1: the cosine of two texts' counts of substrings, with a standard error below 0.05.
 
-    Equal fingerprints give exactly 1. An empty or null one gives 0 against any other.
+    Equal fingerprints give exactly 1. An empty or null one gives 0 against any other. Counters wrap at 2**15, so
+    the estimate does not hold for a text that repeats one string of 16 bytes about that often.
     """
 
     def compute(left: pa.Array, right: pa.Array) -> pa.Array:
         a, b = _lanes(left), _lanes(right)
+        equal, a, b = (a == b).all(1), _counters(a), _counters(b)
         ab, aa, bb = (np.einsum("ij,ij->i", x, y, dtype=float) for x, y in ((a, b), (a, a), (b, b)))
-        return pa.array(np.where((a == b).all(1), 1.0, np.clip(ab / np.maximum(np.sqrt(aa * bb), 1), 0, 1)))
+        return pa.array(np.where(equal, 1.0, np.clip(ab / np.maximum(np.sqrt(aa * bb), 1), 0, 1)))
 
     return F.arrow_udf(compute, "double")(first, second)
 

@@ -40,6 +40,21 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     assert estimates == pytest.approx([0, 0.25, 0.5, 0.75, 1], abs=0.15) and estimates[-1] == 1
 
 
+@pytest.mark.parametrize("n_words", [200, 40_000])
+def test_likeness_follows_an_edit_within_one_paragraph(spark, n_words):
+    own, other = prose(1, n_words).split(), prose(2, n_words).split()
+    cuts = [n_words * quarters // 4 for quarters in range(5)]
+    pairs = [(cut, " ".join(own), " ".join(own[:cut] + other[cut:])) for cut in cuts]
+    pairs = spark.createDataFrame(pairs, "cut INT, text STRING, edited STRING")
+    near = likeness(fingerprint(F.col("text")), fingerprint(F.col("edited")))
+    assert [value for _, value in rows(pairs.select("cut", near))] == pytest.approx([0, 0.25, 0.5, 0.75, 1], abs=0.15)
+
+
+def test_a_shared_heading_does_not_make_texts_alike(spark):
+    first, second = (fingerprint(F.lit(f"Contents\n{prose(seed, 300)}")) for seed in (1, 2))
+    assert spark.range(1).select(likeness(first, second)).first()[0] < 0.2
+
+
 def test_a_group_has_the_fingerprint_of_its_texts_joined(spark):
     parts = [(n, text_of(n, n + 10), None, "split") for n in range(0, 100, 10)]
     docs = with_clashes(documents(spark, [*parts, (100, text_of(0, 100)), (101, None)]), "lane", "value", "group")

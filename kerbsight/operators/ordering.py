@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbsight.functions.columns import exprs
 from kerbsight.limits import max_window_rows
-from kerbsight.operators.skew import splittable
+from kerbsight.operators.skew import hot_keys, splittable
 from kerbsight.storage import checkpoint
 
 # How a slice's own running value combines with that of all the slices before it, which is null for the first.
@@ -48,9 +48,9 @@ def running_totals(
 
     Both map a new column name to a non-null SQL expression. Keys must not be null, and ``order`` must leave no ties.
 
-    If ``largest_group``, a known upper bound, shows that every group fits one task, this is a plain window. Otherwise
-    the rows are cut into evenly sized ranges, so that a hot group takes as many slices as it needs. Each slice is
-    totalled on its own and starts from the total of the slices before it.
+    If ``largest_group``, a known upper bound, shows that every group fits one task, this is a plain window. If it does
+    not, the groups are counted, and only the hot ones are cut into evenly sized ranges. Without a bound, all are. Each
+    slice is totalled on its own and starts from the total of the slices before it.
     """
     overall = overall or {}
 
@@ -60,26 +60,38 @@ def running_totals(
     def up_to(last_row: int, *partition: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
 
-    if _fits_one_task(rows, largest_group):
-        return rows.withColumns(over(up_to(0, *keys), running) | over(up_to(Window.unboundedFollowing, *keys), overall))
+    def whole(groups: DataFrame) -> DataFrame:
+        so_far, entire = up_to(0, *keys), up_to(Window.unboundedFollowing, *keys)
+        return groups.withColumns(over(so_far, running) | over(entire, overall))
 
-    # The cut points come from a sample. The checkpoint fixes them for both readers and for all task attempts.
-    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
-    subtotals = sliced.groupBy(*keys, "slice").agg(
-        *(F.expr(f"{function}({term}) AS {name}") for name, term in {**running, **overall}.items())
-    )
-    group = Window.partitionBy(*keys)
-    earlier_slices = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = over(earlier_slices, {f"{name}_before": name for name in running})
-    offsets = subtotals.withColumns(carried | over(group, {name: name for name in overall})).select(
-        *keys, "slice", *carried, *overall
-    )
-    return (
-        sliced.withColumns(over(up_to(0, *keys, "slice"), running))
-        .join(offsets, [*keys, "slice"])
-        .withColumns({name: F.expr(_CARRY[function].format(name)) for name in running})
-        .select(*rows.columns, *running, *overall)
-    )
+    def in_slices(groups: DataFrame) -> DataFrame:
+        # The cut points come from a sample. The checkpoint fixes them for both readers and for all task attempts.
+        sliced = checkpoint(groups.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
+        subtotals = sliced.groupBy(*keys, "slice").agg(
+            *(F.expr(f"{function}({term}) AS {name}") for name, term in {**running, **overall}.items())
+        )
+        group = Window.partitionBy(*keys)
+        earlier_slices = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = over(earlier_slices, {f"{name}_before": name for name in running})
+        offsets = subtotals.withColumns(carried | over(group, {name: name for name in overall})).select(
+            *keys, "slice", *carried, *overall
+        )
+        return (
+            sliced.withColumns(over(up_to(0, *keys, "slice"), running))
+            .join(offsets, [*keys, "slice"])
+            .withColumns({name: F.expr(_CARRY[function].format(name)) for name in running})
+            .select(*rows.columns, *running, *overall)
+        )
+
+    if largest_group is None:
+        return in_slices(rows)
+    if _fits_one_task(rows, largest_group):
+        return whole(rows)
+    fixed = checkpoint(rows)
+    hot = hot_keys(fixed, keys, max_window_rows(rows.sparkSession))
+    if not hot.size:
+        return whole(fixed)
+    return in_slices(hot.join_to(fixed, keys, "left_semi")).unionByName(whole(hot.join_to(fixed, keys, "left_anti")))
 
 
 def shared_ranks(

@@ -39,6 +39,22 @@ def test_running_totals_carry_across_slices(spark):
         assert totals(900) == totals(None) == plain
 
 
+@pytest.mark.parametrize(("window_rows", "n_sliced"), [(100, [300]), (300, [])])
+def test_only_hot_groups_are_sliced(spark, monkeypatch, window_rows, n_sliced):
+    table = spark.range(900).selectExpr("id", "if(id % 3 = 0, -1, id % 20) AS key", "id % 5 AS amount")
+    arguments = (table, ["key"], [F.desc("id")], {"so_far": "amount"}, {"whole": "amount"}, 900)
+    plain, sliced, by_range = rows(running_totals(*arguments)), [], type(table).repartitionByRange
+
+    def counted(groups, *columns):
+        sliced.append(groups.count())
+        return by_range(groups, *columns)
+
+    monkeypatch.setattr(type(table), "repartitionByRange", counted)
+    with small_tasks(spark, window_rows=window_rows):
+        assert rows(running_totals(*arguments)) == plain
+    assert sliced == n_sliced
+
+
 def test_medians_are_exact_with_ties_nulls_and_null_keys(spark):
     draw = random.Random(1)
     groups = {

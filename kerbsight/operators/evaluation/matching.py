@@ -105,7 +105,8 @@ def ground_truth(
 ) -> DataFrame:
     """Each image's ``objects``, with class, corners and the label fields named in ``also``.
 
-    Detectors usually score a small part of a corpus. Given their log, only the labels of its images are parsed.
+    Detectors usually score a small part of a corpus. Given their log, or the ``sizes`` of its :class:`Scenes`, only the
+    labels of its images are parsed.
     """
     return objects_by_image(label_files, (*TRUTH_FIELDS, *also), predictions, class_ids)
 

@@ -46,6 +46,8 @@ class Scenes:
             ``box``; ``None`` if no scene is crowded.
         hot_images: the images that have more boxes, over all runs, than one task should get; or ``None``.
         largest_run: an upper bound on the boxes, and on the images, of any one run.
+        sizes: the stored ``count`` of log rows per ``image_id`` and ``run``. It names the scored images without
+            another pass over the log.
     """
 
     keys: tuple[str, ...]
@@ -53,6 +55,7 @@ class Scenes:
     crowded: DataFrame | None
     hot_images: CountedTable | None
     largest_run: int
+    sizes: DataFrame
 
     def with_settings(self, add_columns: Callable[[DataFrame], DataFrame]) -> Scenes:
         """Add columns that later steps can refer to. If a scene gets several rows, each is a scene of its own."""
@@ -98,9 +101,8 @@ class Scenes:
         return counts.groupBy("run").agg(*exprs("sum(scenes) AS n_images", "sum(boxes) AS n_predictions"))
 
 
-def group_sizes(predictions: DataFrame) -> GroupSizes:
-    """Measure the skew of a log, in a pass over two columns, to choose plans that it cannot overload."""
-    scenes = predictions.groupBy(*SCENE).count()
+def group_sizes(scenes: DataFrame) -> GroupSizes:
+    """Measure the skew of a log from the ``count`` of each scene, to choose plans that it cannot overload."""
     groups = scenes.groupingSets([["run"], ["image_id"]], *SCENE).agg(*exprs("sum(count) AS n", "max(count) AS most"))
     of_image, of_run = "if(run IS NULL, n, 0)", "if(image_id IS NULL, n, 0)"
     sizes = groups.selectExpr(f"sum({of_run})", "max(most)", f"max({of_image})", f"max({of_run})").first()
@@ -123,16 +125,17 @@ def group_scenes(
 ) -> Scenes:
     """Gather the usable predictions that score at least ``min_score``. A repeated ``pred_id`` counts once."""
     keys = list(SCENE)
-    sizes = group_sizes(predictions)
+    counts = checkpoint(predictions.groupBy(*keys).count())
+    sizes = group_sizes(counts)
     limit = max_group_boxes(predictions.sparkSession)
     rows = predictions.selectExpr(*keys, f"if({is_usable(min_score, class_ids)}, {BOX_OF_LOG_ROW}, NULL) AS box")
     crowded = None
     if sizes.scene > limit:
-        large = hot_keys(predictions, keys, limit)
+        large = hot_keys(counts, keys, limit, "count")
         boxes = large.join_to(rows, keys, "left_semi").where("box IS NOT NULL").distinct()
         crowded = checkpoint(boxes.unionByName(large.rows.select(*keys), allowMissingColumns=True))
         rows = large.join_to(rows, keys, "left_anti")
-    hot_images = hot_keys(predictions, ["image_id"], limit) if sizes.image > limit else None
+    hot_images = hot_keys(counts, ["image_id"], limit, "count") if sizes.image > limit else None
     # Partitioning by image alone also serves the join with the labels, but is only safe while no image is hot.
     spread = shuffle_by(rows, ["image_id"] if hot_images is None else keys, sizes.total)
-    return Scenes(tuple(keys), spread.groupBy(*keys).agg(pack_boxes()), crowded, hot_images, sizes.run)
+    return Scenes(tuple(keys), spread.groupBy(*keys).agg(pack_boxes()), crowded, hot_images, sizes.run, counts)

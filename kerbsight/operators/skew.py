@@ -40,9 +40,12 @@ class CountedTable:
         return splittable(facts.join(self.rows, list(keys), how), keys[0])
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> CountedTable:
-    """The keys with more than ``limit`` rows, and the number of ``lanes`` of that size which each would fill."""
-    counts = rows.groupBy(*keys).count().where(f"count > {limit}")
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int, weight: str = "1") -> CountedTable:
+    """The keys with more than ``limit`` rows, and the number of ``lanes`` of that size which each would fill.
+
+    If ``rows`` are counts already, ``weight`` names how many rows each stands for.
+    """
+    counts = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS count")).where(f"count > {limit}")
     return CountedTable.of(counts.selectExpr(*keys, f"int(ceil(count / {limit})) AS lanes"))
 
 

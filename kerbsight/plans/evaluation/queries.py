@@ -130,7 +130,8 @@ def postprocess_detections(spark: SparkSession, data_dir: str, output: str | Non
 
 def iou_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box with the labelled objects that it overlaps by an IoU of at least 0.1."""
-    return matching.iou_pairs(group_scenes(_log(spark, data_dir)), scored_truth(spark, data_dir))
+    scenes = group_scenes(_log(spark, data_dir))
+    return matching.iou_pairs(scenes, scored_truth(spark, data_dir, scenes))
 
 
 def match_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,14 +181,15 @@ def map_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppression_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's mAP50 under six suppression thresholds, and the best of them."""
-    return precision.suppression_sweep(_log(spark, data_dir), scored_truth(spark, data_dir))
+    scenes = group_scenes(_log(spark, data_dir), predictions.SCORE_FLOOR)
+    return precision.suppression_sweep(scenes, scored_truth(spark, data_dir, scenes))
 
 
 def rescore_revised_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How label corrections move each run's average precision, without running a detector again."""
-    log, labels = _log(spark, data_dir), _labels(spark, data_dir)
+    scenes, labels = group_scenes(_log(spark, data_dir)), _labels(spark, data_dir)
     revised = current_label_files(labels, read_input(spark, data_dir, "label_revisions"))
-    return precision.rescore(group_scenes(log), ground_truth(labels, log), ground_truth(revised, log))
+    return precision.rescore(scenes, ground_truth(labels, scenes.sizes), ground_truth(revised, scenes.sizes))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from kerbsight.jobs.extract import RawInputs
 from kerbsight.operators.dataset.splits import assign_saved_split
 from kerbsight.operators.evaluation.matching import Matches, ground_truth, match
 from kerbsight.operators.evaluation.predictions import CONFIDENT_SCORE
-from kerbsight.operators.evaluation.scenes import group_scenes
+from kerbsight.operators.evaluation.scenes import Scenes, group_scenes
 from kerbsight.operators.extraction.clean import clean_rows, complete_frames, parse_files
 from kerbsight.sources.inputs import read_input
 
@@ -30,18 +30,18 @@ def objects_by_saved_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_saved_split(clean_view(spark, data_dir), read_input(spark, data_dir, "saved_splits"))
 
 
-def scored_truth(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
+def scored_truth(spark: SparkSession, data_dir: str, scenes: Scenes, also: Sequence[str] = ()) -> DataFrame:
     """The objects of the images that any run has scored."""
-    return ground_truth(read_input(spark, data_dir, "label_files"), read_input(spark, data_dir, "predictions"), also)
+    return ground_truth(read_input(spark, data_dir, "label_files"), scenes.sizes, also)
 
 
 def all_matches(spark: SparkSession, data_dir: str, iou_pcts: Sequence[int] = (50,)) -> Matches:
     """All usable boxes, matched without floor, suppression or cap."""
     scenes = group_scenes(read_input(spark, data_dir, "predictions"))
-    return match(scenes, scored_truth(spark, data_dir), iou_pcts)
+    return match(scenes, scored_truth(spark, data_dir, scenes), iou_pcts)
 
 
 def confident_matches(spark: SparkSession, data_dir: str, also: Sequence[str] = (), by_class: bool = True) -> Matches:
     """The boxes that a deployed detector would report, matched at IoU 0.5."""
     scenes = group_scenes(read_input(spark, data_dir, "predictions"), CONFIDENT_SCORE)
-    return match(scenes, scored_truth(spark, data_dir, also), by_class=by_class)
+    return match(scenes, scored_truth(spark, data_dir, scenes, also), by_class=by_class)

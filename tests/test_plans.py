@@ -51,7 +51,7 @@ def test_metrics_read_and_match_boxes_and_labels_once(plan_of, name, python_step
     plan = plan_of(name)
     scans = sorted(re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: (.*)", plan))
     boxes = ["pred_id", "run", "image_id", "category_id", "bbox", "score"]
-    assert scans == [["file_name", "content"], ["image_id"], boxes]
+    assert scans == [["file_name", "content"], boxes]
     assert plan.count("ArrowEvalPython") == python_steps
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Container
 from html import unescape
 from typing import NamedTuple
 
@@ -61,6 +62,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Class names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _LETTERS = re.compile(r"[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
@@ -82,18 +84,21 @@ class _Element(NamedTuple):
     zone: int
     in_link: bool
     annotated: bool
+    at: int
 
 
-def _declared_zone(name: str, attributes: dict[str, str]) -> int:
+def _declared_zone(name: str, attributes: dict[str, str], is_layout: bool) -> int:
     zone = _TAG_ZONES.get(name, PLAIN)
     if not attributes or name in ("html", "body"):
         return zone
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "").lower()):
         return FURNITURE
-    zone = _ROLE_ZONES.get(attributes.get("role") or attributes.get("itemprop"), zone)
+    zone = _ROLE_ZONES.get((attributes.get("role") or attributes.get("itemprop", "")).lower(), zone)
+    if is_layout:
+        return zone
     # The id of a heading usually just spells out its text.
     names = attributes.get("class", "") + " " + ("" if name[1:].isdigit() else attributes.get("id", ""))
-    words = _LETTERS.findall(_MODIFIER.sub("", names))
+    words = _LETTERS.findall(_MODIFIER.sub("", f"{names} {_HUMP.sub('-', names)}".lower()))
     if zone != MAIN and not _FURNITURE_WORDS.isdisjoint(words):
         return FURNITURE
     if zone == PLAIN and "header" in words:
@@ -117,11 +122,16 @@ def _decode(text: str) -> str:
 
 
 class _Page:
-    """The stack of open elements, and the text that was read since the last block boundary."""
+    """The stack of open elements, and the text that was read since the last block boundary.
+
+    Elements are known by where they start. The class names and ids of those in ``layout`` are not believed.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, layout: Container[int]) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element("body", 0, 0, PLAIN, False, False)]
+        self.around_headline: set[int] = set()
+        self._layout = layout
+        self._open = [_Element("body", 0, 0, PLAIN, False, False, -1)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked = 0
@@ -138,7 +148,7 @@ class _Page:
             self.blocks.append(Block(text, self._linked / len(text), tag, inner.ancestors, inner.zone, inner.annotated))
         self._parts, self._linked = [], 0
 
-    def start(self, name: str, source: str) -> None:
+    def start(self, name: str, source: str, at: int) -> None:
         if name in _BLOCK_TAGS:
             self.end_block()
             for implied in ("p", *_CLOSED_BY_START_OF.get(name, ())):
@@ -150,16 +160,19 @@ class _Page:
             self.end("a")
         if name in _VOID_TAGS or source == "/" or source.endswith((" /", '"/', "'/")):
             return
-        attributes = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(source.lower())} if source else {}
+        attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)} if source else {}
         parent, depth = self._open[-1], len(self._open)
-        declared = PLAIN if self._depths["code"] or self._depths["pre"] else _declared_zone(name, attributes)
+        if name == "h1" and self._depths["article"] and not self.around_headline:
+            self.around_headline = {element.at for element in self._open}
+        in_code = self._depths["code"] or self._depths["pre"]
+        declared = PLAIN if in_code else _declared_zone(name, attributes, at in self._layout)
         zone = _nested_zone(parent, name, declared if name in _BLOCK_TAGS else min(declared, PLAIN))
-        annotated = attributes["data-label"] == "content" if "data-label" in attributes else parent.annotated
+        annotated = attributes["data-label"].lower() == "content" if "data-label" in attributes else parent.annotated
         is_block = name in _BLOCK_TAGS or zone != parent.zone or annotated != parent.annotated
         if is_block:
             self.end_block()
         block_depth, ancestors = depth if is_block else parent.block_depth, parent.ancestors | TAG_BITS.get(name, 0)
-        self._open.append(_Element(name, block_depth, ancestors, zone, parent.in_link or name == "a", annotated))
+        self._open.append(_Element(name, block_depth, ancestors, zone, parent.in_link or name == "a", annotated, at))
         self._depths[name].append(depth)
 
     def end(self, name: str) -> None:
@@ -174,9 +187,8 @@ class _Page:
                 self._depths[self._open.pop().name].pop()
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and white space collapsed. Any input is accepted."""
-    page, at = _Page(), 0
+def _parse(html: str, layout: Container[int] = ()) -> _Page:
+    page, at = _Page(layout), 0
     html = html.removeprefix("\ufeff")
     for markup in _MARKUP.finditer(html):
         if markup.start() > at:
@@ -186,7 +198,19 @@ def leaf_blocks(html: str) -> list[Block]:
         if closing:
             page.end(name.lower())
         elif name:
-            page.start(name.lower(), attributes)
+            page.start(name.lower(), attributes, markup.start())
     page.read(_decode(html[at:]))
     page.end_block()
+    return page
+
+
+def leaf_blocks(html: str) -> list[Block]:
+    """The non-empty blocks in page order, with references decoded and white space collapsed. Any input is accepted.
+
+    A class name such as ``sidebar-right`` may describe the layout around an article. If that leaves nothing of an
+    article that has a headline, the page is read again without the names of the elements around that headline.
+    """
+    page = _parse(html)
+    if page.around_headline and all(block.zone != ARTICLE for block in page.blocks):
+        page = _parse(html, page.around_headline)
     return page.blocks

@@ -93,6 +93,21 @@ def test_layouts_that_training_never_saw(model, html):
     assert main_text(html, model) == f"{TITLE} {FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class='layout sidebar-right'><article>{STORY}</article><div class=sidebar><p>{CHATTER}</div></div>",
+        f"<main><article class='post comments-open'>{STORY}<div class=comments><p>{CHATTER}</div></article></main>",
+        f"<div class=related><article><h1>Also</h1><p>{CHATTER}</article></div><article>{STORY}</article>",
+        f"<article>{STORY}<div class=commentList><p>{CHATTER}</div><DIV ID=SideBar><p>{CHATTER}</DIV></article>",
+        f"<div class=hasSidebar><div itemprop=articleBody>{STORY}<p class=adSlot>{CHATTER}</div></div>",
+    ],
+    ids=["layout", "state", "teaser", "camel case", "camel case modifier"],
+)
+def test_class_names_that_could_mislead(model, html):
+    assert main_text(html, model) == f"{TITLE} {FIRST} {SECOND}"
+
+
 def test_annotations_teach_a_layout_of_their_own(spark):
     def page(seed: int, mark: str) -> str:
         return f"<p>{prose(seed, 30)}</p><table><tr><td {mark}>{prose(seed + 100, 30)}</table><p>{CHATTER}</p>"

@@ -3,7 +3,8 @@
 Queries and candidates are dealt into blocks, and each pair of blocks is one task. A vector ``x`` is quantised to
 ``x'``, and by the triangle inequality ``|q - x|`` lies within ``|q - q'| + |x - x'|`` of ``|q' - x'|``. So one product
 of code matrices bounds all distances in a tile. Only pairs whose lower bound can still reach the top ``k`` are
-recomputed in double precision. The bounds are rigorous, so no true neighbour is lost.
+recomputed in double precision. The bounds are rigorous, so no true neighbour is lost. No bound can tell copies of a
+vector apart, but ties go to the smaller id, so only a block's first few copies can rank and need to be searched.
 
 The work is the product of both sides' sizes, but nothing is broadcast and every task has a bounded size.
 """
@@ -23,6 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.llm.batches import ranges, rows_to_binary
+
 Nearest = list[tuple[float, int]]
 
 _TILE_QUERIES, _TILE_CANDIDATES = 128, 4096
@@ -57,10 +60,13 @@ def distance_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarr
     """A lower and an upper bound on the distance of every query from every candidate."""
     exact = np.float32 if queries.codes.shape[1] <= _EXACT_SINGLE_DIMENSIONS else float
     products = queries.codes.astype(exact) @ candidates.codes.astype(exact).T
-    squares = products * (-2 * queries.scales[:, None]) * candidates.scales
-    squares += queries.squared_norms[:, None] + candidates.squared_norms
-    estimates, errors = np.sqrt(np.maximum(squares, 0)), queries.errors[:, None] + candidates.errors
-    return estimates - errors, estimates + errors
+    squares = products * (-2 * queries.scales[:, None])
+    squares *= candidates.scales
+    squares += queries.squared_norms[:, None]
+    squares += candidates.squared_norms
+    estimates = np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
+    errors = queries.errors[:, None] + candidates.errors
+    return estimates - errors, np.add(estimates, errors, out=errors)
 
 
 def _merged(lists: Iterable[Iterable[tuple[float, int]]], k: int) -> Nearest:
@@ -73,8 +79,9 @@ def _search_tile(queries: Quantised, candidates: Quantised, k: int, skip_self: b
     upper[is_self] = np.inf
     query_ids = queries.ids.tolist()
     reach = np.array([best[query][-1][0] if len(best[query]) == k else np.inf for query in query_ids])
-    if len(candidates.ids) >= k:
-        reach = np.fmin(reach, np.partition(upper, k - 1, axis=1)[:, k - 1])
+    improved = np.flatnonzero(np.count_nonzero(upper < reach[:, None], axis=1) >= k)
+    if len(improved):
+        reach[improved] = np.partition(upper[improved], k - 1, axis=1)[:, k - 1]
     survives = ~(lower > reach[:, None]) & ~is_self
     for row in np.flatnonzero(survives.any(1)):
         columns = np.flatnonzero(survives[row])
@@ -95,8 +102,19 @@ def _as_lists(block: int, best: dict[int, Nearest]) -> pa.Table:
     )
 
 
-def _tiles(rows: pa.Table, dimensions: int, size: int) -> list[Quantised]:
+def _first_copies(rows: pa.Table, n_copies: int) -> pa.Table:
+    """Of every distinct vector, the ``n_copies`` rows with the smallest ids. All vectors must have one length."""
+    vectors = rows_to_binary(pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1))
+    codes = vectors.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((rows["id"].to_numpy(), codes))
+    is_early = ranges(0, np.bincount(codes)) < n_copies
+    return rows if is_early.all() else rows.take(order[is_early])
+
+
+def _tiles(rows: pa.Table, dimensions: int, size: int, n_copies: int | None = None) -> list[Quantised]:
     rows = rows.filter(pc.equal(pc.list_value_length(rows["vector"]), dimensions))
+    if n_copies and len(rows):
+        rows = _first_copies(rows, n_copies)
     return [Quantised.of(rows.slice(first, size)) for first in range(0, len(rows), size)]
 
 
@@ -135,7 +153,8 @@ def nearest_neighbours(
     def search(key: tuple, query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         found = [_as_lists(0, {})]
         for dimensions in pc.unique(pc.list_value_length(query_rows["vector"])).to_pylist():
-            candidate_tiles = _tiles(candidate_rows, dimensions, _TILE_CANDIDATES)
+            # One of the copies may be the query itself.
+            candidate_tiles = _tiles(candidate_rows, dimensions, _TILE_CANDIDATES, n_copies=k + 1)
             for query_tile in _tiles(query_rows, dimensions, _TILE_QUERIES):
                 best: dict[int, Nearest] = defaultdict(list)
                 for candidate_tile in candidate_tiles:

@@ -42,6 +42,12 @@ def test_recall_is_complete_among_copies_and_tight_clusters(spark, block_values)
     assert not any(step in plan_of(found) for step in ("Cartesian", "NestedLoop", "Broadcast"))
 
 
+def test_copies_rank_by_id_whether_or_not_the_query_is_among_the_first(spark):
+    table = spark.range(20_000).selectExpr("id AS vec_id", "array(1F, 2F) AS embedding")
+    found = nearest_neighbours(table.where("vec_id < 40 OR vec_id = 19999"), table, k=1)
+    assert rows(found) == [(query, 1, int(query == 0), 0) for query in (*range(40), 19_999)]
+
+
 def test_the_query_matches_its_statement(spark):
     data_dir = data_folder("sf0.1")
     with duckdb.connect() as connection:

@@ -46,8 +46,7 @@ class Scenes:
             ``box``; ``None`` if no scene is crowded.
         hot_images: the images that have more boxes, over all runs, than one task should get; or ``None``.
         largest_run: an upper bound on the boxes, and on the images, of any one run.
-        sizes: the stored ``count`` of log rows per ``image_id`` and ``run``. It names the scored images without
-            another pass over the log.
+        sizes: the ``count`` of log rows per ``image_id`` and ``run``.
     """
 
     keys: tuple[str, ...]
@@ -121,11 +120,18 @@ def rank_boxes(boxes: DataFrame, keys: Sequence[str], largest_group: int | None
 
 
 def group_scenes(
-    predictions: DataFrame, min_score: float = 0.0, class_ids: Collection[int] = KNOWN_CLASS_IDS
+    predictions: DataFrame,
+    min_score: float = 0.0,
+    class_ids: Collection[int] = KNOWN_CLASS_IDS,
+    store_sizes: bool = False,
 ) -> Scenes:
-    """Gather the usable predictions that score at least ``min_score``. A repeated ``pred_id`` counts once."""
+    """Gather the usable predictions that score at least ``min_score``. A repeated ``pred_id`` counts once.
+
+    With ``store_sizes``, reading the result's ``sizes`` costs no further pass over the log.
+    """
     keys = list(SCENE)
-    counts = checkpoint(predictions.groupBy(*keys).count())
+    counts = predictions.groupBy(*keys).count()
+    counts = checkpoint(counts) if store_sizes else counts
     sizes = group_sizes(counts)
     limit = max_group_boxes(predictions.sparkSession)
     rows = predictions.selectExpr(*keys, f"if({is_usable(min_score, class_ids)}, {BOX_OF_LOG_ROW}, NULL) AS box")

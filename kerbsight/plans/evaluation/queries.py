@@ -130,7 +130,7 @@ def postprocess_detections(spark: SparkSession, data_dir: str, output: str | Non
 
 def iou_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box with the labelled objects that it overlaps by an IoU of at least 0.1."""
-    scenes = group_scenes(_log(spark, data_dir))
+    scenes = group_scenes(_log(spark, data_dir), store_sizes=True)
     return matching.iou_pairs(scenes, scored_truth(spark, data_dir, scenes))
 
 
@@ -181,13 +181,13 @@ def map_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppression_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's mAP50 under six suppression thresholds, and the best of them."""
-    scenes = group_scenes(_log(spark, data_dir), predictions.SCORE_FLOOR)
+    scenes = group_scenes(_log(spark, data_dir), predictions.SCORE_FLOOR, store_sizes=True)
     return precision.suppression_sweep(scenes, scored_truth(spark, data_dir, scenes))
 
 
 def rescore_revised_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How label corrections move each run's average precision, without running a detector again."""
-    scenes, labels = group_scenes(_log(spark, data_dir)), _labels(spark, data_dir)
+    scenes, labels = group_scenes(_log(spark, data_dir), store_sizes=True), _labels(spark, data_dir)
     revised = current_label_files(labels, read_input(spark, data_dir, "label_revisions"))
     return precision.rescore(scenes, ground_truth(labels, scenes.sizes), ground_truth(revised, scenes.sizes))
 

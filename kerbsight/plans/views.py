@@ -37,11 +37,11 @@ def scored_truth(spark: SparkSession, data_dir: str, scenes: Scenes, also: Seque
 
 def all_matches(spark: SparkSession, data_dir: str, iou_pcts: Sequence[int] = (50,)) -> Matches:
     """All usable boxes, matched without floor, suppression or cap."""
-    scenes = group_scenes(read_input(spark, data_dir, "predictions"))
+    scenes = group_scenes(read_input(spark, data_dir, "predictions"), store_sizes=True)
     return match(scenes, scored_truth(spark, data_dir, scenes), iou_pcts)
 
 
 def confident_matches(spark: SparkSession, data_dir: str, also: Sequence[str] = (), by_class: bool = True) -> Matches:
     """The boxes that a deployed detector would report, matched at IoU 0.5."""
-    scenes = group_scenes(read_input(spark, data_dir, "predictions"), CONFIDENT_SCORE)
+    scenes = group_scenes(read_input(spark, data_dir, "predictions"), CONFIDENT_SCORE, store_sizes=True)
     return match(scenes, scored_truth(spark, data_dir, scenes, also), by_class=by_class)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Container
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ TAG_BITS = {tag: 1 << bit for bit, tag in enumerate(FEATURE_TAGS)}
 
 # Element categories of the HTML standard.
 _BLOCK_TAGS = {*FEATURE_TAGS, *"body caption center dd dialog dt fieldset hgroup hr menu option summary tr".split()}
+_BOX_TAGS = set("article aside center details div figure footer form header main nav section td".split())
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_START_OF = {
     "li": ("li",),
@@ -54,7 +56,7 @@ _CONTENT_WORDS = set("article content entry main post story".split())
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|(script|style|title|textarea|noscript|template|iframe)(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\b[^>]*>?|\Z)"
+    rf"|(script|style|title|textarea|noscript|template|iframe)(?=[\s>]){_ATTRIBUTES}(?<!/)>(.*?)(?:</\1\b[^>]*>?|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
@@ -68,6 +70,15 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
 
+@dataclass(eq=False, slots=True)
+class Box:
+    """An element that lays the page out. ``style`` is its tag and class, and ``stop`` numbers the block after it."""
+
+    parent: Box | None
+    style: tuple[str, str]
+    stop: int | None = None
+
+
 class Block(NamedTuple):
     text: str
     link_share: float
@@ -75,6 +86,8 @@ class Block(NamedTuple):
     ancestors: int
     zone: int
     annotated: bool
+    box: Box
+    is_title: bool
 
 
 class _Element(NamedTuple):
@@ -85,6 +98,7 @@ class _Element(NamedTuple):
     in_link: bool
     annotated: bool
     at: int
+    box: Box
 
 
 def _declared_zone(name: str, attributes: dict[str, str], is_layout: bool) -> int:
@@ -130,8 +144,9 @@ class _Page:
     def __init__(self, layout: Container[int]) -> None:
         self.blocks: list[Block] = []
         self.around_headline: set[int] = set()
+        self.title = ""
         self._layout = layout
-        self._open = [_Element("body", 0, 0, PLAIN, False, False, -1)]
+        self._open = [_Element("body", 0, 0, PLAIN, False, False, -1, Box(None, ("body", "")))]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked = 0
@@ -144,8 +159,11 @@ class _Page:
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             inner = self._open[-1]
-            tag = self._open[inner.block_depth].name
-            self.blocks.append(Block(text, self._linked / len(text), tag, inner.ancestors, inner.zone, inner.annotated))
+            tag, linked = self._open[inner.block_depth].name, self._linked / len(text)
+            # A page's title is often its headline and the name of the site.
+            is_title = len(self.title) < 2 * len(text) and text in self.title
+            block = Block(text, linked, tag, inner.ancestors, inner.zone, inner.annotated, inner.box, is_title)
+            self.blocks.append(block)
         self._parts, self._linked = [], 0
 
     def start(self, name: str, source: str, at: int) -> None:
@@ -172,7 +190,9 @@ class _Page:
         if is_block:
             self.end_block()
         block_depth, ancestors = depth if is_block else parent.block_depth, parent.ancestors | TAG_BITS.get(name, 0)
-        self._open.append(_Element(name, block_depth, ancestors, zone, parent.in_link or name == "a", annotated, at))
+        box = Box(parent.box, (name, attributes.get("class", ""))) if name in _BOX_TAGS else parent.box
+        in_link = parent.in_link or name == "a"
+        self._open.append(_Element(name, block_depth, ancestors, zone, in_link, annotated, at, box))
         self._depths[name].append(depth)
 
     def end(self, name: str) -> None:
@@ -184,7 +204,10 @@ class _Page:
             return
         if depths:
             for _ in range(len(self._open) - depths[-1]):
-                self._depths[self._open.pop().name].pop()
+                closed = self._open.pop()
+                self._depths[closed.name].pop()
+                if closed.name in _BOX_TAGS:
+                    closed.box.stop = len(self.blocks)
 
 
 def _parse(html: str, layout: Container[int] = ()) -> _Page:
@@ -194,11 +217,13 @@ def _parse(html: str, layout: Container[int] = ()) -> _Page:
         if markup.start() > at:
             page.read(_decode(html[at : markup.start()]))
         at = markup.end()
-        _, closing, name, attributes = markup.groups()
+        raw_name, raw_text, closing, name, attributes = markup.groups()
         if closing:
             page.end(name.lower())
         elif name:
             page.start(name.lower(), attributes, markup.start())
+        elif raw_name and not page.title and raw_name.lower() == "title":
+            page.title = " ".join(_decode(raw_text).split())
     page.read(_decode(html[at:]))
     page.end_block()
     return page

@@ -3,6 +3,8 @@
 Two kinds of page serve as labelled examples. On an annotated page, the article's elements carry
 ``data-label="content"``, and any other value excludes an element inside them. Other pages label themselves if they
 declare an ``<article>`` or ``<main>``: what lies in it, outside menus, adverts, forms and comments, is the article.
+
+Where the markup declares nothing, a block's place in the page's layout takes the role of that declaration.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from pyspark.sql import functions as F
 from kerbsight.llm import crf
 from kerbsight.llm.frames import bounded_sample
 from kerbsight.llm.html_blocks import MAIN, PLAIN, TAG_BITS, Block, leaf_blocks
+from kerbsight.llm.page_layout import BEYOND, INSET, STORY, places
 
-# A block's features are four words of 32 bits: its ancestors' tags, its own tag, its region and its text.
-_ANCESTORS, _TAG, _REGION, _TEXT = range(4)
+# A block's features are words of 32 bits: its ancestors' tags, its own tag, its region, its text and its place.
+_WIDTH = 5
+_ANCESTORS, _TAG, _REGION, _TEXT, _PLACE = range(_WIDTH)
 _UNDECLARED, _INSIDE, _OUTSIDE, _FURNITURE = range(4)
 _N_WORDS, _LINK_SHARE, _SENTENCE, _COPYRIGHT, _COMMA = 0, 8, 12, 13, 14
 _LANDMARKS = sum(TAG_BITS[tag] for tag in "article main nav aside header footer form".split())
@@ -49,10 +53,17 @@ def _text_features(block: Block) -> int:
 def block_features(blocks: Sequence[Block]) -> np.ndarray:
     best_zone = max((block.zone for block in blocks), default=PLAIN)
     rows = [
-        (block.ancestors, TAG_BITS.get(block.tag, 0), 1 << _region(block.zone, best_zone), _text_features(block))
-        for block in blocks
+        (own.ancestors, TAG_BITS.get(own.tag, 0), 1 << _region(own.zone, best_zone), _text_features(own), 1 << place)
+        for own, place in zip(blocks, places(blocks))
     ]
-    return np.array(rows, "<u4").reshape(-1, 4)
+    return np.array(rows, "<u4").reshape(-1, _WIDTH)
+
+
+def _chain(features: np.ndarray) -> np.ndarray:
+    """What the model sees: a block's place counts only where its region is not declared."""
+    chain = features.copy()
+    chain[features[:, _REGION] != 1 << _UNDECLARED, _PLACE] = 0
+    return chain
 
 
 def _labels(blocks: Sequence[Block], features: np.ndarray) -> list[bool] | None:
@@ -63,11 +74,16 @@ def _labels(blocks: Sequence[Block], features: np.ndarray) -> list[bool] | None:
     return None
 
 
+def _stretch(n_blocks: int, random: np.random.Generator) -> slice:
+    start = random.integers(n_blocks)
+    return slice(start, start + random.integers(1, 4))
+
+
 def _variants(features: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> Iterator[crf.Example]:
     """A page as it is, and altered so that the model also suits layouts that the sample lacks."""
-    yield features, labels
+    yield _chain(features), labels
 
-    # Without landmarks, as on a site made of <div> alone, tags and text have to decide.
+    # Without landmarks, as on a site made of <div> alone, tags, text and place have to decide.
     bare = features.copy()
     bare[:, [_ANCESTORS, _TAG]] &= ~np.uint32(_LANDMARKS)
     bare[bare[:, _TAG] == 0, _TAG] = TAG_BITS["div"]
@@ -75,18 +91,25 @@ def _variants(features: np.ndarray, labels: np.ndarray, random: np.random.Genera
     bare[:, _REGION] = 1 << _UNDECLARED
     yield bare, labels
 
+    # On such a site, any tag may hold the story's prose, and the same prose beyond the story is boilerplate.
+    retagged, retagged_labels = bare.copy(), labels.copy()
+    retagged[:, [_ANCESTORS, _TAG]] = random.permutation(bare[:, [_ANCESTORS, _TAG]])
+    stretch = _stretch(len(labels), random)
+    retagged[stretch, _PLACE], retagged_labels[stretch] = 1 << BEYOND, False
+    yield retagged, retagged_labels
+
     # Prose among the comments is still boilerplate, and a list of links within the article still belongs to it.
     moved, moved_labels = features.copy(), labels.copy()
     for region in (_INSIDE, _OUTSIDE, _FURNITURE, _INSIDE, _FURNITURE):
-        start = random.integers(len(labels))
-        stretch = slice(start, start + random.integers(1, 4))
+        stretch = _stretch(len(labels), random)
         moved[stretch, _REGION], moved_labels[stretch] = 1 << region, region == _INSIDE
-    yield moved, moved_labels
+    yield _chain(moved), moved_labels
 
 
 def _prior() -> np.ndarray:
-    weights = np.zeros((4, 32))
+    weights = np.zeros((_WIDTH, 32))
     weights[_REGION, [_INSIDE, _OUTSIDE, _FURNITURE]] = 4, -4, -4
+    weights[_PLACE, [STORY, INSET, BEYOND]] = 3, 0, -4
     weights[_TEXT, _LINK_SHARE + 3] = -1
     return weights.ravel()
 
@@ -97,7 +120,7 @@ def train_extractor(
     """Fit the model on a sample of at most ``max_pages`` labelled pages of at most ``max_blocks`` blocks each.
 
     Executors parse the sample, and only its features are collected. Without any labelled page the result is the prior,
-    which follows the markup where that says something, and otherwise keeps all blocks but links.
+    which follows the markup where that says something, and otherwise the layout.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,13 +136,13 @@ def train_extractor(
     sample = bounded_sample(labelled, max_pages).mapInArrow(examples, "features BINARY, labels ARRAY<BOOLEAN>")
     random, chains = np.random.default_rng(0), []
     for features, labels in sorted(sample.collect()):
-        chains += _variants(np.frombuffer(features, "<u4").reshape(-1, 4), np.array(labels), random)
+        chains += _variants(np.frombuffer(features, "<u4").reshape(-1, _WIDTH), np.array(labels), random)
     return crf.fit(chains, _prior())
 
 
 def main_text(html: str, model: crf.ChainModel) -> str:
     blocks = leaf_blocks(html)
-    return " ".join(block.text for block in compress(blocks, model.decode(block_features(blocks))))
+    return " ".join(block.text for block in compress(blocks, model.decode(_chain(block_features(blocks)))))
 
 
 def extract_main_text(pages: DataFrame, model: crf.ChainModel, html_col: str = "html") -> DataFrame:

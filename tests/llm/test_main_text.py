@@ -12,6 +12,7 @@ from kerbsight.llm.crf import ChainModel
 from kerbsight.llm.html_blocks import leaf_blocks
 from kerbsight.llm.main_text import extract_main_text, main_text, train_extractor
 from tests.llm.corpus import plan_of, prose, with_clashes
+from tests.llm.layouts import STORY_SHAPES, anonymous_page
 from tests.support import data_folder, rows
 
 PAGES = "page_id BIGINT, html STRING"
@@ -108,6 +109,12 @@ def test_class_names_that_could_mislead(model, html):
     assert main_text(html, model) == f"{TITLE} {FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize("shape", STORY_SHAPES)
+def test_the_layout_decides_where_the_markup_says_nothing(model, shape):
+    pages = [anonymous_page(seed, shape) for seed in range(40)]
+    assert sum(main_text(html, model) == article for html, article in pages) >= 38
+
+
 def test_annotations_teach_a_layout_of_their_own(spark):
     def page(seed: int, mark: str) -> str:
         return f"<p>{prose(seed, 30)}</p><table><tr><td {mark}>{prose(seed + 100, 30)}</table><p>{CHATTER}</p>"

@@ -72,10 +72,15 @@ _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
 @dataclass(eq=False, slots=True)
 class Box:
-    """An element that lays the page out. ``style`` is its tag and class, and ``stop`` numbers the block after it."""
+    """An element that lays the page out.
+
+    ``style`` is its tag and class, ``article`` is where the innermost ``<article>`` that it is or lies in starts, and
+    ``stop`` numbers the first block after it.
+    """
 
     parent: Box | None
     style: tuple[str, str]
+    article: int | None = None
     stop: int | None = None
 
 
@@ -190,7 +195,8 @@ class _Page:
         if is_block:
             self.end_block()
         block_depth, ancestors = depth if is_block else parent.block_depth, parent.ancestors | TAG_BITS.get(name, 0)
-        box = Box(parent.box, (name, attributes.get("class", ""))) if name in _BOX_TAGS else parent.box
+        article = at if name == "article" else parent.box.article
+        box = Box(parent.box, (name, attributes.get("class", "")), article) if name in _BOX_TAGS else parent.box
         in_link = parent.in_link or name == "a"
         self._open.append(_Element(name, block_depth, ancestors, zone, in_link, annotated, at, box))
         self._depths[name].append(depth)

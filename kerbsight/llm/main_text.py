@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbsight.llm import crf
 from kerbsight.llm.frames import bounded_sample
-from kerbsight.llm.html_blocks import MAIN, PLAIN, TAG_BITS, Block, leaf_blocks
+from kerbsight.llm.html_blocks import ARTICLE, MAIN, PLAIN, TAG_BITS, Block, leaf_blocks
 from kerbsight.llm.page_layout import BEYOND, INSET, STORY, places
 
 # A block's features are words of 32 bits: its ancestors' tags, its own tag, its region, its text and its place.
@@ -50,11 +50,17 @@ def _text_features(block: Block) -> int:
     )
 
 
+def _zones(blocks: Sequence[Block], layout: Sequence[int]) -> list[int]:
+    """Comments and teasers are often articles too. If the story lies in some articles, the others declare nothing."""
+    told = {block.box.article for block, place in zip(blocks, layout) if place != BEYOND and block.zone == ARTICLE}
+    return [PLAIN if told and own.zone == ARTICLE and own.box.article not in told else own.zone for own in blocks]
+
+
 def block_features(blocks: Sequence[Block]) -> np.ndarray:
-    best_zone = max((block.zone for block in blocks), default=PLAIN)
+    layout, best_zone = places(blocks), max((block.zone for block in blocks), default=PLAIN)
     rows = [
-        (own.ancestors, TAG_BITS.get(own.tag, 0), 1 << _region(own.zone, best_zone), _text_features(own), 1 << place)
-        for own, place in zip(blocks, places(blocks))
+        (block.ancestors, TAG_BITS.get(block.tag, 0), 1 << _region(zone, best_zone), _text_features(block), 1 << place)
+        for block, zone, place in zip(blocks, _zones(blocks, layout), layout)
     ]
     return np.array(rows, "<u4").reshape(-1, _WIDTH)
 

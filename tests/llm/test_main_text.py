@@ -6,6 +6,7 @@ from html import unescape
 
 import numpy as np
 import pytest
+from hypothesis import given, strategies
 
 from kerbsight.llm import queries
 from kerbsight.llm.crf import ChainModel
@@ -19,6 +20,7 @@ PAGES = "page_id BIGINT, html STRING"
 TITLE, FIRST, SECOND, CHATTER = prose(1, 6), prose(2, 60) + ".", prose(3, 45) + ".", prose(4, 50) + "."
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
 MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/news'>All news</a></li></ul>"
+SOUP = [f"<{end}{tag}>" for tag in "title div article main nav h1 h2 p a b td tr".split() for end in ("", "/")]
 
 
 @pytest.fixture(scope="module")
@@ -115,6 +117,26 @@ def test_the_layout_decides_where_the_markup_says_nothing(model, shape):
     assert sum(main_text(html, model) == article for html, article in pages) >= 38
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article>{STORY}{f'<article><p>{CHATTER}</article>' * 5}</article>",
+        f"<main><article>{STORY}</article><section><h2>Said</h2>{f'<article><p>{CHATTER}</article>' * 5}</main>",
+        f"<div><article><h3>Also</h3><p>{CHATTER}</article></div><article>{STORY}</article>",
+        f"<article><h1>{TITLE}</h1><article><p>{FIRST}</article><article><p>{SECOND}</article></article>",
+    ],
+    ids=["comments within", "comments after", "teaser before", "entries of one story"],
+)
+def test_of_several_articles_those_of_the_story_count(model, html):
+    assert main_text(html, model) == f"{TITLE} {FIRST} {SECOND}"
+
+
+@given(strategies.lists(strategies.sampled_from([*SOUP, TITLE, FIRST]), max_size=30).map("".join))
+def test_any_tag_soup_gives_some_of_its_words_in_order(model, html):
+    words = iter(" ".join(block.text for block in leaf_blocks(html)).split())
+    assert all(word in words for word in main_text(html, model).split())
+
+
 def test_annotations_teach_a_layout_of_their_own(spark):
     def page(seed: int, mark: str) -> str:
         return f"<p>{prose(seed, 30)}</p><table><tr><td {mark}>{prose(seed + 100, 30)}</table><p>{CHATTER}</p>"

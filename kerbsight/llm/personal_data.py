@@ -135,7 +135,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
     covered_until = F.max(F.when(formatted, F.col("end"))).over(document.orderBy("start"))
     covered_from = F.min(F.when(formatted, F.col("start"))).over(document.orderBy(F.desc("start")))
     covered = F.coalesce((covered_until > F.col("start")) | (covered_from < F.col("end")), F.lit(False))
-    return matches.withColumn("covered", covered).where(formatted | ~F.col("covered")).drop("covered")
+    # Repeated rows share a key, so their matches collapse before one task gathers it.
+    return matches.distinct().withColumn("covered", covered).where(formatted | ~F.col("covered")).drop("covered")
 
 
 def _seed_entities(mentions: DataFrame, given: DataFrame | None) -> DataFrame:

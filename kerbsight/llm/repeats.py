@@ -170,7 +170,8 @@ def _marks(texts: DataFrame, window: int, max_variants: int, store: Store) -> It
 def _maximal_spans(marks: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    marks = marks.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+    # Repeated rows share a key, so their marks collapse before one task gathers it.
+    marks = marks.distinct().withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     marks = marks.withColumn("first", F.max(F.when(F.col("opens"), F.col("start"))).over(so_far))
     spans = marks.groupBy("key", F.col("first").alias("start")).agg(F.max("end").alias("end"))
     return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from kerbsight.llm import queries
-from kerbsight.llm.personal_data import Bootstrap, find_personal_data, redacted
+from kerbsight.llm.personal_data import Bootstrap, _mentions, find_personal_data, redacted
 from tests.llm.corpus import documents, numbered, plan_of, with_clashes
 from tests.support import rows
 
@@ -95,5 +95,10 @@ def test_odd_rows_and_redaction(spark):
     ]
 
 
+def test_the_mentions_of_a_much_repeated_row_are_gathered_once(spark):
+    copies = spark.range(3000, numPartitions=4).selectExpr("1 AS key", "'ask ana@example.org about ab12345' AS text")
+    assert rows(_mentions(copies), "start", "end", "kind") == [(4, 19, "email"), (26, 33, "candidate")]
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()

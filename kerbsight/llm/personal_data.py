@@ -28,11 +28,18 @@ FORMATS = {
 }
 SPAN = "STRUCT<start: INT, end: INT, kind: STRING, learned: BOOLEAN>"
 
-# Letters and digits, at least one digit among them, perhaps in groups.
-_CANDIDATE = "candidate"
-_CANDIDATE_FORMAT = (
-    r"(?<![\p{L}\p{N}._@/-])(?=[A-Za-z._@/-]*+[0-9])[A-Za-z0-9]++(?:[._@/-][A-Za-z0-9]++|(?<=[0-9]) [0-9]++\b)*+"
+# An address with "[at]" or "(at)" for its sign, and perhaps the like for its dots.
+_SPELT_ADDRESS = (
+    r"(?<![\p{L}\p{N}._%+-])[A-Za-z0-9._%+-]++ ?[\[(](?i:at)[\])] ?"
+    r"[A-Za-z0-9-]++(?:(?:\.| ?[\[(](?i:dot)[\])] ?)[A-Za-z0-9-]++)++"
 )
+# Letters and digits, at least one digit among them, perhaps in groups and after an area code in brackets.
+_CODE = (
+    r"(?<![\p{L}\p{N}._@/-])(?:\([0-9]++\) ?(?=[0-9]))?"
+    r"(?=[A-Za-z._@/-]*+[0-9])[A-Za-z0-9]++(?:[._@/-][A-Za-z0-9]++|(?<=[0-9]) [0-9]++\b)*+"
+)
+_CANDIDATE, _CANDIDATE_FORMAT = "candidate", f"{_SPELT_ADDRESS}|{_CODE}"
+_MAY_HOLD_MENTIONS = r"[0-9@\])]"
 _MIN_CANDIDATE_CHARS = 6
 _CREDENTIAL_ASSIGNMENT = r"""(?:token|secret|password|passwd|(?:api|access|secret)[ _-]?key)["']? *[=:] *["']?\z"""
 _CONTEXT_CHARS = 64
@@ -117,7 +124,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
         F.transform(F.slice("gaps", 2, F.size("gaps")), lambda gap: F.left(gap, F.lit(_CONTEXT_CHARS))).alias("after"),
     )
     matches = (
-        texts.where(text.rlike("[0-9@]"))
+        texts.where(text.rlike(_MAY_HOLD_MENTIONS))
         .select("key", F.inline(F.array_compact(scans)))
         .select("key", "kind", F.inline(places))
         .where(F.col("value").isNotNull() & _is_valid(F.col("kind"), F.col("value")))

@@ -79,6 +79,18 @@ def test_given_seeds_and_credentials_bring_kinds_of_their_own(spark):
     assert learned(found) == {*((number, "staff") for number in staff), ("0a1b2c3d4e", "secret")}
 
 
+def test_contexts_of_known_formats_reveal_other_spellings(spark):
+    texts = [f"please write to user{n}@example.org" for n in range(8)]
+    texts += [f"ring us on +44 20 7946 010{n}" for n in range(8)]
+    texts += ["please write to ana [at] example [dot] org", "please write to bo(AT)example.org."]
+    texts += ["ring us on (020) 7946-0999", "in volume (12) 3456-78", "we met (at) noon.Then left"]
+    assert learned(find_personal_data(numbered(spark, texts), settings=Bootstrap(iterations=1))) == {
+        ("ana [at] example [dot] org", "email"),
+        ("bo(AT)example.org", "email"),
+        ("(020) 7946-0999", "phone"),
+    }
+
+
 def test_odd_rows_and_redaction(spark):
     long = "x" * 200_000 + " " + "7 " * 50_000 + "a." * 50_000 + " a@b.c" * 3000
     texts = [(1, None), (2, ""), (None, "😀 a@b.c é"), (3, "+378282246310005!"), (3, "none"), (4, long), (4, long)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -17,19 +17,28 @@ from kerbsight.operators.evaluation.curves import RUN_CLASS
 from kerbsight.operators.evaluation.matching import BOX_AND_OBJECT, ground_truth
 from kerbsight.operators.evaluation.predictions import BOX_OF_LOG_ROW, CONFIDENT_SCORE, is_usable
 from kerbsight.operators.skew import CountedTable
-from kerbsight.storage import checkpoint
+from kerbsight.storage import Files, checkpoint, join_path, qualify
 from kerbsight.streaming.runner import TableKeeper
 
-# A box as its negated score, its ``pred_id`` and the objects that it reaches, best first. Such tuples sort best first.
-Claim = tuple[float, int, list[int]]
+# A box as its negated score, its ``pred_id`` and the objects that it reaches, best first. Such lists sort best first.
+Claim = list
 
 _COUNTS = ("tp", "fp", "fn")
-_STATE = "holders ARRAY<STRUCT<object_idx: INT, claim: STRUCT<place: DOUBLE, pred_id: BIGINT, wishes: ARRAY<INT>>>>"
-_WISH = f"""if(box.class_id = object.class_id AND {BOX_AND_OBJECT.reaches(50)},
+_CHANGES = "run STRING, class_id INT, tp BIGINT, fp BIGINT, fn BIGINT"
+_SHARDS_FILE = "state_shards"
+_FEWEST_SHARDS = 256
+_IMAGES_PER_SHARD = 256
+# Most objects lie wholly to one side of a box, which is far cheaper to test than their overlap.
+_IS_NEAR = "box.bbox_left < object.bbox_right AND object.bbox_left < box.bbox_left + box.bbox_width"
+_WISH = f"""if(box.class_id = object.class_id AND {_IS_NEAR} AND {BOX_AND_OBJECT.reaches(50)},
                struct(-{BOX_AND_OBJECT.iou} AS place, object_idx AS object_idx), NULL)"""
 _WISHES = f"sort_array(array_compact(transform(objects, (object, object_idx) -> {_WISH}))).object_idx"
 
 
+def _integers(text: str) -> list[int]:
+    return list(map(int, text.split()))
+
+
 def _assign(claims: Iterable[Claim]) -> dict[int, Claim]:
     holders: dict[int, Claim] = {}
     for claim in sorted(claims):
@@ -38,31 +47,44 @@ def _assign(claims: Iterable[Claim]) -> dict[int, Claim]:
     return holders
 
 
-def _rematch(scene: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Match a scene's new boxes together with those that hold its objects, and give the change in its counts."""
-    before = holders = {held: tuple(claim) for held, claim in state.get[0]} if state.exists else {}
-    arrived: Counter[int] = Counter()
+def _rematch(shard: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Match each scene's new boxes together with those that hold its objects, and give the change in the counts."""
+    scenes = {(run, image): held for run, image, held in json.loads(state.get[0])} if state.exists else {}
+    arrived, gained, new_objects = Counter(), Counter(), Counter()
     for batch in batches:
-        boxes = [json.loads(box) for box in batch["box"].tolist()]
-        arrived.update(box["class_id"] for box in boxes if "class_id" in box)
-        claims = [(-box["score"], box["pred_id"], box["wishes"]) for box in boxes if box.get("wishes")]
-        holders, classes = _assign([*holders.values(), *claims]), boxes[0].get("classes", [])
-    new_objects = Counter(() if state.exists else classes)
-    state.update((list(holders.items()),))
-
-    gained = Counter(classes[held] for held in holders.keys() - before.keys())
+        claims, classes_of = defaultdict(list), {}
+        columns = ("run", "image_id", "class_id", "score", "pred_id", "wishes", "classes")
+        for run, image, class_id, score, pred_id, wishes, classes in zip(*(batch[name].tolist() for name in columns)):
+            if (scene := (run, image)) not in scenes:
+                scenes[scene] = []
+                for own in _integers(classes):
+                    new_objects[run, own] += 1
+            if class_id >= 0:
+                arrived[run, class_id] += 1
+            if wishes:
+                claims[scene].append([-score, pred_id, _integers(wishes)])
+                classes_of[scene] = classes
+        for scene, new_claims in claims.items():
+            before, classes = dict(scenes[scene]), _integers(classes_of[scene])
+            holders = _assign([*before.values(), *new_claims])
+            scenes[scene] = list(holders.items())
+            for held in holders.keys() - before.keys():
+                gained[scene[0], classes[held]] += 1
+    state.update((json.dumps([(*scene, held) for scene, held in scenes.items()], separators=(",", ":")),))
+
     changes = [
-        (own, gained[own], arrived[own] - gained[own], new_objects[own] - gained[own]) for own in arrived | new_objects
+        (*own, gained[own], arrived[own] - gained[own], new_objects[own] - gained[own]) for own in arrived | new_objects
     ]
     if changes:
-        yield pd.DataFrame({"change": [json.dumps({"run": scene[0], "classes": changes})]})
+        yield pd.DataFrame(changes, columns=[*RUN_CLASS, *_COUNTS])
 
 
 class LiveEvaluation(TableKeeper):
     """Each run's true, false and missed counts per class at IoU 0.5, for its confident boxes.
 
     A later, better box may take an object from an earlier one, but a box that holds no object can never gain one. So
-    a scene's state is just the boxes that hold its objects, and a batch reads the state of its own scenes alone.
+    a scene's state is just the boxes that hold its objects. Handing a group to pandas costs far more than matching a
+    scene, so scenes are hashed into shards with one state row each. A batch reads the state of its own shards alone.
     """
 
     SCHEMA = "run STRING, class_id INT, tp BIGINT, fp BIGINT, fn BIGINT, precision DOUBLE, recall DOUBLE"
@@ -74,25 +96,43 @@ class LiveEvaluation(TableKeeper):
         label_files: DataFrame,
         interval: str | None = None,
         min_score: float = CONFIDENT_SCORE,
+        n_shards: int | None = None,
     ) -> StreamingQuery:
-        """``label_files`` is a fixed table, which is parsed once."""
+        """``label_files`` is a fixed table, which is parsed once.
+
+        ``n_shards`` follows its size by default. Give more if far more images are scored than labelled, so that a shard
+        holds some thousand scenes at most. The number is fixed when the job first starts.
+        """
         rows = predictions.dropDuplicates(["pred_id"]).selectExpr(
             "run", "image_id", "pred_id", f"{once(f'if({is_usable(min_score)}, {BOX_OF_LOG_ROW}, NULL)')} AS box"
         )
-        # Pandas converts every column of every scene on its own, which costs more than the matching. So both ways
-        # the values travel as one JSON text.
-        fields = f"pred_id, box.class_id, box.score, {_WISHES} AS wishes, objects.class_id AS classes"
-        labelled = CountedTable.of(ground_truth(label_files)).join_to(rows, ["image_id"], "left")
-        changes = (
-            labelled.selectExpr("run", "image_id", f"to_json(struct({fields}), map('ignoreNullFields', 'true')) AS box")
-            .groupBy("run", "image_id")
-            .applyInPandasWithState(_rematch, "change STRING", _STATE, "update", "NoTimeout")
-            .selectExpr("inline(array(from_json(change, 'run STRING, classes ARRAY<ARRAY<BIGINT>>')))")
-            .selectExpr("run", "explode(classes) AS counts")
-            .selectExpr("run", "int(counts[0]) AS class_id", "counts[1] AS tp", "counts[2] AS fp", "counts[3] AS fn")
+        classes = "array_join(objects.class_id, ' ') AS classes"
+        truth = CountedTable.of(ground_truth(label_files).selectExpr("*", classes))
+        n_shards = self._fixed_shards(n_shards or max(_FEWEST_SHARDS, truth.size // _IMAGES_PER_SHARD))
+        # Lists travel as text, because pandas would build an array for every row.
+        boxes = truth.join_to(rows, ["image_id"], "left").selectExpr(
+            f"pmod(xxhash64(run, image_id), {n_shards}) AS shard",
+            "run",
+            "image_id",
+            "coalesce(box.class_id, -1) AS class_id",
+            "box.score",
+            "pred_id",
+            f"if(box IS NULL, NULL, array_join({_WISHES}, ' ')) AS wishes",
+            "coalesce(classes, '') AS classes",
+        )
+        changes = boxes.groupBy("shard").applyInPandasWithState(
+            _rematch, _CHANGES, "scenes STRING", "update", "NoTimeout"
         )
         return self._start(changes, self._add_up, interval)
 
+    def _fixed_shards(self, wanted: int) -> int:
+        """With any other number than that of the first start, scenes would no longer find their state."""
+        files, folder = Files(), qualify(self.spark, self.output)
+        if not files.exists(location := join_path(folder, _SHARDS_FILE)):
+            files.make_folder(folder)
+            files.write(location, str(wanted).encode())
+        return int(files.read(location))
+
     def _add_up(self, changes: DataFrame, batch: int) -> None:
         sums = exprs(*(f"sum({name}) AS {name}" for name in _COUNTS))
         changes = checkpoint(changes.groupBy(*RUN_CLASS).agg(*sums))

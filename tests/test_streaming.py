@@ -158,6 +158,19 @@ def test_a_batch_of_live_scores_touches_only_its_own_scenes(spark, tmp_path):
     assert [state["numRowsUpdated"] for state in feed.query.lastProgress["stateOperators"]] == [1, 1]
 
 
+def test_scenes_share_state_rows_and_find_them_again_after_a_restart(spark, tmp_path):
+    two_cars = label(box=(0, 0, 10, 10)) + label(box=(2, 0, 12, 10))
+    labels = frame(spark, "label_files", [(f"{n}.txt", at(), two_cars) for n in range(300)])
+    feed = Feed(spark, tmp_path, LiveEvaluation, ["predictions"], labels, n_shards=4)
+    feed.deliver(predictions=[prediction(n, (0, 0, 10, 10), 0.5, image_id=str(n)) for n in range(300)])
+    assert [state["numRowsUpdated"] for state in feed.query.lastProgress["stateOperators"]] == [4, 300]
+
+    # The better box reaches only the first car, and so moves the earlier box on to the second.
+    feed.options["n_shards"] = 9
+    scores = feed.deliver(predictions=[prediction(300 + n, (-3, 0, 10, 10), 0.9, image_id=str(n)) for n in range(100)])
+    assert rows(scores, "tp", "fp", "fn") == [(400, 0, 200)]
+
+
 def test_a_leader_falls_when_a_preferred_copy_is_worse_or_broken(spark, tmp_path):
     members = [(1, "sweep", run, "variant", None) for run in "abb"] + [(2, "sweep", "c", "baseline", None)]
     feed = Feed(spark, tmp_path, ExperimentLeaders, ["run_files"], frame(spark, "experiment_runs", members))

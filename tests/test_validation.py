@@ -153,6 +153,8 @@ def test_validation_on_exports_equals_brute_force(spark, tmp_path):
     assert {run: report["model"] for run, report in reports.items()} == dict(rows(scores, "run", "model")) == {
         visit["run"]: weights.get(visit["run"]) for visit in visits
     }
+    pictures = list(tmp_path.glob("datasets/*/images/*/*"))
+    assert len({path.stat().st_ino for path in pictures}) == len({path.name for path in pictures}) < len(pictures)
 
 
 def test_a_dataset_from_elsewhere_is_validated_with_its_own_classes(spark, tmp_path):

@@ -11,8 +11,6 @@ worst, and usually by far less.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,30 +18,33 @@ from kerbsight.functions.columns import exprs
 from kerbsight.limits import max_window_rows
 from kerbsight.operators.evaluation.curves import RUN_CLASS
 from kerbsight.operators.evaluation.matching import IOU_PCTS, Matches
-from kerbsight.operators.evaluation.precision import average_precision_of
-from kerbsight.operators.ordering import gather_small_groups, running_totals
+from kerbsight.operators.evaluation.precision import average_precision_of, totals_by_score
+from kerbsight.operators.skew import hot_keys
 from kerbsight.storage import checkpoint
 
 RESOLUTION = 64
 # Fine enough that the error stays below 0.005 whatever the curves look like.
 SAFE_RESOLUTION = 8192
 
-_COUNTS = ("n_truth", "n", *(f"tp_{pct}" for pct in IOU_PCTS))
+_COUNTS = ("n", *(f"tp_{pct}" for pct in IOU_PCTS))
 
 
 def score_summaries(matches: Matches, resolution: int = RESOLUTION) -> DataFrame:
     """Per run and class, bins from a ``high`` to a ``low`` score with their counts. Large runs are cut into shards."""
-    n_shards = math.ceil(matches.largest_run / max_window_rows(matches.scenes.sparkSession)) or 1
-    largest = matches.largest_run // n_shards if matches.source.crowded is None else None
-    keys, sums = [*RUN_CLASS, "shard"], exprs(*(f"sum({name}) AS {name}" for name in _COUNTS))
-    tallies = matches.tallies().withColumn("shard", F.pmod(F.xxhash64("image_id"), F.lit(n_shards)))
-    points = gather_small_groups(tallies, keys, largest).groupBy(*keys, "score").agg(*sums)
-    ranked = running_totals(points, keys, [F.desc("score")], {f"all_{name}": name for name in _COUNTS}, None, largest)
+    source, limit = matches.source, max_window_rows(matches.scenes.sparkSession)
+    tallies, shard = matches.tallies(), "0L"
+    if source.largest_run > limit:
+        tallies = hot_keys(source.sizes, ["run"], limit, "count").join_to(tallies, ["run"], "left")
+        shard = "pmod(xxhash64(image_id), coalesce(lanes, 1))"
+    largest = min(source.largest_run, limit) if source.crowded is None else None
+    keys, sums = [*RUN_CLASS, "shard"], exprs(*(f"sum({name}) AS {name}" for name in ("n_truth", *_COUNTS)))
+    ranked = totals_by_score(tallies.withColumn("shard", F.expr(shard)), keys, _COUNTS, {}, largest, source.n_rows)
 
     def grade(n: str, tp: str) -> str:
         """Rises whenever the true or the false boxes at some threshold have grown by the resolution's share."""
-        counts = (count for pct in IOU_PCTS for count in (tp.format(pct), f"{n} - {tp.format(pct)}"))
-        return " + ".join(f"coalesce(floor({resolution} * ln({count})), -1)" for count in counts)
+        counts = ", ".join(f"{tp.format(pct)}, {n} - {tp.format(pct)}" for pct in IOU_PCTS)
+        # Spelt out as a sum, this generates a method that is too long for the JVM to compile.
+        return f"aggregate(array({counts}), 0L, (total, it) -> total + coalesce(floor({resolution} * ln(it)), -1))"
 
     # The score that raises the grade may be shared by any number of boxes, so it is a bin of its own.
     after, before = grade("all_n", "all_tp_{0}"), grade("(all_n - n)", "(all_tp_{0} - tp_{0})")
@@ -63,9 +64,10 @@ def estimate_average_precision(summaries: DataFrame) -> DataFrame:
     )
     names = ", ".join(["bound", "score", "n_truth", "n", *(f"tp_{pct}, n_{pct}" for pct in IOU_PCTS)])
     tallies = summaries.selectExpr(*RUN_CLASS, f"stack(4, {placed}) AS ({names})")
-    n_bins = summaries.groupBy(*RUN_CLASS).count().agg(F.max("count")).first()[0] or 0
-    bounds = average_precision_of(tallies, [*RUN_CLASS, "bound"], IOU_PCTS, 2 * n_bins).where("n_truth > 0")
-    return bounds.groupBy(*RUN_CLASS, "n_truth", "n_predictions").agg(
+    sizes = summaries.groupBy(*RUN_CLASS).count().agg(F.max("count"), F.sum("count")).first()
+    most_bins, n_bins = (size or 0 for size in sizes)
+    bounds = average_precision_of(tallies, [*RUN_CLASS, "bound"], IOU_PCTS, 2 * most_bins, 4 * n_bins)
+    return bounds.where("n_truth > 0").groupBy(*RUN_CLASS, "n_truth", "n_predictions").agg(
         *exprs(
             "avg(ap50) AS ap50",
             "avg(ap_mean) AS ap50_95",

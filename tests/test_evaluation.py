@@ -1,6 +1,7 @@
 """Suppression, matching and the metrics built on them, against hand-worked cases and brute force."""
 
 import random
+import re
 from collections import defaultdict
 from contextlib import nullcontext
 from dataclasses import replace
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from kerbsight.classes import CLASS_IDS
+from kerbsight.limits import ROWS_PER_TASK
 from kerbsight.operators.evaluation import (
     bootstrap,
     calibration,
@@ -48,6 +50,13 @@ def matched(spark, log, truth, iou_pcts=(50,), by_class=True):
     )
 
 
+def ranking_tasks(scores, capsys) -> int:
+    """The fewest partitions that a plan fixes for a shuffle by run and class."""
+    scores.explain()
+    shuffles = re.findall(r"hashpartitioning\(run#\d+, class_id.* (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    return min(map(int, shuffles), default=0)
+
+
 def crowd(seed: int, n_images: int, n_objects: int, n_boxes: int) -> tuple[list[tuple], dict[str, list[tuple]]]:
     """Overlapping objects, and boxes near them on whole pixels. The first image holds over a third of the boxes."""
     draw = random.Random(seed)
@@ -232,6 +241,23 @@ def test_summaries_of_shards_merge_into_a_close_estimate_wherever_scores_pile_up
     assert_within_allowed_error(summaries.estimate_average_precision(first.union(second)), exact)
 
 
+def test_a_large_run_does_not_multiply_the_summaries_of_the_small_ones(spark):
+    truth = {f"i{n}": [(0, (0, 0, 10, 10))] for n in range(120)}
+    log = [prediction(n, (0, 0, 10, 10), 0.5, 0, "large" if n < 120 else "small", f"i{n % 120}") for n in range(140)]
+    with small_tasks(spark):
+        bins = summaries.score_summaries(matched(spark, log, truth, IOU_PCTS))
+        assert rows(bins.where("run = 'small'"), "n_truth", "n") == [(0, 20), (20, 0)]
+
+
+def test_more_summaries_are_estimated_by_more_tasks(spark, capsys):
+    matches = matched(spark, *crowd(1, 6, 5, 400), IOU_PCTS).stored()
+    exact, bins = precision.average_precision(matches).toArrow().to_pylist(), summaries.score_summaries(matches)
+    with settings(spark, {ROWS_PER_TASK: bins.count() // 5}):
+        estimates = summaries.estimate_average_precision(bins)
+        assert_within_allowed_error(estimates, exact)
+        assert ranking_tasks(estimates, capsys) >= 20
+
+
 def test_hand_worked_operating_points(spark):
     truth = {"a": [(0, (20 * n, 0, 10, 10)) for n in range(10)] + [(1, (0, 50, 5, 5))]}
     # Two hits, a miss and seven more hits: precision dips to 2/3 and climbs back to 9/10.

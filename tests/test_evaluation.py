@@ -258,6 +258,22 @@ def test_more_summaries_are_estimated_by_more_tasks(spark, capsys):
         assert ranking_tasks(estimates, capsys) >= 20
 
 
+@pytest.mark.parametrize("by_class", [True, False])
+def test_a_sweep_equals_separate_evaluations_without_a_copy_of_the_boxes_for_each(spark, capsys, by_class):
+    log, truth = crowd(2, 6, 5, 400)
+    scenes, truth = group_scenes(frame(spark, "predictions", log)), ground_truth(label_files(spark, truth))
+    expected = []
+    for pct in (90, 30, 60):
+        tallies = match(suppression.suppress(scenes, pct, by_class, 12), truth).tallies()
+        runs = precision.average_precision_of(tallies, curves.RUN_CLASS, [50], len(log)).groupBy("run")
+        figures = rows(runs.agg({"n_predictions": "sum", "ap50": "avg"}), "run", "sum(n_predictions)", "avg(ap50)")
+        expected += [(run, pct, *own) for run, *own in figures]
+    swept = precision.suppression_sweep(scenes, truth, (90, 30, 60), by_class, 12)
+    assert rows(swept.drop("is_best")) == [pytest.approx(row) for row in sorted(expected)]
+    swept.explain()
+    assert not re.search(r"Exchange .*nms_pct", capsys.readouterr().out)
+
+
 def test_hand_worked_operating_points(spark):
     truth = {"a": [(0, (20 * n, 0, 10, 10)) for n in range(10)] + [(1, (0, 50, 5, 5))]}
     # Two hits, a miss and seven more hits: precision dips to 2/3 and climbs back to 9/10.

@@ -1,15 +1,17 @@
 """Sinks and shared storage."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
 
 from kerbsight.functions.text import folder_name
+from kerbsight.sinks import files
 from kerbsight.sinks.files import write_files
 from kerbsight.sinks.tables import write_table
 from kerbsight.sinks.upserts import UpsertTable
-from kerbsight.storage import exists, scratch_tables, shared_folder, split_uri
+from kerbsight.storage import Files, exists, scratch_tables, shared_folder, split_uri
 from tests.support import rows
 
 
@@ -51,6 +53,27 @@ def test_no_file_is_written_outside_its_root(spark, tmp_path, path):
     assert not (tmp_path / "outside.txt").exists()
 
 
+@pytest.mark.parametrize("has_links", [True, False])
+def test_only_files_that_cannot_be_linked_into_place_are_renamed(tmp_path, monkeypatch, has_links):
+    renamed, write = [], Files.write
+
+    def counted(self, uri, *arguments):
+        renamed.append(os.path.basename(uri))
+        write(self, uri, *arguments)
+
+    def refuse(*_):
+        raise PermissionError
+
+    monkeypatch.setattr(Files, "write", counted)
+    monkeypatch.setattr(os, "link", os.link if has_links else refuse)
+    monkeypatch.setattr(files.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    writer = files._TaskWriter(str(tmp_path / "root"), str(tmp_path / "staging"))
+    wanted = [("a", b"1"), ("b", b"2"), ("a", b"1"), ("b", b"3")]
+    assert [writer.place({"path": path, "content": content}) for path, content in wanted] == [True, True, False, True]
+    assert {path.name: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()} == {"a": b"1", "b": b"3"}
+    assert renamed == (["b"] if has_links else ["a", "b", "b"])
+
+
 def test_odd_names_become_distinct_plain_folders(spark):
     names = ["run_1.b", "", "..", "a/b", "a\\b", "a-b", "_hidden", "共有", "x" * 300]
     folders = [

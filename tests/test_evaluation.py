@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from kerbsight.classes import CLASS_IDS
-from kerbsight.limits import ROWS_PER_TASK
+from kerbsight.limits import MAX_WINDOW_ROWS, ROWS_PER_TASK
 from kerbsight.operators.evaluation import (
     bootstrap,
     calibration,
@@ -274,6 +274,16 @@ def test_a_sweep_equals_separate_evaluations_without_a_copy_of_the_boxes_for_eac
     assert not re.search(r"Exchange .*nms_pct", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("window_rows", [500_000, 20], ids=["whole", "sliced"])
+def test_more_boxes_are_ranked_by_size_in_more_tasks(spark, capsys, window_rows):
+    matches = matched(spark, *crowd(3, 6, 5, 400), IOU_PCTS).stored()
+    plain = rows(precision.average_precision_by_size(matches))
+    with settings(spark, {ROWS_PER_TASK: 20, MAX_WINDOW_ROWS: window_rows}):
+        bands = precision.average_precision_by_size(matches)
+        assert ranking_tasks(bands, capsys) >= 20
+        assert rows(bands) == [pytest.approx(row) for row in plain]
+
+
 def test_hand_worked_operating_points(spark):
     truth = {"a": [(0, (20 * n, 0, 10, 10)) for n in range(10)] + [(1, (0, 50, 5, 5))]}
     # Two hits, a miss and seven more hits: precision dips to 2/3 and climbs back to 9/10.
